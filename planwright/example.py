@@ -9,6 +9,7 @@ TODAY = date(2024, 9, 25)
 NOW = datetime(2024, 9, 25)
 SNAPSHOT = "2024P09"
 USER = "svc_planning"
+ORDINARY_PILLAR = "DOUYIN"
 DIRECT_PILLAR = "D2C"
 FIRST_LIVE_SNAPSHOT = "2024P01"
 

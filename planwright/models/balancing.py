@@ -14,26 +14,48 @@ CUSTOMER = ["snapshot_period", "customer"]
 CATEGORY = ["snapshot_period", "category_code"]
 PASSES = 20
 
+# The passes of one plan share their shuffles of the cells, but a long plan is slow to optimize.
+PASSES_PER_PLAN = 4
+
 
 def balance_mix(landing: DataFrame, integrated: DataFrame, passes: int = PASSES) -> DataFrame:
-    """Scale the positive cells to their category's goal and then their customer's, repeatedly."""
-    cells = materialize(
+    """Scale the positive cells to their category's goal and then their customer's, repeatedly.
+
+    A category's goal is its promoted value, or its landed value if that is not positive. A
+    customer's goal is its landed value, which every pass restores.
+    """
+    landed = (
         landing.where(is_future())
         .dropna(subset=CELL)
         .groupBy(*CELL)
         .agg(F.sum("gsv").alias("landed_gsv"))
         .where(F.col("landed_gsv") > 0)
     )
-    promoted = integrated.groupBy(*CATEGORY).agg(F.sum("gsv").alias("goal")).where(F.col("goal") > 0)
-    cells = materialize(lookup(cells, promoted, CATEGORY).withColumns({"goal": F.col("goal").cast("double"), "value": F.col("landed_gsv").cast("double")}))
-    value = F.col("value")
-    weighted = cells.withColumn("factor", F.lit(1.0))
+    promoted = integrated.groupBy(*CATEGORY).agg(F.sum("gsv").cast("double").alias("promoted"))
+    start = F.col("landed_gsv").cast("double")
+    cells = lookup(landed, promoted.where(F.col("promoted") > 0), CATEGORY).withColumns(
+        {"landed": start, "balanced_gsv": start}
+    )
+    for done in range(0, passes, PASSES_PER_PLAN):
+        cells = _rescale(materialize(cells), min(PASSES_PER_PLAN, passes - done))
+    return cells.select(*CELL, "landed_gsv", "balanced_gsv")
+
+
+def _rescale(cells: DataFrame, passes: int) -> DataFrame:
+    """Run some passes on one factor per category and customer, and apply those at the end."""
+    value = F.col("balanced_gsv")
+    category_goal, customer_goal = F.coalesce(F.max("promoted"), F.sum("landed")), F.sum("landed")
+    by_category = (category_goal / F.sum(value * F.col("by_customer"))).alias("by_category")
+    by_customer = (customer_goal / F.sum(value * F.col("by_category"))).alias("by_customer")
+
+    weighted = cells.withColumn("by_customer", F.lit(1.0))
     for _ in range(passes):
-        categories = materialize(weighted.groupBy(*CATEGORY).agg((F.coalesce(F.max("goal"), F.sum(value)) / F.sum(value * F.col("factor"))).alias("scale")))
-        scaled = lookup(cells, categories, CATEGORY)
-        customers = scaled.groupBy(*CUSTOMER).agg((F.sum(value) / F.sum(value * F.col("scale"))).alias("factor"))
+        scaled = lookup(cells, weighted.groupBy(*CATEGORY).agg(by_category), CATEGORY)
+        customers = scaled.groupBy(*CUSTOMER).agg(by_customer)
         weighted = lookup(cells, customers, CUSTOMER)
-    return lookup(scaled, customers, CUSTOMER).select(*CELL, "landed_gsv", (value * F.col("scale") * F.col("factor")).alias("balanced_gsv"))
+    balanced = value * F.col("by_category") * F.col("by_customer")
+    both = lookup(scaled, customers, CUSTOMER)
+    return both.withColumn("balanced_gsv", balanced).select(cells.columns)
 
 
 def balance_target_mix(spark: SparkSession, data_dir: str) -> DataFrame:

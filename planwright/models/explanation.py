@@ -1,10 +1,11 @@
 """The few segments that account for most of a plan's change between two snapshots.
 
-A segment fixes up to three attributes, such as one pillar's cat food. Its score is its change
-squared over its size, the part of the squared error that disappears when the segment is allowed
-its own rate of change. That favours the widest segment which moved as one: widening it by lines
-that stood still lowers the score, and so does leaving out lines that moved with it. The best
-segment is taken, its lines are set aside, and the search goes on among the rest.
+A segment fixes up to three attributes, such as one pillar's cat food. Its score is the squared
+error that disappears when the segment is allowed a rate of change of its own, apart from the rate
+of all other lines. That favours the widest segment which moved as one: adding lines that went with
+the rest lowers the score, and so does leaving out lines that moved with it. A drift of the whole
+plan singles out no segment. The best segment is taken, its lines are set aside, and the search
+goes on among the others.
 """
 
 from functools import reduce
@@ -39,15 +40,22 @@ def changed_lines(landing: DataFrame, old: str, new: str) -> DataFrame:
 
 
 def _best_segment(lines: DataFrame) -> dict[str, str | None] | None:
-    """The attribute values of the top segment, the simplest among ties; None if nothing moved."""
+    """The attribute values of the top segment, the simplest among ties; None if none stands out."""
     groupings = [
         list(fixed) for size in range(1, MAX_FIXED + 1) for fixed in combinations(ATTRIBUTES, size)
     ]
     old, new = F.col("old_gsv"), F.col("new_gsv")
-    change = F.sum(new - old).cast("double")
-    score = ratio(change * change, F.sum(F.abs(old) + F.abs(new)))
+    cents = {"change": (new - old) * 100, "size": (F.abs(old) + F.abs(new)) * 100}
+    weighed = lines.select(*ATTRIBUTES, *(c.cast("double").alias(name) for name, c in cents.items()))
+    change, size = F.sum("change"), F.sum("size")
+    all_change, all_size = weighed.agg(change, size).first()
+    if not all_size:
+        return None
+
+    gap = ratio(change, size) - ratio(all_change - change, all_size - size)
+    score = F.round(gap * gap * (size / all_size) * (1 - size / all_size), 12)
     best = (
-        lines.groupingSets(groupings, *ATTRIBUTES)
+        weighed.groupingSets(groupings, *ATTRIBUTES)
         .agg(score.alias("score"), F.grouping_id().alias("free"))
         .where(F.col("score") > 0)
         .orderBy(F.desc("score"), F.bit_count("free").desc(), "free", *ATTRIBUTES)

@@ -37,8 +37,8 @@ def seasonal_profiles(landing: DataFrame, periods: list[str]) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, segments: int, seed: int = 0) -> DataFrame:
-    """Add the ``segment`` that k-means gives each profile."""
-    if profiles.isEmpty():
+    """Add the ``segment`` that k-means gives each profile. It needs two that differ."""
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, seed=seed)

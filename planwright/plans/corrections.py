@@ -8,9 +8,10 @@ from planwright.arguments import require
 from planwright.functions.times import instant
 from planwright.operators.targets import LINE
 from planwright.sources import schemas
+from planwright.sources.location import Location
 from planwright.sources.schemas import TARGET_LANDING
 from planwright.sources.stored import Batch
-from planwright.sources.warehouse import Warehouse
+from planwright.sources.warehouse import Warehouse, read_checked
 
 CURRENT_LINES = schemas.by_slice(
     "target_current",
@@ -52,8 +53,8 @@ def merge_corrections(warehouse: Warehouse, landed: DataFrame, batch_name: str)
 
 def merge_correction_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """Merge a folder of landed lines into the table of current versions, once."""
-    landed = warehouse.spark.read.schema(TARGET_LANDING.ddl).parquet(folder)
-    return merge_corrections(warehouse, landed, folder.rstrip("/"))
+    arrival = Location(warehouse.spark, folder)
+    return merge_corrections(warehouse, read_checked(arrival, TARGET_LANDING), arrival.qualified())
 
 
 def rehearse_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:

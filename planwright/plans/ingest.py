@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from planwright import rules
 from planwright.functions.periods import is_label, year_and_period
-from planwright.functions.times import instant
 from planwright.sources.csv_files import csv_reader
 from planwright.sources.location import literal_path, source_file
 from planwright.sources.schemas import FILE_REGISTRY, TARGET_LANDING
@@ -55,13 +54,12 @@ def ingest_uploads(
     landing, quarantine, registry = map(warehouse.open, (TARGET_LANDING, QUARANTINE, FILE_REGISTRY))
 
     def load(arrived: DataFrame, batch: Batch) -> None:
-        line_ends = _check_headers(spark, [row.path for row in arrived.collect()])
+        line_ends = _check_headers(spark, [row.path for row in arrived.distinct().collect()])
         lines = materialize(_read_uploads(spark, line_ends))
         landing.append(lines.where(F.isnull("reject_reason")), batch)
         quarantine.append(lines.where(F.isnotnull("reject_reason")), batch)
-        loaded = F.col("path").isin([path for path, line_end in line_ends.items() if line_end])
-        entries = arrived.where(loaded).select("path", F.lit(kind), instant(datetime.now()))
-        registry.append(entries.toDF(*FILE_REGISTRY.columns), batch)
+        loaded = [(path, kind, datetime.now()) for path, end in line_ends.items() if end]
+        registry.append(FILE_REGISTRY.of_rows(spark, loaded), batch)
 
     files = (
         spark.readStream.format("binaryFile")

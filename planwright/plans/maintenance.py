@@ -1,0 +1,44 @@
+"""Looking after stored tables, including the side tables in which jobs report."""
+
+from pyspark.sql import DataFrame
+
+from planwright.sources.schemas import unpartitioned
+from planwright.sources.stored import StoredTable
+from planwright.sources.warehouse import Warehouse
+
+FOLDERS = unpartitioned("folders", folder="string")
+
+
+def _existing(warehouse: Warehouse, table: str, version: int | None = None) -> StoredTable:
+    stored = StoredTable.find(warehouse.root, table, version)
+    if stored is None:
+        wanted = f"version {version} of {table}" if version else f"stored table {table}"
+        raise FileNotFoundError(f"{warehouse.root.path} holds no {wanted}")
+    return stored
+
+
+def show_table(warehouse: Warehouse, table: str, version: int | None = None) -> DataFrame:
+    """Read any stored table by its name, as it is now or was in an earlier version."""
+    return _existing(warehouse, table, version).read()
+
+
+def rebucket_table(warehouse: Warehouse, table: str, buckets: int) -> DataFrame:
+    """Rewrite a table that has outgrown its number of hash buckets."""
+    if buckets < 1:
+        raise ValueError("a table needs at least one bucket")
+    stored = _existing(warehouse, table)
+    stored.buckets = buckets
+    stored.overwrite(stored.read())
+    return stored.read()
+
+
+def retired_folders(warehouse: Warehouse, table: str) -> DataFrame:
+    """List a table's folders that only older versions or stopped jobs used.
+
+    Jobs never delete them. They can be removed while no job is writing the table, once nothing
+    reads those versions any more.
+    """
+    stored = _existing(warehouse, table)
+    retired = set(stored.location.find("data/*/in_period=*/in_bucket=*")) - set(stored.folders)
+    paths = (((stored.location / folder).path,) for folder in sorted(retired))
+    return FOLDERS.of_rows(warehouse.spark, paths)

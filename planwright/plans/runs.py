@@ -1,11 +1,12 @@
-"""Keeping the run log in step with the action log. Each job returns the whole log as stored."""
+"""Opening and closing runs, singly or from the action log. Each job returns the whole run log."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwright import example
+from planwright import example, rules
+from planwright.arguments import require
 from planwright.operators.actions import run_ends, run_starts
 from planwright.operators.calendar import in_working_snapshot, with_working_snapshot
 from planwright.operators.runs import close_runs, expire_runs, is_overdue, is_running, open_runs
@@ -22,6 +23,33 @@ REJECTED_STARTS = schemas.unpartitioned(
 )
 
 
+def start_run(
+    warehouse: Warehouse, pillar: str, user: str, snapshot: str, now: datetime | None = None
+) -> DataFrame:
+    """Log that one user starts a run for a pillar. An open run does not stand in its way."""
+    require(pillar=pillar, user=user, snapshot=snapshot)
+    run = (pillar, user, rules.RUNNING, None, snapshot, now or datetime.now())
+    log = warehouse.open(RUN_LOG)
+    log.append(RUN_LOG.of_rows(warehouse.spark, [run]))
+    return log.read()
+
+
+def finish_run(
+    warehouse: Warehouse, pillar: str, user: str, snapshot: str, status: str, status_code: str
+) -> DataFrame:
+    """Close all of one user's open runs for a pillar and snapshot with a status and code."""
+    require(pillar=pillar, user=user, snapshot=snapshot, status=status)
+    owned = (F.col("pillar") == pillar) & (F.col("uid") == user)
+    finishing = is_running() & owned & (F.col("snapshot_period") == snapshot)
+    outcome = {
+        name: F.when(finishing, F.lit(value)).otherwise(F.col(name))
+        for name, value in (("status", status), ("status_code", status_code))
+    }
+    log = warehouse.open(RUN_LOG)
+    log.rewrite(log.read_snapshot(snapshot).where(finishing), lambda runs: runs.withColumns(outcome))
+    return log.read()
+
+
 def append_run_starts(warehouse: Warehouse) -> DataFrame:
     """Add a running row for each requested run that the run log does not hold yet.
 

@@ -1,6 +1,5 @@
 """Exporting each pillar's promoted plan as a CSV sheet with one column per period."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 from planwright import example
 from planwright.functions.periods import PERIOD_CODES, require_label, split_label
 from planwright.functions.times import instant
+from planwright.operators.joins import lookup
 from planwright.sources import schemas
 from planwright.sources.csv_files import csv_reader, csv_writer
-from planwright.sources.exports import folder_name, publish_edition
+from planwright.sources.exports import folder_name, into_folders, publish_edition
 from planwright.sources.location import literal_path, source_file
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import Warehouse
@@ -19,15 +19,15 @@ from planwright.sources.warehouse import Warehouse
 SHEET_KEY = ["pillar", "customer", "category_code", "fiscal_year"]
 AMOUNTS = [*(code.lower() for code in PERIOD_CODES), "total"]
 
-# Spreadsheet programs stop at 1,048,576 rows. A larger pillar gets several files in its folder.
-ROWS_PER_FILE = 1_000_000
+# A larger pillar gets several files in its folder, each well within what a spreadsheet can open.
+ROWS_PER_FILE = 100_000
 
 
-def spread_periods(targets: DataFrame, keys: Sequence[str] = tuple(SHEET_KEY)) -> DataFrame:
-    """One row per key, with the value of each period and a ``total`` that includes odd periods."""
+def spread_periods(targets: DataFrame) -> DataFrame:
+    """Sheet rows: the value of each period, and a ``total`` that includes malformed periods."""
     by_period = (F.when(F.col("period") == code, F.col("gsv")) for code in PERIOD_CODES)
     sums = (F.sum(amount).alias(name) for amount, name in zip([*by_period, "gsv"], AMOUNTS))
-    return targets.where(F.isnotnull("pillar")).groupBy(*keys).agg(*sums)
+    return targets.where(F.isnotnull("pillar")).groupBy(*SHEET_KEY).agg(*sums)
 
 
 def register_files(
@@ -61,9 +61,11 @@ def export_plan_sheets(
 
 
 def _sheet_writer(sheets: DataFrame) -> DataFrameWriter:
-    placed = sheets.withColumn("folder", folder_name("pillar")).hint("rebalance", "folder")
-    writer = csv_writer(placed.sortWithinPartitions("folder", *SHEET_KEY))
-    return writer.partitionBy("folder").option("maxRecordsPerFile", ROWS_PER_FILE)
+    sizes = sheets.groupBy("pillar").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("parts"))
+    placed = lookup(sheets, sizes, ["pillar"]).withColumn("folder", folder_name("pillar"))
+    part = F.pmod(F.xxhash64(*SHEET_KEY), F.col("parts"))
+    writer = csv_writer(into_folders(placed, SHEET_KEY, part).drop("parts"))
+    return writer.partitionBy("folder").option("maxRecordsPerFile", 2 * ROWS_PER_FILE)
 
 
 def rehearse_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:

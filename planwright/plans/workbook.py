@@ -1,9 +1,9 @@
 """The workbook that a generate run hands to each pillar.
 
 After a cover, it has one tab for each view that the account mapping lists for the pillar, in
-display order. A tab named after one of the pillar's customers shows that customer's plan. Any
-other tab shows the whole pillar by category. Customers without a tab of their own share a last
-one, so the customer tabs always hold the whole plan.
+display order. A standard view totals the whole pillar. Any other tab is named after a customer
+and shows that customer's plan, or nothing if it has none. Customers without a tab of their own
+share a last one, so the customer tabs together always hold the whole plan.
 """
 
 from datetime import datetime
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from planwright import example
 from planwright.functions.periods import require_label
-from planwright.operators.joins import lookup
+from planwright.operators.joins import lookup, matched
 from planwright.operators.ordering import running
 from planwright.plans.sheets import AMOUNTS, register_files, spread_periods
 from planwright.reports.files import newest_forecast
+from planwright.rules import STANDARD_VIEWS
 from planwright.sources import schemas
-from planwright.sources.exports import folder_name, list_files, publish_edition
+from planwright.sources.exports import folder_name, into_folders, list_files, publish_edition
 from planwright.sources.scratch import materialize
 from planwright.sources.spreadsheets import (
     number_cell,
@@ -29,83 +30,94 @@ from planwright.sources.spreadsheets import (
 )
 from planwright.sources.warehouse import Warehouse
 
-TAB = ["pillar", "view", "tab_name"]
+# The shared last tab is the one without a name.
+TAB = ["pillar", "tab_name"]
+LAST_TAB_TITLE = "Other customers"
 LABELS = ["customer", "category_code", "fiscal_year"]
-OTHER_CUSTOMERS = "Other customers"
 
 # A pillar with more rows gets several volumes, so that each opens easily and fits in a task.
 ROWS_PER_VOLUME = 20_000
 
 
 def fill_tabs(sheets: DataFrame, views: DataFrame) -> DataFrame:
-    """The rows of every tab. ``view`` is ``customer``, ``pillar`` or ``others``."""
-    named = views.select("pillar", F.col("tab_name").alias("customer"), "tab_name")
-    by_customer = lookup(sheets, named, ["pillar", "customer"]).withColumns(
-        {
-            "view": F.when(F.isnull("tab_name"), "others").otherwise("customer"),
-            "tab_name": F.coalesce("tab_name", F.lit(OTHER_CUSTOMERS)),
-        }
-    )
-    customers = sheets.select("pillar", "customer").distinct()
-    overviews = named.join(customers, ["pillar", "customer"], "left_anti").drop("customer")
-    by_category = (
-        sheets.groupBy("pillar", "category_code", "fiscal_year")
+    """The rows of every tab. Each mapped tab also gets a row marked ``blank``, so none is lost."""
+    tab = F.col("tab_name")
+    standard = tab.isin(*STANDARD_VIEWS)
+    own_tabs = views.where(~standard).select(*TAB, tab.alias("customer"))
+    by_customer = lookup(sheets, own_tabs, ["pillar", "customer"])
+
+    def if_shown(label: str) -> Column:
+        showing = [view for view, labels in STANDARD_VIEWS.items() if label in labels]
+        return F.when(tab.isin(showing), F.col(label)).alias(label)
+
+    by_view = (
+        sheets.join(views.where(standard).select(*TAB), "pillar")
+        .groupBy(*TAB, if_shown("customer"), if_shown("category_code"), "fiscal_year")
         .agg(*(F.sum(name).cast("decimal(35,6)").alias(name) for name in AMOUNTS))
-        .join(overviews, "pillar")
-        .withColumn("view", F.lit("pillar"))
     )
-    return by_customer.unionByName(by_category, allowMissingColumns=True)
+    planned = matched(views.select(*TAB), sheets.select("pillar").distinct(), ["pillar"])
+    blanks = planned.withColumn("blank", F.lit(True))
+    return by_customer.unionByName(by_view).unionByName(blanks, allowMissingColumns=True)
 
 
 def bind_volumes(rows: DataFrame, views: DataFrame, rows_per_volume: int) -> DataFrame:
     """Add each row's ``tab_no`` and ``volume``. Only a tab longer than a volume is divided."""
-    last = F.col("view") == "others"
-    tabs = lookup(rows.groupBy(*TAB).count(), views, ["pillar", "tab_name"]).withColumns(
+    last = F.isnull("tab_name").alias("last")
+    tabs = lookup(rows.groupBy(*TAB).count(), views, TAB).withColumns(
         {"place": F.struct(last, "sort_index", "tab_name"), "one": F.lit(1)}
     )
-    shelf = F.struct(last, "sort_index", F.left(F.col("tab_name"), F.lit(2)))
+    shelf = F.struct(last, "sort_index", F.left(F.col("tab_name"), F.lit(2)).alias("initials"))
     totals = {"tab_no": (F.sum, "one"), "ends_at": (F.sum, "count")}
     ordered = running(tabs, ["pillar"], "place", shelf, totals).select(*TAB, "count", *totals)
 
     length = F.col("count")
     first_volume = F.floor((F.col("ends_at") - length) / rows_per_volume) + 1
     part = F.floor(F.pmod(F.xxhash64(*LABELS), length) / rows_per_volume)
-    bound = lookup(rows, ordered, TAB).withColumn("volume", first_volume + part)
-    return bound.select(*rows.columns, "tab_no", "volume")
+    volume = first_volume + F.when(F.col("blank"), 0).otherwise(part)
+    return lookup(rows, ordered, TAB).select(*rows.columns, "tab_no", volume.alias("volume"))
 
 
 def _volume_folder() -> Column:
     return F.concat_ws("-", folder_name("pillar"), "volume").alias("folder")
 
 
-def _writer(rows: DataFrame, snapshot: str) -> DataFrameWriter:
-    def caption(name: str, value: Column) -> Column:
-        return sheet_row(text_cell(F.lit(name)), text_cell(value))
+def _sheet(number: Column, title: Column, content: Column) -> list[Column]:
+    return [_volume_folder(), number.alias("sheet_no"), *worksheet(number, title, content)]
 
-    def sheet(number: Column, title: Column, content: Column) -> list[Column]:
-        return [_volume_folder(), number.alias("sheet_no"), *worksheet(number, title, content)]
 
-    line = sheet_row(
-        *(text_cell(F.col(name)) for name in LABELS), *(number_cell(F.col(n)) for n in AMOUNTS)
-    )
-    heading = F.array(
-        caption("Tab", F.col("tab_name")),
-        sheet_row(*(text_cell(F.lit(name)) for name in LABELS + AMOUNTS)),
-    )
-    tabs = (
-        rows.groupBy("pillar", "volume", "tab_no", "tab_name")
-        .agg(F.sort_array(F.collect_list(F.struct(*LABELS, line.alias("line")))).alias("body"))
-        .select(sheet(F.col("tab_no"), F.col("tab_name"), F.concat(heading, "body.line")))
-    )
-    facts = F.array(
-        caption("Pillar", F.col("pillar")),
-        caption("Snapshot", F.lit(snapshot)),
-        caption("Volume", F.col("volume")),
-        caption("Forecast file", F.col("forecast_file")),
+def _caption(name: str, value: Column) -> Column:
+    return sheet_row(text_cell(F.lit(name)), text_cell(value))
+
+
+def _tab_sheets(rows: DataFrame) -> DataFrame:
+    def line(values: Column) -> Column:
+        texts = (text_cell(values[name]) for name in LABELS)
+        return sheet_row(*texts, *(number_cell(values[name]) for name in AMOUNTS))
+
+    names = F.struct(F.transform(F.lit(LABELS + AMOUNTS), text_cell).alias("Cell"))
+    content = F.concat(F.array(_caption("Tab", F.col("title")), names), F.transform("body", line))
+    body = F.collect_list(F.when(F.isnull("blank"), F.struct(*LABELS, *AMOUNTS)))
+    return (
+        rows.groupBy("pillar", "volume", "tab_no", "title")
+        .agg(F.sort_array(body).alias("body"))
+        .select(_sheet(F.col("tab_no"), F.col("title"), content))
     )
-    volumes = rows.select("pillar", "volume", "forecast_file").distinct()
-    covers = volumes.select(sheet(F.lit(0), F.lit("Cover"), facts))
-    books = covers.union(tabs).repartition("folder").sortWithinPartitions("folder", "sheet_no")
+
+
+def _cover_sheets(rows: DataFrame) -> DataFrame:
+    facts = {
+        "Pillar": "pillar",
+        "Snapshot": "snapshot_period",
+        "Volume": "volume",
+        "Forecast file": "forecast_file",
+    }
+    content = F.array(*(_caption(caption, F.col(name)) for caption, name in facts.items()))
+    volumes = rows.select(*facts.values()).distinct()
+    return volumes.select(_sheet(F.lit(0), F.lit("Cover"), content))
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    books = into_folders(_cover_sheets(rows).union(_tab_sheets(rows)), order=["sheet_no"])
     return workbook_writer(books.drop("sheet_no")).partitionBy("folder")
 
 
@@ -119,7 +131,7 @@ def generate_workbooks(
     """Write and register the workbooks of a snapshot, for some pillars or all that have a plan.
 
     Unchanged workbooks are neither written nor registered again. Returns their table of
-    contents: one row per tab and volume, with its file, its number of rows and their value.
+    contents: one row per tab and volume, with its number of rows, their value and its file.
     """
     require_label(snapshot)
     targets = warehouse.read(schemas.TARGET_INTEGRATED, snapshot)
@@ -131,18 +143,25 @@ def generate_workbooks(
         .groupBy(F.col("account").alias("pillar"), "tab_name")
         .agg(F.min("sort_index").alias("sort_index"))
     )
-    forecast = newest_forecast(warehouse.read(schemas.FILE_REGISTRY)).select("file_name").scalar()
-    filled = materialize(fill_tabs(spread_periods(targets), views))
-    bound = bind_volumes(filled, views, rows_per_volume)
-    rows = materialize(bound.withColumn("forecast_file", forecast))
-
-    folder = warehouse.root / f"workbooks/{snapshot}"
-    edition = publish_edition(folder, rows, lambda content: _writer(content, snapshot))
+    forecast = newest_forecast(warehouse.read(schemas.FILE_REGISTRY)).select("file_name")
+    headings = {
+        "title": F.coalesce("tab_name", F.lit(LAST_TAB_TITLE)),
+        "snapshot_period": F.lit(snapshot),
+        "forecast_file": forecast.scalar(),
+    }
+    filled = fill_tabs(materialize(spread_periods(targets)), views)
+    rows = materialize(bind_volumes(filled, views, rows_per_volume).withColumns(headings))
+
+    edition = publish_edition(warehouse.root / f"workbooks/{snapshot}", rows, _writer)
+    measures = {
+        "row_count": F.count_if(F.isnull("blank")),
+        "gsv": F.sum("total").cast("decimal(35,6)"),
+    }
     contents = (
-        rows.groupBy(*TAB, "volume", "tab_no", _volume_folder())
-        .agg(F.count("*").alias("row_count"), F.sum("total").cast("decimal(35,6)").alias("gsv"))
+        rows.groupBy("pillar", "volume", "tab_no", "title", _volume_folder())
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .join(list_files(edition), "folder")
-        .select("pillar", "volume", "tab_no", "tab_name", "view", "row_count", "gsv", "file_name")
+        .drop("folder")
     )
     register_files(warehouse, contents, snapshot, now)
     return contents

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from planwright.functions.digests import row_digest
 from planwright.operators.joins import lookup, matched, unmatched
 from planwright.operators.medians import with_median_sorted, with_median_spread
 from planwright.sources import schemas
@@ -107,8 +108,7 @@ def draw_weighted_sample(integrated: DataFrame, size: int, seed: int) -> DataFra
         rate = F.col("gsv").cast("double") * (F.col("count") - step)
         return F.when(F.col("copy") >= step, -F.log((bits + 0.5) / 2**52) / rate).otherwise(0)
 
-    # The hash skips null columns, so which of them are null is hashed too.
-    identity = F.xxhash64(F.lit(seed), *stratum, *unit, *map(F.isnull, unit))
+    identity = F.xxhash64(F.lit(seed), row_digest(stratum + unit))
     first_copies = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1))
     by_arrival = Window.partitionBy(*stratum).orderBy("arrival", *unit)
     drawn = (

@@ -7,6 +7,7 @@ its estimate depends on the set of values alone, not on their order or their rep
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from planwright.functions.digests import row_digest
 from planwright.operators.actions import in_planning_module
 from planwright.sources import schemas
 from planwright.sources.scratch import materialize
@@ -69,7 +70,7 @@ def summarize_breadth(landing: DataFrame) -> DataFrame:
         landing.dropna(subset=["snapshot_period", "customer"]),
         "snapshot_period",
         customers=F.col("customer"),
-        product_lines=F.struct(*line, *map(F.isnull, line)),
+        product_lines=row_digest(line),
     )
 
 

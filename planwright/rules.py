@@ -8,6 +8,17 @@ PERIODS_PER_YEAR = 13
 PLANNING_MAPPING = 1
 MAPPING_TYPES = (1, 2, 3)
 
+# Values of account_mapping.tab_name that are views of a whole pillar, with what each breaks the
+# plan down by. Every other tab is named after a customer.
+STANDARD_VIEWS = {
+    "Summary": (),
+    "汇总": (),
+    "National total": (),
+    "Overview": ("customer",),
+    "By category": ("category_code",),
+    "Key lines": ("customer", "category_code"),
+}
+
 # Values of action_log.action, and the module in which a submit counts.
 SALES_UPLOAD = "SA Upload"
 MARKETING_UPLOAD = "MKT Upload"

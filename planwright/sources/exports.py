@@ -1,11 +1,12 @@
 """Files handed to people: written out of sight, and published whole under a fixed name."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from planwright.functions.digests import fingerprint
 from planwright.sources.location import Location, literal_path
 
 
@@ -15,6 +16,17 @@ def folder_name(column: str) -> Column:
     return F.concat_ws("-", readable, F.lower(F.hex(F.xxhash64(column))))
 
 
+def into_folders(rows: DataFrame, order: Sequence[str], part: Column | None = None) -> DataFrame:
+    """Bring the rows of each ``folder``, or of each ``part`` of one, together in ``order``.
+
+    Small files cost more to create than to fill. The number of tasks is therefore set here, where
+    adaptive execution would go by the bytes and leave thousands of files to one task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["folder"] if part is None else ["folder", part]
+    return rows.repartition(tasks, *keys).sortWithinPartitions("folder", *order)
+
+
 def publish_edition(
     parent: Location, rows: DataFrame, writer: Callable[[DataFrame], DataFrameWriter]
 ) -> Location:
@@ -23,9 +35,8 @@ def publish_edition(
     The folder gets that name only when it is complete. If it exists, the same rows were
     published before and nothing is written.
     """
-    digests = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
-    fingerprint = int(rows.agg(F.sum(digests)).first()[0] or 0) % 2**64
-    edition = parent / f"edition-{fingerprint:016x}"
+    content = int(rows.agg(fingerprint(rows.columns)).first()[0] or 0) % 2**64
+    edition = parent / f"edition-{content:016x}"
     if not edition.exists():
         unfinished = parent / f"_unfinished-{uuid.uuid4().hex}"
         try:

@@ -36,6 +36,10 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The full URL, which is the same however the path was spelled."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -7,6 +7,7 @@ per pillar and snapshot. Any other column may be null and any other row may repe
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,18 @@ class Table:
     def of_rows(self, spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
         """A few given rows as a literal, which needs no Python worker and has a known size."""
         records = [dict(zip(self.columns, row)) for row in rows]
-        parsed = F.from_json(F.lit(json.dumps(records, default=str)), f"array<struct<{self.ddl}>>")
+        text = F.lit(json.dumps(records, default=_as_text))
+        parsed = F.from_json(text, f"array<struct<{self.ddl}>>", {"mode": "FAILFAST"})
         return spark.range(1, numPartitions=1).where(F.lit(bool(records))).select(F.inline(parsed))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.of_rows(spark, [])
 
 
+def _as_text(value: object) -> str:
+    return value.replace(tzinfo=None).isoformat() if isinstance(value, datetime) else str(value)
+
+
 def by_slice(name: str, **columns: str) -> Table:
     """A table that is changed a slice at a time, a slice being one pillar in one snapshot."""
     return Table(name, columns, period_column="snapshot_period", bucket_column="pillar")

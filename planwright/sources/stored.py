@@ -14,6 +14,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,18 +48,26 @@ class StoredTable:
     """One table, as of the version that was current when it was opened or last changed here."""
 
     def __init__(self, root: Location, table: Table, buckets: int = 1):
-        """Open the table below ``root``. ``buckets`` applies only if it is yet to be created."""
-        self.table = table
-        self.location = root / table.name
+        """A table below ``root`` that has no version yet. ``find`` opens an existing one."""
+        self.table, self.location, self.buckets = table, root / table.name, buckets
         self.version = 0
-        self._state = {"buckets": buckets, "folders": [], "batches": {}}
-        if published := self.location.find("versions/*.json"):
-            self._state = json.loads((self.location / published[-1]).read_text())
-            self.version = self._state["version"]
+        self.folders: list[str] = []
+        self._batches: dict[str, int] = {}
+
+    @classmethod
+    def find(cls, root: Location, name: str, version: int | None = None) -> "StoredTable | None":
+        """The table of that name below ``root``, by default in its newest version."""
+        published = (root / name).find(_version_file(version) if version else "versions/*.json")
+        if not published:
+            return None
+        state = json.loads((root / name / published[-1]).read_text())
+        stored = cls(root, Table(**state["table"] | {"name": name}), state["buckets"])
+        stored._adopt(state)
+        return stored
 
     @property
     def partitions(self) -> set[Partition]:
-        return {_partition_of(folder) for folder in self._state["folders"]}
+        return set(map(_partition_of, self.folders))
 
     def snapshot_partitions(self, *snapshots: str) -> set[Partition]:
         """The partitions that can hold rows of these snapshots."""
@@ -78,7 +87,7 @@ class StoredTable:
 
     def last_batch(self, source: str) -> int:
         """The number of the last batch applied from ``source``; -1 before the first."""
-        return self._state["batches"].get(source, -1)
+        return self._batches.get(source, -1)
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batch(batch.source)
@@ -88,7 +97,7 @@ class StoredTable:
         spark = self.location.spark
         paths = [
             literal_path((self.location / folder).path)
-            for folder in self._state["folders"]
+            for folder in self.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
         if not paths:
@@ -99,27 +108,31 @@ class StoredTable:
         rows = self.read(self.snapshot_partitions(snapshot))
         return rows.where(F.col("snapshot_period") == snapshot)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        folders = Counter(map(_partition_of, self._state["folders"]))
-        scattered = {part for part, count in folders.items() if count >= FOLDERS_PER_PARTITION}
-        if scattered:
-            rows = self.read(scattered).unionByName(self.table.conform(rows))
-        self.replace(scattered, rows, batch)
-
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.replace(self.partitions, rows, batch)
-
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame | None, batch: Batch | None = None
     ) -> None:
         """In one step, empty ``partitions`` and add ``rows`` wherever they belong."""
         if self.has_applied(batch):
             return
-        kept = [path for path in self._state["folders"] if _partition_of(path) not in partitions]
+        kept = [folder for folder in self.folders if _partition_of(folder) not in partitions]
         folders = kept if rows is None else kept + self._write(rows)
-        if batch or folders != self._state["folders"] or not self.version:
+        if batch or folders != self.folders or not self.version:
             self._publish(folders, batch)
 
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.replace(self.partitions, rows, batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        appends = Counter(map(_partition_of, self.folders))
+        scattered = {part for part, count in appends.items() if count >= FOLDERS_PER_PARTITION}
+        if scattered:
+            rows = self.read(scattered).unionByName(self.table.conform(rows))
+        self.replace(scattered, rows, batch)
+
+    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append those of ``rows`` whose keys the table does not hold yet."""
+        self.append(unmatched(rows, self.read().select(*keys).distinct(), keys))
+
     def rewrite(
         self,
         affected: DataFrame,
@@ -135,10 +148,6 @@ class StoredTable:
         rows = self.table.conform(rows)
         self.rewrite(rows, lambda stored: replace_matching(stored, rows, keys, rows), batch)
 
-    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append those of ``rows`` whose keys the table does not hold yet."""
-        self.append(unmatched(rows, self.read(), keys))
-
     def _period(self) -> Column:
         column = self.table.period_column
         if column is None:
@@ -148,26 +157,39 @@ class StoredTable:
         return F.coalesce(F.date_format(F.col(column).cast("date"), "yyyy-MM"), F.lit(OTHER_PERIOD))
 
     def _bucket(self) -> Column:
-        column, buckets = self.table.bucket_column, self._state["buckets"]
-        return F.pmod(F.xxhash64(column), F.lit(buckets)) if column else F.lit(0)
+        column = self.table.bucket_column
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)) if column else F.lit(0)
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"data/{uuid.uuid4().hex}"
         placement = {"in_period": self._period(), "in_bucket": self._bucket()}
         placed = self.table.conform(rows).withColumns(placement)
-        if self.table.period_column or self._state["buckets"] > 1:
+        if self.table.period_column or self.buckets > 1:
             # Rebalancing merges small partitions into one task and cuts a hot one into many.
             placed = placed.hint("rebalance", *placement)
         placed.write.partitionBy(*placement).parquet((self.location / name).path)
         return self.location.find(f"{name}/in_period=*/in_bucket=*")
 
     def _publish(self, folders: list[str], batch: Batch | None) -> None:
-        batches = self._state["batches"] | ({batch.source: batch.number} if batch else {})
-        state = self._state | {"version": self.version + 1, "folders": folders, "batches": batches}
+        state = {
+            "table": asdict(self.table),
+            "buckets": self.buckets,
+            "version": self.version + 1,
+            "folders": folders,
+            "batches": self._batches | ({batch.source: batch.number} if batch else {}),
+        }
         draft = self.location / f"versions/{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(state))
-        draft.publish_as(self.location / f"versions/{state['version']:010d}.json")
-        self._state, self.version = state, state["version"]
+        draft.publish_as(self.location / _version_file(state["version"]))
+        self._adopt(state)
+
+    def _adopt(self, state: dict) -> None:
+        self.version, self.folders = state["version"], state["folders"]
+        self._batches = state["batches"]
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

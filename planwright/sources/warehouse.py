@@ -25,9 +25,19 @@ class SchemaMismatch(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The current rows of a table in a data folder, under its declared schema."""
-    root = Location(spark, data_dir)
-    stored = StoredTable(root, table)
-    return stored.read() if stored.version else _read_plain(root, table)
+    root = Location(spark, str(data_dir))
+    stored = StoredTable.find(root, table.name)
+    return stored.read() if stored else _read_parquet(_plain(root, table), table)
+
+
+def read_checked(location: Location, table: Table) -> DataFrame:
+    """Read plain Parquet after checking it against the declared schema.
+
+    A missing column would read as nulls, and a job would then replace good rows with nothing.
+    """
+    found = location.spark.read.parquet(literal_path(location.path)).dtypes
+    _check_columns(table, {name.lower(): kind for name, kind in found})
+    return _read_parquet(location, table)
 
 
 class Warehouse:
@@ -39,8 +49,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
-        self.source = Location(spark, data_dir)
-        self.root = Location(spark, store_dir or data_dir)
+        self.source = Location(spark, str(data_dir))
+        self.root = Location(spark, str(store_dir or data_dir))
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
@@ -48,53 +58,52 @@ class Warehouse:
         return cls(spark, data_dir, scratch_folder(spark, "rehearsal").path)
 
     def read(self, table: Table, snapshot: str | None = None) -> DataFrame:
-        """The current rows of a table, or of one snapshot of it.
-
-        Plain Parquet is checked against the declared schema first: a missing column would read
-        as nulls, and a job would then replace good rows with nothing.
-        """
-        if stored := self._find_stored(table):
+        """The current rows of a table, or of one snapshot of it, checked against its schema."""
+        if stored := self._find(table, self.root, self.source):
             return stored.read() if snapshot is None else stored.read_snapshot(snapshot)
-        _check_columns(self.source, table)
-        rows = _read_plain(self.source, table)
+        rows = read_checked(_plain(self.source, table), table)
         return rows if snapshot is None else rows.where(F.col("snapshot_period") == snapshot)
 
-    def open(self, table: Table, sized_like: Table | None = None) -> StoredTable:
-        """Open a table for change. A new one is bucketed for the size of ``sized_like``."""
-        stored = StoredTable(self.root, table)
-        if stored.version:
+    def open(self, table: Table, sized_like: Table | None = None, copy: bool = True) -> StoredTable:
+        """Open a table for change.
+
+        A new one is bucketed for the size of ``sized_like``, by default its own. Without ``copy``
+        it starts empty, whatever the data folder holds.
+        """
+        if stored := self._find(table, self.root):
             return stored
         size = self.size(sized_like or table) if table.bucket_column else 0
         stored = StoredTable(self.root, table, max(1, math.ceil(size / BYTES_PER_BUCKET)))
-        if _plain(self.source, table).exists() or self._find_stored(table):
+        if copy and (_plain(self.source, table).exists() or self._find(table, self.source)):
             stored.append(self.read(table))
         return stored
 
     def size(self, table: Table) -> int:
         """The bytes that a table takes up; 0 if it does not exist."""
-        stored = self._find_stored(table)
+        stored = self._find(table, self.root, self.source)
         return (stored.location if stored else _plain(self.source, table)).size()
 
-    def _find_stored(self, table: Table) -> StoredTable | None:
-        candidates = (StoredTable(root, table) for root in (self.root, self.source))
-        return next((stored for stored in candidates if stored.version), None)
+    def _find(self, table: Table, *roots: Location) -> StoredTable | None:
+        for root in roots:
+            if stored := StoredTable.find(root, table.name):
+                _check_columns(table, stored.table.columns)
+                return stored
+        return None
 
 
 def _plain(root: Location, table: Table) -> Location:
     return root / f"{table.name}.parquet"
 
 
-def _read_plain(root: Location, table: Table) -> DataFrame:
-    return root.spark.read.schema(table.ddl).parquet(literal_path(_plain(root, table).path))
+def _read_parquet(location: Location, table: Table) -> DataFrame:
+    return location.spark.read.schema(table.ddl).parquet(literal_path(location.path))
 
 
-def _check_columns(root: Location, table: Table) -> None:
-    found = root.spark.read.parquet(literal_path(_plain(root, table).path)).dtypes
-    kinds = {name.lower(): kind for name, kind in found}
+def _check_columns(table: Table, found: dict[str, str]) -> None:
     wrong = [
-        f"{name} is {kinds.get(name, 'missing')}, not {kind}"
+        f"{name} is {found.get(name, 'missing')}, not {kind}"
         for name, kind in table.columns.items()
-        if kinds.get(name) != kind
+        if found.get(name) != kind
     ]
     if wrong:
         raise SchemaMismatch(f"{table.name}: {'; '.join(wrong)}")

@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planwright.sources.location import Location, literal_path
 from planwright.sources.schemas import Table
@@ -59,12 +60,19 @@ class Feed:
         folder = Location(spark, self.inbox) / table.name
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": ANY_FILE_AGE}
         reader = spark.readStream.schema(table.ddl).options(**options)
-        return reader.parquet(literal_path(folder.path))
+        return reader.parquet(literal_path(folder.path)).where(_refuse_pattern_paths())
 
     def run(self, warehouse: Warehouse, job: str, stream: DataFrame, apply: ApplyBatch) -> None:
         run_batches(warehouse, job, self.inbox, stream, apply, self.every)
 
 
+def _refuse_pattern_paths() -> Column:
+    """Given a path that looks like a pattern, the file source reads its whole batch twice."""
+    path = F.col("_metadata.file_path")
+    message = F.concat(F.lit("a streamed file's path may hold none of []{}*?\\: "), path)
+    return F.assert_true(~path.rlike(r"\*|%(3F|5[BCD]|7[BD])"), message).isNull()
+
+
 def run_batches(
     warehouse: Warehouse,
     job: str,
@@ -74,7 +82,8 @@ def run_batches(
     every: str | None = None,
 ) -> None:
     """Hand the stream's new and changed rows to ``apply``, from where ``job`` left ``origin``."""
-    source = f"{job}-{hashlib.sha256(origin.rstrip('/').encode()).hexdigest()[:12]}"
+    url = Location(warehouse.spark, origin).qualified()
+    source = f"{job}-{hashlib.sha256(url.encode()).hexdigest()[:12]}"
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.root / f"checkpoints/{source}").path)
