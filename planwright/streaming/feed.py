@@ -7,13 +7,14 @@ therefore completes the tables that missed it and leaves the others alone.
 
 import hashlib
 import math
+import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from planwright.sources.location import Location, literal_path
 from planwright.sources.schemas import Table
@@ -27,6 +28,7 @@ ANY_FILE_AGE = "36500d"
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -90,22 +92,20 @@ def run_batches(
         .foreachBatch(lambda rows, number: apply(rows, Batch(source, number)))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(warehouse.spark):
-        query = writer.start()
+    query = _start_with_state_on_disk(warehouse.spark, writer)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap. A query reads this setting as it starts."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """State without a watermark outgrows the heap. A store chosen in the session is respected."""
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)

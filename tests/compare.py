@@ -44,6 +44,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, rows)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text. For a frame that was collected, the plan that really ran."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
