@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from planwright.functions.amounts import magnitude
 from planwright.operators.joins import lookup
 from planwright.operators.ordering import running
+from planwright.sources.scratch import broadcast_if_few
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -31,7 +32,8 @@ def group_medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str)
 
 def with_median_spread(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add ``group_rows`` and the group's median to each row, however large the group."""
-    return lookup(rows.drop("group_rows"), group_medians(rows, keys, amount, name), keys)
+    medians = broadcast_if_few(group_medians(rows, keys, amount, name))
+    return lookup(rows.drop("group_rows"), medians, keys)
 
 
 def with_median_sorted(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:

@@ -29,14 +29,13 @@ def archive_snapshots(warehouse: Warehouse, before: str) -> DataFrame:
     live, archive = warehouse.open(TARGET_LANDING), warehouse.open(ARCHIVE, TARGET_LANDING)
     old = {p for p in live.partitions if is_valid(p.period) and ordinal_of(p.period) < cutoff}
     if old:
-        snapshots = {partition.period for partition in old}
         move = Batch("archive", live.last_batch("archive") + 1)
         in_move = F.col("move_no") == move.number
         leaving = live.read(old).withColumn("move_no", F.lit(move.number))
 
-        touched = archive.snapshot_partitions(*snapshots)
-        archive.replace(touched, archive.read(touched).where(~in_move).unionByName(leaving))
-        _check_copy(leaving, archive.read(archive.snapshot_partitions(*snapshots)).where(in_move))
+        touched = archive.snapshot_partitions(*(partition.period for partition in old))
+        rows = archive.read(touched).where(~in_move).unionByName(leaving)
+        archive.replace(touched, rows, audit=lambda copy: _check_copy(leaving, copy.where(in_move)))
         live.replace(old, None, move)
 
     return _measure(archive.read(), "archive").union(_measure(live.read(), "live"))

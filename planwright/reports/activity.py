@@ -94,7 +94,8 @@ def trace_funnel(actions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per pillar and cycle, the first time of each milestone at or after the one before it."""
     (first, opening_action), *later = rules.MILESTONES.items()
     milestones = actions_of(actions, *rules.MILESTONES.values()).where(F.isnotnull("pillar"))
-    events = in_working_snapshot(milestones, "created_at", calendar)
+    distinct = milestones.select("pillar", "action", "created_at").distinct()
+    events = in_working_snapshot(distinct, "created_at", calendar)
     action, time = F.col("action"), F.col("created_at")
 
     reached = events.where(action == opening_action).groupBy(*SLICE).agg(F.min(time).alias(first))

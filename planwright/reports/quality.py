@@ -9,7 +9,7 @@ from planwright.functions.digests import row_digest
 from planwright.operators.joins import lookup, matched, unmatched
 from planwright.operators.medians import with_median_sorted, with_median_spread
 from planwright.sources import schemas
-from planwright.sources.scratch import materialize
+from planwright.sources.scratch import broadcast_if_few
 from planwright.sources.warehouse import read_table
 
 PRODUCT = ["customer", "category_code", "bag_size"]
@@ -64,7 +64,8 @@ def find_outliers(landing: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
     lines = landing.where(F.isnotnull("gsv")).select(
         "snapshot_period", "pillar", *PRODUCT, "target_period", "gsv"
     )
-    crowded = materialize(lines.groupBy(*PRODUCT).count().where(F.col("count") > rows_per_task))
+    sizes = lines.groupBy(*PRODUCT).count()
+    crowded = broadcast_if_few(sizes.where(F.col("count") > rows_per_task))
     if crowded.isEmpty():
         return _outliers(lines, with_median_sorted)
     ordinary = _outliers(unmatched(lines, crowded, PRODUCT), with_median_sorted)

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planwright.sources.location import Location, literal_path
 
+BROADCAST_ROWS = 100_000
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused folder that every executor can reach."""
@@ -26,6 +29,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Materialize and count ``rows``, and mark them for broadcast unless they are too many."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -94,30 +94,32 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Later changes do not affect the result."""
-        spark = self.location.spark
-        paths = [
-            literal_path((self.location / folder).path)
-            for folder in self.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            return self.table.empty(spark)
-        return spark.read.schema(self.table.ddl).parquet(*paths)
+        wanted = self.partitions if partitions is None else partitions
+        return self._read([folder for folder in self.folders if _partition_of(folder) in wanted])
 
     def read_snapshot(self, snapshot: str) -> DataFrame:
         rows = self.read(self.snapshot_partitions(snapshot))
         return rows.where(F.col("snapshot_period") == snapshot)
 
     def replace(
-        self, partitions: Collection[Partition], rows: DataFrame | None, batch: Batch | None = None
+        self,
+        partitions: Collection[Partition],
+        rows: DataFrame | None,
+        batch: Batch | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """In one step, empty ``partitions`` and add ``rows`` wherever they belong."""
+        """In one step, empty ``partitions`` and add ``rows`` wherever they belong.
+
+        ``audit`` is shown the rows as written. If it raises, they are never published.
+        """
         if self.has_applied(batch):
             return
+        written = [] if rows is None else self._write(rows)
+        if audit:
+            audit(self._read(written))
         kept = [folder for folder in self.folders if _partition_of(folder) not in partitions]
-        folders = kept if rows is None else kept + self._write(rows)
-        if batch or folders != self.folders or not self.version:
-            self._publish(folders, batch)
+        if batch or kept + written != self.folders or not self.version:
+            self._publish(kept + written, batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.replace(self.partitions, rows, batch)
@@ -160,6 +162,13 @@ class StoredTable:
         column = self.table.bucket_column
         return F.pmod(F.xxhash64(column), F.lit(self.buckets)) if column else F.lit(0)
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        spark = self.location.spark
+        if not folders:
+            return self.table.empty(spark)
+        paths = (literal_path((self.location / folder).path) for folder in folders)
+        return spark.read.schema(self.table.ddl).parquet(*paths)
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"data/{uuid.uuid4().hex}"
         placement = {"in_period": self._period(), "in_bucket": self._bucket()}

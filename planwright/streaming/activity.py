@@ -96,13 +96,24 @@ def replay_submission_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_submission_gate(warehouse, Feed.replay(warehouse, ACTION_LOG))
 
 
-def count_hourly(actions: DataFrame) -> DataFrame:
-    """Distinct actions, and the failures among them, per clock hour and kind."""
+def sightings(actions: DataFrame) -> DataFrame:
+    """Each distinct action of a stream, and whether it ``is_new`` in the current batch.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies
+    before the shuffle, and the batch's time, which a restart keeps, tells a first sighting.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
     return (
         actions.where(F.isnotnull("created_at"))
-        .dropDuplicates()
-        .groupBy(hour_start(F.col("created_at")).alias("hour_start"), "action")
-        .agg(F.count("*").alias("actions"), F.count_if(is_failure("run_status")).alias("failures"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*actions.columns)
+        .agg(is_new.alias("is_new"))
+    )
+
+
+def _total_by_hour(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "action").agg(
+        F.sum("actions").alias("actions"), F.sum("failures").alias("failures")
     )
 
 
@@ -110,10 +121,17 @@ def stream_activity_counts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Count actions per hour in the table ``activity_counts``, ignoring repeats, and return it."""
     spark, counts = warehouse.spark, warehouse.open(HOURLY_COUNTS)
 
-    def apply(changed: DataFrame, batch: Batch) -> None:
-        counts.upsert(materialize(changed, spark), ["hour_start", "action"], batch)
-
-    feed.run(warehouse, "activity_counts", count_hourly(feed.read(spark, ACTION_LOG)), apply)
+    def apply(seen: DataFrame, batch: Batch) -> None:
+        new = seen.where("is_new").select(
+            hour_start(F.col("created_at")).alias("hour_start"),
+            "action",
+            F.lit(1).alias("actions"),
+            F.when(is_failure("run_status"), 1).otherwise(0).alias("failures"),
+        )
+        added = materialize(_total_by_hour(new), spark)
+        counts.rewrite(added, lambda stored: _total_by_hour(stored.union(added)), batch)
+
+    feed.run(warehouse, "activity_counts", sightings(feed.read(spark, ACTION_LOG)), apply)
     return counts.read()
 
 
