@@ -58,9 +58,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--every", help='keep polling at this interval, such as "1 minute"')
     elif kind is Database:
-        command.add_argument("--url", required=True, help="JDBC URL of the database")
-        command.add_argument("--properties", type=Path, help="JSON file with user and password")
-        command.add_argument("--connections", type=int, default=Database.connections)
+        described = "JSON file with the JDBC url, and optionally properties, names and connections"
+        command.add_argument("--database", required=True, type=Path, help=described)
     elif kind in _OPTION_TYPES:
         required = parameter.default is parameter.empty
         command.add_argument(
@@ -74,16 +73,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Call the chosen command with the parsed options."""
-
-    def database() -> Database:
-        properties = json.loads(options.properties.read_text()) if options.properties else {}
-        return Database(options.url, properties, options.connections)
-
     builders: dict[type, Callable] = {
         SparkSession: lambda: spark,
         Warehouse: lambda: Warehouse(spark, options.data_dir, options.store_dir),
         Feed: lambda: Feed(options.inbox, options.files_per_batch, options.every),
-        Database: database,
+        Database: lambda: Database(**json.loads(options.database.read_text())),
     }
     arguments = {}
     for name, parameter in inspect.signature(options.function).parameters.items():

@@ -66,6 +66,7 @@ REPORTS = (
     cycle.input_window_open,
     cycle.submission_gate,
     cycle.pending_submissions,
+    cycle.submission_audit,
     cycle.uploads_outside_window,
     cycle.changes_after_submission,
     accounts.distinct_pillars,
@@ -93,7 +94,9 @@ REPORTS = (
     promotion.derive_volume,
     promotion.passthrough_volume,
     promotion.split_by_share,
+    promotion.promotion_impact,
     promotion.promotion_row_accounting,
+    promotion.superseded_targets,
     promotion.reconcile_landing_integrated,
     promotion.price_coverage_gaps,
     promotion.share_coverage_gaps,

@@ -8,6 +8,7 @@ from datetime import date, datetime
 TODAY = date(2024, 9, 25)
 NOW = datetime(2024, 9, 25)
 SNAPSHOT = "2024P09"
+CYCLE_START = datetime(2024, 9, 8)
 USER = "svc_planning"
 ORDINARY_PILLAR = "DOUYIN"
 DIRECT_PILLAR = "D2C"

@@ -45,8 +45,9 @@ def _best_segment(lines: DataFrame) -> dict[str, str | None] | None:
         list(fixed) for size in range(1, MAX_FIXED + 1) for fixed in combinations(ATTRIBUTES, size)
     ]
     old, new = F.col("old_gsv"), F.col("new_gsv")
-    cents = {"change": (new - old) * 100, "size": (F.abs(old) + F.abs(new)) * 100}
-    weighed = lines.select(*ATTRIBUTES, *(c.cast("double").alias(name) for name, c in cents.items()))
+    # Whole cents add up exactly in doubles, so segments of the same lines tie exactly.
+    amounts = {"change": new - old, "size": F.abs(old) + F.abs(new)}
+    weighed = lines.withColumns({name: (gsv * 100).cast("double") for name, gsv in amounts.items()})
     change, size = F.sum("change"), F.sum("size")
     all_change, all_size = weighed.agg(change, size).first()
     if not all_size:

@@ -46,10 +46,8 @@ def fit_price_index(prices: DataFrame) -> DataFrame:
 
 def _period_equations(observed: DataFrame, periods: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """How much the periods' pairs overlap, and how far each period lies above its pairs' means."""
-    log_price = F.log("price")
-    seen_in = F.transform(
-        F.lit(periods), lambda period: F.array_contains("series.price_period", period).cast("double")
-    )
+    log_price, listed = F.log("price"), F.col("series.price_period")
+    seen_in = F.transform(F.lit(periods), lambda period: F.array_contains(listed, period))
     sums = (
         observed.groupBy(*PRICE_PAIR)
         .agg(
@@ -57,7 +55,7 @@ def _period_equations(observed: DataFrame, periods: list[str]) -> tuple[np.ndarr
             F.avg(log_price).alias("mean"),
             (1 / F.count("*")).alias("weight"),
         )
-        .withColumn("seen_in", array_to_vector(seen_in))
+        .withColumn("seen_in", array_to_vector(seen_in.cast("array<double>")))
         .select(F.inline("series"), "seen_in", "mean", "weight")
         .groupBy("price_period")
         .agg(
@@ -148,13 +146,14 @@ def estimate_prices(landing: DataFrame, prices: DataFrame) -> DataFrame:
 
     overall = ratio(*others("overall", "level"))
     typical = (category_total + CATEGORY_PRIOR * overall) / (category_count + CATEGORY_PRIOR)
+    premium = premium_total / (premium_count + CUSTOMER_PRIOR)
     return (
         lookup(compared.where("landed"), customers, ["customer"])
         .withColumn("overall", pairs.agg(sums("level", "overall")).scalar())
         .select(
             *PRICE_PAIR,
             F.col("known_price").cast("double"),
-            F.exp(typical + premium_total / (premium_count + CUSTOMER_PRIOR)).alias("estimated_price"),
+            F.exp(typical + premium).alias("estimated_price"),
         )
     )
 

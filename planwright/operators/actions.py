@@ -23,8 +23,8 @@ def submits(actions: DataFrame) -> DataFrame:
 
 def run_starts(actions: DataFrame) -> DataFrame:
     """Each distinct, fully identified request for a run: ``pillar``, ``uid``, ``started_at``."""
-    requests = actions_of(actions, rules.GENERATE)
-    return requests.select("pillar", "uid", F.col("created_at").alias("started_at")).dropna().distinct()
+    requests = actions_of(actions, rules.GENERATE).withColumnRenamed("created_at", "started_at")
+    return requests.select("pillar", "uid", "started_at").dropna().distinct()
 
 
 def run_ends(actions: DataFrame) -> DataFrame:

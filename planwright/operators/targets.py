@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.periods import is_closing, is_future, is_label, ordinal, year_and_period
@@ -25,6 +25,15 @@ LINE = [
 CELL = ["pillar", "customer", "category_code", "target_period"]
 
 
+def by_line(rows: DataFrame) -> GroupedData:
+    """Group the versions of each line.
+
+    Spark picks the newest of them by sorting. Leading with a hash lets that sort decide on one
+    number, where it would compare eight columns that are mostly alike.
+    """
+    return rows.groupBy(F.xxhash64(*LINE).alias("line_hash"), *LINE)
+
+
 def well_dated(landing: DataFrame) -> DataFrame:
     """The lines whose snapshot and target period are both valid labels."""
     return landing.where(is_label("snapshot_period") & is_label("target_period"))

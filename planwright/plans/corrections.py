@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from planwright import example
 from planwright.arguments import require
 from planwright.functions.times import instant
-from planwright.operators.targets import LINE
+from planwright.operators.targets import LINE, by_line
 from planwright.sources import schemas
 from planwright.sources.location import Location
 from planwright.sources.schemas import TARGET_LANDING
@@ -30,8 +30,7 @@ def merge_versions(current: DataFrame, landed: DataFrame) -> DataFrame:
     """
     arrivals = CURRENT_LINES.conform(landed.withColumn("versions", F.lit(1)))
     return (
-        current.unionByName(arrivals)
-        .groupBy(*LINE)
+        by_line(current.unionByName(arrivals))
         .agg(
             F.max(F.struct("insert_time", "gsv", "volume")).alias("newest"),
             F.sum("versions").alias("versions"),
@@ -58,9 +57,9 @@ def merge_correction_folder(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def rehearse_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merge_corrections`` for the whole landing table: recent arrivals, then all the others."""
+    """``merge_corrections`` for the whole landing table: its history, then this cycle's lines."""
     warehouse = Warehouse.scratch(spark, data_dir)
     landing = warehouse.read(TARGET_LANDING)
-    recent = F.isnotnull("insert_time") & (F.col("insert_time") >= instant(example.BACKTEST_START))
-    merge_corrections(warehouse, landing.where(recent), "recent")
-    return merge_corrections(warehouse, landing.where(~recent), "history")
+    recent = F.isnotnull("insert_time") & (F.col("insert_time") >= instant(example.CYCLE_START))
+    merge_corrections(warehouse, landing.where(~recent), "history")
+    return merge_corrections(warehouse, landing.where(recent), "recent")

@@ -46,7 +46,8 @@ def finish_run(
         for name, value in (("status", status), ("status_code", status_code))
     }
     log = warehouse.open(RUN_LOG)
-    log.rewrite(log.read_snapshot(snapshot).where(finishing), lambda runs: runs.withColumns(outcome))
+    finished = log.read_snapshot(snapshot).where(finishing)
+    log.rewrite(finished, lambda runs: runs.withColumns(outcome))
     return log.read()
 
 

@@ -1,9 +1,13 @@
 -- The integrated table after promoting the slices that have newer landed lines.
 WITH landed AS (
-    SELECT pillar, snapshot_period, max(insert_time) AS landed_at FROM target_landing GROUP BY ALL
+    SELECT pillar, snapshot_period, max(insert_time) AS landed_at
+    FROM target_landing
+    GROUP BY ALL
 ),
 loaded AS (
-    SELECT pillar, snapshot_period, max(insert_time) AS loaded_at FROM target_integrated GROUP BY ALL
+    SELECT pillar, snapshot_period, max(insert_time) AS loaded_at
+    FROM target_integrated
+    GROUP BY ALL
 ),
 stale AS (
     SELECT pillar, snapshot_period

@@ -127,6 +127,42 @@ def pending_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _logged_submits(actions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per slice, how many ``submits`` were logged and when the last was."""
+    named = submits(actions).where(F.isnotnull("pillar"))
+    return (
+        in_working_snapshot(named, "created_at", calendar)
+        .groupBy(*SLICE)
+        .agg(F.count("*").alias("submits"), F.max("created_at").alias("submitted_at"))
+    )
+
+
+def audit_submissions(submission: DataFrame, actions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The slices that have a flag of 1 or a logged submit, but not both."""
+    flagged, logged = F.col("is_submit").eqNullSafe(1), F.isnotnull("submits")
+    finding = F.when(flagged, "flag_without_submit").otherwise("submit_without_flag")
+    return (
+        submission.join(_logged_submits(actions, calendar), SLICE, "full")
+        .where(flagged != logged)
+        .select(
+            *SLICE,
+            finding.alias("finding"),
+            "is_submit",
+            F.zeroifnull("submits").alias("submits"),
+            F.col("submitted_at").alias("last_submit_at"),
+        )
+    )
+
+
+def submission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the gate's flags against the log, for flags set by hand and submits that got lost."""
+    return audit_submissions(
+        read_table(spark, data_dir, schemas.SUBMISSION),
+        read_table(spark, data_dir, schemas.ACTION_LOG),
+        read_table(spark, data_dir, schemas.FISCAL_CALENDAR),
+    )
+
+
 def _uploads(landing: DataFrame) -> DataFrame:
     """The lines of one upload land at one instant, so this is far smaller than ``landing``."""
     return (
@@ -165,13 +201,8 @@ def find_changes_after_submission(
     actions: DataFrame, calendar: DataFrame, landing: DataFrame
 ) -> DataFrame:
     """Per submitted slice, the lines that landed after its last submit."""
-    submitted = (
-        in_working_snapshot(submits(actions).where(F.isnotnull("pillar")), "created_at", calendar)
-        .groupBy(*SLICE)
-        .agg(F.max("created_at").alias("submitted_at"))
-    )
     return (
-        lookup(_uploads(landing), submitted, SLICE, "inner")
+        lookup(_uploads(landing), _logged_submits(actions, calendar), SLICE, "inner")
         .where(F.col("insert_time") > F.col("submitted_at"))
         .groupBy(*SLICE, "submitted_at")
         .agg(

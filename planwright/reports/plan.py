@@ -54,7 +54,8 @@ def measure_mix(integrated: DataFrame) -> DataFrame:
         ["snapshot_period", "pillar", "gsv"], MIX_ATTRIBUTES, "attribute", "member"
     )
     members = total(values, [*in_pillar, "member"], "gsv")
-    mix = lookup(total(members, of_member, "member_gsv"), total(members, overall, "all_gsv"), overall)
+    all_pillars = total(members, of_member, "member_gsv")
+    mix = lookup(all_pillars, total(members, overall, "all_gsv"), overall)
     compared = lookup(members, total(members, in_pillar, "pillar_gsv"), in_pillar)
     return lookup(compared, mix, of_member).select(
         *members.columns,

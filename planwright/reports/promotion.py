@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwright.functions.amounts import sum_or_zero
+from planwright.functions.amounts import ratio, sum_or_zero
 from planwright.functions.periods import is_future, share_period
 from planwright.operators.promotion import (
     fate,
@@ -13,9 +13,9 @@ from planwright.operators.promotion import (
     landed_customer,
     promote,
 )
-from planwright.operators.targets import CELL
+from planwright.operators.targets import CELL, by_line
 from planwright.sources import schemas
-from planwright.sources.schemas import PRICE_KEY
+from planwright.sources.schemas import PRICE_KEY, SLICE
 from planwright.sources.warehouse import read_table
 
 
@@ -42,6 +42,74 @@ def split_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return _preview(spark, data_dir, is_split())
 
 
+def measure_impact(integrated: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Each slice's totals before and after ``promoted`` takes its place.
+
+    Incomplete rows lack a value or a volume, usually for want of a share or a price.
+    """
+    sides = {"before": integrated, "after": promoted}
+    before, after = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    measures = {
+        "rows": F.lit(1),
+        "gsv": F.col("gsv"),
+        "volume": F.col("volume"),
+        "incomplete": (F.isnull("gsv") | F.isnull("volume")).cast("int"),
+    }
+    totals = {
+        f"{name}_{side}": sum_or_zero(F.when(F.col("side") == side, measure))
+        for name, measure in measures.items()
+        for side in sides
+    }
+    effect = (
+        F.when(totals["rows_before"] == 0, "created")
+        .when(totals["rows_after"] == 0, "emptied")
+        .otherwise("replaced")
+    )
+    return (
+        before.unionByName(after)
+        .dropna(subset=SLICE)
+        .groupBy("snapshot_period", "pillar")
+        .agg(effect.alias("effect"), *(total.alias(name) for name, total in totals.items()))
+    )
+
+
+def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what promoting each slice now would do to it, before anything is replaced."""
+    integrated = read_table(spark, data_dir, schemas.TARGET_INTEGRATED)
+    return measure_impact(integrated, _preview(spark, data_dir, F.lit(True)))
+
+
+def find_superseded(landing: DataFrame) -> DataFrame:
+    """Per slice, the promotable rows that are an older version or a repeat of another.
+
+    Promotion takes them all, so ``overstatement`` is how far the promoted value lies above what
+    the planners last meant.
+    """
+    lines = by_line(landing.where(is_promoted())).agg(
+        F.count("*").alias("versions"),
+        sum_or_zero("gsv").alias("landed"),
+        F.zeroifnull(F.max(F.struct("insert_time", "gsv"))["gsv"]).alias("current"),
+    )
+    current = F.sum("current").cast("decimal(28,2)")
+    superseded = (F.sum("landed") - current).cast("decimal(28,2)")
+    return (
+        lines.groupBy("snapshot_period", "pillar")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.col("versions") - 1).alias("superseded_rows"),
+            current.alias("current_gsv"),
+            superseded.alias("superseded_gsv"),
+            F.when(current > 0, ratio(superseded, current)).alias("overstatement"),
+        )
+        .where(F.col("superseded_rows") > 0)
+    )
+
+
+def superseded_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find plans that promotion inflates by counting corrected and repeated lines twice."""
+    return find_superseded(read_table(spark, data_dir, schemas.TARGET_LANDING))
+
+
 def account_for_lines(landing: DataFrame) -> DataFrame:
     """The count and value of each slice's lines by ``fate``. They add up to the table's."""
     return landing.groupBy("snapshot_period", "pillar", fate().alias("fate")).agg(

@@ -1,7 +1,8 @@
 SELECT
     manager_uid,
     mapping_type,
-    rank() OVER (PARTITION BY manager_uid, mapping_type ORDER BY sort_index NULLS FIRST) AS position,
+    rank() OVER (PARTITION BY manager_uid, mapping_type ORDER BY sort_index NULLS FIRST)
+        AS position,
     account,
     tab_name
 FROM account_mapping

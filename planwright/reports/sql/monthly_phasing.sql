@@ -1,5 +1,8 @@
 WITH days AS (
-    SELECT current_period AS target_period, cal_date, count(*) OVER (PARTITION BY current_period) AS n
+    SELECT
+        current_period AS target_period,
+        cal_date,
+        count(*) OVER (PARTITION BY current_period) AS n
     FROM ({operators/dates})
 )
 SELECT

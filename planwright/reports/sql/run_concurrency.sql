@@ -9,7 +9,9 @@ levels AS (
     SELECT
         started_at,
         (
-            SELECT count(*) FROM spans o WHERE o.started_at <= s.started_at AND s.started_at < o.ended_at
+            SELECT count(*)
+            FROM spans o
+            WHERE o.started_at <= s.started_at AND s.started_at < o.ended_at
         ) AS open_runs
     FROM spans s
 )

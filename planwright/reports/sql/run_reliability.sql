@@ -4,7 +4,8 @@ WITH marked AS (
 counted AS (
     SELECT
         *,
-        count(*) FILTER (is_failure) OVER (PARTITION BY pillar, snapshot_period, status_code) AS alike
+        count(*) FILTER (is_failure)
+            OVER (PARTITION BY pillar, snapshot_period, status_code) AS alike
     FROM marked
 )
 SELECT

@@ -9,7 +9,8 @@ year_before AS (
     SELECT
         pillar,
         category_code,
-        printf('%04d', CAST(snapshot_period[1:4] AS INT) + 1) || snapshot_period[5:] AS target_period,
+        printf('%04d', CAST(snapshot_period[1:4] AS INT) + 1) || snapshot_period[5:]
+            AS target_period,
         sum(gsv) AS prior_gsv
     FROM ({operators/well_dated})
     WHERE snapshot_no = target_no

@@ -9,7 +9,9 @@ WITH centred AS (
     WINDOW product AS (PARTITION BY customer, category_code, bag_size)
 ),
 measured AS (
-    SELECT *, median(abs(gsv - middle)) OVER (PARTITION BY customer, category_code, bag_size) AS spread
+    SELECT
+        *,
+        median(abs(gsv - middle)) OVER (PARTITION BY customer, category_code, bag_size) AS spread
     FROM centred
 )
 SELECT

@@ -12,7 +12,8 @@ counted AS (
         (SELECT count(*) FROM target_landing WHERE pillar = a.account) AS landing_rows,
         (SELECT count(*) FROM action_log l WHERE l.account = a.account) AS action_rows,
         (SELECT count(*) FROM run_log WHERE pillar = a.account) AS run_rows,
-        (SELECT count(*) FROM submission WHERE pillar = a.account AND is_submit = 1) AS submitted_rows
+        (SELECT count(*) FROM submission WHERE pillar = a.account AND is_submit = 1)
+            AS submitted_rows
     FROM accounts a
     WHERE account IS NOT NULL
 )

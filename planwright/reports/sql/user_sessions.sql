@@ -6,7 +6,9 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM action_log WHERE uid IS NOT NULL AND created_at IS NOT NULL)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY uid ORDER BY created_at) AS session_no
+    SELECT
+        *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY uid ORDER BY created_at) AS session_no
     FROM marked
 )
 SELECT

@@ -47,12 +47,13 @@ class Location:
         """Bytes at or below this location."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def find(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a glob pattern, relative to it and sorted."""
+    def find(self, pattern: str, last: int | None = None) -> list[str]:
+        """The sorted paths that match a glob pattern, or the ``last`` few, relative to here."""
         wanted = Location(self.spark, literal_path(self.path)) / pattern
-        depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in self._files.globStatus(wanted._path) or [])
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+        matches, depth = self._files.globStatus(wanted._path) or [], pattern.count("/") + 1
+        indexes = range(len(matches))[-last if last else 0 :]
+        paths = (matches[index].getPath().toString() for index in indexes)
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -74,5 +75,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {self.path} as {target.path}")
 
+    def remove(self) -> None:
+        """Only for a folder that this run made under a name of its own."""
+        self._files.delete(self._path, True)
+
     def remove_when_session_ends(self) -> None:
+        """Likewise, once nothing can read the folder any more."""
         self._files.deleteOnExit(self._path)

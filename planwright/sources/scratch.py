@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from planwright.sources.location import Location, literal_path
 
 BROADCAST_ROWS = 100_000
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused folder that every executor can reach."""
@@ -17,15 +22,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, and read them back from shared storage.
+    """Compute ``rows`` once, and read them back from a new folder on shared storage.
 
     The result survives lost executors, carries no lineage, and has a measured size, so Spark
-    broadcasts it only if it really is small. ``spark`` names the session that reads it.
+    broadcasts it only if it really is small. ``spark`` names the session that reads it. The
+    folder lasts as long as the session, or the enclosing ``short_lived_scratch``.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder.path)
-    folder.remove_when_session_ends()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_when_session_ends()
     return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
 
 
@@ -35,6 +44,14 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what is materialized inside the block, so that endless jobs do not fill the disk."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

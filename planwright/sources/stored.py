@@ -57,10 +57,11 @@ class StoredTable:
     @classmethod
     def find(cls, root: Location, name: str, version: int | None = None) -> "StoredTable | None":
         """The table of that name below ``root``, by default in its newest version."""
-        published = (root / name).find(_version_file(version) if version else "versions/*.json")
+        pattern = _version_file(version) if version else "versions/*.json"
+        published = (root / name).find(pattern, last=1)
         if not published:
             return None
-        state = json.loads((root / name / published[-1]).read_text())
+        state = json.loads((root / name / published[0]).read_text())
         stored = cls(root, Table(**state["table"] | {"name": name}), state["buckets"])
         stored._adopt(state)
         return stored

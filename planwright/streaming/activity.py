@@ -71,19 +71,21 @@ def stream_submission_gate(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     Returns the table ``submission_gates``. A batch counts again only the snapshots it touches.
     """
-    submission, gates = warehouse.open(schemas.SUBMISSION), warehouse.open(GATES)
+    gates = warehouse.open(GATES)
 
     def gates_of(rows: DataFrame) -> DataFrame:
         return GATES.conform(gate(rows, [GateScope("ALL")]))
 
     def apply(slices: DataFrame, batch: Batch) -> None:
-        submitted = flags(slices, is_submit=1)
+        # Other jobs change this table between batches, so it is opened anew for each.
+        submission = warehouse.open(schemas.SUBMISSION)
+        submitted = materialize(flags(slices, is_submit=1))
         submission.upsert(submitted, SLICE, batch)
         touched = submission.snapshot_partitions(*submission.periods_of(submitted))
         current = gates_of(submission.read(touched))
         gates.overwrite(replace_matching(gates.read(), current, ["snapshot_period"], current))
 
-    gates.overwrite(gates_of(submission.read()))
+    gates.overwrite(gates_of(warehouse.read(schemas.SUBMISSION)))
     arriving = submits(feed.read(warehouse.spark, ACTION_LOG))
     dated = in_working_snapshot(arriving, "created_at", warehouse.read(schemas.FISCAL_CALENDAR))
     feed.run(warehouse, "submission_gate", dated.select(*SLICE), apply)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from planwright.sources.location import Location, literal_path
 from planwright.sources.schemas import Table
+from planwright.sources.scratch import short_lived_scratch
 from planwright.sources.stored import Batch
 from planwright.sources.warehouse import Warehouse
 
@@ -26,6 +27,9 @@ ApplyBatch = Callable[[DataFrame, Batch], None]
 # By default the file source overlooks a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A replayed batch is cut into at least so many files, so that it is read in parallel.
+REPLAY_FILES_PER_BATCH = 4
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
@@ -45,17 +49,16 @@ class Feed:
 
     @classmethod
     def replay(cls, warehouse: Warehouse, *tables: Table, batches: int = 3) -> "Feed":
-        """Feed tables at rest through a stream, to build up its state from their history."""
+        """Feed tables at rest through a stream, their rows unchanged and in about their order."""
         inbox = warehouse.root / "replay"
-        largest = max(map(warehouse.size, tables))
-        files_per_batch = max(4, math.ceil(largest / batches / (128 * 2**20)))
         for table in tables:
             if not (inbox / table.name).exists():
-                unfinished = inbox / f"_unfinished-{uuid.uuid4().hex}"
-                files = warehouse.read(table).repartition(batches * files_per_batch)
-                files.write.parquet(unfinished.path)
+                rows, unfinished = warehouse.read(table), inbox / f"_unfinished-{uuid.uuid4().hex}"
+                per_file = math.ceil(rows.count() / (batches * REPLAY_FILES_PER_BATCH))
+                rows.write.option("maxRecordsPerFile", per_file).parquet(unfinished.path)
                 unfinished.publish_as(inbox / table.name)
-        return cls(inbox.path, files_per_batch)
+        files = max(len(inbox.find(f"{table.name}/*.parquet")) for table in tables)
+        return cls(inbox.path, math.ceil(files / batches))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The stream of a table's rows, under its declared schema."""
@@ -86,10 +89,15 @@ def run_batches(
     """Hand the stream's new and changed rows to ``apply``, from where ``job`` left ``origin``."""
     url = Location(warehouse.spark, origin).qualified()
     source = f"{job}-{hashlib.sha256(url.encode()).hexdigest()[:12]}"
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            apply(rows, Batch(source, number))
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.root / f"checkpoints/{source}").path)
-        .foreachBatch(lambda rows, number: apply(rows, Batch(source, number)))
+        .foreachBatch(apply_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = _start_with_state_on_disk(warehouse.spark, writer)

@@ -41,7 +41,9 @@ TRACKED_RUNS = Table(
     period_column="started_at",
     bucket_column="pillar",
 )
-FILE_TIMES = schemas.unpartitioned("file_times", pillar="string", inserted_at="timestamp_ntz")
+FILE_TIMES = Table(
+    "file_times", {"pillar": "string", "inserted_at": "timestamp_ntz"}, period_column="inserted_at"
+)
 ALERTS = schemas.unpartitioned("missing_file_alerts", **_OWNER, ended_at="timestamp_ntz")
 
 
@@ -57,13 +59,19 @@ def track_runs(starts: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def _open_to_revision(tracked: DataFrame, ends: DataFrame) -> DataFrame:
-    """The tracked runs during which one of ``ends`` may fall."""
-    spans = ends.groupBy(*RUN_OWNER).agg(
-        F.min("ended_at").alias("first_end"), F.max("ended_at").alias("last_end")
+def _active_owners(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each pillar and user that a batch mentions, with the times of their first and last end."""
+    return (
+        starts.unionByName(ends, allowMissingColumns=True)
+        .groupBy(*RUN_OWNER)
+        .agg(F.min("ended_at").alias("first_end"), F.max("ended_at").alias("last_end"))
     )
+
+
+def _open_to_revision(tracked: DataFrame, owners: DataFrame) -> DataFrame:
+    """The tracked runs during which one of their owner's new ends may fall."""
     return (
-        lookup(tracked, spans, RUN_OWNER, "inner")
+        lookup(tracked, owners, RUN_OWNER, "inner")
         .where(F.col("started_at") <= F.col("last_end"))
         .where(F.isnull("ended_at") | (F.col("ended_at") >= F.col("first_end")))
         .select(*RUN_OWNER, "started_at")
@@ -80,11 +88,12 @@ def stream_run_tracker(warehouse: Warehouse, feed: Feed) -> DataFrame:
     tracked = warehouse.open(TRACKED_RUNS, sized_like=ACTION_LOG)
 
     def apply(actions: DataFrame, batch: Batch) -> None:
+        starts = run_starts(actions)
         ends = run_ends(actions).dropna(subset=[*RUN_OWNER, "ended_at", "end_status"])
-        reported.append(ends, batch)
-        unsettled = run_starts(actions).union(_open_to_revision(tracked.read(), ends))
-        active = actions.select(F.col("account").alias("pillar"), "uid").distinct()
-        runs = track_runs(unsettled, matched(reported.read(), active, RUN_OWNER))
+        reported.append(ends.distinct(), batch)
+        owners = materialize(_active_owners(starts, ends))
+        unsettled = starts.union(_open_to_revision(tracked.read(), owners))
+        runs = track_runs(unsettled, matched(reported.read(), owners, RUN_OWNER))
         tracked.upsert(materialize(runs), [*RUN_OWNER, "started_at"], batch)
 
     actions = feed.read(warehouse.spark, ACTION_LOG)
@@ -130,12 +139,13 @@ def stream_missing_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     file_times, alerts = warehouse.open(FILE_TIMES), warehouse.open(ALERTS)
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        files = events.select(*FILE_TIMES.columns).dropna()
-        successes = events.select(*ALERTS.columns).dropna()
+        files = events.select(*FILE_TIMES.columns).dropna().distinct()
+        successes = events.select(*ALERTS.columns).dropna().distinct()
         file_times.append(files, batch)
-        earliest = successes.agg(F.min("ended_at") - FILE_TOLERANCE).scalar()
-        recent_files = file_times.read().where(F.col("inserted_at") >= earliest)
-        raised, standing = without_file(successes, recent_files), without_file(alerts.read(), files)
+        reach = F.array(F.col("ended_at") - FILE_TOLERANCE, F.col("ended_at") + FILE_TOLERANCE)
+        months = file_times.partitions_of(successes.select(F.explode(reach).alias("inserted_at")))
+        raised = without_file(successes, file_times.read(months))
+        standing = without_file(alerts.read(), files)
         alerts.overwrite(raised.union(standing).distinct(), batch)
 
     ends = run_ends(feed.read(spark, ACTION_LOG))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from planwright.functions.periods import is_future
 from planwright.operators.joins import matched
 from planwright.operators.promotion import fate, is_promoted, promote
-from planwright.operators.targets import LINE
+from planwright.operators.targets import LINE, by_line
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
 from planwright.sources.scratch import materialize
@@ -62,10 +62,10 @@ def find_line_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The lines for which a newer version arrived, with what that adds to their slice's totals."""
     version = F.struct("insert_time", "gsv")
     before, after = F.col("before"), F.col("after")
+    old = known.select(*LINE, version.alias("before"), version.alias("after"))
+    new = arrived.select(*LINE, version.alias("after"))
     return (
-        known.select(*LINE, version.alias("before"), version.alias("after"))
-        .unionByName(arrived.select(*LINE, version.alias("after")), allowMissingColumns=True)
-        .groupBy(*LINE)
+        by_line(old.unionByName(new, allowMissingColumns=True))
         .agg(F.max(before).alias("before"), F.max(after).alias("after"))
         .where(~before.eqNullSafe(after))
         .select(

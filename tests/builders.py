@@ -104,7 +104,8 @@ def write_rows(path: Path, table: Table, rows: list[dict]) -> None:
         return pa.array(values, _ARROW_TYPES[kind])
 
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table({name: column(name, kind) for name, kind in table.columns.items()}), path)
+    columns = {name: column(name, kind) for name, kind in table.columns.items()}
+    pq.write_table(pa.table(columns), path)
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:

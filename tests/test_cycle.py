@@ -59,7 +59,11 @@ def test_cycle_leaves_a_busy_pillar_alone_even_for_the_same_user(warehouse_of, c
     warehouse = warehouse_of(**cycle_tables)
     assert_rows(
         cycle.run_planning_cycle(warehouse, "2024P09", "u1"),
-        [("KA_1", "completed", 1, 200, 50.0), ("KA_2", "busy", 0, 0, 0), ("KA_3", "completed", 0, 0, 0)],
+        [
+            ("KA_1", "completed", 1, 200, 50.0),
+            ("KA_2", "busy", 0, 0, 0),
+            ("KA_3", "completed", 0, 0, 0),
+        ],
     )
     assert_rows(warehouse.read(TARGET_INTEGRATED).select("gsv"), [(200,), (2,)])
     assert_rows(
@@ -100,11 +104,25 @@ def test_restarted_cycle_yields_to_a_run_begun_meanwhile(warehouse_of, cycle_tab
     )
 
 
+def test_run_logged_during_the_promotion_is_kept(warehouse_of, cycle_tables, monkeypatch):
+    warehouse, promote = warehouse_of(**cycle_tables), cycle.promote_lines
+
+    def interleaved(*arguments):
+        start_run(warehouse, "OTHER", "u2", "2024P09")
+        return promote(*arguments)
+
+    monkeypatch.setattr(cycle, "promote_lines", interleaved)
+    cycle.run_planning_cycle(warehouse, "2024P09", "u1")
+    assert_rows(active_runs(warehouse.spark, warehouse.root.path).select("uid"), [("u1",), ("u2",)])
+
+
 def test_next_cycle_after_a_year_end_keeps_existing_flags(warehouse_of):
     warehouse = warehouse_of(
         account_mapping=[mapped("KA_1"), mapped("KA_1"), mapped("KA_2")],
         submission=[flag("KA_2", 1, "2025P01")],
-        target_integrated=[line(target, snapshot_period="2024P13") for target in ("2025P01", "2025P02")],
+        target_integrated=[
+            line(target, snapshot_period="2024P13") for target in ("2025P01", "2025P02")
+        ],
     )
     draft = cycle.open_next_cycle(warehouse, "2024P13", NOON)
     assert_rows(draft.select("snapshot_period", "target_period"), [("2025P01", "2025P02")])
@@ -170,10 +188,8 @@ def test_input_window(spark, tables, control, as_of, expected):
 
 def test_dates_default_to_today(spark, tables):
     around_today = (date.today() + timedelta(days=offset) for offset in (-1, 0, 1))
-    data_dir = tables(
-        fiscal_calendar=[{"cal_date": day, "fiscal_year": 2030, "period_no": 1} for day in around_today],
-        input_control=[opening("2029P13")],
-    )
+    calendar = [{"cal_date": day, "fiscal_year": 2030, "period_no": 1} for day in around_today]
+    data_dir = tables(fiscal_calendar=calendar, input_control=[opening("2029P13")])
     assert input_window_open(spark, data_dir).first().is_open
     assert fiscal_period(spark, data_dir).first().current_period == "2030P01"
 
@@ -195,7 +211,8 @@ def test_starts_are_appended_once_or_set_aside(warehouse_of):
     )
     log = append_run_starts(warehouse).select("status", "inserted_at")
     assert_rows(log, [("completed", NOON), ("running", at(1))])
-    assert_rows(warehouse.read(REJECTED_STARTS).select("reject_reason"), [("date_outside_calendar",)])
+    reasons = warehouse.read(REJECTED_STARTS).select("reject_reason")
+    assert_rows(reasons, [("date_outside_calendar",)])
 
 
 def test_each_run_takes_the_first_outcome_from_its_start(warehouse_of):
@@ -251,10 +268,13 @@ def test_late_lines_join_their_snapshot_in_the_archive(spark, warehouse_of):
 
 
 def test_nothing_leaves_the_live_table_if_the_archive_is_short(warehouse_of, monkeypatch):
-    warehouse = warehouse_of(target_landing=[line(snapshot_period="2023P13", gsv=n) for n in (1, 2)])
+    old = [line(snapshot_period="2023P13", gsv=amount) for amount in (1, 2)]
+    warehouse = warehouse_of(target_landing=old)
     warehouse.open(TARGET_LANDING)
     write = StoredTable._write
-    monkeypatch.setattr(StoredTable, "_write", lambda table, rows: write(table, rows.where("gsv > 1")))
+    monkeypatch.setattr(
+        StoredTable, "_write", lambda table, rows: write(table, rows.where("gsv > 1"))
+    )
     with pytest.raises(archive.ArchiveMismatch):
         archive.archive_snapshots(warehouse, "2024P01")
     assert warehouse.read(TARGET_LANDING).count() == 2

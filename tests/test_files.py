@@ -59,14 +59,16 @@ def test_bad_lines_and_files_go_to_the_quarantine(warehouse_of, uploads):
     name = "plan [1] + 100% 店.csv"
     (uploads / name).write_text("\n".join([HEADER, *lines.values(), "too,short"]))
     (uploads / "windows.CSV").write_text(f"{HEADER}\r\n{GOOD}\r\n", encoding="utf-8-sig")
-    (uploads / "swapped.csv").write_text(f"{HEADER.replace('pillar,customer', 'customer,pillar')}\n{GOOD}")
+    swapped = HEADER.replace("pillar,customer", "customer,pillar")
+    (uploads / "swapped.csv").write_text(f"{swapped}\n{GOOD}")
     (uploads / "headless.csv").write_text(f"{GOOD}\n{HEADER}\n")
     warehouse = warehouse_of()
     ingest_uploads(warehouse, str(uploads))
 
     assert_rows(warehouse.read(TARGET_LANDING), [tuple(line().values())] * 2)
     quarantined = warehouse.read(QUARANTINE).collect()
-    assert Counter((local(row.file_name).name, row.reject_reason) for row in quarantined) == Counter(
+    verdicts = Counter((local(row.file_name).name, row.reject_reason) for row in quarantined)
+    assert verdicts == Counter(
         [(name, reason) for reason in [*filter(None, lines), "unreadable"]]
         + [("swapped.csv", "wrong_header"), ("headless.csv", "wrong_header")]
     )
@@ -108,7 +110,7 @@ def test_large_pillar_gets_several_sheets_in_one_folder(warehouse_of, monkeypatc
 
 
 @pytest.mark.parametrize("export", [sheets.export_plan_sheets, generate_workbooks])
-def test_export_appears_whole_and_once_for_each_state_of_the_plan(warehouse_of, monkeypatch, export):
+def test_export_appears_whole_and_only_once(warehouse_of, monkeypatch, export):
     warehouse = warehouse_of(target_integrated=[line(), line(pillar="KA_2")])
 
     def published():
@@ -151,7 +153,8 @@ def test_workbook_has_the_mapped_tabs_in_display_order(warehouse_of):
 
     book = open_workbook(*registered(warehouse))
     empty_tab = "4 a_b_ _no plan__" + "x" * 14
-    assert list(book) == ["0 Cover", "1 Summary", "2 C1", "3 By category", empty_tab, "5 Other customers"]
+    mapped_tabs = ["1 Summary", "2 C1", "3 By category", empty_tab]
+    assert list(book) == ["0 Cover", *mapped_tabs, "5 Other customers"]
     assert ["Forecast file", "f.xlsx"] in book["0 Cover"]
     _, heading, row = book["5 Other customers"]
     filled = {name: value for name, value in zip(heading, row, strict=True) if value}

@@ -21,8 +21,9 @@ from tests.compare import assert_rows, rows_of, run_sql
 
 def ordered_pairs(rows, label):
     """The part of all pairs with unlike outcomes in which the risks point the right way."""
-    risks = [np.array([row.risk for row in rows if row[label] == outcome]) for outcome in (True, False)]
-    return (np.sign(risks[0][:, None] - risks[1][None, :]).mean() + 1) / 2
+    bad = [row.risk for row in rows if row[label]]
+    good = [row.risk for row in rows if not row[label]]
+    return (np.sign(np.subtract.outer(bad, good)).mean() + 1) / 2
 
 
 def test_balancing_matches_scaling_cell_by_cell(spark, awkward_dir):
@@ -132,11 +133,13 @@ def test_forecast_shrugs_off_a_mistyped_value_and_ignores_the_future(warehouse_o
     history = [closing(shift("2024P06", -age), 10_000 if age == 0 else 100) for age in range(6)]
     refund = closing("2024P06", -5, customer="C2")
     unknown = [closing("2024P07", 5), line("2024P08", snapshot_period="2024P06", gsv=7)]
-    before, after = (
-        rows_of(forecast.forecast_gsv(warehouse_of(target_landing=rows), "2024P06").drop("closed_gsv"))
-        for rows in ([*history, refund], [*history, refund, *unknown])
-    )
-    assert before == after
+
+    def forecast_from(*rows):
+        warehouse = warehouse_of(target_landing=rows)
+        return rows_of(forecast.forecast_gsv(warehouse, "2024P06").drop("closed_gsv"))
+
+    before = forecast_from(*history, refund)
+    assert before == forecast_from(*history, refund, *unknown)
     assert all(100 <= row[3] < 120 if row[0] == "C1" else row[3] == 0 for row in before)
 
 
@@ -177,8 +180,9 @@ def test_segments_are_tight_and_their_means_are_stored(spark, medium_dir):
     periods = [shift("2023P09", step) for step in range(13)]
     sums = defaultdict(lambda: np.zeros(13))
     for row in read_rows(medium_dir, "target_landing"):
-        if row["target_period"] == row["snapshot_period"] in periods and row["customer"] is not None:
-            sums[row["customer"]][periods.index(row["target_period"])] += float(row["gsv"] or 0)
+        period = row["target_period"]
+        if period in periods and period == row["snapshot_period"] and row["customer"] is not None:
+            sums[row["customer"]][periods.index(period)] += float(row["gsv"] or 0)
     profiles = {name: year / year.sum() for name, year in sums.items() if year.min() > 0}
 
     warehouse = Warehouse.scratch(spark, medium_dir)
@@ -215,7 +219,8 @@ def test_failure_risk_ranks_failures_higher(spark, medium_dir):
 
 def test_failure_risk_ignores_outcomes_from_the_attempt_on(spark, small_dir, tables):
     moment = datetime(2024, 8, 1)
-    history = [row for row in read_rows(small_dir, "run_log") if (row["inserted_at"] or moment) < moment]
+    logged = read_rows(small_dir, "run_log")
+    history = [row for row in logged if row["inserted_at"] and row["inserted_at"] < moment]
 
     def risks(status):
         twins = [run(status, moment), run(status, moment, pillar="KA_2")]
@@ -264,14 +269,15 @@ def test_tenth_day_is_the_last_punctual_one(warehouse_of):
 
 
 def test_explanation_finds_planted_changes_behind_a_general_drift(spark, tables):
-    rows = []
-    for pillar, category, species in itertools.product("ABCD", ["G1", "G2", "G3", None], ["cat", "dog"]):
+    rows, categories = [], ["G1", "G2", "G3", None]
+    for pillar, category, species in itertools.product("ABCD", categories, ["cat", "dog"]):
         values = {"pillar": pillar, "category_code": category, "species": species}
         planted = 400 if (pillar, species) == ("A", "dog") else 60 if category is None else 110
         rows += [line(snapshot_period="2024P08", gsv=100, **values), line(gsv=planted, **values)]
     rows.append(line("2024P09", snapshot_period="2024P08", gsv=10**6))
 
-    found = explanation.explain_plan_changes(spark, tables(target_landing=rows), "2024P08", "2024P09")
+    data_dir = tables(target_landing=rows)
+    found = explanation.explain_plan_changes(spark, data_dir, "2024P08", "2024P09")
     assert_rows(
         found.select("step", "fixed", "pillar", "category_code", "species", "lines", "change"),
         [

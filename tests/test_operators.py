@@ -70,14 +70,14 @@ def test_times_in_a_daylight_saving_gap_are_not_moved(spark):
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_running_total_carries_across_ranges(spark, descending, inclusive):
     chance = random.Random(3)
-    rows = [(key, n, chance.randint(-5, 9)) for key in ("a", None) for n in chance.sample(range(99), 40)]
+    places = [(key, n) for key in ("a", None) for n in chance.sample(range(99), 40)]
+    rows = [(*place, chance.randint(-5, 9)) for place in places]
+
+    def counts(n, place):
+        return inclusive if n == place else (n > place) == descending
 
     def brute_force(key, place):
-        earlier = [
-            value
-            for other, n, value in rows
-            if other == key and ((n > place if descending else n < place) or inclusive and n == place)
-        ]
+        earlier = [value for other, n, value in rows if other == key and counts(n, place)]
         return sum(earlier) if earlier else None
 
     totals = running(

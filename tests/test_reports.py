@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 from planwright.reports import accounts, activity, files, quality, runs
 from planwright.sources.schemas import TARGET_LANDING
@@ -13,8 +14,8 @@ from tests.compare import assert_matches_sql, assert_rows, plan_of
 
 def test_one_managers_tabs_come_in_display_order(spark, tables):
     order = {"d": 70_000, "b": 5, "a": None, "c": 5}
-    mapping = [mapped(account, sort_index=index, mapping_type=2) for account, index in order.items()]
-    data_dir = tables(account_mapping=[*mapping, mapped("other type"), mapped("other manager", "u2")])
+    own = [mapped(account, sort_index=index, mapping_type=2) for account, index in order.items()]
+    data_dir = tables(account_mapping=[*own, mapped("other type"), mapped("other manager", "u2")])
     tabs = accounts.tabs_of_manager(spark, data_dir, "u1", mapping_type=2).collect()
     assert [(tab.position, tab.account) for tab in tabs] == [(1, "a"), (2, "b"), (2, "c"), (4, "d")]
 
@@ -45,7 +46,7 @@ def test_funnel_ignores_milestones_reached_out_of_turn(spark, tables):
 
 
 def test_open_runs_neither_extend_nor_break_a_streak(spark, tables):
-    statuses = ["failed", "running", "failed: x", "completed", "failed", "completed", "failed", "failed"]
+    statuses = "failed running failed:x completed failed completed failed failed".split()
     log = [run(status, at(hour * 3600)) for hour, status in enumerate(statuses)]
     streaks = runs.run_failure_streaks(spark, tables(run_log=log))
     expected = [(at(0), 2, at(3 * 3600)), (at(6 * 3600), 2, None)]
@@ -81,10 +82,11 @@ def test_outliers_of_crowded_products_are_the_same(spark, awkward_dir):
 def test_exactly_ten_deviations_make_no_outlier(spark, tables):
     amounts = [0.1, 0.1, 0.1, 0.2, 0.2, 0.3, 0.3, 1.2, 1.21]
     outliers = quality.target_outliers(spark, tables(target_landing=[line(gsv=a) for a in amounts]))
-    assert [(float(row.gsv), row.median_gsv, row.mad) for row in outliers.collect()] == [(1.21, 0.2, 0.1)]
+    assert_rows(outliers.select("gsv", "median_gsv", "mad"), [(Decimal("1.21"), 0.2, 0.1)])
 
 
 def test_folding_follows_unicode_and_strips_only_spaces(spark, tables):
     names = ["ΟΔΟΣ", " οδος ", " οδος ", "\tοδος"]
-    variants = quality.key_spelling_variants(spark, tables(account_mapping=list(map(mapped, names))))
-    assert_rows(variants.select("spelling", "preferred"), [("ΟΔΟΣ", " οδος "), (" οδος ", " οδος ")])
+    data_dir = tables(account_mapping=[mapped(name) for name in names])
+    variants = quality.key_spelling_variants(spark, data_dir).select("spelling", "preferred")
+    assert_rows(variants, [("ΟΔΟΣ", " οδος "), (" οδος ", " οδος ")])

@@ -9,7 +9,7 @@ from planwright.reports.cycle import submission_gate
 from planwright.sources import stored as stored_module
 from planwright.sources import warehouse as warehouse_module
 from planwright.sources.schemas import SLICE, SUBMISSION, TARGET_INTEGRATED, unpartitioned
-from planwright.sources.scratch import materialize
+from planwright.sources.scratch import materialize, short_lived_scratch
 from planwright.sources.stored import Batch
 from planwright.sources.warehouse import SchemaMismatch, Warehouse
 from planwright.statements import statement
@@ -31,9 +31,8 @@ def test_upsert_rewrites_only_the_snapshot_that_it_touches(spark, warehouse):
     before = set(table.folders)
     table.upsert(flags(spark, ("A", 1, "2024P09"), ("C", 1, "2024P09")), SLICE)
 
-    assert_rows(
-        warehouse.read(SUBMISSION, "2024P09").drop("snapshot_period"), [("A", 1), ("B", 0), ("C", 1)]
-    )
+    current = warehouse.read(SUBMISSION, "2024P09").drop("snapshot_period")
+    assert_rows(current, [("A", 1), ("B", 0), ("C", 1)])
     (untouched,) = before & set(table.folders)
     assert "2024P08" in untouched
 
@@ -120,3 +119,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
+
+
+def test_short_lived_scratch_removes_only_its_own_results(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch():
+        (file,) = materialize(lasting.coalesce(1)).inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert lasting.count() == 3
