@@ -1,6 +1,9 @@
 """Customer segments by the seasonal shape of closed sales, for phasing targets."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from planwright.sources import schemas
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import Warehouse
 
+STARTS = 3
 PROFILES = schemas.unpartitioned(
     "segment_profiles",
     segment="int",
@@ -36,13 +40,23 @@ def seasonal_profiles(landing: DataFrame, periods: list[str]) -> DataFrame:
     )
 
 
-def assign_segments(profiles: DataFrame, segments: int, seed: int = 0) -> DataFrame:
-    """Add the ``segment`` that k-means gives each profile. It needs two that differ."""
+def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
+    """Add the ``segment`` that k-means gives each profile.
+
+    An unlucky start spends its segments on customers with one mistyped amount, so the tightest
+    of several runs is kept.
+    """
     if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, seed=seed)
-    return kmeans.fit(points).transform(points).drop("features")
+
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, predictionCol="segment", maxIter=100, seed=seed).fit(points)
+
+    with ThreadPoolExecutor(STARTS) as pool:
+        best = min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def customer_segments(warehouse: Warehouse, last_period: str, segments: int = 4) -> DataFrame:

@@ -1,5 +1,7 @@
 """The events of the planning cycle, picked out of the action log. An account is a pillar here."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from planwright import rules
 
 
 def in_planning_module() -> Column:
-    """Clients write the module's name in any letter case."""
-    return F.lower("module") == rules.PLANNING_MODULE
+    """Clients write the name in any letter case. Unlike ``lower``, a list reaches the scan."""
+    cases = zip(rules.PLANNING_MODULE.lower(), rules.PLANNING_MODULE.upper())
+    return F.col("module").isin(["".join(letters) for letters in product(*cases)])
 
 
 def actions_of(actions: DataFrame, *kinds: str) -> DataFrame:
@@ -39,7 +42,7 @@ def run_ends(actions: DataFrame) -> DataFrame:
 
 
 def last_milestones(actions: DataFrame) -> DataFrame:
-    """Per pillar, when it last reached each milestone. ``actions`` may be a stream."""
+    """Per pillar, when it last reached each milestone."""
     latest = (
         F.max(F.when(F.col("action") == action, F.col("created_at"))).alias(column)
         for column, action in rules.MILESTONES.items()

@@ -1,9 +1,9 @@
 """Equi-joins in which null is a key value like any other.
 
-They also cope with hot keys. Adaptive execution splits a skewed join only when both sides come
-straight from a shuffle, which a plain join against an aggregate on the same keys does not. The
-null-safe comparison gives both sides a shuffle of their own. Where nulls must match nothing,
-drop them from the second frame.
+They also cope with hot keys. Adaptive execution splits a skewed join only if it shares its
+partitioning with no aggregate before or after it, and a plain join on the grouping keys does
+share it. The null-safe comparison gives the join a partitioning of its own. Where nulls must
+match nothing, drop them from the second frame.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the other columns of ``values``, which has one row per key, to ``rows``."""
+    """Add the other columns of ``values``, which has one or a few rows per key, to ``rows``."""
     aliases = {key: f"_matched_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(values.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

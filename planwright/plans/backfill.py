@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.periods import is_label
-from planwright.operators.joins import matched, replace_matching, unmatched
+from planwright.operators.joins import unmatched
 from planwright.operators.promotion import promote
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
@@ -28,26 +28,25 @@ def backfill_snapshots(warehouse: Warehouse, periods_per_step: int = 8) -> DataF
     prices, shares = warehouse.read(schemas.PRODUCT_PRICE), warehouse.read(schemas.CUSTOMER_SHARE)
     rebuilt, progress = warehouse.open(REBUILT, sized_like=TARGET_LANDING), warehouse.open(PROGRESS)
 
-    pending = materialize(unmatched(landing.select(SNAPSHOT).distinct(), progress.read(), SNAPSHOT))
-    periods = rebuilt.periods_of(pending)
-    for start in range(0, len(periods), periods_per_step):
-        step = periods[start : start + periods_per_step]
-        snapshots = pending.where(_stored_under(step))
-        lines = matched(landing.where(_stored_under(step)), snapshots, SNAPSHOT)
-
-        # A stop between the two writes leaves rows without a record; they are replaced here.
-        touched = rebuilt.snapshot_partitions(*step)
-        promoted = promote(lines, prices, shares)
-        rebuilt.replace(
-            touched, replace_matching(rebuilt.read(touched), snapshots, SNAPSHOT, promoted)
-        )
-        written = rebuilt.read(rebuilt.snapshot_partitions(*step))
+    snapshots = materialize(landing.select(SNAPSHOT).distinct())
+    pending = rebuilt.periods_of(unmatched(snapshots, progress.read(), SNAPSHOT))
+    for start in range(0, len(pending), periods_per_step):
+        periods = pending[start : start + periods_per_step]
+        in_step = _stored_under(periods)
+
+        # A stop between the two writes leaves rows without a record, which a restart replaces.
+        promoted = promote(landing.where(in_step), prices, shares)
+        rebuilt.replace(rebuilt.snapshot_partitions(*periods), promoted)
+
+        written = rebuilt.read(rebuilt.snapshot_partitions(*periods))
         counts = written.groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
-        progress.append(snapshots.join(counts, SNAPSHOT, "left").fillna({"row_count": 0}))
+        finished = snapshots.where(in_step).join(counts, SNAPSHOT, "left").fillna({"row_count": 0})
+        progress.overwrite(progress.read().where(~in_step).unionByName(finished))
     return rebuilt.read()
 
 
 def _stored_under(periods: list[str]) -> Column:
+    """Whether a row belongs under one of these periods. Malformed labels share one."""
     named = F.col("snapshot_period").isin(periods)
     return named | ~is_label("snapshot_period") if OTHER_PERIOD in periods else named
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from planwright import example
 from planwright.arguments import require
 from planwright.functions.times import instant
-from planwright.operators.targets import LINE, by_line
+from planwright.operators.targets import LINE
 from planwright.sources import schemas
 from planwright.sources.location import Location
 from planwright.sources.schemas import TARGET_LANDING
@@ -30,7 +30,8 @@ def merge_versions(current: DataFrame, landed: DataFrame) -> DataFrame:
     """
     arrivals = CURRENT_LINES.conform(landed.withColumn("versions", F.lit(1)))
     return (
-        by_line(current.unionByName(arrivals))
+        current.unionByName(arrivals)
+        .groupBy(*LINE)
         .agg(
             F.max(F.struct("insert_time", "gsv", "volume")).alias("newest"),
             F.sum("versions").alias("versions"),

@@ -45,10 +45,11 @@ def ingest_uploads(
     """Load the CSV files of a folder that were not loaded before.
 
     Good lines are appended to the landing table. Bad and unreadable lines, and files with a wrong
-    header, go to ``target_quarantine``, and loaded files are entered in the file registry. The
-    folder is followed as a stream of file names, whose checkpoint fixes each batch before it is
-    written. Returns the landing table and the quarantine together, told apart by
-    ``reject_reason``.
+    header, go to ``target_quarantine``, and loaded files are entered in the file registry.
+
+    The folder is followed as a stream of file names, whose checkpoint fixes each batch before it
+    is written. A name is taken once, so a corrected file needs a new one. Returns the landing
+    table and the quarantine together, told apart by ``reject_reason``.
     """
     spark = warehouse.spark
     landing, quarantine, registry = map(warehouse.open, (TARGET_LANDING, QUARANTINE, FILE_REGISTRY))

@@ -51,7 +51,7 @@ def fill_tabs(sheets: DataFrame, views: DataFrame) -> DataFrame:
         return F.when(tab.isin(showing), F.col(label)).alias(label)
 
     by_view = (
-        sheets.join(views.where(standard).select(*TAB), "pillar")
+        lookup(sheets, views.where(standard).select(*TAB), ["pillar"], "inner")
         .groupBy(*TAB, if_shown("customer"), if_shown("category_code"), "fiscal_year")
         .agg(*(F.sum(name).cast("decimal(35,6)").alias(name) for name in AMOUNTS))
     )

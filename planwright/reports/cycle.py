@@ -20,6 +20,7 @@ from planwright.operators.ordering import latest_by
 from planwright.operators.submissions import gate
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE
+from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import read_table
 
 
@@ -174,7 +175,7 @@ def _uploads(landing: DataFrame) -> DataFrame:
 
 def find_uploads_outside_window(landing: DataFrame, control: DataFrame) -> DataFrame:
     """Per slice and the period that was open instead, the lines that landed out of turn."""
-    uploads = _uploads(landing)
+    uploads = materialize(_uploads(landing).drop("gsv"))
     openings = control.select("inserted_at", "open_period")
     open_then = latest_by(uploads, [], "insert_time", openings, "inserted_at")
     return (

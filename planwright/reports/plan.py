@@ -12,6 +12,7 @@ from planwright.operators.promotion import landed_customer
 from planwright.operators.targets import closed_values
 from planwright.rules import PERIODS_PER_YEAR
 from planwright.sources import schemas
+from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import read_table
 
 HIERARCHY = ["pillar", "customer", "category_code"]
@@ -53,7 +54,7 @@ def measure_mix(integrated: DataFrame) -> DataFrame:
     values = integrated.where(F.col("gsv") > 0).unpivot(
         ["snapshot_period", "pillar", "gsv"], MIX_ATTRIBUTES, "attribute", "member"
     )
-    members = total(values, [*in_pillar, "member"], "gsv")
+    members = materialize(total(values, [*in_pillar, "member"], "gsv"))
     all_pillars = total(members, of_member, "member_gsv")
     mix = lookup(all_pillars, total(members, overall, "all_gsv"), overall)
     compared = lookup(members, total(members, in_pillar, "pillar_gsv"), in_pillar)

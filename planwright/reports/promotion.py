@@ -13,7 +13,7 @@ from planwright.operators.promotion import (
     landed_customer,
     promote,
 )
-from planwright.operators.targets import CELL, by_line
+from planwright.operators.targets import CELL, LINE
 from planwright.sources import schemas
 from planwright.sources.schemas import PRICE_KEY, SLICE
 from planwright.sources.warehouse import read_table
@@ -85,7 +85,8 @@ def find_superseded(landing: DataFrame) -> DataFrame:
     Promotion takes them all, so ``overstatement`` is how far the promoted value lies above what
     the planners last meant.
     """
-    lines = by_line(landing.where(is_promoted())).agg(
+    promotable = landing.where(is_promoted())
+    lines = promotable.groupBy(*LINE).agg(
         F.count("*").alias("versions"),
         sum_or_zero("gsv").alias("landed"),
         F.zeroifnull(F.max(F.struct("insert_time", "gsv"))["gsv"]).alias("current"),

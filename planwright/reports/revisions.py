@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.amounts import ratio, sum_or_zero
-from planwright.functions.periods import is_future, ordinal
+from planwright.functions.periods import ordinal
 from planwright.operators.targets import CELL, plans_with_outcomes, well_dated
 from planwright.sources import schemas
 from planwright.sources.warehouse import read_table
@@ -20,9 +20,9 @@ def build_outlook(landing: DataFrame) -> DataFrame:
         .dropna(subset=period)
         .groupBy(*period, "snapshot_period")
         .agg(sum_or_zero("gsv").alias("gsv"))
-        .withColumn("age", ordinal("target_period") - ordinal("snapshot_period"))
+        .withColumn("horizon", ordinal("target_period") - ordinal("snapshot_period"))
         .groupBy(*period)
-        .agg(F.min_by("gsv", "age").alias("gsv"), (F.min("age") > 0).alias("planned"))
+        .agg(F.min_by("gsv", "horizon").alias("gsv"), (F.min("horizon") > 0).alias("planned"))
     )
     gsv, planned = F.col("gsv"), F.col("planned")
     year = F.substring("target_period", 1, 4).cast("int")
@@ -46,21 +46,28 @@ def compare_snapshots(landing: DataFrame) -> DataFrame:
     comparisons, as the new side of its own snapshot's and the old side of the next one's, so one
     grouping serves all pairs of snapshots.
     """
-    lines = well_dated(landing).withColumn("number", ordinal("snapshot_period"))
-    snapshots = lines.select("snapshot_period", "number").distinct()
-    successors = snapshots.select((F.col("number") + 1).alias("number"))
-    compared = snapshots.join(successors, "number", "left_semi")
+    is_old = F.col("is_old")
+    sides = (
+        well_dated(landing)
+        .withColumn("is_old", F.explode(F.lit([False, True])))
+        .withColumn("number", ordinal("snapshot_period") + is_old.cast("int"))
+    )
+    newer = F.max(F.when(~is_old, F.col("snapshot_period")))
+    compared = (
+        sides.select("number", "is_old", "snapshot_period")
+        .distinct()
+        .groupBy("number")
+        .agg(newer.alias("snapshot_period"), F.count("*").alias("sides"))
+        .where(F.col("sides") == 2)
+    )
 
-    amount, old, new = F.coalesce("gsv", F.lit(0)), F.col("old"), F.col("new")
+    amount, old, new = F.zeroifnull("gsv"), F.col("old"), F.col("new")
     cells = (
-        lines.where(is_future())
-        .withColumn("is_old", F.explode(F.lit([False, True])))
-        .withColumn("number", F.col("number") + F.col("is_old").cast("int"))
-        .where(ordinal("target_period") > F.col("number"))
+        sides.where(ordinal("target_period") > F.col("number"))
         .groupBy("number", *CELL)
         .agg(
-            F.sum(F.when(F.col("is_old"), amount)).alias("old"),
-            F.sum(F.when(~F.col("is_old"), amount)).alias("new"),
+            F.sum(F.when(is_old, amount)).alias("old"),
+            F.sum(F.when(~is_old, amount)).alias("new"),
         )
     )
     measures = {

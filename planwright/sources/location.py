@@ -55,6 +55,9 @@ class Location:
         paths = (matches[index].getPath().toString() for index in indexes)
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

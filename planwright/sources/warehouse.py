@@ -54,8 +54,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """A warehouse for rehearsals: it works on copies and leaves ``data_dir`` alone."""
-        return cls(spark, data_dir, scratch_folder(spark, "rehearsal").path)
+        """A warehouse for rehearsals: it works on copies, which last as long as the session."""
+        copies = scratch_folder(spark, "rehearsal")
+        copies.make_folder()
+        copies.remove_when_session_ends()
+        return cls(spark, data_dir, copies.path)
 
     def read(self, table: Table, snapshot: str | None = None) -> DataFrame:
         """The current rows of a table, or of one snapshot of it, checked against its schema."""

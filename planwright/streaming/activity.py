@@ -7,7 +7,7 @@ from planwright.functions.times import hour_start
 from planwright.operators.accounts import planning_pillars
 from planwright.operators.actions import last_milestones, submits
 from planwright.operators.calendar import in_working_snapshot
-from planwright.operators.joins import matched, replace_matching
+from planwright.operators.joins import replace_matching
 from planwright.operators.runs import is_failure
 from planwright.operators.submissions import flags, gate
 from planwright.rules import MILESTONES, GateScope
@@ -44,19 +44,30 @@ def _flag_stale_plans(board: DataFrame) -> DataFrame:
     return board.withColumn("needs_generate", stale)
 
 
+def advance_board(board: DataFrame, reached: DataFrame) -> DataFrame:
+    """The board with each pillar's times raised to those it has newly ``reached``."""
+    news = reached.select("pillar", F.struct(*MILESTONES).alias("reached"))
+    later = {name: F.greatest(name, f"reached.{name}") for name in MILESTONES}
+    return _flag_stale_plans(board.join(news, "pillar", "left").withColumns(later).drop("reached"))
+
+
 def stream_milestone_board(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Keep the table ``milestone_board`` current for all listed pillars, and return it."""
+    """Keep the table ``milestone_board`` current for all listed pillars, and return it.
+
+    The board is all the state there is: a batch only ever raises its times.
+    """
     spark = warehouse.spark
     pillars = planning_pillars(warehouse.read(schemas.ACCOUNT_MAPPING)).dropna()
     board = warehouse.open(BOARD, sized_like=schemas.ACCOUNT_MAPPING)
     blank = pillars.unionByName(BOARD.empty(spark), allowMissingColumns=True)
     board.add_missing(_flag_stale_plans(blank), ["pillar"])
 
-    def apply(moved: DataFrame, batch: Batch) -> None:
-        listed = matched(materialize(moved, spark), pillars, ["pillar"])
-        board.upsert(_flag_stale_plans(listed), ["pillar"], batch)
+    def apply(actions: DataFrame, batch: Batch) -> None:
+        reached = last_milestones(actions)
+        board.rewrite(reached, lambda stored: advance_board(stored, reached), batch)
 
-    feed.run(warehouse, "milestone_board", last_milestones(feed.read(spark, ACTION_LOG)), apply)
+    actions = feed.read(spark, ACTION_LOG).select("account", "action", "created_at")
+    feed.run(warehouse, "milestone_board", actions, apply)
     return board.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from planwright.functions.periods import is_future
 from planwright.operators.joins import matched
 from planwright.operators.promotion import fate, is_promoted, promote
-from planwright.operators.targets import LINE, by_line
+from planwright.operators.targets import LINE
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
 from planwright.sources.scratch import materialize
@@ -65,7 +65,8 @@ def find_line_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     old = known.select(*LINE, version.alias("before"), version.alias("after"))
     new = arrived.select(*LINE, version.alias("after"))
     return (
-        by_line(old.unionByName(new, allowMissingColumns=True))
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(*LINE)
         .agg(F.max(before).alias("before"), F.max(after).alias("after"))
         .where(~before.eqNullSafe(after))
         .select(
