@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from pathlib import Path
 from types import UnionType
@@ -57,6 +58,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--inbox", required=True, help="files arrive in INBOX/<table name>/")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--every", help='keep polling at this interval, such as "1 minute"')
+        command.add_argument("--state-partitions", type=int, help="fixed by the first run")
     elif kind is Database:
         described = "JSON file with the JDBC url, and optionally properties, names and connections"
         command.add_argument("--database", required=True, type=Path, help=described)
@@ -76,7 +78,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     builders: dict[type, Callable] = {
         SparkSession: lambda: spark,
         Warehouse: lambda: Warehouse(spark, options.data_dir, options.store_dir),
-        Feed: lambda: Feed(options.inbox, options.files_per_batch, options.every),
+        Feed: lambda: Feed(*(getattr(options, field.name) for field in fields(Feed))),
         Database: lambda: Database(**json.loads(options.database.read_text())),
     }
     arguments = {}

@@ -56,18 +56,20 @@ def promote(
     lines = _attach(lines, is_priced(rules), prices, price_key, "price")
     lines = _attach(lines, is_split(rules), shares.where(is_split(rules)), share_key, "share")
 
-    def leg(customer: Column, portion: Column) -> Column:
-        return F.struct(customer.alias("leg"), portion.cast("decimal(6,4)").alias("portion"))
-
-    customer, gsv, share, portion = map(F.col, ("customer", "gsv", "share", "portion"))
-    two_legs = F.array(leg(customer, share), leg(F.lit(rules.remainder_customer), 1 - share))
-    legs = F.when(is_split(rules), two_legs).otherwise(F.array(leg(customer, F.lit(1))))
-    derived = volume_at(gsv, F.col("price"), portion)
-    promoted = lines.select("*", F.inline(legs)).withColumns(
+    # A split line becomes two rows, the second of which is the remainder.
+    legs = F.when(is_split(rules), F.lit([False, True])).otherwise(F.lit([False]))
+    is_remainder, gsv, price, share = map(F.col, ("is_remainder", "gsv", "price", "share"))
+    portion = F.when(is_remainder, 1 - share).otherwise(share)
+    volume = (
+        F.when(is_split(rules), volume_at(gsv, price, portion))
+        .when(is_priced(rules), volume_at(gsv, price))
+        .otherwise(F.col("volume"))
+    )
+    promoted = lines.withColumn("is_remainder", F.explode(legs)).withColumns(
         {
-            "customer": F.col("leg"),
-            "gsv": gsv * portion,
-            "volume": F.when(is_priced(rules), derived).otherwise(F.col("volume")),
+            "customer": F.when(is_remainder, rules.remainder_customer).otherwise(F.col("customer")),
+            "gsv": F.when(is_split(rules), gsv * portion).otherwise(gsv),
+            "volume": volume,
         }
     )
     return TARGET_INTEGRATED.conform(promoted)

@@ -13,12 +13,13 @@ from planwright.sources.schemas import FILE_REGISTRY, TARGET_LANDING
 from planwright.sources.scratch import materialize
 from planwright.sources.stored import Batch
 from planwright.sources.warehouse import Warehouse
-from planwright.streaming.feed import ANY_FILE_AGE, run_batches
+from planwright.streaming.feed import Feed
 
 QUARANTINE = TARGET_LANDING.like(
     "target_quarantine", reject_reason="string", file_name="string", raw_text="string"
 )
 HEADER = ",".join(TARGET_LANDING.columns)
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def reject_reason() -> Column:
@@ -62,14 +63,10 @@ def ingest_uploads(
         loaded = [(path, kind, datetime.now()) for path, end in line_ends.items() if end]
         registry.append(FILE_REGISTRY.of_rows(spark, loaded), batch)
 
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=files_per_batch)
-        .option("maxFileAge", ANY_FILE_AGE)
-        .load(literal_path(upload_dir))
-    )
-    run_batches(warehouse, "ingest", upload_dir, files.select("path"), load)
+    feed = Feed(upload_dir, files_per_batch)
+    reader = feed.reader(spark, FILE_LISTING).option("pathGlobFilter", "*.[cC][sS][vV]")
+    files = reader.format("binaryFile").load(literal_path(upload_dir))
+    feed.run(warehouse, "ingest", files.select("path"), load)
 
     accepted = landing.read().withColumn("reject_reason", F.lit(None))
     return accepted.union(quarantine.read().select(accepted.columns))

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
+from planwright.session import session_settings
 from planwright.sources.location import Location, literal_path
 from planwright.sources.schemas import Table
 from planwright.sources.scratch import short_lived_scratch
@@ -32,20 +33,24 @@ REPLAY_FILES_PER_BATCH = 4
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A query copies the session's settings as it starts, so queries take turns at that.
 _STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files that arrive in ``<inbox>/<table name>/``.
+    """A folder in which files arrive. A table's Parquet files go in ``<inbox>/<table name>/``.
 
     With ``every``, such as ``"1 minute"``, a job polls until it is stopped. Without it, the job
-    takes what has arrived and returns.
+    takes what has arrived and returns. ``state_partitions`` is fixed when a job first runs, by
+    default at the session's number of shuffle partitions.
     """
 
     inbox: str
     files_per_batch: int = 1000
     every: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def replay(cls, warehouse: Warehouse, *tables: Table, batches: int = 3) -> "Feed":
@@ -58,62 +63,53 @@ class Feed:
                 rows.write.option("maxRecordsPerFile", per_file).parquet(unfinished.path)
                 unfinished.publish_as(inbox / table.name)
         files = max(len(inbox.find(f"{table.name}/*.parquet")) for table in tables)
-        return cls(inbox.path, math.ceil(files / batches))
+        per_batch = math.ceil(files / batches)
+        return cls(inbox.path, per_batch, state_partitions=2 * per_batch)
+
+    def reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": ANY_FILE_AGE}
+        return spark.readStream.schema(schema).options(**limits)
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The stream of a table's rows, under its declared schema."""
         folder = Location(spark, self.inbox) / table.name
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": ANY_FILE_AGE}
-        reader = spark.readStream.schema(table.ddl).options(**options)
-        return reader.parquet(literal_path(folder.path)).where(_refuse_pattern_paths())
+        rows = self.reader(spark, table.ddl).parquet(literal_path(folder.path))
+        return rows.where(_refuse_pattern_paths())
 
     def run(self, warehouse: Warehouse, job: str, stream: DataFrame, apply: ApplyBatch) -> None:
-        run_batches(warehouse, job, self.inbox, stream, apply, self.every)
+        """Hand the stream's new and changed rows to ``apply``, from where ``job`` left off."""
+        url = Location(warehouse.spark, self.inbox).qualified()
+        source = f"{job}-{hashlib.sha256(url.encode()).hexdigest()[:12]}"
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            with short_lived_scratch():
+                apply(rows, Batch(source, number))
+
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", (warehouse.root / f"checkpoints/{source}").path)
+            .trigger(**trigger)
+            .foreachBatch(apply_batch)
+        )
+        with _STARTING, session_settings(warehouse.spark, self._state_settings(warehouse.spark)):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        """State without a watermark outgrows the heap. A store that the session names is kept."""
+        settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ON_DISK}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
 
 def _refuse_pattern_paths() -> Column:
     """Given a path that looks like a pattern, the file source reads its whole batch twice."""
     path = F.col("_metadata.file_path")
+    plain = (F.col("_metadata.row_index") > 0) | ~path.rlike(r"\*|%(3F|5[BCD]|7[BD])")
     message = F.concat(F.lit("a streamed file's path may hold none of []{}*?\\: "), path)
-    return F.assert_true(~path.rlike(r"\*|%(3F|5[BCD]|7[BD])"), message).isNull()
-
-
-def run_batches(
-    warehouse: Warehouse,
-    job: str,
-    origin: str,
-    stream: DataFrame,
-    apply: ApplyBatch,
-    every: str | None = None,
-) -> None:
-    """Hand the stream's new and changed rows to ``apply``, from where ``job`` left ``origin``."""
-    url = Location(warehouse.spark, origin).qualified()
-    source = f"{job}-{hashlib.sha256(url.encode()).hexdigest()[:12]}"
-
-    def apply_batch(rows: DataFrame, number: int) -> None:
-        with short_lived_scratch():
-            apply(rows, Batch(source, number))
-
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (warehouse.root / f"checkpoints/{source}").path)
-        .foreachBatch(apply_batch)
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = _start_with_state_on_disk(warehouse.spark, writer)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """State without a watermark outgrows the heap. A store chosen in the session is respected."""
-    with _STARTING:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ON_DISK)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
+    return F.assert_true(plain, message).isNull()

@@ -13,7 +13,8 @@ from planwright.example import BACKTEST_SNAPSHOT, BACKTEST_START
 from planwright.functions.periods import is_valid, shift
 from planwright.models import balancing, calibration, explanation, forecast, prices, risk, segments
 from planwright.reports.files import latest_forecast_file
-from planwright.sources.warehouse import Warehouse
+from planwright.sources.schemas import TARGET_LANDING
+from planwright.sources.warehouse import Warehouse, read_table
 from planwright.statements import statement
 from tests.builders import action, closing, line, mapped, price, read_rows, run
 from tests.compare import assert_rows, rows_of, run_sql
@@ -161,6 +162,37 @@ def test_calibration_beats_the_plan_and_its_range_holds(spark, medium_dir):
     assert rows_of(again) == rows_of(calibrated)
 
 
+def test_forecast_of_awkward_lines_shows_their_closed_values(spark, awkward_dir):
+    _, closed = run_sql(
+        awkward_dir,
+        """SELECT customer, category_code, target_period, sum(gsv) FROM target_landing
+        WHERE snapshot_period = target_period AND (customer || category_code || gsv) IS NOT NULL
+        GROUP BY ALL""",
+    )
+    values = {row[:3]: row[3] for row in closed}
+    pairs = [key[:2] for key in values if key[2] == "2023P12"]
+    keys = [(*pair, period) for pair in pairs for period in ("2023P13", "2024P01", "2024P02")]
+
+    found = forecast.forecast_gsv(Warehouse.scratch(spark, awkward_dir), "2023P12")
+    assert_rows(found.drop("forecast_gsv"), [(*key, values.get(key)) for key in keys])
+    assert all(0 <= row.forecast_gsv < math.inf for row in found.collect())
+
+
+def test_calibration_of_awkward_lines_covers_every_positive_plan(spark, awkward_dir):
+    _, plans = run_sql(
+        awkward_dir,
+        f"""SELECT pillar, customer, category_code, target_period,
+            sum(gsv) FILTER (snapshot_period = '2024P01') AS planned,
+            sum(gsv) FILTER (snapshot_period = target_period)
+        FROM ({statement("operators", "well_dated")})
+        WHERE target_period > '2024P01' AND (pillar || customer || category_code) IS NOT NULL
+        GROUP BY ALL HAVING planned > 0""",
+    )
+    found = calibration.calibrate_targets(Warehouse.scratch(spark, awkward_dir), "2024P01")
+    assert_rows(found.drop("expected_gsv", "low_gsv", "high_gsv"), plans)
+    assert all(0 < r.low_gsv <= r.expected_gsv <= r.high_gsv < math.inf for r in found.collect())
+
+
 def test_calibration_knows_nothing_of_later_snapshots(spark, small_dir, tables):
     landed = read_rows(small_dir, "target_landing")
     known = [row for row in landed if (row["snapshot_period"] or "") <= BACKTEST_SNAPSHOT]
@@ -253,6 +285,25 @@ def test_lateness_risk_ranks_late_pillars_higher_without_looking_ahead(spark, me
     assert_rows(risk.rehearse_lateness_risk(spark, blind).where(early).drop("late"), expected)
 
 
+def test_risks_of_awkward_logs_carry_the_right_outcomes(spark, awkward_dir):
+    _, attempts = run_sql(awkward_dir, statement("operators", "attempts"))
+    failures = risk.rehearse_failure_risk(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
+    assert_rows(failures.drop("risk"), [row for row in attempts if row[2] >= BACKTEST_START])
+
+    _, cycles = run_sql(
+        awkward_dir,
+        f"""SELECT pillar, working_snapshot, NOT EXISTS (
+            FROM action_log WHERE account = pillar AND action = 'submit' AND lower(module) = 'pdmr'
+                AND CAST(created_at AS DATE) - opens BETWEEN 0 AND 9)
+        FROM ({statement("reports", "distinct_pillars")}), (
+            SELECT working_snapshot, min(cal_date) AS opens
+            FROM ({statement("operators", "dates")}) GROUP BY ALL)
+        WHERE pillar IS NOT NULL AND working_snapshot BETWEEN '2024P06' AND '2024P09'""",
+    )
+    lateness = risk.rehearse_lateness_risk(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
+    assert_rows(lateness.drop("risk"), cycles)
+
+
 def test_tenth_day_is_the_last_punctual_one(warehouse_of):
     opens = datetime.combine(date(2024, 9, 8), datetime.min.time())
     waits = {"EARLY": -1, "FIRST": 0, "LAST": 10 * 86400 - 1, "LATE": 10 * 86400}
@@ -288,13 +339,26 @@ def test_explanation_finds_planted_changes_behind_a_general_drift(spark, tables)
     )
 
 
-def test_explained_changes_add_up_to_the_plans(spark, awkward_dir):
-    found = explanation.example_plan_changes(spark, awkward_dir).collect()
-    _, [(total,)] = run_sql(
-        awkward_dir,
-        f"""SELECT sum(if(snapshot_period = '2024P09', gsv, -gsv))
-        FROM ({statement("operators", "well_dated")})
-        WHERE snapshot_period IN ('2024P08', '2024P09') AND target_period > '2024P09'""",
-    )
-    assert [row.step for row in found] == [1, 2, 3, 4, 5, 6]
-    assert sum(row.change for row in found) == total
+def test_explanation_takes_the_best_segment_at_each_step(spark, awkward_dir):
+    landing = read_table(spark, awkward_dir, TARGET_LANDING)
+    rest = explanation.changed_lines(landing, "2024P08", "2024P09").collect()
+
+    def fit(rows):
+        """How much squared error a common rate of change takes out of these lines."""
+        size = sum(abs(row.old_gsv) + abs(row.new_gsv) for row in rows)
+        return float(sum(row.new_gsv - row.old_gsv for row in rows) ** 2 / size) if size else 0
+
+    def split(fixed, like):
+        inside = [row for row in rest if all(row[name] == like[name] for name in fixed)]
+        return inside, list(set(rest) - set(inside))
+
+    *segments, others = explanation.example_plan_changes(spark, awkward_dir).collect()
+    choices = [c for n in (1, 2, 3) for c in itertools.combinations(explanation.ATTRIBUTES, n)]
+    assert len(segments) == 5
+    for segment in segments:
+        seen = {(fixed, *(row[name] for name in fixed)): row for fixed in choices for row in rest}
+        best = max(sum(map(fit, split(key[0], row))) for key, row in seen.items())
+        inside, rest = split(segment.fixed.split(", "), segment)
+        assert fit(inside) + fit(rest) == pytest.approx(best)
+        assert segment.change == sum(row.new_gsv - row.old_gsv for row in inside)
+    assert (others.lines, others.old_gsv) == (len(rest), sum(row.old_gsv for row in rest))

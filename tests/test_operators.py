@@ -3,7 +3,6 @@
 import random
 import statistics
 from collections import defaultdict
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -17,6 +16,7 @@ from planwright.operators.components import connected_components
 from planwright.operators.joins import lookup
 from planwright.operators.medians import with_median_sorted, with_median_spread
 from planwright.operators.ordering import earliest_from, latest_by, running
+from planwright.session import session_settings
 from planwright.sources.schemas import FISCAL_CALENDAR, unpartitioned
 from tests.builders import at
 from tests.compare import assert_rows, plan_of
@@ -26,17 +26,6 @@ def frame(spark, rows, **columns):
     return unpartitioned("test", **columns).of_rows(spark, rows)
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 def test_labels_pad_and_wrap(spark):
     cases = [
         (2024, 1, "2024P01", "2023P13"),
@@ -123,7 +112,7 @@ def test_running_total_spreads_one_key_over_all_tasks(spark):
         (instant(at(0)) + F.col("id") * F.lit(timedelta(seconds=5))).alias("time"),
         F.lit(1).alias("one"),
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = running(seconds, ["key"], "time", time_slot(F.col("time")), {"n": (F.sum, "one")})
         tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
     assert max(task[1] for task in tasks) < 200_000 / 4
@@ -137,7 +126,7 @@ def test_lookup_against_an_aggregate_lets_spark_split_the_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, small_limits):
+    with session_settings(spark, small_limits):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("id"), F.max("count"))
         assert joined.collect()[0][1] == 60_000
     assert "skew=true" in plan_of(joined)
