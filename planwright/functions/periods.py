@@ -59,6 +59,12 @@ def is_closing() -> Column:
     return F.col("target_period") == F.col("snapshot_period")
 
 
+def in_snapshot(snapshot: str, pillar: str | None = None) -> Column:
+    """Whether a row belongs to a snapshot and, if one is given, to a pillar."""
+    same_snapshot = F.col("snapshot_period") == snapshot
+    return same_snapshot if pillar is None else same_snapshot & (F.col("pillar") == pillar)
+
+
 def is_valid(label: str | None) -> bool:
     """``is_label`` for an argument rather than a column."""
     return label is not None and re.fullmatch(_LABEL, label) is not None

@@ -1,28 +1,38 @@
 """Bending landed targets towards the promoted category mix, by iterative proportional fitting."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.periods import is_future
+from planwright.operators.groups import ROWS_PER_TASK, by_group_size
 from planwright.operators.joins import lookup
 from planwright.sources import schemas
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import read_table
 
 CELL = ["snapshot_period", "customer", "category_code"]
-CUSTOMER = ["snapshot_period", "customer"]
-CATEGORY = ["snapshot_period", "category_code"]
+CUSTOMER = ["customer", "snapshot_period"]
+CATEGORY = ["category_code", "snapshot_period"]
 PASSES = 20
 
 # The passes of one plan share their shuffles of the cells, but a long plan is slow to optimize.
 PASSES_PER_PLAN = 4
 
 
-def balance_mix(landing: DataFrame, integrated: DataFrame, passes: int = PASSES) -> DataFrame:
+def balance_mix(
+    landing: DataFrame,
+    integrated: DataFrame,
+    passes: int = PASSES,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """Scale the positive cells to their category's goal and then their customer's, repeatedly.
 
     A category's goal is its promoted value, or its landed value if that is not positive. A
-    customer's goal is its landed value, which every pass restores.
+    customer's goal is its landed value, which every pass restores. Snapshots do not interact, so
+    one of up to ``rows_per_task`` cells goes through all passes in one task. Larger ones are
+    balanced across the cluster, by joins and sums.
     """
     landed = (
         landing.where(is_future())
@@ -36,9 +46,41 @@ def balance_mix(landing: DataFrame, integrated: DataFrame, passes: int = PASSES)
     cells = lookup(landed, promoted.where(F.col("promoted") > 0), CATEGORY).withColumns(
         {"landed": start, "balanced_gsv": start}
     )
+    balanced = by_group_size(
+        materialize(cells),
+        ["snapshot_period"],
+        rows_per_task,
+        ordinary=lambda rows: _balance_in_memory(rows, passes),
+        crowded=lambda rows: _balance_spread(rows, passes),
+    )
+    return balanced.select(*CELL, "landed_gsv", "balanced_gsv")
+
+
+def _balance_in_memory(cells: DataFrame, passes: int) -> DataFrame:
+    # A local function is sent along whole, so the executors need not have this package.
+    def balance(snapshot: pa.Table) -> pa.Table:
+        def totals(values: np.ndarray, side: str) -> np.ndarray:
+            return np.bincount(numbers[side], values)[numbers[side]]
+
+        numbers = {
+            side: snapshot[side].combine_chunks().dictionary_encode().indices.to_numpy()
+            for side in ("category_code", "customer")
+        }
+        values, promoted = snapshot["landed"].to_numpy(), snapshot["promoted"].to_numpy()
+        category_goals = np.where(np.isnan(promoted), totals(values, "category_code"), promoted)
+        customer_goals = totals(values, "customer")
+        for _ in range(passes):
+            values = values * category_goals / totals(values, "category_code")
+            values = values * customer_goals / totals(values, "customer")
+        return snapshot.drop_columns("balanced_gsv").append_column("balanced_gsv", [values])
+
+    return cells.groupBy("snapshot_period").applyInArrow(balance, cells.schema)
+
+
+def _balance_spread(cells: DataFrame, passes: int) -> DataFrame:
     for done in range(0, passes, PASSES_PER_PLAN):
         cells = _rescale(materialize(cells), min(PASSES_PER_PLAN, passes - done))
-    return cells.select(*CELL, "landed_gsv", "balanced_gsv")
+    return cells
 
 
 def _rescale(cells: DataFrame, passes: int) -> DataFrame:

@@ -1,0 +1,27 @@
+"""Treating ordinary and crowded groups each in the way that suits them."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from planwright.operators.joins import matched, unmatched
+from planwright.sources.scratch import broadcast_if_few
+
+ROWS_PER_TASK = 100_000
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, ordinary: Transform, crowded: Transform
+) -> DataFrame:
+    """Apply one transformation to the groups of up to ``limit`` rows, and another to the rest.
+
+    Both must give the same result. ``ordinary`` may bring a group together in one task, which
+    usually takes far fewer shuffles. ``crowded`` may not.
+    """
+    large = broadcast_if_few(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return ordinary(rows)
+    return ordinary(unmatched(rows, large, keys)).unionByName(crowded(matched(rows, large, keys)))

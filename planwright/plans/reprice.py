@@ -61,9 +61,9 @@ def reprice_integrated(warehouse: Warehouse) -> DataFrame:
     Rows without one clear price keep their volume, and their keys are reported in
     ``reprice_skipped_keys``. Returns the whole table as stored afterwards.
     """
-    prices = warehouse.read(schemas.PRODUCT_PRICE)
-    integrated = warehouse.open(schemas.TARGET_INTEGRATED)
-    before = integrated.read()
+    # Every row is written anew, so a table that is not stored yet need not be copied first.
+    integrated = warehouse.open(schemas.TARGET_INTEGRATED, copy=False)
+    before, prices = map(warehouse.read, (schemas.TARGET_INTEGRATED, schemas.PRODUCT_PRICE))
     warehouse.open(SKIPPED_KEYS).overwrite(find_skipped_keys(before, prices))
     integrated.overwrite(restate_volumes(before, prices))
     return integrated.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from planwright import example, rules
 from planwright.arguments import require
+from planwright.functions.periods import in_snapshot
 from planwright.operators.actions import run_ends, run_starts
 from planwright.operators.calendar import in_working_snapshot, with_working_snapshot
 from planwright.operators.runs import close_runs, expire_runs, is_overdue, is_running, open_runs
@@ -39,14 +40,13 @@ def finish_run(
 ) -> DataFrame:
     """Close all of one user's open runs for a pillar and snapshot with a status and code."""
     require(pillar=pillar, user=user, snapshot=snapshot, status=status)
-    owned = (F.col("pillar") == pillar) & (F.col("uid") == user)
-    finishing = is_running() & owned & (F.col("snapshot_period") == snapshot)
+    finishing = is_running() & in_snapshot(snapshot, pillar) & (F.col("uid") == user)
     outcome = {
         name: F.when(finishing, F.lit(value)).otherwise(F.col(name))
         for name, value in (("status", status), ("status_code", status_code))
     }
     log = warehouse.open(RUN_LOG)
-    finished = log.read_snapshot(snapshot).where(finishing)
+    finished = log.read_snapshot(snapshot, pillar).where(finishing)
     log.rewrite(finished, lambda runs: runs.withColumns(outcome))
     return log.read()
 

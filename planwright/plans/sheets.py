@@ -52,7 +52,8 @@ def export_plan_sheets(
     An unchanged plan is neither written nor registered again. Returns the rows as written.
     """
     require_label(snapshot)
-    sheets = materialize(spread_periods(warehouse.read(schemas.TARGET_INTEGRATED, snapshot)))
+    targets = warehouse.read_snapshot(schemas.TARGET_INTEGRATED, snapshot)
+    sheets = materialize(spread_periods(targets))
     edition = publish_edition(warehouse.root / f"plan_sheets/{snapshot}", sheets, _sheet_writer)
     reader = csv_reader(warehouse.spark, sheets.schema.toDDL()).option("recursiveFileLookup", True)
     written = reader.load(literal_path(edition.path))

@@ -134,7 +134,7 @@ def generate_workbooks(
     contents: one row per tab and volume, with its number of rows, their value and its file.
     """
     require_label(snapshot)
-    targets = warehouse.read(schemas.TARGET_INTEGRATED, snapshot)
+    targets = warehouse.read_snapshot(schemas.TARGET_INTEGRATED, snapshot)
     if pillars is not None:
         targets = targets.where(F.col("pillar").isin(pillars))
     views = (

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.digests import row_digest
-from planwright.operators.joins import lookup, matched, unmatched
+from planwright.operators.groups import ROWS_PER_TASK, by_group_size
+from planwright.operators.joins import lookup
 from planwright.operators.medians import with_median_sorted, with_median_spread
 from planwright.sources import schemas
-from planwright.sources.scratch import broadcast_if_few
 from planwright.sources.warehouse import read_table
 
 PRODUCT = ["customer", "category_code", "bag_size"]
 OUTLIER_MIN_ROWS = 8
 OUTLIER_DEVIATIONS = 10
-ROWS_PER_TASK = 100_000
 
 
 def find_spelling_variants(
@@ -64,12 +63,13 @@ def find_outliers(landing: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
     lines = landing.where(F.isnotnull("gsv")).select(
         "snapshot_period", "pillar", *PRODUCT, "target_period", "gsv"
     )
-    sizes = lines.groupBy(*PRODUCT).count()
-    crowded = broadcast_if_few(sizes.where(F.col("count") > rows_per_task))
-    if crowded.isEmpty():
-        return _outliers(lines, with_median_sorted)
-    ordinary = _outliers(unmatched(lines, crowded, PRODUCT), with_median_sorted)
-    return ordinary.union(_outliers(matched(lines, crowded, PRODUCT), with_median_spread))
+    return by_group_size(
+        lines,
+        PRODUCT,
+        rows_per_task,
+        ordinary=lambda rows: _outliers(rows, with_median_sorted),
+        crowded=lambda rows: _outliers(rows, with_median_spread),
+    )
 
 
 def _outliers(lines: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.digests import row_digest
+from planwright.functions.periods import in_snapshot
 from planwright.operators.actions import in_planning_module
 from planwright.sources import schemas
-from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import Warehouse, read_table
 
 # 2**14 hashes take 128 KiB and give a standard error of 0.8%.
@@ -95,11 +95,11 @@ def update_plan_breadth(warehouse: Warehouse, snapshot: str | None = None) -> Da
     With ``snapshot``, only that one is read again; the others come from their stored summaries.
     """
     stored = warehouse.open(BREADTH_SUMMARY)
-    summaries = summarize_breadth(warehouse.read(schemas.TARGET_LANDING, snapshot))
-    if stored.version:
-        stored.upsert(materialize(summaries), ["snapshot_period"])
+    if snapshot is None:
+        stored.overwrite(summarize_breadth(warehouse.read(schemas.TARGET_LANDING)))
     else:
-        stored.append(summaries)
+        renewed = summarize_breadth(warehouse.read_snapshot(schemas.TARGET_LANDING, snapshot))
+        stored.overwrite(stored.read().where(~in_snapshot(snapshot)).unionByName(renewed))
     return estimate_breadth(stored.read())
 
 

@@ -13,7 +13,7 @@ from planwright.sources.location import Location, literal_path
 def folder_name(column: str) -> Column:
     """A folder name for any text: a readable part, and a hash that keeps spellings apart."""
     readable = F.regexp_replace(F.left(F.col(column), F.lit(40)), "[^A-Za-z0-9_]", "_")
-    return F.concat_ws("-", readable, F.lower(F.hex(F.xxhash64(column))))
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(column)))
 
 
 def into_folders(rows: DataFrame, order: Sequence[str], part: Column | None = None) -> DataFrame:

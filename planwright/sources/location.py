@@ -75,8 +75,10 @@ class Location:
 
     def publish_as(self, target: "Location") -> None:
         """Give a finished file or folder its final name, which must still be free."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(f"cannot publish {self.path} as {target.path}")
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Only for a folder that this run made under a name of its own."""

@@ -168,6 +168,8 @@ INPUT_TABLES = (
     INPUT_CONTROL,
 )
 
+SLICES = unpartitioned("slices", pillar="string", snapshot_period="string")
+
 SLICE = ["pillar", "snapshot_period"]
 PRICE_PAIR = ["customer", "category_code"]
 PRICE_KEY = [*PRICE_PAIR, "fiscal_year", "period"]

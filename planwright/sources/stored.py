@@ -20,10 +20,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planwright.functions.periods import is_label, is_valid
+from planwright.functions.periods import in_snapshot, is_label, is_valid
 from planwright.operators.joins import replace_matching, unmatched
 from planwright.sources.location import Location, literal_path
-from planwright.sources.schemas import Table
+from planwright.sources.schemas import SLICES, Table
 
 # Rows without a valid period share one partition, so dirty labels cannot multiply partitions.
 OTHER_PERIOD = "other"
@@ -44,6 +44,10 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Overtaken(RuntimeError):
+    """Another writer changed the table first. Nothing was published; run the job again."""
+
+
 class StoredTable:
     """One table, as of the version that was current when it was opened or last changed here."""
 
@@ -98,9 +102,13 @@ class StoredTable:
         wanted = self.partitions if partitions is None else partitions
         return self._read([folder for folder in self.folders if _partition_of(folder) in wanted])
 
-    def read_snapshot(self, snapshot: str) -> DataFrame:
-        rows = self.read(self.snapshot_partitions(snapshot))
-        return rows.where(F.col("snapshot_period") == snapshot)
+    def read_snapshot(self, snapshot: str, pillar: str | None = None) -> DataFrame:
+        """A snapshot's rows, or one pillar's among them, from just the partitions they are in."""
+        partitions = self.snapshot_partitions(snapshot)
+        if pillar is not None and self.buckets > 1:
+            wanted = SLICES.of_rows(self.location.spark, [(pillar, snapshot)])
+            partitions &= self.partitions_of(wanted)
+        return self.read(partitions).where(in_snapshot(snapshot, pillar))
 
     def replace(
         self,
@@ -190,7 +198,10 @@ class StoredTable:
         }
         draft = self.location / f"versions/{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(state))
-        draft.publish_as(self.location / _version_file(state["version"]))
+        try:
+            draft.publish_as(self.location / _version_file(state["version"]))
+        except FileExistsError as taken:
+            raise Overtaken(f"{self.table.name} is past version {self.version}") from taken
         self._adopt(state)
 
     def _adopt(self, state: dict) -> None:

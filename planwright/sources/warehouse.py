@@ -7,8 +7,8 @@ changed, or as a stored table, ``<name>/``, which takes precedence.
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from planwright.functions.periods import in_snapshot
 from planwright.sources.location import Location, literal_path
 from planwright.sources.schemas import Table
 from planwright.sources.scratch import scratch_folder
@@ -60,12 +60,16 @@ class Warehouse:
         copies.remove_when_session_ends()
         return cls(spark, data_dir, copies.path)
 
-    def read(self, table: Table, snapshot: str | None = None) -> DataFrame:
-        """The current rows of a table, or of one snapshot of it, checked against its schema."""
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of a table, checked against its declared schema."""
+        stored = self._find(table, self.root, self.source)
+        return stored.read() if stored else read_checked(_plain(self.source, table), table)
+
+    def read_snapshot(self, table: Table, snapshot: str, pillar: str | None = None) -> DataFrame:
+        """Likewise, for one snapshot or for one pillar in it."""
         if stored := self._find(table, self.root, self.source):
-            return stored.read() if snapshot is None else stored.read_snapshot(snapshot)
-        rows = read_checked(_plain(self.source, table), table)
-        return rows if snapshot is None else rows.where(F.col("snapshot_period") == snapshot)
+            return stored.read_snapshot(snapshot, pillar)
+        return self.read(table).where(in_snapshot(snapshot, pillar))
 
     def open(self, table: Table, sized_like: Table | None = None, copy: bool = True) -> StoredTable:
         """Open a table for change.

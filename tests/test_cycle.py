@@ -258,7 +258,7 @@ def test_corrections_ignore_batch_order_and_repeated_batches(warehouse_of, tmp_p
 def test_late_lines_join_their_snapshot_in_the_archive(spark, warehouse_of):
     labels = ["2023P13", "2023P13", "2024P01", "2023P9"]
     warehouse = warehouse_of(target_landing=[line(snapshot_period=label) for label in labels])
-    late = warehouse.read(TARGET_LANDING, "2023P13")
+    late = warehouse.read_snapshot(TARGET_LANDING, "2023P13")
     archive.archive_snapshots(warehouse, "2024P01")
     warehouse.open(TARGET_LANDING).append(late)
     assert_rows(

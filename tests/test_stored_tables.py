@@ -10,7 +10,7 @@ from planwright.sources import stored as stored_module
 from planwright.sources import warehouse as warehouse_module
 from planwright.sources.schemas import SLICE, SUBMISSION, TARGET_INTEGRATED, unpartitioned
 from planwright.sources.scratch import materialize, short_lived_scratch
-from planwright.sources.stored import Batch
+from planwright.sources.stored import Batch, Overtaken
 from planwright.sources.warehouse import SchemaMismatch, Warehouse
 from planwright.statements import statement
 from tests.builders import flag, line, write_rows
@@ -31,7 +31,7 @@ def test_upsert_rewrites_only_the_snapshot_that_it_touches(spark, warehouse):
     before = set(table.folders)
     table.upsert(flags(spark, ("A", 1, "2024P09"), ("C", 1, "2024P09")), SLICE)
 
-    current = warehouse.read(SUBMISSION, "2024P09").drop("snapshot_period")
+    current = warehouse.read_snapshot(SUBMISSION, "2024P09").drop("snapshot_period")
     assert_rows(current, [("A", 1), ("B", 0), ("C", 1)])
     (untouched,) = before & set(table.folders)
     assert "2024P08" in untouched
@@ -47,7 +47,7 @@ def test_failed_write_leaves_the_table_as_it_was(warehouse):
 def test_second_writer_cannot_undo_the_first(spark, warehouse):
     first, second = warehouse.open(SUBMISSION), warehouse.open(SUBMISSION)
     first.append(flags(spark, ("C", 1, "2024P09")))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(Overtaken):
         second.append(flags(spark, ("D", 1, "2024P09")))
     assert warehouse.read(SUBMISSION).count() == 4
 
@@ -95,12 +95,14 @@ def test_large_table_is_bucketed_and_gives_the_same_rows(spark, small_dir, monke
     assert_matches_sql(promoted, small_dir, statement("plans", "promote_pillar"))
 
 
-def test_one_pillar_rewrites_one_bucket(warehouse_of):
+def test_one_pillar_reads_and_rewrites_one_bucket(warehouse_of):
     warehouse = warehouse_of(target_integrated=[line(pillar=f"KA_{n}") for n in range(40)])
     warehouse.open(TARGET_INTEGRATED)
     rebucket_table(warehouse, "target_integrated", buckets=4)
     before = set(warehouse.open(TARGET_INTEGRATED).folders)
 
+    own = warehouse.read_snapshot(TARGET_INTEGRATED, "2024P09", "KA_1")
+    assert (len(own.inputFiles()), own.count()) == (1, 1)
     assert promote_pillar(warehouse, "KA_1", "2024P09").count() == 39
     assert len(before - set(warehouse.open(TARGET_INTEGRATED).folders)) == 1 < len(before)
 
