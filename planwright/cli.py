@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planwright.commands import COMMANDS
 from planwright.session import build_session
 from planwright.sources.database import Database
+from planwright.sources.stored import Overtaken
 from planwright.sources.warehouse import Warehouse
 from planwright.streaming.feed import Feed
 
@@ -91,8 +92,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
-    result = run(build_session(), options)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    try:
+        result = run(build_session(), options)
+    except (ValueError, FileNotFoundError, Overtaken) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -1,6 +1,14 @@
 """The functions that the command line offers, in the order of its help."""
 
-from planwright.models import balancing, calibration, explanation, forecast, risk, segments
+from planwright.models import (
+    balancing,
+    calibration,
+    explanation,
+    failures,
+    forecast,
+    lateness,
+    segments,
+)
 from planwright.models import prices as price_models
 from planwright.plans import (
     archive,
@@ -11,6 +19,7 @@ from planwright.plans import (
     promote,
     reprice,
     sheets,
+    spellings,
     submissions,
     sync,
     workbook,
@@ -37,6 +46,7 @@ from planwright.streaming import targets as target_streams
 JOBS = (
     ingest.ingest_uploads,
     corrections.merge_correction_folder,
+    spellings.unify_key_spellings,
     promote.promote_pillar,
     promote.promote_customers,
     promote.refresh_stale_slices,
@@ -139,8 +149,8 @@ MODELS = (
     price_models.price_elasticity,
     price_models.estimate_missing_prices,
     segments.customer_segments,
-    risk.run_failure_risk,
-    risk.late_submission_risk,
+    failures.run_failure_risk,
+    lateness.late_submission_risk,
 )
 
 COMMANDS = JOBS + REPORTS + STREAMS + MODELS

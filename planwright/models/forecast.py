@@ -22,7 +22,10 @@ from planwright.sources.scratch import materialize
 from planwright.sources.stored import Batch
 from planwright.sources.warehouse import Warehouse
 
+# How much of its weight a value keeps per period. The first wins if the history cannot decide.
 DECAYS = (0.7, 0.3, 0.5, 0.85, 1.0)
+
+# Values are held within a factor of about 1.4 of the median of the last five periods.
 RECENT_PERIODS = 5
 MAX_LOG_DEPARTURE = 0.35
 
@@ -91,8 +94,9 @@ def forecast_gsv(warehouse: Warehouse, last_closed: str, now: datetime | None =
     forecast = materialize(forecast_sales(closed, last_closed))
     edition = publish_edition(folder, forecast, lambda rows: rows.write.format("parquet"))
 
-    entry = (edition.path, rules.FORECAST_FILE, now or datetime.now())
-    warehouse.open(FILE_REGISTRY).append(FILE_REGISTRY.of_rows(spark, [entry]), Batch(edition.path))
+    name = edition.qualified()
+    entry = FILE_REGISTRY.of_rows(spark, [(name, rules.FORECAST_FILE, now or datetime.now())])
+    warehouse.open(FILE_REGISTRY).append(entry, Batch(name))
     return spark.read.schema(forecast.schema).parquet(literal_path(edition.path))
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from planwright.functions.amounts import volume_at
 from planwright.functions.periods import is_future, share_period
+from planwright.operators.joins import matched
 from planwright.rules import PROMOTION, PromotionRules
 from planwright.sources.schemas import PRICE_KEY, TARGET_INTEGRATED
+from planwright.sources.scratch import BROADCAST_ROWS, materialize
 
 
 def is_split(rules: PromotionRules = PROMOTION) -> Column:
@@ -42,13 +44,24 @@ def landed_customer(rules: PromotionRules = PROMOTION) -> Column:
     return F.when(customer == rules.remainder_customer, rules.split_customer).otherwise(customer)
 
 
+def prices_for(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """The price list, cut down to the customers of ``lines`` if those are few.
+
+    For one pillar or one batch of a stream, that saves shuffling nearly all of the list.
+    """
+    customers = materialize(lines.select("customer").distinct())
+    if customers.count() > BROADCAST_ROWS:
+        return prices
+    return matched(prices, F.broadcast(customers), ["customer"])
+
+
 def promote(
     landing: DataFrame, prices: DataFrame, shares: DataFrame, rules: PromotionRules = PROMOTION
 ) -> DataFrame:
     """The integrated rows for ``landing``, in one pass over it.
 
     A line without a price or share is kept with nulls, so that the gap stays visible. A repeated
-    price or share key repeats the line. ``landing`` may be a stream.
+    price or share key repeats the line.
     """
     price_key = {name: F.col(name) for name in PRICE_KEY}
     share_key = {"snapshot_period": F.col("snapshot_period"), "share_period": share_period()}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright import rules
+from planwright.functions.logic import holds
 from planwright.functions.periods import is_label, year_and_period
 from planwright.sources.csv_files import csv_reader
 from planwright.sources.location import literal_path, source_file
@@ -24,10 +25,6 @@ FILE_LISTING = "path string, modificationTime timestamp, length long, content bi
 
 def reject_reason() -> Column:
     """Why a readable line cannot be planned with; null if it can."""
-
-    def holds(test: Column) -> Column:
-        return F.coalesce(test, F.lit(False))
-
     keyed = (F.col("pillar") != "") & (F.col("customer") != "") & (F.col("category_code") != "")
     return (
         F.when(~holds(keyed), "missing_key")

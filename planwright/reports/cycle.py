@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from planwright import example
 from planwright.functions.amounts import sum_or_zero
+from planwright.functions.logic import holds
 from planwright.operators.accounts import planning_managers
 from planwright.operators.actions import submits
 from planwright.operators.calendar import (
@@ -53,7 +54,7 @@ def check_input_window(
     """Whether the period opened last is the date's working snapshot; no row if none was opened."""
     opened = control.orderBy(F.desc("inserted_at"), F.desc("open_period")).limit(1)
     working = working_snapshot_on(calendar, as_of).alias("working_snapshot")
-    is_open = F.coalesce(F.col("open_period") == F.col("working_snapshot"), F.lit(False))
+    is_open = holds(F.col("open_period") == F.col("working_snapshot"))
     return opened.select("open_period", working).withColumn("is_open", is_open)
 
 

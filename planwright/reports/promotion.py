@@ -14,22 +14,30 @@ from planwright.operators.promotion import (
     promote,
 )
 from planwright.operators.targets import CELL, LINE
-from planwright.sources import schemas
-from planwright.sources.schemas import PRICE_KEY, SLICE
+from planwright.sources.schemas import (
+    CUSTOMER_SHARE,
+    PRICE_KEY,
+    PRODUCT_PRICE,
+    SLICE,
+    TARGET_INTEGRATED,
+    TARGET_LANDING,
+    Table,
+)
 from planwright.sources.warehouse import read_table
 
 
-def _preview(spark: SparkSession, data_dir: str, lines: Column) -> DataFrame:
-    return promote(
-        read_table(spark, data_dir, schemas.TARGET_LANDING).where(lines),
-        read_table(spark, data_dir, schemas.PRODUCT_PRICE),
-        read_table(spark, data_dir, schemas.CUSTOMER_SHARE),
+def _preview(spark: SparkSession, data_dir: str, lines: Column, *needed: Table) -> DataFrame:
+    """Promote some lines. A table that is not ``needed`` is left empty, which removes its join."""
+    prices, shares = (
+        read_table(spark, data_dir, table) if table in needed else table.empty(spark)
+        for table in (PRODUCT_PRICE, CUSTOMER_SHARE)
     )
+    return promote(read_table(spark, data_dir, TARGET_LANDING).where(lines), prices, shares)
 
 
 def derive_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the promoted rows whose volume is their value over the listed price."""
-    return _preview(spark, data_dir, is_priced() & ~is_split())
+    return _preview(spark, data_dir, is_priced() & ~is_split(), PRODUCT_PRICE)
 
 
 def passthrough_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +47,7 @@ def passthrough_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the two rows into which each line of the split customer is divided."""
-    return _preview(spark, data_dir, is_split())
+    return _preview(spark, data_dir, is_split(), PRODUCT_PRICE, CUSTOMER_SHARE)
 
 
 def measure_impact(integrated: DataFrame, promoted: DataFrame) -> DataFrame:
@@ -75,8 +83,8 @@ def measure_impact(integrated: DataFrame, promoted: DataFrame) -> DataFrame:
 
 def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what promoting each slice now would do to it, before anything is replaced."""
-    integrated = read_table(spark, data_dir, schemas.TARGET_INTEGRATED)
-    return measure_impact(integrated, _preview(spark, data_dir, F.lit(True)))
+    promoted = _preview(spark, data_dir, F.lit(True), PRODUCT_PRICE, CUSTOMER_SHARE)
+    return measure_impact(read_table(spark, data_dir, TARGET_INTEGRATED), promoted)
 
 
 def find_superseded(landing: DataFrame) -> DataFrame:
@@ -108,7 +116,7 @@ def find_superseded(landing: DataFrame) -> DataFrame:
 
 def superseded_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find plans that promotion inflates by counting corrected and repeated lines twice."""
-    return find_superseded(read_table(spark, data_dir, schemas.TARGET_LANDING))
+    return find_superseded(read_table(spark, data_dir, TARGET_LANDING))
 
 
 def account_for_lines(landing: DataFrame) -> DataFrame:
@@ -120,7 +128,7 @@ def account_for_lines(landing: DataFrame) -> DataFrame:
 
 def promotion_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed line: how promotion treats it, or why it leaves it out."""
-    return account_for_lines(read_table(spark, data_dir, schemas.TARGET_LANDING))
+    return account_for_lines(read_table(spark, data_dir, TARGET_LANDING))
 
 
 def reconcile(landing: DataFrame, integrated: DataFrame) -> DataFrame:
@@ -148,8 +156,8 @@ def reconcile(landing: DataFrame, integrated: DataFrame) -> DataFrame:
 def reconcile_landing_integrated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the integrated table disagrees with the landed targets."""
     return reconcile(
-        read_table(spark, data_dir, schemas.TARGET_LANDING),
-        read_table(spark, data_dir, schemas.TARGET_INTEGRATED),
+        read_table(spark, data_dir, TARGET_LANDING),
+        read_table(spark, data_dir, TARGET_INTEGRATED),
     )
 
 
@@ -186,8 +194,8 @@ def find_price_gaps(landing: DataFrame, prices: DataFrame) -> DataFrame:
 def price_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the price keys that would spoil promoted volumes, with the value at stake."""
     return find_price_gaps(
-        read_table(spark, data_dir, schemas.TARGET_LANDING),
-        read_table(spark, data_dir, schemas.PRODUCT_PRICE),
+        read_table(spark, data_dir, TARGET_LANDING),
+        read_table(spark, data_dir, PRODUCT_PRICE),
     )
 
 
@@ -202,6 +210,6 @@ def find_share_gaps(landing: DataFrame, shares: DataFrame) -> DataFrame:
 def share_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which the split customer's value would be lost or distorted."""
     return find_share_gaps(
-        read_table(spark, data_dir, schemas.TARGET_LANDING),
-        read_table(spark, data_dir, schemas.CUSTOMER_SHARE),
+        read_table(spark, data_dir, TARGET_LANDING),
+        read_table(spark, data_dir, CUSTOMER_SHARE),
     )

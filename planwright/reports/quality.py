@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from planwright.functions.digests import row_digest
 from planwright.operators.groups import ROWS_PER_TASK, by_group_size
-from planwright.operators.joins import lookup
 from planwright.operators.medians import with_median_sorted, with_median_spread
+from planwright.operators.spellings import find_spelling_variants
 from planwright.sources import schemas
 from planwright.sources.warehouse import read_table
 
@@ -17,33 +17,6 @@ OUTLIER_MIN_ROWS = 8
 OUTLIER_DEVIATIONS = 10
 
 
-def find_spelling_variants(
-    landing: DataFrame, prices: DataFrame, mapping: DataFrame, actions: DataFrame
-) -> DataFrame:
-    """Spellings that differ only in case or outer spaces, each with the commonest of its kind."""
-
-    def spellings(rows: DataFrame, **columns: str) -> DataFrame:
-        named = rows.select(*(F.col(name).alias(domain) for domain, name in columns.items()))
-        return named.unpivot([], list(columns), "domain", "spelling")
-
-    counted = (
-        spellings(landing, pillar="pillar", customer="customer")
-        .union(spellings(prices, customer="customer"))
-        .union(spellings(mapping, pillar="account"))
-        .union(spellings(actions, pillar="account"))
-        .where(F.isnotnull("spelling"))
-        .groupBy("domain", "spelling")
-        .agg(F.lower(F.trim("spelling")).alias("folded"), F.count("*").alias("row_count"))
-    )
-    commonest = F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
-    contested = (
-        counted.groupBy("domain", "folded")
-        .agg(F.count("*").alias("spellings"), commonest.alias("preferred"))
-        .where(F.col("spellings") > 1)
-    )
-    return lookup(counted, contested.drop("spellings"), ["domain", "folded"], "inner")
-
-
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pillars and customers that are spelled in several ways and so do not match."""
     return find_spelling_variants(

@@ -45,7 +45,7 @@ class Batch(NamedTuple):
 
 
 class Overtaken(RuntimeError):
-    """Another writer changed the table first. Nothing was published; run the job again."""
+    """Another writer changed the table first, so this change was not published."""
 
 
 class StoredTable:
@@ -201,7 +201,7 @@ class StoredTable:
         try:
             draft.publish_as(self.location / _version_file(state["version"]))
         except FileExistsError as taken:
-            raise Overtaken(f"{self.table.name} is past version {self.version}") from taken
+            raise Overtaken(f"another job changed {self.table.name} first; run again") from taken
         self._adopt(state)
 
     def _adopt(self, state: dict) -> None:

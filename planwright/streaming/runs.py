@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright import rules
+from planwright.functions.logic import holds
 from planwright.functions.times import seconds_between, time_slot
 from planwright.operators.actions import run_ends, run_starts
 from planwright.operators.joins import lookup, matched
@@ -124,7 +125,7 @@ def without_file(successes: DataFrame, files: DataFrame) -> DataFrame:
             F.min(F.when(offset < 0, made - FILE_TOLERANCE)).alias("since"),
         )
     )
-    served = F.coalesce((ended <= F.col("until")) | (ended >= F.col("since")), F.lit(False))
+    served = holds((ended <= F.col("until")) | (ended >= F.col("since")))
     slotted = successes.withColumn("slot", time_slot(ended, FILE_TOLERANCE))
     return lookup(slotted, covered, ["pillar", "slot"]).where(~served).select(successes.columns)
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planwright.functions.logic import holds
 from planwright.functions.periods import is_future
 from planwright.operators.joins import matched
-from planwright.operators.promotion import fate, is_promoted, promote
+from planwright.operators.promotion import fate, is_promoted, prices_for, promote
 from planwright.operators.targets import LINE
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
@@ -41,11 +42,11 @@ def stream_promotion(warehouse: Warehouse, feed: Feed) -> DataFrame:
     promoted = warehouse.open(PROMOTED, sized_like=TARGET_LANDING)
     left_out = warehouse.open(NOT_PROMOTED)
     in_slice = F.isnotnull("pillar") & F.isnotnull("snapshot_period")
-    taken = F.coalesce(in_slice & is_promoted(), F.lit(False))
+    taken = holds(in_slice & is_promoted())
     reason = F.when(in_slice, fate()).otherwise("no_slice")
 
     def apply(lines: DataFrame, batch: Batch) -> None:
-        promoted.append(promote(lines.where(in_slice), prices, shares), batch)
+        promoted.append(promote(lines.where(in_slice), prices_for(lines, prices), shares), batch)
         left_out.append(lines.where(~taken).withColumn("reason", reason), batch)
 
     feed.run(warehouse, "promotion", feed.read(warehouse.spark, TARGET_LANDING), apply)
@@ -93,7 +94,7 @@ def stream_plan_totals(warehouse: Warehouse, feed: Feed) -> DataFrame:
         changed = find_line_changes(matched(changes.read(touched), slices, SLICE), lines)
         changes.append(changed.withColumn("batch_no", F.lit(batch.number)), batch)
 
-        # Read back, the differences are the same when a stop made the first write happen earlier.
+        # The differences are read back: after a stop, working them out again would find none.
         added = changes.read(touched).where(F.col("batch_no") == batch.number)
         added = added.select("snapshot_period", "pillar", "lines_added", "gsv_added")
         sums = F.sum("lines").alias("lines"), F.sum("gsv").alias("gsv")

@@ -38,3 +38,9 @@ def test_report_is_printed(spark, tables, capsys):
     data_dir = tables(submission=[flag("VET", 1)])
     main(["submission-gate", "--data-dir", data_dir, "--as-of", "2024-09-25"])
     assert "|2024P09|ALL|1|1|true|true|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_refused_argument_ends_with_a_message(spark, tables, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["open-next-cycle", "--data-dir", tables(), "--snapshot", "2024P14"])
+    assert "'2024P14' is not a period label" in capsys.readouterr().err

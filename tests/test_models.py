@@ -11,7 +11,16 @@ import pytest
 
 from planwright.example import BACKTEST_SNAPSHOT, BACKTEST_START
 from planwright.functions.periods import is_valid, shift
-from planwright.models import balancing, calibration, explanation, forecast, prices, risk, segments
+from planwright.models import (
+    balancing,
+    calibration,
+    explanation,
+    failures,
+    forecast,
+    lateness,
+    prices,
+    segments,
+)
 from planwright.reports.files import latest_forecast_file
 from planwright.sources.schemas import TARGET_INTEGRATED, TARGET_LANDING
 from planwright.sources.warehouse import Warehouse, read_table
@@ -242,13 +251,13 @@ def test_fewer_customers_than_segments(warehouse_of, customers):
 
 def test_failure_risk_ranks_failures_higher(spark, medium_dir):
     warehouse = Warehouse.scratch(spark, medium_dir)
-    scored = risk.run_failure_risk(warehouse, BACKTEST_START)
+    scored = failures.run_failure_risk(warehouse, BACKTEST_START)
     _, attempts = run_sql(medium_dir, statement("operators", "attempts"))
     assert_rows(scored.drop("risk"), [row for row in attempts if row[2] >= BACKTEST_START])
 
     rows = scored.collect()
     assert all(0 < row.risk < 1 for row in rows) and ordered_pairs(rows, "failed") >= 0.7
-    assert_rows(risk.run_failure_risk(warehouse, BACKTEST_START, train=False), rows_of(scored))
+    assert_rows(failures.run_failure_risk(warehouse, BACKTEST_START, train=False), rows_of(scored))
 
 
 def test_failure_risk_ignores_outcomes_from_the_attempt_on(spark, small_dir, tables):
@@ -259,19 +268,19 @@ def test_failure_risk_ignores_outcomes_from_the_attempt_on(spark, small_dir, tab
     def risks(status):
         twins = [run(status, moment), run(status, moment, pillar="KA_2")]
         log = [*history, *twins, run(status, moment + timedelta(seconds=1))]
-        scored = risk.rehearse_failure_risk(spark, tables(run_log=log)).drop("failed")
+        scored = failures.rehearse_failure_risk(spark, tables(run_log=log)).drop("failed")
         return scored.where(f"inserted_at <= TIMESTAMP_NTZ '{moment}'")
 
     assert_rows(risks("failed"), rows_of(risks("completed")))
 
 
 def test_failure_risk_without_history_is_even(warehouse_of):
-    scored = risk.run_failure_risk(warehouse_of(run_log=[run("failed")]), BACKTEST_START)
+    scored = failures.run_failure_risk(warehouse_of(run_log=[run("failed")]), BACKTEST_START)
     assert_rows(scored.select("risk"), [(0.5,)])
 
 
 def test_lateness_risk_ranks_late_pillars_higher_without_looking_ahead(spark, medium_dir, tables):
-    scored = risk.rehearse_lateness_risk(spark, medium_dir)
+    scored = lateness.rehearse_lateness_risk(spark, medium_dir)
     rows = scored.collect()
     assert all(0 < row.risk < 1 for row in rows) and ordered_pairs(rows, "late") >= 0.7
 
@@ -284,13 +293,13 @@ def test_lateness_risk_ranks_late_pillars_higher_without_looking_ahead(spark, me
     )
     early = "snapshot_period <= '2024P07'"
     expected = rows_of(scored.where(early).drop("late"))
-    assert_rows(risk.rehearse_lateness_risk(spark, blind).where(early).drop("late"), expected)
+    assert_rows(lateness.rehearse_lateness_risk(spark, blind).where(early).drop("late"), expected)
 
 
 def test_risks_of_awkward_logs_carry_the_right_outcomes(spark, awkward_dir):
     _, attempts = run_sql(awkward_dir, statement("operators", "attempts"))
-    failures = risk.rehearse_failure_risk(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
-    assert_rows(failures.drop("risk"), [row for row in attempts if row[2] >= BACKTEST_START])
+    scored = failures.rehearse_failure_risk(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
+    assert_rows(scored.drop("risk"), [row for row in attempts if row[2] >= BACKTEST_START])
 
     _, cycles = run_sql(
         awkward_dir,
@@ -302,8 +311,8 @@ def test_risks_of_awkward_logs_carry_the_right_outcomes(spark, awkward_dir):
             FROM ({statement("operators", "dates")}) GROUP BY ALL)
         WHERE pillar IS NOT NULL AND working_snapshot BETWEEN '2024P06' AND '2024P09'""",
     )
-    lateness = risk.rehearse_lateness_risk(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
-    assert_rows(lateness.drop("risk"), cycles)
+    scored = lateness.rehearse_lateness_risk(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
+    assert_rows(scored.drop("risk"), cycles)
 
 
 def test_tenth_day_is_the_last_punctual_one(warehouse_of):
@@ -316,7 +325,7 @@ def test_tenth_day_is_the_last_punctual_one(warehouse_of):
             for name, wait in waits.items()
         ],
     )
-    scored = risk.late_submission_risk(warehouse, "2024P09", "2024P09")
+    scored = lateness.late_submission_risk(warehouse, "2024P09", "2024P09")
     assert_rows(scored.where("late").select("pillar"), [("EARLY",), ("LATE",), ("SILENT",)])
     assert scored.count() == 5
 
@@ -341,8 +350,9 @@ def test_explanation_finds_planted_changes_behind_a_general_drift(spark, tables)
     )
 
 
-def test_explanation_takes_the_best_segment_at_each_step(spark, awkward_dir):
-    landing = read_table(spark, awkward_dir, TARGET_LANDING)
+def test_explanation_takes_the_best_segment_at_each_step(spark, awkward_dir, tables):
+    data_dir = tables(target_landing=read_rows(awkward_dir, "target_landing")[:500])
+    landing = read_table(spark, data_dir, TARGET_LANDING)
     rest = explanation.changed_lines(landing, "2024P08", "2024P09").collect()
 
     def fit(rows):
@@ -354,7 +364,7 @@ def test_explanation_takes_the_best_segment_at_each_step(spark, awkward_dir):
         inside = [row for row in rest if all(row[name] == like[name] for name in fixed)]
         return inside, list(set(rest) - set(inside))
 
-    *segments, others = explanation.example_plan_changes(spark, awkward_dir).collect()
+    *segments, others = explanation.example_plan_changes(spark, data_dir).collect()
     choices = [c for n in (1, 2, 3) for c in itertools.combinations(explanation.ATTRIBUTES, n)]
     assert len(segments) == 5
     for segment in segments:

@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from planwright.operators import promotion
 from planwright.operators.promotion import promote
 from planwright.plans.backfill import PROGRESS, REBUILT, backfill_snapshots
 from planwright.plans.promote import (
@@ -13,6 +14,8 @@ from planwright.plans.promote import (
     refresh_stale_slices,
 )
 from planwright.plans.reprice import SKIPPED_KEYS, reprice_integrated
+from planwright.plans.spellings import RESPELLED, unify_key_spellings
+from planwright.reports.promotion import derive_volume, passthrough_volume, split_by_share
 from planwright.rules import PromotionRules
 from planwright.sources.schemas import CUSTOMER_SHARE, PRODUCT_PRICE, TARGET_LANDING
 from planwright.sources.warehouse import read_table
@@ -71,6 +74,11 @@ def test_promotion_reads_landing_once_and_filters_in_the_scan(spark, small_dir):
     assert f"EqualTo(customer,{SPLIT})" in plan
 
 
+def test_previews_make_only_the_joins_that_they_need(spark, small_dir):
+    previews = (passthrough_volume, derive_volume, split_by_share)
+    assert [plan_of(preview(spark, small_dir)).count("Join") for preview in previews] == [0, 1, 2]
+
+
 @pytest.fixture
 def two_pillars(warehouse_of):
     return warehouse_of(
@@ -113,6 +121,25 @@ def test_malformed_snapshots_do_not_replace_each_other(warehouse_of):
     assert amounts(promote_pillar(warehouse_of(target_integrated=stored), "KA_1", "")) == [0, 2]
 
 
+def test_unified_spellings_are_promoted_and_priced_together(warehouse_of):
+    warehouse = warehouse_of(
+        target_landing=[line(), line(), line(pillar="ka_1 ", customer="c1")],
+        product_price=[price(4, customer=" C1")],
+    )
+    unify_key_spellings(warehouse)
+    assert_rows(promote_pillar(warehouse, "KA_1", "2024P09").select("volume"), [(50.0,)] * 3)
+    assert_rows(warehouse.read(RESPELLED).select("spelling"), [("ka_1 ",), ("c1",), (" C1",)])
+
+
+def test_price_list_is_cut_down_only_for_few_customers(warehouse_of, monkeypatch):
+    listed = [price(4), price(5, customer="C2")]
+    warehouse = warehouse_of(target_landing=[line()], product_price=listed)
+    inputs = warehouse.read(TARGET_LANDING), warehouse.read(PRODUCT_PRICE)
+    assert promotion.prices_for(*inputs).count() == 1
+    monkeypatch.setattr(promotion, "BROADCAST_ROWS", 0)
+    assert promotion.prices_for(*inputs).count() == 2
+
+
 def test_rules_can_name_another_split_customer(warehouse_of):
     warehouse = warehouse_of(target_landing=[line()], customer_share=[share(0.1, customer="C1")])
     rules = PromotionRules(split_pillar="KA_1", split_customer="C1", remainder_customer="C1 rest")
