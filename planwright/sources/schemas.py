@@ -45,10 +45,11 @@ class Table:
         records = [dict(zip(self.columns, row)) for row in rows]
         text = F.lit(json.dumps(records, default=_as_text))
         parsed = F.from_json(text, f"array<struct<{self.ddl}>>", {"mode": "FAILFAST"})
-        return spark.range(1, numPartitions=1).where(F.lit(bool(records))).select(F.inline(parsed))
+        return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.of_rows(spark, [])
+        """No rows, in a form that lets the optimizer drop joins and unions with them."""
+        return self.of_rows(spark, []).limit(0)
 
 
 def _as_text(value: object) -> str:
