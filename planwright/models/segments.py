@@ -43,8 +43,8 @@ def seasonal_profiles(landing: DataFrame, periods: list[str]) -> DataFrame:
 def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add the ``segment`` that k-means gives each profile.
 
-    An unlucky start spends its segments on customers with one mistyped amount, so the tightest
-    of several runs is kept.
+    The result depends on the random start, so the tightest of several runs is kept. A customer
+    with a grossly mistyped amount may get a segment to itself.
     """
     if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
