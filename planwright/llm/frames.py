@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from planwright.sources.location import literal_path
 from planwright.sources.scratch import materialize
 
+DOCUMENT_INPUTS = ("doc_id", "text", "source")
 SLICE_BYTES = 2 * 2**20
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 * 2**20
@@ -27,6 +28,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(literal_path(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's shuffle partitions, for a step whose work is far larger than its input rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -46,21 +52,38 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if small else rows
 
 
-def attach(rows: DataFrame, keys: Sequence[Column], values: DataFrame) -> DataFrame:
-    """Left-join ``values``, whose first columns match ``keys``, and add its other columns.
+def unused_name(rows: DataFrame) -> str:
+    """A column name that no column of ``rows`` has or starts with."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
+def attach(
+    rows: DataFrame, keys: Sequence[Column], values: DataFrame, how: str = "left"
+) -> DataFrame:
+    """Join ``values``, whose first columns match ``keys``, and add its other columns.
 
     Null matches null. A small ``values`` is broadcast. Otherwise both sides are shuffled for this
     join alone, which lets adaptive execution split a hot key over many tasks.
     """
     added = values.columns[len(keys) :]
-    prefix = "_" * (1 + max(map(len, rows.columns)))
-    hidden = [f"{prefix}{index}" for index in range(len(values.columns))]
+    hidden = [f"{unused_name(rows)}{index}" for index in range(len(values.columns))]
     same = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, hidden)]
-    joined = rows.join(broadcast_if_small(values.toDF(*hidden)), same, "left")
+    joined = rows.join(broadcast_if_small(values.toDF(*hidden)), same, how)
     joined = joined.drop(*added, *hidden[: len(keys)])
     return joined.withColumnsRenamed(dict(zip(hidden[len(keys) :], added)))
 
 
+def keep_where(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], verdict: Column
+) -> DataFrame:
+    """The documents, exactly as given, for which ``verdict`` holds in the operator's result."""
+    names = [
+        name if name.lower() in DOCUMENT_INPUTS else f"extra{at}"
+        for at, name in enumerate(docs.columns)
+    ]
+    return operator(docs.toDF(*names)).where(verdict).select(*names).toDF(*docs.columns)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -93,11 +116,14 @@ def with_computed(
     return numbered.select(*given, *passed).mapInArrow(run, output).toDF(*kept.values(), *added.names)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of ``column`` each."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``size`` bytes or elements of ``column``."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        number = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = length(batch[column]).fill_null(0).to_numpy()
+        number = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
         bounds = [*np.flatnonzero(np.diff(number, prepend=-1)), len(batch)]
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)
