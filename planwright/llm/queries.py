@@ -1,10 +1,20 @@
-"""Each operator applied, with its production settings, to the whole tables of a data folder."""
+"""Each operator applied, with its production settings, to the whole tables of a data folder.
+
+Files are written to shared scratch space, which lasts as long as the session.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwright.llm import decontamination, quality
+from planwright.llm import quality, toxicity, unigram, warc
+from planwright.llm.bpe import ByteBpe
+from planwright.llm.decontamination import find_contamination
+from planwright.llm.extraction import extract_main_text
 from planwright.llm.frames import read_corpus_table
+from planwright.llm.metric_join import MetricJoin
+from planwright.llm.near_duplicates import near_duplicate_groups
+from planwright.llm.training_order import read_training_order, write_training_order
+from planwright.sources.scratch import scratch_folder
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,11 +27,18 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards, and read back each sequence's place and digest."""
+    folder = _session_folder(spark, "shards")
+    write_training_order(read_texts(spark, data_dir), folder, ByteBpe(spark))
+    sequences = read_training_order(spark, folder)
+    return sequences.withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat ten words of a benchmark item, and of which items."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return decontamination.find_contamination(docs, benchmark).select(
+    return find_contamination(read_texts(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -29,3 +46,53 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and links, at a similarity of 85% on four-word shingles."""
+    groups = near_duplicate_groups(read_texts(spark, data_dir), 4, MetricJoin(min_percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC bundles, and read back what each record says."""
+    folder = _session_folder(spark, "archive")
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+    )
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    return unigram.encode(read_texts(spark, data_dir), unigram.UnigramModel.load()).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability and verdict of each category for every document."""
+    chain = toxicity_chain(spark, data_dir)
+    scored = toxicity.score_toxicity(read_texts(spark, data_dir), chain)
+    return scored.select("doc_id", "toxic", "p_toxic", "p_junk")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages.select("page_id", "url", "html"))
+
+
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierChain:
+    """A chain over the two categories that ``labels`` gives: junk, such as shouting, then toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
+    return toxicity.train_chain(read_texts(spark, data_dir), labels, ["junk", "toxic"])
+
+
+def _session_folder(spark: SparkSession, purpose: str) -> str:
+    folder = scratch_folder(spark, purpose)
+    folder.make_folder()
+    folder.remove_when_session_ends()
+    return folder.path
