@@ -80,8 +80,10 @@ class MetricJoin:
         return F.ceil(F.sum(F.when(chosen, F.least(load, F.lit(1.0))).otherwise(0)))
 
     def _crowded(self, members: DataFrame, depth: int) -> DataFrame:
+        """Regions of mostly guests are not divided either, so that copies cannot snowball."""
         count = F.count("*")
         stalled = F.coalesce(count > STALLED * F.max("parent_sets"), F.lit(False))
+        stalled |= 2 * F.count_if(F.col("guest_levels") != 0) > count
         return (
             members.groupBy("region")
             .agg(

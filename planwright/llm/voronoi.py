@@ -27,8 +27,12 @@ class JaccardSpace:
 
     @property
     def reach(self) -> float:
-        """How far a pivot's region extends. Closer pivots would have all members in a window."""
-        return 0.5 + self.radius
+        """How far a pivot's region extends, and how far pivots are apart.
+
+        Closer pivots would have each other's members in their windows. With a longer reach, the
+        windows would take in sets that share nothing with the pivot.
+        """
+        return max(0.0, min(0.5 + self.radius, 0.95 - self.radius))
 
     def place(self, tile: pa.Table, depth: int) -> pa.Table:
         """Divide or centre the members of a tile. Its rows with a ``draw`` are candidate pivots."""
