@@ -7,18 +7,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from planwright.sources.schemas import INPUT_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     connection = duckdb.connect()
     try:
-        for table in INPUT_TABLES:
-            path = Path(data_dir) / f"{table.name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
     finally:
