@@ -59,7 +59,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _session_folder(spark, "archive")
     warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
     return warc.read_archive(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
