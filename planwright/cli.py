@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planwright.commands import COMMANDS
 from planwright.session import build_session
 from planwright.sources.database import Database
-from planwright.sources.stored import Overtaken
-from planwright.sources.warehouse import Warehouse
+from planwright.sources.warehouse import BUCKETS, Warehouse
 from planwright.streaming.feed import Feed
 
 _OPTION_TYPES = {
@@ -55,6 +54,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
     if kind is Warehouse:
         command.add_argument("--store-dir", help="keep changed tables here, not in the data folder")
+        command.add_argument("--buckets", type=int, default=BUCKETS, help="per period of a new table")
     elif kind is Feed:
         command.add_argument("--inbox", required=True, help="files arrive in INBOX/<table name>/")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
@@ -78,7 +78,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Call the chosen command with the parsed options."""
     builders: dict[type, Callable] = {
         SparkSession: lambda: spark,
-        Warehouse: lambda: Warehouse(spark, options.data_dir, options.store_dir),
+        Warehouse: lambda: Warehouse(spark, options.data_dir, options.store_dir, options.buckets),
         Feed: lambda: Feed(*(getattr(options, field.name) for field in fields(Feed))),
         Database: lambda: Database(**json.loads(options.database.read_text())),
     }
@@ -96,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     try:
         result = run(build_session(), options)
-    except (ValueError, FileNotFoundError, Overtaken) as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
     if options.output:
         result.write.parquet(options.output)

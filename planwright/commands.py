@@ -15,7 +15,6 @@ from planwright.plans import (
     backfill,
     corrections,
     ingest,
-    maintenance,
     promote,
     reprice,
     sheets,
@@ -39,6 +38,7 @@ from planwright.reports import (
     runs,
     sketches,
 )
+from planwright.sources.warehouse import show_table
 from planwright.streaming import activity as activity_streams
 from planwright.streaming import runs as run_streams
 from planwright.streaming import targets as target_streams
@@ -65,9 +65,7 @@ JOBS = (
     workbook.generate_workbooks,
     archive.archive_snapshots,
     sync.sync_planning_database,
-    maintenance.show_table,
-    maintenance.rebucket_table,
-    maintenance.retired_folders,
+    show_table,
 )
 
 REPORTS = (

@@ -26,7 +26,7 @@ def backfill_snapshots(warehouse: Warehouse, periods_per_step: int = 8) -> DataF
     """
     landing = warehouse.read(TARGET_LANDING).dropna(subset=SLICE)
     prices, shares = warehouse.read(schemas.PRODUCT_PRICE), warehouse.read(schemas.CUSTOMER_SHARE)
-    rebuilt, progress = warehouse.open(REBUILT, sized_like=TARGET_LANDING), warehouse.open(PROGRESS)
+    rebuilt, progress = warehouse.open(REBUILT), warehouse.open(PROGRESS)
 
     snapshots = materialize(landing.select(SNAPSHOT).distinct())
     pending = rebuilt.periods_of(unmatched(snapshots, progress.read(), SNAPSHOT))

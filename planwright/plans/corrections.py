@@ -46,7 +46,7 @@ def merge_corrections(warehouse: Warehouse, landed: DataFrame, batch_name: str)
     A batch whose name was merged before is ignored.
     """
     require(batch_name=batch_name)
-    current = warehouse.open(CURRENT_LINES, sized_like=TARGET_LANDING)
+    current = warehouse.open(CURRENT_LINES)
     current.rewrite(landed, lambda stored: merge_versions(stored, landed), Batch(batch_name))
     return current.read()
 

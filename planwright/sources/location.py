@@ -43,10 +43,6 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes at or below this location."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
-
     def find(self, pattern: str, last: int | None = None) -> list[str]:
         """The sorted paths that match a glob pattern, or the ``last`` few, relative to here."""
         wanted = Location(self.spark, literal_path(self.path)) / pattern

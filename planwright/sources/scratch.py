@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,5 +60,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="planwright-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    """Only for a local session that names no folder. Its settings are left as they are."""
+    return tempfile.mkdtemp(prefix="planwright-")

@@ -1,18 +1,19 @@
 """Parquet tables that can be changed without a moment in which rows are missing.
 
 Overwriting Parquet in place deletes before it writes, and cannot empty a partition. So a change
-writes its rows to a new folder and then publishes a small version file that lists the folders
-making up the table. A job that stops earlier leaves the table as it was::
+writes its rows to a new folder and then publishes a small pointer file, which lists the folders
+making up the table and the last batch taken from each source. The pointer with the highest number
+counts, and a job that stops earlier leaves the table as it was::
 
     <table>/data/<write id>/in_period=2024P09/in_bucket=0/*.parquet
     <table>/versions/0000000007.json
 
-A table has one writer at a time. A writer that finds its version number taken fails.
+Only one job may write a table at a time. Nothing here enforces that.
 """
 
+import hashlib
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from typing import NamedTuple
@@ -28,9 +29,6 @@ from planwright.sources.schemas import SLICES, Table
 # Rows without a valid period share one partition, so dirty labels cannot multiply partitions.
 OTHER_PERIOD = "other"
 
-# A partition that has been appended to this often is merged by the next append.
-FOLDERS_PER_PARTITION = 64
-
 
 class Partition(NamedTuple):
     period: str
@@ -44,10 +42,6 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-class Overtaken(RuntimeError):
-    """Another writer changed the table first, so this change was not published."""
-
-
 class StoredTable:
     """One table, as of the version that was current when it was opened or last changed here."""
 
@@ -59,10 +53,9 @@ class StoredTable:
         self._batches: dict[str, int] = {}
 
     @classmethod
-    def find(cls, root: Location, name: str, version: int | None = None) -> "StoredTable | None":
-        """The table of that name below ``root``, by default in its newest version."""
-        pattern = _version_file(version) if version else "versions/*.json"
-        published = (root / name).find(pattern, last=1)
+    def find(cls, root: Location, name: str) -> "StoredTable | None":
+        """The table of that name below ``root``, if there is one."""
+        published = (root / name).find("versions/*.json", last=1)
         if not published:
             return None
         state = json.loads((root / name / published[0]).read_text())
@@ -81,6 +74,14 @@ class StoredTable:
         periods = {label if is_valid(label) else OTHER_PERIOD for label in snapshots}
         return {partition for partition in self.partitions if partition.period in periods}
 
+    def slice_partitions(self, snapshot: str, pillar: str | None) -> set[Partition]:
+        """Likewise for one pillar in a snapshot, or for all. No stored row is read."""
+        partitions = self.snapshot_partitions(snapshot)
+        if pillar is None or self.buckets == 1:
+            return partitions
+        wanted = SLICES.of_rows(self.location.spark, [(pillar, snapshot)])
+        return partitions & self.partitions_of(wanted)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong: at most periods times buckets."""
         placed = rows.select(self._period(), self._bucket()).distinct()
@@ -104,11 +105,11 @@ class StoredTable:
 
     def read_snapshot(self, snapshot: str, pillar: str | None = None) -> DataFrame:
         """A snapshot's rows, or one pillar's among them, from just the partitions they are in."""
-        partitions = self.snapshot_partitions(snapshot)
-        if pillar is not None and self.buckets > 1:
-            wanted = SLICES.of_rows(self.location.spark, [(pillar, snapshot)])
-            partitions &= self.partitions_of(wanted)
-        return self.read(partitions).where(in_snapshot(snapshot, pillar))
+        return self.read(self.slice_partitions(snapshot, pillar)).where(in_snapshot(snapshot, pillar))
+
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that a batch added, from its own folders. For tables that only grow."""
+        return self._read([folder for folder in self.folders if folder.startswith(_prefix(batch))])
 
     def replace(
         self,
@@ -123,7 +124,7 @@ class StoredTable:
         """
         if self.has_applied(batch):
             return
-        written = [] if rows is None else self._write(rows)
+        written = [] if rows is None else self._write(rows, batch)
         if audit:
             audit(self._read(written))
         kept = [folder for folder in self.folders if _partition_of(folder) not in partitions]
@@ -134,11 +135,7 @@ class StoredTable:
         self.replace(self.partitions, rows, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        appends = Counter(map(_partition_of, self.folders))
-        scattered = {part for part, count in appends.items() if count >= FOLDERS_PER_PARTITION}
-        if scattered:
-            rows = self.read(scattered).unionByName(self.table.conform(rows))
-        self.replace(scattered, rows, batch)
+        self.replace((), rows, batch)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append those of ``rows`` whose keys the table does not hold yet."""
@@ -178,8 +175,8 @@ class StoredTable:
         paths = (literal_path((self.location / folder).path) for folder in folders)
         return spark.read.schema(self.table.ddl).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, batch: Batch | None) -> list[str]:
+        name = _prefix(batch) + uuid.uuid4().hex
         placement = {"in_period": self._period(), "in_bucket": self._bucket()}
         placed = self.table.conform(rows).withColumns(placement)
         if self.table.period_column or self.buckets > 1:
@@ -198,10 +195,7 @@ class StoredTable:
         }
         draft = self.location / f"versions/{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(state))
-        try:
-            draft.publish_as(self.location / _version_file(state["version"]))
-        except FileExistsError as taken:
-            raise Overtaken(f"another job changed {self.table.name} first; run again") from taken
+        draft.publish_as(self.location / f"versions/{state['version']:010d}.json")
         self._adopt(state)
 
     def _adopt(self, state: dict) -> None:
@@ -209,8 +203,11 @@ class StoredTable:
         self._batches = state["batches"]
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:010d}.json"
+def _prefix(batch: Batch | None) -> str:
+    """How the names of the folders begin that a batch writes."""
+    if batch is None:
+        return "data/"
+    return f"data/{hashlib.sha256(batch.source.encode()).hexdigest()[:16]}-{batch.number}-"
 
 
 def _partition_of(folder: str) -> Partition:

@@ -4,8 +4,6 @@ A data folder holds each table either as plain Parquet, ``<name>.parquet``, whic
 changed, or as a stored table, ``<name>/``, which takes precedence.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright.functions.periods import in_snapshot
@@ -14,9 +12,7 @@ from planwright.sources.schemas import Table
 from planwright.sources.scratch import scratch_folder
 from planwright.sources.stored import StoredTable
 
-# A new table gets one hash bucket for each so many bytes, over all its periods. Changing one
-# pillar then rewrites a few gigabytes, however large the snapshot is.
-BYTES_PER_BUCKET = 64 * 2**30
+BUCKETS = 16
 
 
 class SchemaMismatch(ValueError):
@@ -44,21 +40,26 @@ class Warehouse:
     """The tables that a job reads and changes.
 
     Changed tables are kept in ``store_dir``, by default the data folder itself. A table is copied
-    there from ``data_dir`` when it is first opened for change.
+    there from ``data_dir`` when it is first opened for change. Each period of a new table is
+    spread over ``buckets`` by pillar, and changing one pillar rewrites one of them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int = BUCKETS
+    ):
+        if buckets < 1:
+            raise ValueError("a table needs at least one bucket")
+        self.spark, self.buckets = spark, buckets
         self.source = Location(spark, str(data_dir))
         self.root = Location(spark, str(store_dir or data_dir))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, data_dir: str, buckets: int = 1) -> "Warehouse":
         """A warehouse for rehearsals: it works on copies, which last as long as the session."""
         copies = scratch_folder(spark, "rehearsal")
         copies.make_folder()
         copies.remove_when_session_ends()
-        return cls(spark, data_dir, copies.path)
+        return cls(spark, data_dir, copies.path, buckets)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table, checked against its declared schema."""
@@ -71,25 +72,15 @@ class Warehouse:
             return stored.read_snapshot(snapshot, pillar)
         return self.read(table).where(in_snapshot(snapshot, pillar))
 
-    def open(self, table: Table, sized_like: Table | None = None, copy: bool = True) -> StoredTable:
-        """Open a table for change.
-
-        A new one is bucketed for the size of ``sized_like``, by default its own. Without ``copy``
-        it starts empty, whatever the data folder holds.
-        """
+    def open(self, table: Table, copy: bool = True) -> StoredTable:
+        """Open a table for change. Without ``copy``, a new one starts empty."""
         if stored := self._find(table, self.root):
             return stored
-        size = self.size(sized_like or table) if table.bucket_column else 0
-        stored = StoredTable(self.root, table, max(1, math.ceil(size / BYTES_PER_BUCKET)))
+        stored = StoredTable(self.root, table, self.buckets if table.bucket_column else 1)
         if copy and (_plain(self.source, table).exists() or self._find(table, self.source)):
             stored.append(self.read(table))
         return stored
 
-    def size(self, table: Table) -> int:
-        """The bytes that a table takes up; 0 if it does not exist."""
-        stored = self._find(table, self.root, self.source)
-        return (stored.location if stored else _plain(self.source, table)).size()
-
     def _find(self, table: Table, *roots: Location) -> StoredTable | None:
         for root in roots:
             if stored := StoredTable.find(root, table.name):
@@ -98,6 +89,14 @@ class Warehouse:
         return None
 
 
+def show_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """Read any stored table by its name, such as a side table in which a job reports."""
+    stored = StoredTable.find(warehouse.root, table)
+    if stored is None:
+        raise FileNotFoundError(f"{warehouse.root.path} holds no stored table {table}")
+    return stored.read()
+
+
 def _plain(root: Location, table: Table) -> Location:
     return root / f"{table.name}.parquet"
 

@@ -58,7 +58,7 @@ def stream_milestone_board(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """
     spark = warehouse.spark
     pillars = planning_pillars(warehouse.read(schemas.ACCOUNT_MAPPING)).dropna()
-    board = warehouse.open(BOARD, sized_like=schemas.ACCOUNT_MAPPING)
+    board = warehouse.open(BOARD)
     blank = pillars.unionByName(BOARD.empty(spark), allowMissingColumns=True)
     board.add_missing(_flag_stale_plans(blank), ["pillar"])
 

@@ -86,7 +86,7 @@ def stream_run_tracker(warehouse: Warehouse, feed: Feed) -> DataFrame:
     a late outcome replaces a later one that had closed the run.
     """
     reported = warehouse.open(REPORTED_ENDS)
-    tracked = warehouse.open(TRACKED_RUNS, sized_like=ACTION_LOG)
+    tracked = warehouse.open(TRACKED_RUNS)
 
     def apply(actions: DataFrame, batch: Batch) -> None:
         starts = run_starts(actions)

@@ -39,7 +39,7 @@ def stream_promotion(warehouse: Warehouse, feed: Feed) -> DataFrame:
     ``target_not_promoted`` with the reason.
     """
     prices, shares = warehouse.read(schemas.PRODUCT_PRICE), warehouse.read(schemas.CUSTOMER_SHARE)
-    promoted = warehouse.open(PROMOTED, sized_like=TARGET_LANDING)
+    promoted = warehouse.open(PROMOTED)
     left_out = warehouse.open(NOT_PROMOTED)
     in_slice = F.isnotnull("pillar") & F.isnotnull("snapshot_period")
     taken = holds(in_slice & is_promoted())
@@ -85,7 +85,7 @@ def stream_plan_totals(warehouse: Warehouse, feed: Feed) -> DataFrame:
     A batch appends the versions that win to ``plan_line_changes`` and adds their differences to
     ``plan_totals``, which is returned. Lines that it does not change are never written again.
     """
-    changes = warehouse.open(LINE_CHANGES, sized_like=TARGET_LANDING)
+    changes = warehouse.open(LINE_CHANGES)
     totals = warehouse.open(PLAN_TOTALS)
 
     def apply(lines: DataFrame, batch: Batch) -> None:

@@ -11,8 +11,9 @@ from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Thousands of tiny queries spend their time compiling, so compile quickly and only once.

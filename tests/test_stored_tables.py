@@ -3,15 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from planwright.plans.maintenance import rebucket_table, retired_folders, show_table
 from planwright.plans.promote import promote_pillar
 from planwright.reports.cycle import submission_gate
-from planwright.sources import stored as stored_module
-from planwright.sources import warehouse as warehouse_module
 from planwright.sources.schemas import SLICE, SUBMISSION, TARGET_INTEGRATED, unpartitioned
 from planwright.sources.scratch import materialize, short_lived_scratch
-from planwright.sources.stored import Batch, Overtaken
-from planwright.sources.warehouse import SchemaMismatch, Warehouse
+from planwright.sources.stored import Batch
+from planwright.sources.warehouse import BUCKETS, SchemaMismatch, Warehouse
 from planwright.statements import statement
 from tests.builders import flag, line, write_rows
 from tests.compare import assert_matches_sql, assert_rows
@@ -44,14 +41,6 @@ def test_failed_write_leaves_the_table_as_it_was(warehouse):
     assert warehouse.read(SUBMISSION).count() == 3
 
 
-def test_second_writer_cannot_undo_the_first(spark, warehouse):
-    first, second = warehouse.open(SUBMISSION), warehouse.open(SUBMISSION)
-    first.append(flags(spark, ("C", 1, "2024P09")))
-    with pytest.raises(Overtaken):
-        second.append(flags(spark, ("D", 1, "2024P09")))
-    assert warehouse.read(SUBMISSION).count() == 4
-
-
 def test_batch_is_applied_once_per_source(spark, warehouse):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("a", 1), Batch("b", 0)):
         warehouse.open(SUBMISSION).append(flags(spark, ("C", 1, "2024P09")), batch)
@@ -65,13 +54,13 @@ def test_odd_labels_and_folder_names_survive(spark, tables, tmp_path):
     assert_rows(warehouse.read(SUBMISSION), rows)
 
 
-def test_many_appends_are_merged(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(stored_module, "FOLDERS_PER_PARTITION", 2)
-    table = warehouse.open(SUBMISSION)
-    for pillar in "CD":
-        table.append(flags(spark, (pillar, 1, "2024P09")))
-    assert len(table.folders) == 2
-    assert table.read().count() == 5
+def test_no_append_rewrites_earlier_rows(spark, warehouse_of):
+    table, row = warehouse_of().open(SUBMISSION), flags(spark, ("C", 1, "2024P09"))
+    for number in range(65):
+        before = list(table.folders)
+        table.append(row, Batch("feed", number))
+        assert table.folders[:-1] == before
+    assert (table.read().count(), table.read_batch(Batch("feed", 6)).count()) == (65, 1)
 
 
 def test_reports_see_stored_changes(spark, warehouse):
@@ -87,18 +76,21 @@ def test_missing_and_retyped_columns_are_refused(warehouse):
         warehouse.read(SUBMISSION)
 
 
-def test_large_table_is_bucketed_and_gives_the_same_rows(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "BYTES_PER_BUCKET", 12_000)
-    warehouse = Warehouse.scratch(spark, small_dir)
+def test_bucketed_table_gives_the_same_rows(spark, small_dir):
+    warehouse = Warehouse.scratch(spark, small_dir, buckets=4)
     promoted = promote_pillar(warehouse, "VET", "2024P09")
-    assert warehouse.open(TARGET_INTEGRATED).buckets > 1
     assert_matches_sql(promoted, small_dir, statement("plans", "promote_pillar"))
 
 
+def test_table_born_empty_is_bucketed_and_keeps_its_buckets(spark, tmp_path):
+    Warehouse(spark, tmp_path).open(SUBMISSION).append(flags(spark))
+    table = Warehouse(spark, tmp_path, buckets=1).open(SUBMISSION)
+    table.append(flags(spark, *((f"KA_{n}", 1, "2024P09") for n in range(200))))
+    assert len(table.partitions) == BUCKETS
+
+
 def test_one_pillar_reads_and_rewrites_one_bucket(warehouse_of):
     warehouse = warehouse_of(target_integrated=[line(pillar=f"KA_{n}") for n in range(40)])
-    warehouse.open(TARGET_INTEGRATED)
-    rebucket_table(warehouse, "target_integrated", buckets=4)
     before = set(warehouse.open(TARGET_INTEGRATED).folders)
 
     own = warehouse.read_snapshot(TARGET_INTEGRATED, "2024P09", "KA_1")
@@ -107,20 +99,9 @@ def test_one_pillar_reads_and_rewrites_one_bucket(warehouse_of):
     assert len(before - set(warehouse.open(TARGET_INTEGRATED).folders)) == 1 < len(before)
 
 
-def test_earlier_versions_stay_readable_and_their_folders_are_listed(spark, warehouse):
-    warehouse.open(SUBMISSION).upsert(flags(spark, ("A", 0, "2024P08")), SLICE)
-    assert show_table(warehouse, "submission", version=1).where("is_submit = 1").count() == 1
-    assert show_table(warehouse, "submission").where("is_submit = 1").count() == 0
-    (retired,) = retired_folders(warehouse, "submission").collect()
-    assert "in_period=2024P08" in retired.folder
-    with pytest.raises(FileNotFoundError):
-        show_table(warehouse, "submission", version=9)
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+    assert spark.conf.get("spark.checkpoint.dir") in file
 
 
 def test_short_lived_scratch_removes_only_its_own_results(spark):
