@@ -1,12 +1,9 @@
 """Bending landed targets towards the promoted category mix, by iterative proportional fitting."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.periods import is_future
-from planwright.operators.groups import ROWS_PER_TASK, by_group_size
 from planwright.operators.joins import lookup
 from planwright.sources import schemas
 from planwright.sources.scratch import materialize
@@ -17,22 +14,13 @@ CUSTOMER = ["customer", "snapshot_period"]
 CATEGORY = ["category_code", "snapshot_period"]
 PASSES = 20
 
-# The passes of one plan share their shuffles of the cells, but a long plan is slow to optimize.
-PASSES_PER_PLAN = 4
 
-
-def balance_mix(
-    landing: DataFrame,
-    integrated: DataFrame,
-    passes: int = PASSES,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def balance_mix(landing: DataFrame, integrated: DataFrame, passes: int = PASSES) -> DataFrame:
     """Scale the positive cells to their category's goal and then their customer's, repeatedly.
 
     A category's goal is its promoted value, or its landed value if that is not positive. A
-    customer's goal is its landed value, which every pass restores. Snapshots do not interact, so
-    one of up to ``rows_per_task`` cells goes through all passes in one task. Larger ones are
-    balanced across the cluster, by joins and sums.
+    customer's goal is its landed value, which every pass restores. The cells are written once and
+    stay fixed; a pass only computes one factor per category and one per customer.
     """
     landed = (
         landing.where(is_future())
@@ -42,62 +30,22 @@ def balance_mix(
         .where(F.col("landed_gsv") > 0)
     )
     promoted = integrated.groupBy(*CATEGORY).agg(F.sum("gsv").cast("double").alias("promoted"))
-    start = F.col("landed_gsv").cast("double")
-    cells = lookup(landed, promoted.where(F.col("promoted") > 0), CATEGORY).withColumns(
-        {"landed": start, "balanced_gsv": start}
-    )
-    balanced = by_group_size(
-        materialize(cells),
-        ["snapshot_period"],
-        rows_per_task,
-        ordinary=lambda rows: _balance_in_memory(rows, passes),
-        crowded=lambda rows: _balance_spread(rows, passes),
-    )
-    return balanced.select(*CELL, "landed_gsv", "balanced_gsv")
-
-
-def _balance_in_memory(cells: DataFrame, passes: int) -> DataFrame:
-    # A local function is sent along whole, so the executors need not have this package.
-    def balance(snapshot: pa.Table) -> pa.Table:
-        def totals(values: np.ndarray, side: str) -> np.ndarray:
-            return np.bincount(numbers[side], values)[numbers[side]]
-
-        numbers = {
-            side: snapshot[side].combine_chunks().dictionary_encode().indices.to_numpy()
-            for side in ("category_code", "customer")
-        }
-        values, promoted = snapshot["landed"].to_numpy(), snapshot["promoted"].to_numpy()
-        category_goals = np.where(np.isnan(promoted), totals(values, "category_code"), promoted)
-        customer_goals = totals(values, "customer")
-        for _ in range(passes):
-            values = values * category_goals / totals(values, "category_code")
-            values = values * customer_goals / totals(values, "customer")
-        return snapshot.drop_columns("balanced_gsv").append_column("balanced_gsv", [values])
-
-    return cells.groupBy("snapshot_period").applyInArrow(balance, cells.schema)
-
-
-def _balance_spread(cells: DataFrame, passes: int) -> DataFrame:
-    for done in range(0, passes, PASSES_PER_PLAN):
-        cells = _rescale(materialize(cells), min(PASSES_PER_PLAN, passes - done))
-    return cells
-
+    cells = materialize(lookup(landed, promoted.where(F.col("promoted") > 0), CATEGORY))
+    value = F.col("landed_gsv").cast("double")
 
-def _rescale(cells: DataFrame, passes: int) -> DataFrame:
-    """Run some passes on one factor per category and customer, and apply those at the end."""
-    value = F.col("balanced_gsv")
-    category_goal, customer_goal = F.coalesce(F.max("promoted"), F.sum("landed")), F.sum("landed")
-    by_category = (category_goal / F.sum(value * F.col("by_customer"))).alias("by_category")
-    by_customer = (customer_goal / F.sum(value * F.col("by_category"))).alias("by_customer")
+    def factors(weighted: DataFrame, keys: list[str], goal: Column) -> DataFrame:
+        """What brings each group to its goal. Its measured size decides whether it is broadcast."""
+        needed = goal / F.sum(value * F.col("factor"))
+        return materialize(weighted.groupBy(*keys).agg(needed.alias("factor")))
 
-    weighted = cells.withColumn("by_customer", F.lit(1.0))
+    by_customer = cells.withColumn("factor", F.lit(1.0))
     for _ in range(passes):
-        scaled = lookup(cells, weighted.groupBy(*CATEGORY).agg(by_category), CATEGORY)
-        customers = scaled.groupBy(*CUSTOMER).agg(by_customer)
-        weighted = lookup(cells, customers, CUSTOMER)
-    balanced = value * F.col("by_category") * F.col("by_customer")
-    both = lookup(scaled, customers, CUSTOMER)
-    return both.withColumn("balanced_gsv", balanced).select(cells.columns)
+        categories = factors(by_customer, CATEGORY, F.coalesce(F.max("promoted"), F.sum(value)))
+        customers = factors(lookup(cells, categories, CATEGORY), CUSTOMER, F.sum(value))
+        by_customer = lookup(cells, customers, CUSTOMER)
+    both = lookup(by_customer, categories.withColumnRenamed("factor", "by_category"), CATEGORY)
+    balanced = value * F.col("by_category") * F.col("factor")
+    return both.select(*CELL, "landed_gsv", balanced.alias("balanced_gsv"))
 
 
 def balance_target_mix(spark: SparkSession, data_dir: str) -> DataFrame:

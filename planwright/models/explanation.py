@@ -1,6 +1,6 @@
 """The few segments that account for most of a plan's change between two snapshots.
 
-A segment fixes up to three attributes, such as one pillar's cat food. Its score is the squared
+A segment fixes any of five attributes, such as one pillar's cat food. Its score is the squared
 error that disappears when the segment is allowed a rate of change of its own, apart from the rate
 of all other lines. That favours the widest segment which moved as one: adding lines that went with
 the rest lowers the score, and so does leaving out lines that moved with it. A drift of the whole
@@ -8,8 +8,8 @@ plan singles out no segment. The best segment is taken, its lines are set aside,
 goes on among the others.
 """
 
+import operator
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from planwright import example
 from planwright.functions.amounts import ratio, sum_or_zero
 from planwright.functions.periods import is_label, require_label, shift
+from planwright.operators.joins import lookup
 from planwright.sources import schemas
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import read_table
 
 ATTRIBUTES = ["pillar", "customer", "category_code", "species", "bag_size"]
-MAX_FIXED = 3
 
 
 def changed_lines(landing: DataFrame, old: str, new: str) -> DataFrame:
@@ -39,30 +39,40 @@ def changed_lines(landing: DataFrame, old: str, new: str) -> DataFrame:
     )
 
 
-def _best_segment(lines: DataFrame) -> dict[str, str | None] | None:
-    """The attribute values of the top segment, the simplest among ties; None if none stands out."""
-    groupings = [
-        list(fixed) for size in range(1, MAX_FIXED + 1) for fixed in combinations(ATTRIBUTES, size)
-    ]
-    old, new = F.col("old_gsv"), F.col("new_gsv")
-    # Whole cents add up exactly in doubles, so segments of the same lines tie exactly.
+def _segment_totals(lines: DataFrame) -> DataFrame:
+    """The ``change`` and ``size`` of every segment. The bits of ``free`` mark its open attributes.
+
+    Whole cents add up exactly in doubles, so segments of the same lines tie exactly.
+    """
+    old, new = (F.col(side) * 100 for side in ("old_gsv", "new_gsv"))
     amounts = {"change": new - old, "size": F.abs(old) + F.abs(new)}
-    weighed = lines.withColumns({name: (gsv * 100).cast("double") for name, gsv in amounts.items()})
-    change, size = F.sum("change"), F.sum("size")
-    all_change, all_size = weighed.agg(change, size).first()
-    if not all_size:
+    weighed = lines.withColumns({name: cents.cast("double") for name, cents in amounts.items()})
+    totals = (F.sum(name).alias(name) for name in amounts)
+    return materialize(weighed.cube(*ATTRIBUTES).agg(F.grouping_id().alias("free"), *totals))
+
+
+def _without(totals: DataFrame, taken: DataFrame) -> DataFrame:
+    """Segment totals less the part that the ``taken`` lines have in them."""
+    gone = _segment_totals(taken).withColumnsRenamed({"change": "less_change", "size": "less_size"})
+    left = {name: F.col(name) - F.zeroifnull(f"less_{name}") for name in ("change", "size")}
+    return lookup(totals, gone, [*ATTRIBUTES, "free"]).withColumns(left)
+
+
+def _best_segment(totals: DataFrame) -> dict[str, str | None] | None:
+    """The attribute values of the top segment, the simplest among ties; None if none stands out."""
+    whole = totals.where(F.col("free") == 2 ** len(ATTRIBUTES) - 1).first()
+    if whole is None or not whole.size:
         return None
 
-    gap = ratio(change, size) - ratio(all_change - change, all_size - size)
-    score = F.round(gap * gap * (size / all_size) * (1 - size / all_size), 12)
+    change, size = F.col("change"), F.col("size")
+    gap = ratio(change, size) - ratio(whole.change - change, whole.size - size)
+    score = F.round(gap * gap * (size / whole.size) * (1 - size / whole.size), 12)
     best = (
-        weighed.groupingSets(groupings, *ATTRIBUTES)
-        .agg(score.alias("score"), F.grouping_id().alias("free"))
-        .where(F.col("score") > 0)
+        totals.withColumn("score", score)
         .orderBy(F.desc("score"), F.bit_count("free").desc(), "free", *ATTRIBUTES)
         .first()
     )
-    return None if best is None else _fixed_values(best)
+    return _fixed_values(best) if (best.score or 0) > 0 else None
 
 
 def _fixed_values(segment: Row) -> dict[str, str | None]:
@@ -72,7 +82,7 @@ def _fixed_values(segment: Row) -> dict[str, str | None]:
 
 def _within(segment: dict[str, str | None]) -> Column:
     tests = (F.col(name).eqNullSafe(value) for name, value in segment.items())
-    return reduce(lambda all_hold, test: all_hold & test, tests, F.lit(True))
+    return reduce(operator.and_, tests, F.lit(True))
 
 
 def explain_changes(lines: DataFrame, segments: int) -> DataFrame:
@@ -81,10 +91,12 @@ def explain_changes(lines: DataFrame, segments: int) -> DataFrame:
     ``fixed`` names the attributes that define a segment, which tells a null value from "any".
     A line counts in the first segment that holds it, so the changes add up to the plan's.
     """
-    chosen, rest = [], lines
-    while len(chosen) < segments and (segment := _best_segment(rest)):
+    totals, chosen = _segment_totals(lines), []
+    while len(chosen) < segments:
+        taken = lines.where(reduce(operator.or_, map(_within, chosen), F.lit(False)))
+        if not (segment := _best_segment(_without(totals, taken) if chosen else totals)):
+            break
         chosen.append(segment)
-        rest = rest.where(~_within(segment))
 
     def described(step: int, segment: dict[str, str | None]) -> Column:
         values = (F.lit(segment.get(name)).cast("string").alias(name) for name in ATTRIBUTES)

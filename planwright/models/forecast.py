@@ -1,7 +1,7 @@
 """A statistical sales forecast, as a baseline that owes nothing to the planners' targets.
 
 Each customer and category is forecast at its smoothed level: an exponentially weighted mean of
-the logarithms of its last year of closed values. Values far from the recent median are pulled in
+the logarithms of all its closed values so far. Values far from the recent median are pulled in
 first, because doubled uploads and amounts typed in cents are common. How fast the weights decay
 is learned from the latest closed periods.
 """
@@ -67,7 +67,7 @@ def forecast_sales(closed: DataFrame, last_closed: str, horizon: int = 3) -> Dat
     aged = closed.where(is_label("target_period")).withColumn(
         "age", ordinal_of(last_closed) - ordinal("target_period")
     )
-    series = aged.where(age.between(-horizon, rules.PERIODS_PER_YEAR - 1))
+    series = aged.where(age >= -horizon)
     decay = choose_decay(series.where(age >= 0), horizon)
     ahead = (
         F.struct(

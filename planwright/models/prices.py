@@ -1,13 +1,11 @@
 """Models of the price list: its general level, its effect on volume, and its gaps."""
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.amounts import ratio
-from planwright.functions.periods import is_label
+from planwright.functions.periods import is_label, ordinal
 from planwright.operators.joins import lookup
 from planwright.operators.medians import group_medians
 from planwright.operators.targets import period_prices, priced_sales
@@ -20,8 +18,7 @@ PRICE_INDEX = schemas.unpartitioned(
     "price_index", price_period="string", pairs="bigint", price_index="double"
 )
 
-# The index is solved from a square matrix over the periods. This is 300 years of them, 122 MB.
-MAX_INDEX_PERIODS = 3900
+INDEX_TOLERANCE = 1e-13
 
 # How many observations' worth of doubt pulls a thinly known effect towards none.
 CATEGORY_PRIOR = 0.1
@@ -32,52 +29,67 @@ def fit_price_index(prices: DataFrame) -> DataFrame:
     """The period effects of a least-squares fit of log price on pair and period, earliest 100.
 
     Measuring each log price from its pair's mean eliminates the pair effects. What remains is one
-    equation per period, which is summed across the cluster and then solved exactly.
+    sparse equation per period, which is summed across the cluster. Its size follows the calendar,
+    not the number of prices.
     """
-    observed = materialize(period_prices(prices).where(is_label("price_period")))
-    pairs = dict(observed.groupBy("price_period").count().collect())
-    if len(pairs) > MAX_INDEX_PERIODS:
-        raise ValueError(f"the price list spans {len(pairs)} periods; check its fiscal years")
-    periods = sorted(pairs)
-    effects = _solve_from_first(*_period_equations(observed, periods)) if periods else []
+    observation = F.struct(ordinal("price_period").alias("at"), "price_period", "price")
+    series = materialize(
+        period_prices(prices)
+        .where(is_label("price_period"))
+        .groupBy(*PRICE_PAIR)
+        .agg(F.sort_array(F.collect_list(observation)).alias("series"), F.avg(F.log("price")).alias("mean"))
+    )
+    periods = (
+        series.select(F.inline("series"), "mean")
+        .groupBy("at", "price_period")
+        .agg(F.count("*").alias("pairs"), F.sum(F.log("price") - F.col("mean")).alias("excess"))
+        .toArrow()
+        .sort_by("at")
+    )
+    earlier, later, weights = (column.to_numpy() for column in _period_links(series).toArrow().columns)
+    ends = np.searchsorted(periods["at"].to_numpy(), [earlier, later])
+    effects = _solve_from_first(*ends, weights, periods["excess"].to_numpy())
     index = [None if np.isnan(effect) else 100 * float(np.exp(effect)) for effect in effects]
-    return PRICE_INDEX.of_rows(prices.sparkSession, zip(periods, map(pairs.get, periods), index))
+    rows = zip(periods["price_period"].to_pylist(), periods["pairs"].to_pylist(), index)
+    return PRICE_INDEX.of_rows(prices.sparkSession, rows)
 
 
-def _period_equations(observed: DataFrame, periods: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How much the periods' pairs overlap, and how far each period lies above its pairs' means."""
-    log_price, listed = F.log("price"), F.col("series.price_period")
-    seen_in = F.transform(F.lit(periods), lambda period: F.array_contains(listed, period))
-    sums = (
-        observed.groupBy(*PRICE_PAIR)
-        .agg(
-            F.collect_list(F.struct("price_period", log_price.alias("log_price"))).alias("series"),
-            F.avg(log_price).alias("mean"),
-            (1 / F.count("*")).alias("weight"),
-        )
-        .withColumn("seen_in", array_to_vector(seen_in.cast("array<double>")))
-        .select(F.inline("series"), "seen_in", "mean", "weight")
-        .groupBy("price_period")
-        .agg(
-            Summarizer.sum(F.col("seen_in"), F.col("weight")).alias("overlap"),
-            F.sum(F.col("log_price") - F.col("mean")).alias("excess"),
-        )
+def _period_links(series: DataFrame) -> DataFrame:
+    """How strongly shared pairs tie two periods. Pairs priced in the same periods go together."""
+    patterns = series.groupBy(F.col("series.at").alias("pattern")).count()
+    after = F.slice("pattern", F.col("place") + 2, F.size("pattern"))
+    return (
+        patterns.select("*", F.posexplode("pattern").alias("place", "earlier"))
+        .select("earlier", after.alias("after"), (F.col("count") / F.size("pattern")).alias("weight"))
+        .withColumn("later", F.explode("after"))
+        .groupBy("earlier", "later")
+        .agg(F.sum("weight"))
     )
-    equations = sorted(sums.collect(), key=lambda row: row.price_period)
-    overlap = np.array([row.overlap.toArray() for row in equations])
-    return overlap, np.array([row.excess for row in equations])
-
-
-def _solve_from_first(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """Effects relative to the first period; NaN where no chain of shared pairs leads to it."""
-    linked = overlap[0] > 0
-    while (wider := (overlap[linked] > 0).any(axis=0)).sum() > linked.sum():
-        linked = wider
-    free = np.flatnonzero(linked)[1:]
-    system = np.diag(overlap.sum(axis=1)) - overlap
-    effects = np.where(linked, 0.0, np.nan)
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], excess[free])
-    return effects
+
+
+def _solve_from_first(
+    earlier: np.ndarray, later: np.ndarray, weights: np.ndarray, excess: np.ndarray
+) -> np.ndarray:
+    """Effects relative to the first period, by conjugate gradients; NaN where no links lead to it."""
+    count = len(excess)
+    linked = np.arange(count) == 0
+    while (crossing := linked[earlier] != linked[later]).any():
+        linked[earlier[crossing]] = linked[later[crossing]] = True
+    free = linked & (np.arange(count) > 0)
+    degrees = np.bincount(earlier, weights, count) + np.bincount(later, weights, count)
+    scaling = np.divide(1, degrees, out=np.zeros(count), where=free)
+
+    effects, residual = np.zeros(count), excess
+    direction = scaling * residual
+    error = first_error = residual @ direction
+    while error > INDEX_TOLERANCE**2 * first_error:
+        flows = weights * (direction[earlier] - direction[later])
+        response = np.bincount(earlier, flows, count) - np.bincount(later, flows, count)
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        error, last_error = residual @ (scaling * residual), error
+        direction = scaling * residual + error / last_error * direction
+    return np.where(linked, effects, np.nan)
 
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.amounts import magnitude
@@ -30,26 +30,12 @@ def group_medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str)
     )
 
 
-def with_median_spread(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+def with_median(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add ``group_rows`` and the group's median to each row, however large the group."""
     medians = broadcast_if_few(group_medians(rows, keys, amount, name))
     return lookup(rows.drop("group_rows"), medians, keys)
 
 
-def with_median_sorted(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
-    """The same in a single shuffle, for groups that are known to fit in a task."""
-    ascending = Window.partitionBy(*keys).orderBy(amount)
-    group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle = F.when(_covers_middle(F.col("_rank"), F.col("_rank")), F.col(amount))
-    return (
-        rows.withColumns(
-            {"_rank": F.row_number().over(ascending), "group_rows": F.count("*").over(group)}
-        )
-        .withColumn(name, _midpoint(F.min(middle).over(group), F.max(middle).over(group)))
-        .drop("_rank")
-    )
-
-
 def _covers_middle(first: Column, last: Column) -> Column:
     """Whether the ranks from ``first`` to ``last`` include a middle rank of the group."""
     return (last * 2 >= F.col("group_rows")) & ((first - 1) * 2 <= F.col("group_rows"))

@@ -1,13 +1,10 @@
 """Checks that find mistyped keys and amounts, and a sample for checking by hand."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.digests import row_digest
-from planwright.operators.groups import ROWS_PER_TASK, by_group_size
-from planwright.operators.medians import with_median_sorted, with_median_spread
+from planwright.operators.medians import with_median
 from planwright.operators.spellings import find_spelling_variants
 from planwright.sources import schemas
 from planwright.sources.warehouse import read_table
@@ -27,25 +24,14 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def find_outliers(landing: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def find_outliers(landing: DataFrame) -> DataFrame:
     """Lines more than ten median absolute deviations from their product's median.
 
-    The medians are exact. A product of up to ``rows_per_task`` lines is sorted in one task, which
-    takes a single shuffle. Larger products are spread over many tasks.
+    The medians are exact, and a large product is spread over many tasks.
     """
     lines = landing.where(F.isnotnull("gsv")).select(
         "snapshot_period", "pillar", *PRODUCT, "target_period", "gsv"
     )
-    return by_group_size(
-        lines,
-        PRODUCT,
-        rows_per_task,
-        ordinary=lambda rows: _outliers(rows, with_median_sorted),
-        crowded=lambda rows: _outliers(rows, with_median_spread),
-    )
-
-
-def _outliers(lines: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
     centred = with_median(lines, PRODUCT, "gsv", "median_gsv")
     centred = centred.withColumn("deviation", F.abs(F.col("gsv") - F.col("median_gsv")))
     mad = F.col("mad")

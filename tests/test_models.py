@@ -36,8 +36,7 @@ def ordered_pairs(rows, label):
     return (np.sign(np.subtract.outer(bad, good)).mean() + 1) / 2
 
 
-@pytest.mark.parametrize("rows_per_task", [1000, 10])
-def test_balancing_matches_scaling_cell_by_cell(spark, awkward_dir, rows_per_task):
+def test_balancing_matches_scaling_cell_by_cell(spark, awkward_dir):
     _, landed = run_sql(
         awkward_dir,
         """SELECT snapshot_period, customer, category_code, sum(gsv) AS total FROM target_landing
@@ -62,7 +61,7 @@ def test_balancing_matches_scaling_cell_by_cell(spark, awkward_dir, rows_per_tas
         factors = {key: goals[side][key] / total for key, total in totals(side).items()}
         values = {cell: value * factors[cell[0], cell[side]] for cell, value in values.items()}
     inputs = (read_table(spark, awkward_dir, t) for t in (TARGET_LANDING, TARGET_INTEGRATED))
-    balanced = balancing.balance_mix(*inputs, rows_per_task=rows_per_task)
+    balanced = balancing.balance_mix(*inputs)
     assert_rows(balanced, [(*cell, values[cell[:3]]) for cell in landed])
 
 
@@ -91,6 +90,16 @@ def test_price_index_follows_chains_and_leaves_unlinked_periods_open(spark, tabl
     assert_rows(index, zip((f"2024P0{n}" for n in range(1, 6)), [100.0, 110.0, None, 220.0, None]))
 
 
+def test_price_index_spans_any_number_of_periods(spark, tables):
+    labels = [shift("1700P01", step) for step in range(3901)]
+    listed = [
+        price(100 + step + side, labels[step + side], customer=f"C{step}")
+        for step, side in itertools.product(range(3900), (0, 1))
+    ]
+    index = prices.like_for_like_price_index(spark, tables(product_price=listed)).drop("pairs")
+    assert_rows(index, [(label, 100.0 + step) for step, label in enumerate(labels)])
+
+
 def test_price_estimates_are_close_on_priced_pairs(spark, medium_dir):
     estimates = prices.estimate_missing_prices(spark, medium_dir)
     _, medians = run_sql(
@@ -155,6 +164,13 @@ def test_forecast_shrugs_off_a_mistyped_value_and_ignores_the_future(warehouse_o
     assert all(100 <= row[3] < 120 if row[0] == "C1" else row[3] == 0 for row in before)
 
 
+def test_forecast_learns_from_more_than_a_year(warehouse_of):
+    history = [closing(shift("2024P06", -age), 10_000 if age < 13 else 13_000) for age in range(20)]
+    history += [closing(shift("2024P06", -age), 3_000) for age in range(3)]
+    found = forecast.forecast_gsv(warehouse_of(target_landing=history), "2024P06")
+    assert found.first().forecast_gsv == round(math.sqrt(10_000 * 13_000), 2)
+
+
 def test_calibration_beats_the_plan_and_its_range_holds(spark, medium_dir):
     warehouse = Warehouse.scratch(spark, medium_dir)
     calibrated = calibration.calibrate_targets(warehouse, BACKTEST_SNAPSHOT)
@@ -330,6 +346,27 @@ def test_tenth_day_is_the_last_punctual_one(warehouse_of):
     assert scored.count() == 5
 
 
+def test_lateness_remembers_old_submits_and_scores_again_from_the_stored_model(warehouse_of):
+    submits = [action("submit", datetime(2023, 1, 30) + timedelta(days=28 * n)) for n in range(3)]
+    warehouse = warehouse_of(account_mapping=[mapped("KA_1"), mapped("NEW")], action_log=submits)
+    trained = rows_of(lateness.late_submission_risk(warehouse, "2024P09", "2024P09"))
+    assert len({risk for *_, risk in trained}) == 2
+
+    version = warehouse.open(lateness.MODEL).version
+    assert_rows(lateness.late_submission_risk(warehouse, "2024P09", "2024P09", train=False), trained)
+    assert warehouse.open(lateness.MODEL).version == version
+
+
+def test_explanation_can_fix_four_attributes(spark, tables):
+    names, rows = ("pillar", "category_code", "species", "bag_size"), []
+    for combination in itertools.product("AB", ["G1", "G2"], ["cat", "dog"], ["1kg", "2kg"]):
+        values, moved = dict(zip(names, combination)), combination == ("A", "G1", "cat", "1kg")
+        rows.append(line(snapshot_period="2024P08", gsv=100, **values))
+        rows.append(line(gsv=900 if moved else 100, **values))
+    best = explanation.example_plan_changes(spark, tables(target_landing=rows)).first()
+    assert (best.fixed, best.lines, best.growth) == (", ".join(names), 1, 8.0)
+
+
 def test_explanation_finds_planted_changes_behind_a_general_drift(spark, tables):
     rows, categories = [], ["G1", "G2", "G3", None]
     for pillar, category, species in itertools.product("ABCD", categories, ["cat", "dog"]):
@@ -365,7 +402,7 @@ def test_explanation_takes_the_best_segment_at_each_step(spark, awkward_dir, tab
         return inside, list(set(rest) - set(inside))
 
     *segments, others = explanation.example_plan_changes(spark, data_dir).collect()
-    choices = [c for n in (1, 2, 3) for c in itertools.combinations(explanation.ATTRIBUTES, n)]
+    choices = [c for n in range(1, 6) for c in itertools.combinations(explanation.ATTRIBUTES, n)]
     assert len(segments) == 5
     for segment in segments:
         seen = {(fixed, *(row[name] for name in fixed)): row for fixed in choices for row in rest}

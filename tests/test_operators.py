@@ -14,7 +14,7 @@ from planwright.functions.times import hour_start, instant, seconds_between, tim
 from planwright.operators.calendar import label_dates
 from planwright.operators.components import connected_components
 from planwright.operators.joins import lookup
-from planwright.operators.medians import with_median_sorted, with_median_spread
+from planwright.operators.medians import with_median
 from planwright.operators.ordering import earliest_from, latest_by, running
 from planwright.session import session_settings
 from planwright.sources.schemas import FISCAL_CALENDAR, unpartitioned
@@ -132,7 +132,6 @@ def test_lookup_against_an_aggregate_lets_spark_split_the_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("with_median", [with_median_sorted, with_median_spread])
 def test_medians_are_exact(spark, with_median):
     chance = random.Random(5)
     cents = [-10**17, -250, -1, 0, 0, 1, 100, 100, 101, 99_999, 10**18 - 1]

@@ -30,8 +30,8 @@ def test_upsert_rewrites_only_the_snapshot_that_it_touches(spark, warehouse):
 
     current = warehouse.read_snapshot(SUBMISSION, "2024P09").drop("snapshot_period")
     assert_rows(current, [("A", 1), ("B", 0), ("C", 1)])
-    (untouched,) = before & set(table.folders)
-    assert "2024P08" in untouched
+    (rewritten,) = before - set(table.folders)
+    assert "2024P09" in rewritten
 
 
 def test_failed_write_leaves_the_table_as_it_was(warehouse):
