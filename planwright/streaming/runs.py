@@ -13,21 +13,24 @@ from planwright import rules
 from planwright.functions.logic import holds
 from planwright.functions.times import seconds_between, time_slot
 from planwright.operators.actions import run_ends, run_starts
-from planwright.operators.joins import lookup, matched
+from planwright.operators.joins import lookup, matched, replace_matching
 from planwright.operators.runs import first_outcomes
 from planwright.sources import schemas
 from planwright.sources.schemas import ACTION_LOG, GENERATED_FILE, RUN_OWNER, Table
 from planwright.sources.scratch import materialize
-from planwright.sources.stored import Batch
+from planwright.sources.stored import Batch, Partition, StoredTable
 from planwright.sources.warehouse import Warehouse
 from planwright.streaming.feed import Feed
 
 FILE_TOLERANCE = timedelta(minutes=1)
+RUN = [*RUN_OWNER, "started_at"]
 
 _OWNER = dict.fromkeys(RUN_OWNER, "string")
 REPORTED_ENDS = Table(
     "reported_run_ends",
     _OWNER | {"ended_at": "timestamp_ntz", "end_status": "string", "end_code": "string"},
+    period_column="ended_at",
+    bucket_column="pillar",
 )
 TRACKED_RUNS = Table(
     "tracked_runs",
@@ -39,7 +42,7 @@ TRACKED_RUNS = Table(
         "status_code": "string",
         "seconds": "bigint",
     },
-    period_column="started_at",
+    period_column="ended_at",
     bucket_column="pillar",
 )
 FILE_TIMES = Table(
@@ -61,14 +64,25 @@ def track_runs(starts: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def _active_owners(starts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each pillar and user that a batch mentions, with the times of their first and last end."""
+    """Each pillar and user that a batch mentions, with their first event and first and last end."""
     return (
         starts.unionByName(ends, allowMissingColumns=True)
         .groupBy(*RUN_OWNER)
-        .agg(F.min("ended_at").alias("first_end"), F.max("ended_at").alias("last_end"))
+        .agg(
+            F.min(F.least("started_at", "ended_at")).alias("first_event"),
+            F.min("ended_at").alias("first_end"),
+            F.max("ended_at").alias("last_end"),
+        )
     )
 
 
+def _ending_since(table: StoredTable, firsts: set[Partition]) -> DataFrame:
+    """Of the buckets in ``firsts``, the rows from that month on, and those without an end."""
+    months = {first.bucket: first.period for first in sorted(firsts, reverse=True)}
+    in_buckets = (part for part in table.partitions if part.bucket in months)
+    return table.read({part for part in in_buckets if part.period >= months[part.bucket]})
+
+
 def _open_to_revision(tracked: DataFrame, owners: DataFrame) -> DataFrame:
     """The tracked runs during which one of their owner's new ends may fall."""
     return (
@@ -83,7 +97,8 @@ def stream_run_tracker(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Follow each run from start to outcome in the table ``tracked_runs``, and return it.
 
     Events may come in any order: an outcome waits in ``reported_run_ends`` for a late start, and
-    a late outcome replaces a later one that had closed the run.
+    a late outcome replaces a later one that had closed the run. Both tables are stored by pillar and
+    month of ending, so a batch reads only its pillars' open runs and what ended since its events.
     """
     reported = warehouse.open(REPORTED_ENDS)
     tracked = warehouse.open(TRACKED_RUNS)
@@ -93,9 +108,13 @@ def stream_run_tracker(warehouse: Warehouse, feed: Feed) -> DataFrame:
         ends = run_ends(actions).dropna(subset=[*RUN_OWNER, "ended_at", "end_status"])
         reported.append(ends.distinct(), batch)
         owners = materialize(_active_owners(starts, ends))
-        unsettled = starts.union(_open_to_revision(tracked.read(), owners))
-        runs = track_runs(unsettled, matched(reported.read(), owners, RUN_OWNER))
-        tracked.upsert(materialize(runs), [*RUN_OWNER, "started_at"], batch)
+        firsts = tracked.partitions_of(owners.withColumn("ended_at", F.col("first_event")))
+        recent = _ending_since(tracked, firsts)
+        unsettled = starts.union(_open_to_revision(recent, owners))
+        outcomes = matched(_ending_since(reported, firsts), owners, RUN_OWNER)
+        runs = materialize(track_runs(unsettled, outcomes))
+        touched = tracked.partitions_of(matched(recent, runs, RUN))
+        tracked.replace(touched, replace_matching(tracked.read(touched), runs, RUN, runs), batch)
 
     actions = feed.read(warehouse.spark, ACTION_LOG)
     about_runs = actions.where(F.col("action").isin(rules.GENERATE, rules.RUN_END)).drop("module")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planwright.functions.digests import row_digest
 from planwright.functions.logic import holds
 from planwright.functions.periods import is_future
 from planwright.operators.joins import matched
@@ -10,7 +11,7 @@ from planwright.operators.promotion import fate, is_promoted, prices_for, promot
 from planwright.operators.targets import LINE
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
-from planwright.sources.scratch import materialize
+from planwright.sources.scratch import broadcast_if_few, materialize
 from planwright.sources.stored import Batch
 from planwright.sources.warehouse import Warehouse
 from planwright.streaming.feed import Feed
@@ -25,7 +26,6 @@ LINE_CHANGES = schemas.by_slice(
     gsv="decimal(18,2)",
     lines_added="int",
     gsv_added="decimal(19,2)",
-    batch_no="bigint",
 )
 PLAN_TOTALS = schemas.by_slice(
     "plan_totals", snapshot_period="string", pillar="string", lines="bigint", gsv="decimal(28,2)"
@@ -59,6 +59,13 @@ def replay_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_promotion(warehouse, Feed.replay(warehouse, TARGET_LANDING))
 
 
+def versions_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The known versions of just the lines that arrived. Lines are matched by their digests."""
+    digest = row_digest(LINE).alias("digest")
+    wanted = broadcast_if_few(arrived.select(digest).distinct())
+    return matched(known.select("*", digest), wanted, ["digest"]).drop("digest")
+
+
 def find_line_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The lines for which a newer version arrived, with what that adds to their slice's totals."""
     version = F.struct("insert_time", "gsv")
@@ -90,12 +97,11 @@ def stream_plan_totals(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     def apply(lines: DataFrame, batch: Batch) -> None:
         slices = materialize(lines.select(*SLICE).distinct())
-        touched = changes.partitions_of(slices)
-        changed = find_line_changes(matched(changes.read(touched), slices, SLICE), lines)
-        changes.append(changed.withColumn("batch_no", F.lit(batch.number)), batch)
+        known = changes.read(changes.partitions_of(slices))
+        changes.append(find_line_changes(versions_of(known, lines), lines), batch)
 
         # The differences are read back: after a stop, working them out again would find none.
-        added = changes.read(touched).where(F.col("batch_no") == batch.number)
+        added = changes.read_batch(batch)
         added = added.select("snapshot_period", "pillar", "lines_added", "gsv_added")
         sums = F.sum("lines").alias("lines"), F.sum("gsv").alias("gsv")
         totals.rewrite(slices, lambda stored: stored.union(added).groupBy(*SLICE).agg(*sums), batch)
