@@ -53,11 +53,18 @@ def ingest_uploads(
     landing, quarantine, registry = map(warehouse.open, (TARGET_LANDING, QUARANTINE, FILE_REGISTRY))
 
     def load(arrived: DataFrame, batch: Batch) -> None:
-        line_ends = _check_headers(spark, [row.path for row in arrived.distinct().collect()])
-        lines = materialize(_read_uploads(spark, line_ends))
+        paths = {row.path for row in arrived.collect()}
+        if not paths:
+            return
+        records = materialize(_parse_uploads(spark, sorted(paths)))
+        headers = materialize(_right_headers(records))
+        taken = {row.file_name for row in headers.collect()}
+        no_values = [None] * len(TARGET_LANDING.columns)
+        refused = [(*no_values, "wrong_header", path) for path in sorted(paths - taken)]
+        lines = _judge_lines(records, headers).union(QUARANTINE.of_rows(spark, refused))
         landing.append(lines.where(F.isnull("reject_reason")), batch)
         quarantine.append(lines.where(F.isnotnull("reject_reason")), batch)
-        loaded = [(path, kind, datetime.now()) for path, end in line_ends.items() if end]
+        loaded = [(path, kind, datetime.now()) for path in sorted(taken)]
         registry.append(FILE_REGISTRY.of_rows(spark, loaded), batch)
 
     feed = Feed(upload_dir, files_per_batch)
@@ -69,35 +76,40 @@ def ingest_uploads(
     return accepted.union(quarantine.read().select(accepted.columns))
 
 
-def _check_headers(spark: SparkSession, paths: list[str]) -> dict[str, str | None]:
-    """For each file, the line end after its header; None if it does not start with the header."""
-    line, unquoted = F.col("line"), F.translate("value", '"', "")
-    text = spark.read.text(list(map(literal_path, paths)), lineSep="\n")
-    starts = text.where(F.col("_metadata.file_block_start") == 0).select(
-        source_file().alias("path"),
-        F.monotonically_increasing_id().alias("line"),
-        F.when(F.col("value").contains("snapshot_period"), unquoted).alias("names"),
+def _parse_uploads(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every record of the files, in the only pass over them. A header is an unreadable record."""
+    return (
+        csv_reader(spark, f"{TARGET_LANDING.ddl}, raw_text string")
+        .options(header=False, columnNameOfCorruptRecord="raw_text")
+        .load(list(map(literal_path, paths)))
+        .withColumns({"file_name": source_file(), "record": F.monotonically_increasing_id()})
     )
 
-    def begins_with(names: str) -> Column:
-        return F.min(F.when(F.col("names") == names, line)) == F.min(line)
 
-    line_end = F.when(begins_with(HEADER), "\n").when(begins_with(HEADER + "\r"), "\r\n")
-    return dict.fromkeys(paths) | dict(starts.groupBy("path").agg(line_end).collect())
+def _right_headers(records: DataFrame) -> DataFrame:
+    """One row for each file that starts with the header, and whether its lines end in CR LF."""
+    first = F.min(F.struct("record", "raw_text", "snapshot_period")).alias("first")
+    return (
+        records.groupBy("file_name")
+        .agg(first)
+        .where(F.translate("first.raw_text", '"\r\n\ufeff', "") == HEADER)
+        .select(
+            "file_name",
+            F.col("first.record").alias("header"),
+            F.col("first.snapshot_period").endswith("\r").alias("crlf"),
+        )
+    )
 
 
-def _read_uploads(spark: SparkSession, line_ends: dict[str, str | None]) -> DataFrame:
-    """Every line of the files with its verdict, and one row for each file that is refused."""
-    no_values = [None] * len(TARGET_LANDING.columns)
-    refused = [(*no_values, "wrong_header", path) for path, end in line_ends.items() if not end]
-    lines = QUARANTINE.of_rows(spark, refused)
-    for line_end in sorted(set(filter(None, line_ends.values()))):
-        parsed = (
-            csv_reader(spark, f"{TARGET_LANDING.ddl}, raw_text string", line_end)
-            .option("columnNameOfCorruptRecord", "raw_text")
-            .load([literal_path(path) for path, end in line_ends.items() if end == line_end])
-        )
-        reason = F.when(F.isnotnull("raw_text"), "unreadable").otherwise(reject_reason())
-        verdicts = parsed.withColumns({"reject_reason": reason, "file_name": source_file()})
-        lines = lines.unionByName(verdicts)
-    return lines
+def _judge_lines(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines below the headers, with their verdicts. ``headers`` has one batch's files at most."""
+    last = F.col("snapshot_period")
+    without_cr = F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+    blank = F.col("raw_text").rlike(r"^\s*\z")
+    reason = F.when(F.isnotnull("raw_text"), "unreadable").otherwise(reject_reason())
+    return QUARANTINE.conform(
+        records.join(F.broadcast(headers), "file_name")
+        .where((F.col("record") > F.col("header")) & ~holds(blank))
+        .withColumn("snapshot_period", F.when(F.col("crlf"), without_cr).otherwise(last))
+        .withColumn("reject_reason", reason)
+    )

@@ -61,7 +61,7 @@ def fill_tabs(sheets: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def bind_volumes(rows: DataFrame, views: DataFrame, rows_per_volume: int) -> DataFrame:
-    """Add each row's ``tab_no`` and ``volume``. Only a tab longer than a volume is divided."""
+    """Add each row's ``tab_no`` and ``volume``. A tab longer than a volume is cut in order."""
     last = F.isnull("tab_name").alias("last")
     tabs = lookup(rows.groupBy(*TAB).count(), views, TAB).withColumns(
         {"place": F.struct(last, "sort_index", "tab_name"), "one": F.lit(1)}
@@ -70,11 +70,15 @@ def bind_volumes(rows: DataFrame, views: DataFrame, rows_per_volume: int) -> Dat
     totals = {"tab_no": (F.sum, "one"), "ends_at": (F.sum, "count")}
     ordered = running(tabs, ["pillar"], "place", shelf, totals).select(*TAB, "count", *totals)
 
-    length = F.col("count")
-    first_volume = F.floor((F.col("ends_at") - length) / rows_per_volume) + 1
-    part = F.floor(F.pmod(F.xxhash64(*LABELS), length) / rows_per_volume)
-    volume = first_volume + F.when(F.col("blank"), 0).otherwise(part)
-    return lookup(rows, ordered, TAB).select(*rows.columns, "tab_no", volume.alias("volume"))
+    line = F.struct(*LABELS, "blank")
+    counted = rows.withColumns({"line": line, "one": F.isnull("blank").cast("int")})
+    initials = F.left(F.col("customer"), F.lit(4))
+    placed = running(counted, TAB, "line", initials, {"above": (F.sum, "one")}, inclusive=False)
+
+    first_volume = F.floor((F.col("ends_at") - F.col("count")) / rows_per_volume) + 1
+    part = F.when(F.col("blank"), 0).otherwise(F.floor(F.zeroifnull("above") / rows_per_volume))
+    volume = (first_volume + part).alias("volume")
+    return lookup(placed, ordered, TAB).select(*rows.columns, "tab_no", volume)
 
 
 def _volume_folder() -> Column:
@@ -149,7 +153,7 @@ def generate_workbooks(
         "snapshot_period": F.lit(snapshot),
         "forecast_file": forecast.scalar(),
     }
-    filled = fill_tabs(materialize(spread_periods(targets)), views)
+    filled = materialize(fill_tabs(materialize(spread_periods(targets)), views))
     rows = materialize(bind_volumes(filled, views, rows_per_volume).withColumns(headings))
 
     edition = publish_edition(warehouse.root / f"workbooks/{snapshot}", rows, _writer)

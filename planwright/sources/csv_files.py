@@ -12,19 +12,19 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("csv").options(
-        **_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    )
+    writer = rows.write.format("csv")
+    return writer.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def csv_reader(spark: SparkSession, schema: str, line_end: str = "\n") -> DataFrameReader:
+def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
     # Spark turns any field that equals the null marker into null, even a quoted one. With a
     # marker that no file holds, only unquoted empty fields are null.
     reader = spark.read.format("csv").schema(schema)
-    return reader.options(**_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)

@@ -8,13 +8,14 @@ from xml.etree import ElementTree
 
 import pytest
 
-from planwright.plans import sheets
+from planwright.plans import ingest, sheets
 from planwright.plans.ingest import HEADER, QUARANTINE, ingest_uploads
 from planwright.plans.workbook import generate_workbooks
 from planwright.rules import STANDARD_VIEWS
 from planwright.sources.csv_files import csv_writer
 from planwright.sources.location import Location
 from planwright.sources.schemas import FILE_REGISTRY, GENERATED_FILE, TARGET_LANDING
+from planwright.sources.scratch import materialize
 from planwright.sources.spreadsheets import NAMESPACE
 from planwright.sources.warehouse import Warehouse, read_table
 from tests.builders import NOON, line, mapped, read_rows
@@ -76,6 +77,25 @@ def test_bad_lines_and_files_go_to_the_quarantine(warehouse_of, uploads):
     assert registered(warehouse, FILE_REGISTRY) == [uploads / name, uploads / "windows.CSV"]
 
 
+def test_each_upload_is_read_once_whatever_its_line_ends(warehouse_of, uploads, monkeypatch):
+    note = GOOD.replace("2kg", '"two\r\nlines"')
+    quoted = ['"' + text.replace(",", '","') + '"' for text in (HEADER, GOOD)]
+    contents = {"plain": [HEADER, note, "", GOOD], "quoted": [*quoted, ""], "empty": []}
+    for name, lines in contents.items():
+        (uploads / f"{name}.csv").write_bytes("\r\n".join(lines).encode())
+
+    def blanking_the_uploads(rows):
+        rows = materialize(rows)
+        for upload in uploads.iterdir():
+            upload.write_text("")
+        return rows
+
+    monkeypatch.setattr(ingest, "materialize", blanking_the_uploads)
+    loaded = ingest_uploads(warehouse_of(), str(uploads)).where("reject_reason IS DISTINCT FROM 'wrong_header'")
+    expected = [(size, "2024P09", None) for size in ("two\r\nlines", "2kg", "2kg")]
+    assert_rows(loaded.select("bag_size", "snapshot_period", "reject_reason"), expected)
+
+
 def test_no_file_is_loaded_twice_across_stops_and_later_runs(warehouse_of, uploads):
     warehouse = warehouse_of()
     (uploads / "first.csv").write_text(f"{HEADER}\n{GOOD}\ntoo,short\n")
@@ -181,3 +201,11 @@ def test_small_volumes_still_hold_each_pillars_whole_plan(spark, awkward_dir, tm
             if title not in STANDARD_VIEWS:
                 written[pillar] += sum(Decimal(row[-1] or 0) for row in rows)
     assert written == planned
+
+
+def test_long_tab_is_cut_in_sort_order(warehouse_of):
+    rows = [line(customer=f"C{n // 2}", category_code=f"G{n % 2}") for n in range(12)]
+    contents = generate_workbooks(warehouse_of(target_integrated=rows), "2024P09", rows_per_volume=4)
+    books = (open_workbook(local(tab.file_name)) for tab in contents.orderBy("volume").collect())
+    customers = ["".join(row[0] for row in list(book.values())[1][2:]) for book in books]
+    assert customers == ["C0C0C1C1", "C2C2C3C3", "C4C4C5C5"]
