@@ -31,8 +31,11 @@ def roll_up(integrated: DataFrame) -> DataFrame:
     }
     depth = len(HIERARCHY) - F.bit_count(F.grouping_id())
     return (
-        integrated.groupingSets(levels, *periods, *HIERARCHY)
-        .agg(depth.alias("depth"), *(total.alias(name) for name, total in measures.items()))
+        integrated.groupBy(*periods, *HIERARCHY)
+        .agg(*(total.alias(name) for name, total in measures.items()))
+        .groupingSets(levels, *periods, *HIERARCHY)
+        .agg(depth.alias("depth"), *(F.sum(name).alias(name) for name in measures))
+        .withColumn("gsv", F.col("gsv").cast("decimal(35,6)"))
         .select(*periods, "depth", *HIERARCHY, *measures)
     )
 

@@ -4,6 +4,8 @@ Distinct counts use theta sketches. A merged sketch holds the smallest hashes th
 its estimate depends on the set of values alone, not on their order or their repeats.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ SKETCH_BITS = 14
 SPLITS_PER_MERGE = 256
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-QUANTILE_RANK_ERROR = 0.0005
+# A KLL sketch of this size is exact up to as many values, and then off by about 0.01% in rank.
+QUANTILE_SKETCH_SIZE = 8192
 
 # Tracking 2,000 members keeps every count within 0.1% of the rows. Reporting from 0.75% then
 # misses no member that holds 1%, and includes none that holds less than 0.5%.
@@ -109,14 +112,22 @@ def rehearse_plan_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_quantiles(landing: DataFrame) -> DataFrame:
-    """Per pillar and product type, landed values that lie close to each of ``QUANTILES``."""
-    found = F.percentile_approx("gsv", list(QUANTILES.values()), round(1 / QUANTILE_RANK_ERROR))
+    """Per pillar and product type, landed values that lie close to each of ``QUANTILES``.
+
+    The sketches hold whole cents as 64-bit integers, so every amount comes back exactly.
+    """
+    sketch = F.kll_sketch_agg_bigint((F.col("gsv") * 100).cast("long"), QUANTILE_SKETCH_SIZE)
+
+    def amount_at(fraction: float) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(fraction))
+        return (cents * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
     return (
         landing.where(F.isnotnull("gsv"))
         .groupBy("pillar", "product_type")
         .agg(
             F.count("*").alias("row_count"),
-            *(found[index].alias(name) for index, name in enumerate(QUANTILES)),
+            *(amount_at(fraction).alias(name) for name, fraction in QUANTILES.items()),
         )
     )
 

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,13 @@ def test_quantiles_are_landed_values_of_nearly_the_right_rank(spark, data_dir):
             assert first <= last and first - slack <= fraction * len(values) <= last + slack
 
 
+def test_quantiles_of_the_largest_amounts_are_exact(spark, tables):
+    amounts = [Decimal(text) for text in ("1234567890123456.78", "9999999999999999.99")]
+    data_dir = tables(target_landing=[line(pillar=str(gsv), gsv=gsv) for gsv in amounts])
+    found = sketches.approx_gsv_quantiles(spark, data_dir).select(*sketches.QUANTILES)
+    assert sorted(found.collect()) == [(gsv,) * 4 for gsv in amounts]
+
+
 def assert_heavy_keys(found, counts, total):
     estimates = {(row.dimension, row.member): row.estimated_rows for row in found}
     assert {row.total_rows for row in found} == {total}
