@@ -1,6 +1,7 @@
 """The functions that the command line offers, in the order of its help."""
 
 from planwright.models import (
+    allocation,
     balancing,
     calibration,
     explanation,
@@ -16,6 +17,7 @@ from planwright.plans import (
     corrections,
     ingest,
     promote,
+    release,
     reprice,
     sheets,
     spellings,
@@ -48,6 +50,7 @@ JOBS = (
     corrections.merge_correction_folder,
     spellings.unify_key_spellings,
     promote.promote_pillar,
+    promote.promote_case_blind,
     promote.promote_customers,
     promote.refresh_stale_slices,
     backfill.backfill_snapshots,
@@ -56,6 +59,7 @@ JOBS = (
     cycle_jobs.open_next_cycle,
     submissions.submit_pillars,
     submissions.upsert_submission,
+    release.release_submitted_plan,
     run_jobs.start_run,
     run_jobs.finish_run,
     run_jobs.append_run_starts,
@@ -73,6 +77,7 @@ REPORTS = (
     cycle.fiscal_period_labels,
     cycle.input_window_open,
     cycle.submission_gate,
+    cycle.gate_flag,
     cycle.pending_submissions,
     cycle.submission_audit,
     cycle.uploads_outside_window,
@@ -141,6 +146,7 @@ STREAMS = (
 MODELS = (
     forecast.forecast_gsv,
     calibration.calibrate_targets,
+    allocation.allocate_top_down,
     balancing.balance_target_mix,
     explanation.explain_plan_changes,
     price_models.like_for_like_price_index,

@@ -9,6 +9,7 @@ TODAY = date(2024, 9, 25)
 NOW = datetime(2024, 9, 25)
 SNAPSHOT = "2024P09"
 CYCLE_START = datetime(2024, 9, 8)
+LAST_CYCLE_END = date(2024, 9, 7)
 USER = "svc_planning"
 ORDINARY_PILLAR = "DOUYIN"
 DIRECT_PILLAR = "D2C"

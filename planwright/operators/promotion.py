@@ -11,19 +11,46 @@ from planwright.sources.schemas import PRICE_KEY, TARGET_INTEGRATED
 from planwright.sources.scratch import BROADCAST_ROWS, materialize
 
 
+def compared(text: Column | str, rules: PromotionRules) -> Column:
+    """A text column in the form in which the rules compare it."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.lower(text) if rules.case_blind else text
+
+
+def _is_one_of(column: str, values: tuple[str, ...], rules: PromotionRules) -> Column:
+    return compared(column, rules).isin(*(compared(F.lit(value), rules) for value in values))
+
+
 def is_split(rules: PromotionRules = PROMOTION) -> Column:
-    return F.col("customer") == rules.split_customer
+    return _is_one_of("customer", (rules.split_customer,), rules)
+
+
+def is_split_row(rules: PromotionRules = PROMOTION) -> Column:
+    """Whether an integrated row bears one of the two labels of the split customer."""
+    return _is_one_of("customer", (rules.split_customer, rules.remainder_customer), rules)
 
 
 def is_promoted(rules: PromotionRules = PROMOTION) -> Column:
     """Whether promotion takes a landed line; null counts as no."""
-    listed = F.col("product_type").isin(*rules.priced_types, *rules.passed_types)
-    return is_future() & F.isnotnull("customer") & (is_split(rules) | listed)
+    listed = _is_one_of("product_type", rules.priced_types + rules.passed_types, rules)
+    ahead = compared("target_period", rules) > compared("snapshot_period", rules)
+    return ahead & F.isnotnull("customer") & (is_split(rules) | listed)
 
 
 def is_priced(rules: PromotionRules = PROMOTION) -> Column:
     """Whether a promoted line gets its volume from the price list."""
-    return is_split(rules) | F.col("product_type").isin(*rules.priced_types)
+    return is_split(rules) | _is_one_of("product_type", rules.priced_types, rules)
+
+
+def loaded_with(pillar: Column, split: Column, rules: PromotionRules = PROMOTION) -> Column:
+    """Whether the load of one pillar takes a landed line, given whether the line is split."""
+    own = F.col("pillar") == pillar
+    return F.when(pillar == rules.split_pillar, own | split).otherwise(own & ~split)
+
+
+def replaced_with(pillar: Column, split: Column, rules: PromotionRules = PROMOTION) -> Column:
+    """Whether the load of one pillar removes a stored row, given whether it is a split row."""
+    return (F.col("pillar") == pillar) | ((pillar == rules.split_pillar) & split)
 
 
 def fate(rules: PromotionRules = PROMOTION) -> Column:
@@ -66,8 +93,9 @@ def promote(
     price_key = {name: F.col(name) for name in PRICE_KEY}
     share_key = {"snapshot_period": F.col("snapshot_period"), "share_period": share_period()}
     lines = landing.where(is_promoted(rules))
-    lines = _attach(lines, is_priced(rules), prices, price_key, "price")
-    lines = _attach(lines, is_split(rules), shares.where(is_split(rules)), share_key, "share")
+    lines = _attach(lines, is_priced(rules), prices, price_key, "price", rules)
+    shares = shares.where(is_split(rules))
+    lines = _attach(lines, is_split(rules), shares, share_key, "share", rules)
 
     # A split line becomes two rows, the second of which is the remainder.
     legs = F.when(is_split(rules), F.lit([False, True])).otherwise(F.lit([False]))
@@ -89,10 +117,20 @@ def promote(
 
 
 def _attach(
-    lines: DataFrame, applies: Column, table: DataFrame, key: dict[str, Column], value: str
+    lines: DataFrame,
+    applies: Column,
+    table: DataFrame,
+    key: dict[str, Column],
+    value: str,
+    rules: PromotionRules,
 ) -> DataFrame:
     """Left-join ``value`` to the lines it applies to, so repeated keys multiply no others."""
     aliases = {name: f"_{value}_{name}" for name in key}
+    texts = {name for name, kind in table.dtypes if kind == "string"}
+
+    def same(name: str) -> Column:
+        ours, theirs = key[name], F.col(aliases[name])
+        return compared(ours, rules) == compared(theirs, rules) if name in texts else ours == theirs
+
     entries = table.select(*key, value).withColumnsRenamed(aliases)
-    same_key = [column == F.col(aliases[name]) for name, column in key.items()]
-    return lines.join(entries, [applies, *same_key], "left").drop(*aliases.values())
+    return lines.join(entries, [applies, *map(same, key)], "left").drop(*aliases.values())

@@ -1,42 +1,85 @@
-"""Pillars and customers whose names differ only in letter case or outer spaces."""
+"""Keys whose spellings differ only in letter case or outer spaces."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwright.operators.joins import lookup
+from planwright.rules import GATE_SCOPES, PROMOTION
 
+# The text columns that promotion compares. Each is a domain of its own.
+PERIOD_KEYS = ("period", "target_period", "snapshot_period", "share_period")
+PROMOTION_KEYS = ("pillar", "customer", "category_code", "product_type", *PERIOD_KEYS)
+_FOLDED_PERIOD = r"^([0-9]{4}p[0-9]{2}|p[0-9]{2}(y[0-9]{2})?)\z"
 
-def find_spelling_variants(
-    landing: DataFrame, prices: DataFrame, mapping: DataFrame, actions: DataFrame
-) -> DataFrame:
-    """Each ``spelling`` that has a rival, with the commonest of its kind as ``preferred``."""
 
-    def spellings(rows: DataFrame, **columns: str) -> DataFrame:
-        named = rows.select(*(F.col(name).alias(domain) for domain, name in columns.items()))
-        return named.unpivot([], list(columns), "domain", "spelling")
+def spellings_in(rows: DataFrame, **columns: str) -> DataFrame:
+    """One ``domain`` and ``spelling`` for each row and each ``domain=column``."""
+    named = rows.select(*(F.col(name).alias(domain) for domain, name in columns.items()))
+    return named.unpivot([], list(columns), "domain", "spelling")
+
 
+def count_spellings(*uses: DataFrame) -> DataFrame:
+    """Each spelling's ``row_count``, the ``spellings`` of its kind, and the commonest of those."""
     counted = (
-        spellings(landing, pillar="pillar", customer="customer")
-        .union(spellings(prices, customer="customer"))
-        .union(spellings(mapping, pillar="account"))
-        .union(spellings(actions, pillar="account"))
+        reduce(DataFrame.union, uses)
         .where(F.isnotnull("spelling"))
         .groupBy("domain", "spelling")
         .agg(F.lower(F.trim("spelling")).alias("folded"), F.count("*").alias("row_count"))
     )
     commonest = F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
-    contested = (
-        counted.groupBy("domain", "folded")
-        .agg(F.count("*").alias("spellings"), commonest.alias("preferred"))
-        .where(F.col("spellings") > 1)
+    kinds = counted.groupBy("domain", "folded").agg(
+        F.count("*").alias("spellings"), commonest.alias("preferred")
+    )
+    return lookup(counted, kinds, ["domain", "folded"], "inner")
+
+
+def find_spelling_variants(
+    landing: DataFrame, prices: DataFrame, mapping: DataFrame, actions: DataFrame
+) -> DataFrame:
+    """Each ``spelling`` of a pillar or customer that has a rival, and the ``preferred`` one."""
+    counted = count_spellings(
+        spellings_in(landing, pillar="pillar", customer="customer"),
+        spellings_in(prices, customer="customer"),
+        spellings_in(mapping, pillar="account"),
+        spellings_in(actions, pillar="account"),
     )
-    return lookup(counted, contested.drop("spellings"), ["domain", "folded"], "inner")
+    return counted.where(F.col("spellings") > 1).drop("spellings")
+
 
+def promotion_keys(rows: DataFrame) -> list[str]:
+    return [name for name in PROMOTION_KEYS if name in rows.columns]
 
-def respell(rows: DataFrame, variants: DataFrame, *domains: str) -> DataFrame:
-    """Write the columns named like the ``domains`` in their preferred spelling."""
-    for domain in domains:
-        own = variants.where(F.col("domain") == domain)
+
+def find_stray_spellings(keyed: list[DataFrame], with_accounts: list[DataFrame]) -> DataFrame:
+    """The spellings to replace: by that of the business rules if any, else by the commonest."""
+    counted = count_spellings(
+        *(spellings_in(rows, **{key: key for key in promotion_keys(rows)}) for rows in keyed),
+        *(spellings_in(rows, pillar="account") for rows in with_accounts),
+    )
+    chosen = counted.withColumn("preferred", F.coalesce(_declared_spelling(), "preferred"))
+    return chosen.where(F.col("spelling") != F.col("preferred"))
+
+
+def respell(rows: DataFrame, strays: DataFrame) -> DataFrame:
+    """Write each promotion key of ``rows`` in its preferred spelling."""
+    for domain in promotion_keys(rows):
+        own = strays.where(F.col("domain") == domain)
         known = lookup(rows, own.select(F.col("spelling").alias(domain), "preferred"), [domain])
         rows = known.withColumn(domain, F.coalesce("preferred", domain)).drop("preferred")
     return rows
+
+
+def _declared_spelling() -> Column:
+    domain, folded = F.col("domain"), F.col("folded")
+    names = {
+        "pillar": [PROMOTION.split_pillar, *(name for scope in GATE_SCOPES for name in scope.members)],
+        "customer": [PROMOTION.split_customer, PROMOTION.remainder_customer],
+        "product_type": [*PROMOTION.priced_types, *PROMOTION.passed_types],
+    }
+    declared = F.when(domain.isin(*PERIOD_KEYS) & folded.rlike(_FOLDED_PERIOD), F.upper(folded))
+    for key, spellings in names.items():
+        for spelling in spellings:
+            declared = declared.when((domain == key) & (folded == spelling.lower()), spelling)
+    return declared

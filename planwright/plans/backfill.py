@@ -9,39 +9,56 @@ from planwright.operators.promotion import promote
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
 from planwright.sources.scratch import materialize
-from planwright.sources.stored import OTHER_PERIOD
+from planwright.sources.stored import OTHER_PERIOD, Batch
 from planwright.sources.warehouse import Warehouse
 
 REBUILT = schemas.TARGET_INTEGRATED.like("target_rebuilt")
-PROGRESS = schemas.unpartitioned("backfill_progress", snapshot_period="string", row_count="bigint")
+PROGRESS = schemas.unpartitioned(
+    "backfill_progress", snapshot_period="string", row_count="bigint", run_name="string"
+)
 SNAPSHOT = ["snapshot_period"]
 
 
-def backfill_snapshots(warehouse: Warehouse, periods_per_step: int = 8) -> DataFrame:
+def backfill_snapshots(
+    warehouse: Warehouse, periods_per_step: int = 8, run_name: str | None = None
+) -> DataFrame:
     """Promote every pillar of every snapshot into ``target_rebuilt``, resuming after a stop.
 
     Snapshots are taken a few at a time: larger steps read the price list less often, smaller ones
     lose less to a stop. After each step its snapshots and their row counts are recorded in
-    ``backfill_progress``, and recorded snapshots are skipped. Returns the table as stored.
+    ``backfill_progress``, and those recorded under ``run_name`` are skipped. Without a name, an
+    unfinished run is resumed, and otherwise a new one begins. Returns the table as stored.
     """
+    if periods_per_step < 1:
+        raise ValueError("a step needs at least one period")
     landing = warehouse.read(TARGET_LANDING).dropna(subset=SLICE)
     prices, shares = warehouse.read(schemas.PRODUCT_PRICE), warehouse.read(schemas.CUSTOMER_SHARE)
     rebuilt, progress = warehouse.open(REBUILT), warehouse.open(PROGRESS)
 
+    unnamed = Batch("unnamed run", progress.last_batch("unnamed run") + 1)
+    name = run_name or f"{unnamed.source} {unnamed.number}"
     snapshots = materialize(landing.select(SNAPSHOT).distinct())
-    pending = rebuilt.periods_of(unmatched(snapshots, progress.read(), SNAPSHOT))
-    for start in range(0, len(pending), periods_per_step):
-        periods = pending[start : start + periods_per_step]
+    done = progress.read().where(F.col("run_name") == name)
+    known = snapshots.union(progress.read().select(SNAPSHOT))
+    pending = rebuilt.periods_of(unmatched(known, done, SNAPSHOT))
+    while pending:
+        periods, pending = pending[:periods_per_step], pending[periods_per_step:]
         in_step = _stored_under(periods)
 
         # A stop between the two writes leaves rows without a record, which a restart replaces.
         promoted = promote(landing.where(in_step), prices, shares)
         rebuilt.replace(rebuilt.snapshot_partitions(*periods), promoted)
 
-        written = rebuilt.read(rebuilt.snapshot_partitions(*periods))
-        counts = written.groupBy(SNAPSHOT).agg(F.count("*").alias("row_count"))
-        finished = snapshots.where(in_step).join(counts, SNAPSHOT, "left").fillna({"row_count": 0})
-        progress.overwrite(progress.read().where(~in_step).unionByName(finished))
+        written = rebuilt.read(rebuilt.snapshot_partitions(*periods)).select(*SNAPSHOT, F.lit(1))
+        finished = (
+            snapshots.where(in_step)
+            .withColumn("row_count", F.lit(0))
+            .union(written)
+            .groupBy(SNAPSHOT)
+            .agg(F.sum("row_count"), F.lit(name))
+        )
+        ending = None if pending or run_name else unnamed
+        progress.overwrite(progress.read().where(~in_step).union(finished), ending)
     return rebuilt.read()
 
 

@@ -1,39 +1,41 @@
-"""Giving each pillar and customer one spelling, so that exact comparison finds all their rows."""
+"""Giving each promotion key one spelling, so that exact comparison finds all its rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwright.operators.spellings import find_spelling_variants, respell
+from planwright.operators.spellings import find_stray_spellings, respell
 from planwright.sources import schemas
-from planwright.sources.schemas import ACCOUNT_MAPPING, ACTION_LOG, PRODUCT_PRICE, TARGET_LANDING
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import Warehouse
 
 RESPELLED = schemas.unpartitioned(
     "respelled_keys", domain="string", spelling="string", preferred="string"
 )
+PROMOTION_TABLES = (
+    schemas.TARGET_INTEGRATED,
+    schemas.PRODUCT_PRICE,
+    schemas.CUSTOMER_SHARE,
+    schemas.TARGET_LANDING,
+)
 
 
 def unify_key_spellings(warehouse: Warehouse) -> DataFrame:
-    """Rewrite landed lines and prices in the commonest spelling of each pillar and customer.
+    """Rewrite the plan, prices, shares and landed lines with one spelling of each promotion key.
 
-    A case-blind database promotes the lines of ``"vet "`` along with ``"VET"``, and finds their
-    prices. Here they would be left behind. The changes are listed in ``respelled_keys``. Returns
-    the landing table as stored afterwards.
+    A case-blind database promotes the lines of ``"vet "`` along with ``"VET"``, finds their prices
+    and shares, and replaces their stored rows. Here they would be left behind. The changes are
+    listed in ``respelled_keys``. Returns the landing table as stored afterwards.
     """
-    # Opened before they are read, so that a change made in between is noticed and not undone.
-    stored_landing = warehouse.open(TARGET_LANDING, copy=False)
-    stored_prices = warehouse.open(PRODUCT_PRICE, copy=False)
-    inputs = (TARGET_LANDING, PRODUCT_PRICE, ACCOUNT_MAPPING, ACTION_LOG)
-    landing, prices, mapping, actions = map(warehouse.read, inputs)
-    variants = find_spelling_variants(landing, prices, mapping, actions)
-    strays = materialize(variants.where(F.col("spelling") != F.col("preferred")))
-
-    # Respelling only widens the preferred spelling's lead, so a restart decides the same.
+    tables = [warehouse.read(table) for table in PROMOTION_TABLES]
+    accounts = [warehouse.read(table) for table in (schemas.ACCOUNT_MAPPING, schemas.ACTION_LOG)]
+    strays = materialize(find_stray_spellings(tables, accounts))
+
+    # Respelling only widens the preferred spelling's lead, so a restart decides the same. The
+    # plan goes first: promoting respelled lines beside its old rows would count them twice.
     warehouse.open(RESPELLED).add_missing(strays, list(RESPELLED.columns))
-    stored_prices.overwrite(respell(prices, strays, "customer"))
-    stored_landing.overwrite(respell(landing, strays, "pillar", "customer"))
-    return stored_landing.read()
+    for table, rows in zip(PROMOTION_TABLES, tables):
+        warehouse.open(table, copy=False).overwrite(respell(rows, strays))
+    return warehouse.read(schemas.TARGET_LANDING)
 
 
 def rehearse_spelling_unification(spark: SparkSession, data_dir: str) -> DataFrame:

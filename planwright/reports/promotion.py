@@ -4,17 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.amounts import ratio, sum_or_zero
+from planwright.functions.logic import holds
 from planwright.functions.periods import is_future, share_period
+from planwright.operators.accounts import planning_pillars
 from planwright.operators.promotion import (
     fate,
     is_priced,
     is_promoted,
     is_split,
+    is_split_row,
     landed_customer,
+    loaded_with,
     promote,
+    replaced_with,
 )
 from planwright.operators.targets import CELL, LINE
+from planwright.rules import PROMOTION
 from planwright.sources.schemas import (
+    ACCOUNT_MAPPING,
     CUSTOMER_SHARE,
     PRICE_KEY,
     PRODUCT_PRICE,
@@ -50,23 +57,46 @@ def split_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return _preview(spark, data_dir, is_split(), PRODUCT_PRICE, CUSTOMER_SHARE)
 
 
-def measure_impact(integrated: DataFrame, promoted: DataFrame) -> DataFrame:
-    """Each slice's totals before and after ``promoted`` takes its place.
+def measure_impact(
+    integrated: DataFrame, unsplit: DataFrame, split: DataFrame, listed: DataFrame
+) -> DataFrame:
+    """Each slice's totals before and after each ``load`` that would change it.
 
-    Incomplete rows lack a value or a volume, usually for want of a share or a price.
+    The loads are ``own_pillar`` and ``split_pillar`` for ``promote_pillar`` with the slice's own
+    pillar or the split one, and ``cycle`` for ``run_planning_cycle``, which takes the ``listed``
+    pillars. Incomplete rows lack a value or a volume, usually for want of a share or a price.
     """
-    sides = {"before": integrated, "after": promoted}
-    before, after = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
     measures = {
         "rows": F.lit(1),
         "gsv": F.col("gsv"),
         "volume": F.col("volume"),
         "incomplete": (F.isnull("gsv") | F.isnull("volume")).cast("int"),
     }
+    parts = (
+        integrated.withColumns({"stored": F.lit(True), "split": holds(is_split_row())})
+        .union(unsplit.withColumns({"stored": F.lit(False), "split": F.lit(False)}))
+        .union(split.withColumns({"stored": F.lit(False), "split": F.lit(True)}))
+        .dropna(subset=SLICE)
+        .groupBy(*SLICE, "stored", "split")
+        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
+        .join(listed.withColumn("listed", F.lit(True)), "pillar", "left")
+    )
+    stored, moved = F.col("stored"), F.col("moved")
+
+    def moved_with(pillar: Column) -> Column:
+        removed, added = (rule(pillar, F.col("split")) for rule in (replaced_with, loaded_with))
+        return F.when(stored, removed).otherwise(added)
+
+    split_pillar = F.lit(PROMOTION.split_pillar)
+    loads = {
+        "own_pillar": moved_with(F.col("pillar")),
+        "split_pillar": moved_with(split_pillar) & (F.col("pillar") != split_pillar),
+        "cycle": F.isnotnull("listed"),
+    }
     totals = {
-        f"{name}_{side}": sum_or_zero(F.when(F.col("side") == side, measure))
-        for name, measure in measures.items()
-        for side in sides
+        f"{name}_{side}": sum_or_zero(F.when(counted, F.col(name)))
+        for name in measures
+        for side, counted in (("before", stored), ("after", stored != moved))
     }
     effect = (
         F.when(totals["rows_before"] == 0, "created")
@@ -74,17 +104,25 @@ def measure_impact(integrated: DataFrame, promoted: DataFrame) -> DataFrame:
         .otherwise("replaced")
     )
     return (
-        before.unionByName(after)
-        .dropna(subset=SLICE)
-        .groupBy("snapshot_period", "pillar")
-        .agg(effect.alias("effect"), *(total.alias(name) for name, total in totals.items()))
+        parts.withColumns(loads)
+        .unpivot([*SLICE, "stored", *measures], list(loads), "load", "moved")
+        .groupBy("snapshot_period", "pillar", "load")
+        .agg(
+            F.when(F.bool_or(moved), effect).alias("effect"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
+        .where(F.isnotnull("effect"))
     )
 
 
 def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what promoting each slice now would do to it, before anything is replaced."""
-    promoted = _preview(spark, data_dir, F.lit(True), PRODUCT_PRICE, CUSTOMER_SHARE)
-    return measure_impact(read_table(spark, data_dir, TARGET_INTEGRATED), promoted)
+    """Show what each load would do to each slice if it ran now, before anything is replaced."""
+    return measure_impact(
+        read_table(spark, data_dir, TARGET_INTEGRATED),
+        _preview(spark, data_dir, ~is_split(), PRODUCT_PRICE),
+        split_by_share(spark, data_dir),
+        planning_pillars(read_table(spark, data_dir, ACCOUNT_MAPPING)),
+    )
 
 
 def find_superseded(landing: DataFrame) -> DataFrame:

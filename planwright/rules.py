@@ -53,6 +53,7 @@ class PromotionRules:
     Lines of the priced types get their volume from the price list, lines of the passed types
     keep the volume that was entered. Every line of the split customer is priced and then divided
     between that customer and the remainder customer. The split pillar's load owns both labels.
+    With ``case_blind``, text is compared in lower case.
     """
 
     priced_types: tuple[str, ...] = ("sellable", "fg")
@@ -60,6 +61,7 @@ class PromotionRules:
     split_pillar: str = "VET"
     split_customer: str = "VET_EVET"
     remainder_customer: str = "VET_EVET 100%"
+    case_blind: bool = False
 
 
 @dataclass(frozen=True)
@@ -72,4 +74,10 @@ class GateScope:
 
 
 PROMOTION = PromotionRules()
+CASE_BLIND_PROMOTION = PromotionRules(case_blind=True)
 GATE_SCOPES = (GateScope("ALL"), GateScope("OMNI_ALL", prefix="OMNI", members=("DOUYIN",)))
+
+
+def gate_scope(name: str) -> GateScope:
+    """The scope of that name. One that is not listed covers all pillars."""
+    return next((scope for scope in GATE_SCOPES if scope.name == name), GateScope(name))

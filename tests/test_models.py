@@ -5,6 +5,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from planwright.example import BACKTEST_SNAPSHOT, BACKTEST_START
 from planwright.functions.periods import is_valid, shift
 from planwright.models import (
+    allocation,
     balancing,
     calibration,
     explanation,
@@ -36,6 +38,22 @@ def ordered_pairs(rows, label):
     return (np.sign(np.subtract.outer(bad, good)).mean() + 1) / 2
 
 
+def test_allocation_gives_spare_cents_to_the_largest_remainders_at_any_size(spark, tables):
+    largest, huge = Decimal("9999999999999999.99"), Decimal("9999999999999999999.99")
+    bases = {"A": {"C1": 1, "C2": 1, "C3": 4, "C4": -1}, "B": {"C1": largest, "C2": largest}}
+    sold = [
+        closing("2024P09", gsv, pillar=pillar, customer=customer)
+        for pillar, customers in bases.items()
+        for customer, gsv in customers.items()
+    ]
+    goals = [line(pillar=name, gsv=gsv) for name, gsv in zip("ABCD", ("0.095", huge, 7, "0.004"))]
+    data_dir = tables(target_landing=[*sold, closing("2024P10", 5, pillar="C")], target_integrated=goals)
+    found = allocation.allocate_top_down(spark, data_dir).select("pillar", "customer", "allocated_gsv")
+    expected = [("A", "C1", "0.02"), ("A", "C2", "0.02"), ("A", "C3", "0.06"), ("C", None, "7")]
+    expected += [("B", "C1", "5000000000000000000.00"), ("B", "C2", "4999999999999999999.99")]
+    assert_rows(found, [(*key, Decimal(gsv)) for *key, gsv in expected])
+
+
 def test_balancing_matches_scaling_cell_by_cell(spark, awkward_dir):
     _, landed = run_sql(
         awkward_dir,

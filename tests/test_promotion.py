@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from planwright.operators import promotion
 from planwright.operators.promotion import promote
 from planwright.plans.backfill import PROGRESS, REBUILT, backfill_snapshots
+from planwright.plans.cycle import run_planning_cycle
 from planwright.plans.promote import (
     REFRESH_LOG,
+    promote_case_blind,
     promote_customers,
     promote_lines,
     promote_pillar,
@@ -15,11 +17,21 @@ from planwright.plans.promote import (
 )
 from planwright.plans.reprice import SKIPPED_KEYS, reprice_integrated
 from planwright.plans.spellings import RESPELLED, unify_key_spellings
-from planwright.reports.promotion import derive_volume, passthrough_volume, split_by_share
+from planwright.reports.promotion import (
+    derive_volume,
+    passthrough_volume,
+    promotion_impact,
+    split_by_share,
+)
 from planwright.rules import PromotionRules
-from planwright.sources.schemas import CUSTOMER_SHARE, PRODUCT_PRICE, TARGET_LANDING
-from planwright.sources.warehouse import read_table
-from tests.builders import at, line, price, share
+from planwright.sources.schemas import (
+    CUSTOMER_SHARE,
+    PRODUCT_PRICE,
+    TARGET_INTEGRATED,
+    TARGET_LANDING,
+)
+from planwright.sources.warehouse import Warehouse, read_table
+from tests.builders import at, line, mapped, opening, price, share
 from tests.compare import assert_rows, plan_of
 
 SPLIT, REST = "VET_EVET", "VET_EVET 100%"
@@ -131,6 +143,68 @@ def test_unified_spellings_are_promoted_and_priced_together(warehouse_of):
     assert_rows(warehouse.read(RESPELLED).select("spelling"), [("ka_1 ",), ("c1",), (" C1",)])
 
 
+def test_unifying_does_not_double_a_stored_plan(warehouse_of):
+    rows = [line(gsv=10), line(gsv=10), line(pillar="ka_1", gsv=7)]
+    warehouse = warehouse_of(target_landing=rows, target_integrated=rows)
+    unify_key_spellings(warehouse)
+    assert sum(amounts(promote_pillar(warehouse, "KA_1", "2024P09"))) == 27
+
+
+@pytest.fixture
+def misspelled(warehouse_of):
+    split = {"pillar": "vet", "customer": "vet_evet"}
+    return warehouse_of(
+        target_landing=[
+            line("2024p10", pillar="vet", product_type="FG", category_code="g1"),
+            line("2024p08", **split),
+            line(**split),
+        ],
+        target_integrated=[line(pillar="Vet", snapshot_period="2024p09"), line(gsv=1)],
+        product_price=[price(4), price(10, customer="Vet_Evet")],
+        customer_share=[share(0.25, customer="vet_evet", share_period="p10y24")],
+    )
+
+
+def test_every_promotion_key_is_unified_towards_the_rules(misspelled):
+    unify_key_spellings(misspelled)
+    promoted = promote_pillar(misspelled, "VET", "2024P09").select("customer", "gsv", "volume")
+    assert_rows(promoted, [("C1", 1, 9.0), ("C1", 200, 50.0), (SPLIT, 50, 5.0), (REST, 150, 15.0)])
+
+
+def test_case_blind_promotion_matches_any_spelling_and_keeps_the_landed_one(misspelled):
+    promoted = promote_case_blind(misspelled, "vET", "2024p09").select("customer", "gsv", "volume")
+    expected = [("C1", 200, 50.0), ("vet_evet", 50, 5.0), (REST, 150, 15.0)]
+    assert_rows(promoted, [("C1", 1, 9.0), *expected])
+    assert promote_case_blind(misspelled, "ka_1", "2024P09").count() == len(expected)
+
+
+def test_impact_predicts_what_each_load_does(spark, tables):
+    pillars = ["KA_1", "KA_2", "VET"]
+    data_dir = tables(
+        target_landing=[line(customer=SPLIT, gsv=100), line(pillar="KA_2"), line(pillar="VET")],
+        target_integrated=[line(gsv=1), line(pillar="KA_2", customer=REST, gsv=2)],
+        customer_share=[share(0.25)],
+        account_mapping=[mapped("KA_1"), mapped("VET")],
+        input_control=[opening("2024P09")],
+    )
+    impact = promotion_impact(spark, data_dir).collect()
+    emptied = {(row.pillar, row.load) for row in impact if row.effect == "emptied"}
+    assert emptied == {("KA_1", "own_pillar"), ("KA_2", "split_pillar")}
+
+    for pillar in [*pillars, None]:
+        warehouse = Warehouse.scratch(spark, data_dir)
+        if pillar:
+            promote_pillar(warehouse, pillar, "2024P09")
+            loads = {(pillar, "own_pillar")} | {(p, "split_pillar") for p in pillars if pillar == "VET"}
+        else:
+            run_planning_cycle(warehouse, "2024P09", "u1")
+            loads = {(name, "cycle") for name in pillars}
+        totals = {row.pillar: (row.rows_before, row.gsv_before) for row in impact}
+        totals |= {r.pillar: (r.rows_after, r.gsv_after) for r in impact if (r.pillar, r.load) in loads}
+        found = warehouse.read(TARGET_INTEGRATED).groupBy("pillar").agg(F.count("*"), F.sum("gsv"))
+        assert_rows(found, [(name, *total) for name, total in totals.items() if total[0]])
+
+
 def test_price_list_is_cut_down_only_for_few_customers(warehouse_of, monkeypatch):
     listed = [price(4), price(5, customer="C2")]
     warehouse = warehouse_of(target_landing=[line()], product_price=listed)
@@ -187,15 +261,38 @@ def test_refresh_replaces_and_records_only_stale_slices(warehouse_of):
     assert_rows(record, [("STALE", 2, 1), ("NEW", 0, 1)])
 
 
+def land(warehouse, *rows):
+    values = [tuple(row.values()) for row in rows]
+    warehouse.open(TARGET_LANDING).append(TARGET_LANDING.of_rows(warehouse.spark, values))
+
+
+def test_slice_whose_newest_row_is_never_promoted_is_refreshed_only_after_uploads(warehouse_of):
+    warehouse = warehouse_of(target_landing=[line(), line(product_type="sample", insert_time=at(9))])
+    refresh_stale_slices(warehouse)
+    version = warehouse.open(TARGET_INTEGRATED).version
+    refresh_stale_slices(warehouse)
+    assert warehouse.open(TARGET_INTEGRATED).version == version
+
+    land(warehouse, line(gsv=5, insert_time=at(-9)))
+    assert amounts(refresh_stale_slices(warehouse)) == [5, 200]
+
+
+def test_second_backfill_takes_what_has_landed_since(warehouse_of):
+    warehouse = warehouse_of(target_landing=[line()])
+    backfill_snapshots(warehouse)
+    land(warehouse, line(gsv=5))
+    assert amounts(backfill_snapshots(warehouse)) == [5, 200]
+
+
 def test_backfill_records_each_snapshot_and_skips_finished_ones(warehouse_of):
     snapshots = ["2024P07", "2024P08", "2024P08", "2024P10", "2023P9", None]
     warehouse = warehouse_of(target_landing=[line(snapshot_period=label) for label in snapshots])
-    assert backfill_snapshots(warehouse, periods_per_step=2).count() == 4
+    assert backfill_snapshots(warehouse, periods_per_step=2, run_name="first").count() == 4
     expected = [("2024P07", 1), ("2024P08", 2), ("2024P10", 0), ("2023P9", 1)]
-    assert_rows(warehouse.read(PROGRESS), expected)
+    assert_rows(warehouse.read(PROGRESS).drop("run_name"), expected)
 
     version = warehouse.open(REBUILT).version
-    backfill_snapshots(warehouse)
+    backfill_snapshots(warehouse, run_name="first")
     assert warehouse.open(REBUILT).version == version
 
 
