@@ -13,6 +13,7 @@ from planwright.operators.calendar import in_working_snapshot, with_working_snap
 from planwright.operators.runs import close_runs, expire_runs, is_overdue, is_running, open_runs
 from planwright.sources import schemas
 from planwright.sources.schemas import RUN_LOG, RUN_OWNER
+from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import Warehouse
 
 REJECTED_STARTS = schemas.unpartitioned(
@@ -57,7 +58,8 @@ def append_run_starts(warehouse: Warehouse) -> DataFrame:
     Requests that fall in no working snapshot go to ``rejected_run_starts`` with the reason.
     """
     requested = run_starts(warehouse.read(schemas.ACTION_LOG))
-    starts = with_working_snapshot(requested, "started_at", warehouse.read(schemas.FISCAL_CALENDAR))
+    calendar = warehouse.read(schemas.FISCAL_CALENDAR)
+    starts = materialize(with_working_snapshot(requested, "started_at", calendar))
     rejected = F.isnotnull("reject_reason")
 
     warehouse.open(REJECTED_STARTS).overwrite(starts.where(rejected))
