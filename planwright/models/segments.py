@@ -16,7 +16,10 @@ from planwright.sources import schemas
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import Warehouse
 
-STARTS = 3
+# The first kind of start seeks out distant customers, and the second does not.
+STARTS = [(mode, seed) for mode in ("k-means||", "random") for seed in range(3)]
+# Useful segments leave at most this part of the spread, and each holds this part of the customers.
+MAX_SPREAD_LEFT, MIN_SEGMENT_SHARE = 0.8, 0.02
 PROFILES = schemas.unpartitioned(
     "segment_profiles",
     segment="int",
@@ -43,19 +46,30 @@ def seasonal_profiles(landing: DataFrame, periods: list[str]) -> DataFrame:
 def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add the ``segment`` that k-means gives each profile.
 
-    The result depends on the random start, so the tightest of several runs is kept. A customer
-    with a grossly mistyped amount may get a segment to itself.
+    The result depends on the random start, so several are tried. Of those that explain enough, the
+    one with the fewest tiny segments is kept, and then the tightest. A customer with a grossly
+    mistyped amount may still get a segment to itself.
     """
     if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     @inheritable_thread_target(profiles.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, predictionCol="segment", maxIter=100, seed=seed).fit(points)
+    def fit(start: tuple[str, int]) -> KMeansModel:
+        search = KMeans(k=segments, predictionCol="segment", maxIter=100)
+        return search.setInitMode(start[0]).setSeed(start[1]).fit(points)
 
-    with ThreadPoolExecutor(STARTS) as pool:
-        best = min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    values = profiles.select(F.posexplode("profile")).groupBy("pos")
+    squares = values.agg((F.var_pop("col") * F.count("*")).alias("squares"))
+    spread = squares.agg(F.sum("squares")).first()[0]
+
+    def flaws(model: KMeansModel) -> tuple:
+        sizes, cost = model.summary.clusterSizes, model.summary.trainingCost
+        tiny = sum(size < MIN_SEGMENT_SHARE * sum(sizes) for size in sizes)
+        return max(cost, MAX_SPREAD_LEFT * spread), tiny, cost
+
+    with ThreadPoolExecutor(len(STARTS)) as pool:
+        best = min(pool.map(fit, STARTS), key=flaws)
     return best.transform(points).drop("features")
 
 
