@@ -28,10 +28,10 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="planwright", description=__doc__)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for function in COMMANDS:
+    for function in functions:
         manual = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(
             function.__name__.replace("_", "-"),
@@ -91,8 +91,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.function(**arguments)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = COMMANDS) -> None:
+    parser = build_parser(functions)
     options = parser.parse_args(argv)
     try:
         result = run(build_session(), options)
