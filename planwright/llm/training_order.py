@@ -129,7 +129,7 @@ def write_training_order(
     target = new_folder(spark, folder)
     docs = docs.select("doc_id", "text").where(F.octet_length("text") > 0)
     _first_tokens(docs, tokenizer).write.parquet((target / "documents").path)
-    index = spark.read.parquet(literal_path((target / "documents").path))
+    index = read_document_index(spark, target.path)
     n_tokens, most_copies = index.agg(
         F.sum(F.col("n_tokens") * F.col("copies")), F.max("copies")
     ).first()
@@ -146,6 +146,11 @@ def write_training_order(
     return layout
 
 
+def read_document_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's ``n_tokens``, its ``copies``, and its ``first_token`` before permuting."""
+    return spark.read.parquet(literal_path(f"{folder}/documents"))
+
+
 def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
     """The sequences from ``first_slot`` on; earlier bytes are not read.
 
