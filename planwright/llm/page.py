@@ -81,7 +81,9 @@ class Page:
         self._blocks: list[tuple[_Element, str]] = []
         self._current, self._open = self._elements[0], Counter()
         self._parts: list[str] = []
-        self._in_link, self._muted_by, self._muted_depth = False, "", 0
+        self._in_link = False
+        # An unwanted inline element mutes the text until it closes, or the block around it does.
+        self._muted_by, self._muted_depth, self._muted_in = "", 0, self._current
         for text, _, closing, tag, attributes in _TEXT_AND_MARKUP.findall(html or ""):
             if text and not self._muted_depth:
                 self._parts.append(_decoded(text))
@@ -130,7 +132,7 @@ class Page:
         step, reasons, named = _describe(tag, attributes)
         parent = self._current
         unwanted = bool(reasons - {"header"} if self._open["article"] else reasons) and tag != "main"
-        path = (*parent.path, step)[-PATH_STEPS:] if tag in CONTAINERS else parent.path
+        path = (*parent.path, step)[-PATH_STEPS:] if tag in CONTAINERS or unwanted else parent.path
         surrounded = parent.unwanted or parent.surrounded
         self._current = _Element(tag, parent, path, unwanted, surrounded, named)
         self._elements.append(self._current)

@@ -38,13 +38,14 @@ def own_text(html: str | None) -> str:
         ("<main><section><p>one two</section><section><p>three</section></main>", ["one two", "three"]),
         ("<div class='layout-sidebar'><main><p>text</p></main><nav>menu</nav></div>", ["text"]),
         ("<article>a</article><div class=comments><article>much longer</article></div>", ["a"]),
+        ("<article>a</article><aside><article>a teaser</article></aside>", ["a"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", list("abc")),
         ("<nav>menu</nav><div class='ad'>advert</div><article></article>", []),
         (f"plain</p></div> &#{'9' * 5000}; <p>cut <a href='", ["plain", "\ufffd", "cut"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
         (None, []),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_text_of_a_page_by_itself(html, blocks):
     assert own_text(html) == "\n\n".join(blocks)
