@@ -5,18 +5,25 @@ the corpus to the commonest. A passage that holds enough of the set must hold on
 members (Chaudhuri et al., "A primitive operator for similarity joins", 2006), so only that prefix
 is joined with the documents. Stock phrases therefore make no candidates. A candidate must have
 room for the window on both sides of the shared shingle, and is then compared word by word.
+
+The benchmark may be of any size: only a Bloom filter of fixed size is broadcast.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planwright.llm.frames import attach, bind, broadcast_if_small, row_identity
+from planwright.llm.frames import attach, bind, row_identity
 from planwright.llm.text import ascii_lower, words_between
+from planwright.operators.joins import lookup
 from planwright.sources.scratch import materialize
 
 # Every ASCII character but letters and digits. Listed one by one, they compile to a bit table.
 SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 SHINGLE_WORDS = 3
+# The Bloom filter has at most so many 64-bit blocks. Ten million shingles let 6% of others pass.
+FILTER_BLOCKS, FILTER_BITS = 2**20, 3
 
 
 def find_contamination(
@@ -52,12 +59,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, percent: int
     windows = materialize(_windows(benchmark, window_words, percent))
     widths = [row.width for row in windows.select("width").distinct().collect()]
     shingles = _document_shingles(docs, sorted(widths) or [1], window_words)
-    prefixes = broadcast_if_small(_prefixes(windows, shingles))
+    prefixes = materialize(_prefixes(windows, shingles))
 
     start, length = F.col("place") - F.col("offset"), F.size("window")
     passage = F.slice("context", start - F.col("context_start") + 1, length)
     found = (
-        shingles.join(prefixes, "token")
+        lookup(_probably_among(shingles, prefixes), prefixes, ["token"], "inner")
         .where((length <= F.col("n_words")) & start.between(0, F.col("n_words") - length))
         # As a filter, the comparison would be compiled into the loop over all words and slow it.
         .select("*", F.explode(F.filter(F.array(passage), _holds_window)))
@@ -123,13 +130,23 @@ def _document_shingles(docs: DataFrame, widths: list[int], window_words: int) ->
     )
 
 
+def _probably_among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pass shingles through a blocked Bloom filter, so that nearly all stay out of any shuffle."""
+    block, one = F.pmod("token", F.lit(FILTER_BLOCKS)), F.lit(1).cast("long")
+    places = (F.shiftright("token", 32 + 6 * bit).bitwiseAND(63) for bit in range(FILTER_BITS))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    blocks = wanted.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("set_bits"))
+    passes = (block == F.col("block")) & (mask.bitwiseAND(F.col("set_bits")) == mask)
+    return shingles.join(F.broadcast(blocks), passes).drop("block", "set_bits")
+
+
 def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:
     """The rarest shingles of each window: one more than an occurrence may lack."""
     members = windows.withColumn(
         "offset", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1))
     ).select("*", _token("window", "offset", F.col("width")))
-    wanted = broadcast_if_small(members.select("token").distinct())
-    in_corpus = shingles.select("token").join(wanted, "token", "left_semi")
+    in_corpus = _probably_among(shingles.select("token"), members)
     counts = in_corpus.union(members.select("token")).groupBy("token").count()
     by_rarity = Window.partitionBy("window").orderBy("count", "token", "offset")
     return (
