@@ -32,7 +32,7 @@ def tokenizer_file(name: str) -> str:
 
 @dataclass(frozen=True)
 class Chunks:
-    """Texts as chunks. ``places`` points into the distinct ones, which have ``text`` and ``ids``."""
+    """Texts as chunks. ``places`` points into the distinct ones, with ``text`` and ``ids``."""
 
     text: pa.Array
     ids: pa.Array
@@ -69,7 +69,9 @@ class ByteBpe:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks = self._ranks.value
-        return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:

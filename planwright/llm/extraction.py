@@ -45,7 +45,7 @@ def winning_paths(pages: DataFrame, min_vote_percent: int = 10) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
-    """Replace ``html`` by ``text``, ``n_chars``, ``content_path`` and ``by_consensus`` in every row.
+    """Replace ``html`` by ``text``, ``n_chars``, ``content_path`` and ``by_consensus``.
 
     ``winners`` are by default the ``winning_paths`` of these pages. A page takes the best one that
     it has; without any, as with a null URL, it takes its own best container. Blocks are joined by
@@ -63,6 +63,10 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     paths = unused_name(pages)
     winners = winning_paths(pages) if winners is None else winners
-    guided = attach(pages, [url_host(F.col("url"))], winners.select("host", F.col("paths").alias(paths)))
+    guided = attach(
+        pages, [url_host(F.col("url"))], winners.select("host", F.col("paths").alias(paths))
+    )
     schema = "text string, n_chars long, content_path string, by_consensus boolean"
-    return with_computed(guided, [F.col("html"), F.col(paths)], schema, extract, drop=["html", paths])
+    return with_computed(
+        guided, [F.col("html"), F.col(paths)], schema, extract, drop=["html", paths]
+    )

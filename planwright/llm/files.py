@@ -23,7 +23,7 @@ def new_folder(spark: SparkSession, path: str) -> Location:
 
 @contextmanager
 def published_file(url: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename on success, so a lost task leaves no half file in view."""
+    """Write under a hidden name and rename on success, so that nobody sees half a file."""
     system, path = _resolve(url)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"

@@ -8,9 +8,9 @@ from html import unescape
 # Kinds of HTML elements.
 CONTAINERS = frozenset("article center div main section td".split())
 BLOCKS = CONTAINERS | frozenset(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr "
-    "ul".split()
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody tfoot th "
+    "thead tr ul".split()
 )
 NEVER_OPEN = frozenset(
     "area base body br col embed head hr html img input link meta source track wbr".split()
@@ -71,7 +71,7 @@ class _Element:
 
 
 class Page:
-    """``scores`` maps the generalised path of each container that could be the article to its score.
+    """``scores`` rates the generalised path of each container that could be the article.
 
     A path names tags with their ids and classes, without numbers. The empty path is the whole page.
     """
@@ -97,7 +97,7 @@ class Page:
         return max(self.scores, key=self.scores.get, default="")
 
     def text(self, path: str) -> str:
-        """The blocks in the containers at ``path``, without those in unwanted elements below them."""
+        """The blocks in the containers at ``path``, without those in unwanted elements."""
         steps, inside = tuple(path.split(" > ")) if path else (), set()
         for element in self._elements:
             chosen = element.score > 0 and element.path == steps
@@ -131,7 +131,9 @@ class Page:
             return
         step, reasons, named = _describe(tag, attributes)
         parent = self._current
-        unwanted = bool(reasons - {"header"} if self._open["article"] else reasons) and tag != "main"
+        unwanted = bool(
+            reasons - {"header"} if self._open["article"] else reasons
+        ) and tag != "main"
         path = (*parent.path, step)[-PATH_STEPS:] if tag in CONTAINERS or unwanted else parent.path
         surrounded = parent.unwanted or parent.surrounded
         self._current = _Element(tag, parent, path, unwanted, surrounded, named)
@@ -187,7 +189,7 @@ def _container_score(element: _Element) -> float:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's step in a path, its reasons for being unwanted, and whether it is named as text."""
+    """An element's step in a path, why it is unwanted, and whether it is named as text."""
     reasons = UNWANTED_TAGS & {tag}
     if not attributes:
         return tag, reasons, tag == "main"

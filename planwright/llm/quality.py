@@ -48,9 +48,9 @@ class QualityRules:
 def measure(docs: DataFrame) -> DataFrame:
     """Add the ``MEASURES`` of each whole ``text``. All are 0 for a null or blank one.
 
-    Words lie between ASCII white space. ``word_chars`` counts their code points, ``n_dup_lines`` the
-    lines with a word that equal an earlier line, and ``n_repeat_words`` the words in any five-word
-    window that occurs twice.
+    Words lie between ASCII white space. ``word_chars`` counts their code points, ``n_dup_lines``
+    the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in any
+    five-word window that occurs twice.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))

@@ -1,6 +1,7 @@
 """The Zstandard seekable format: independent frames, and a skippable footer that lists their sizes.
 
-Any Zstandard tool decompresses such a file as a whole. With the footer, one frame can be read alone.
+Any Zstandard tool decompresses such a file as a whole. With the footer, one frame can be read
+alone.
 """
 
 import struct

@@ -55,11 +55,13 @@ class SegmentTree:
         return node, start
 
     def replace(self, first: int, last: int, leaves: list[tuple[int, int]]) -> None:
-        """Put ``leaves`` in place of nodes ``first`` to ``last``. If they do not fit, the tree grows."""
+        """Put ``leaves`` in place of nodes ``first`` to ``last``. The tree grows if need be."""
         room = last - first + 1
         if len(leaves) > room:
             old = list(zip(self.chars, self.tokens))
-            row = [leaf for leaf in old[len(old) // 2 : first] + leaves + old[last + 1 :] if leaf[0]]
+            row = [
+                leaf for leaf in old[len(old) // 2 : first] + leaves + old[last + 1 :] if leaf[0]
+            ]
             grown = SegmentTree(self.over(*np.array(row).T))
             self.chars, self.tokens = grown.chars, grown.tokens
             return
@@ -139,4 +141,6 @@ def _leaves(region: str, room: int, tokenizer: ByteBpe) -> list[tuple[int, int]]
     cuts = [0, *(cut.start() for cut in CUT.finditer(region, 1))]
     fitting = -(-len(cuts) // room)
     bounds = [*cuts[:: fitting if fitting <= 2 * LEAF_CHUNKS else LEAF_CHUNKS], len(region)]
-    return [(end - start, tokenizer.count(region[start:end])) for start, end in zip(bounds, bounds[1:])]
+    return [
+        (end - start, tokenizer.count(region[start:end])) for start, end in zip(bounds, bounds[1:])
+    ]

@@ -34,7 +34,7 @@ PENALTY = 0.1
 
 
 class ClassifierChain(NamedTuple):
-    """Link ``k`` has a weight for each of the hashed ``stems``, and then for each earlier category."""
+    """Link ``k`` weighs each of the hashed ``stems``, and then each earlier category."""
 
     categories: tuple[str, ...]
     stems: np.ndarray
@@ -82,7 +82,9 @@ def train_chain(
         if number + 1 < len(categories):
             unseen = np.zeros(len(truth))
             for fold in range(folds):
-                link = _fit_link(features, np.where(fold_of == fold, np.nan, truth), len(categories))
+                link = _fit_link(
+                    features, np.where(fold_of == fold, np.nan, truth), len(categories)
+                )
                 unseen[fold_of == fold] = link.probabilities(features)[fold_of == fold]
             features = _with_column(features, N_FEATURES + number, unseen)
 
@@ -109,7 +111,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
 
 
 def stem_shares(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
-    """For hashed words and word beginnings, all or the ``wanted``, their percentage of each text."""
+    """The percentage of each text that hashed words and beginnings take: all, or the ``wanted``."""
     words, owners = arrays.split_words(texts)
     vocabulary, places = arrays.distinct(words)
     vocabulary = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation)
@@ -118,7 +120,9 @@ def stem_shares(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows
     keys = []
     for length in (0, *STEM_LENGTHS):
         stems, stem_of = arrays.distinct(pc.utf8_slice_codeunits(vocabulary, 0, length or None))
-        hashed = (arrays.scramble(arrays.hash_strings(stems) + length) % N_FEATURES).astype(np.int64)
+        hashed = (
+            arrays.scramble(arrays.hash_strings(stems) + length) % N_FEATURES
+        ).astype(np.int64)
         counted = word_lengths >= max(length, 1)
         if wanted is not None:
             counted &= np.isin(hashed, wanted)[stem_of]
@@ -167,7 +171,7 @@ def _sample(
 
 
 def _fit_link(features: SparseRows, truth: np.ndarray, n_categories: int) -> LinearModel:
-    """Stems are scaled by their log odds ratio (Wang and Manning, "Baselines and bigrams", 2012)."""
+    """Stems are scaled by their log odds ratio (Wang and Manning, 2012)."""
     scales = np.concatenate([_telling_stems(features, truth), np.ones(n_categories, np.float32)])
     chosen = features.entries((scales > 0)[features.columns])
     scaled = chosen._replace(values=chosen.values * scales[chosen.columns])

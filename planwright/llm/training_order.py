@@ -3,7 +3,8 @@
 Documents are laid end to end, each followed by an end-of-text id, and cut into sequences. A keyed
 permutation gives every sequence its slot in the epoch with no table and no global sort. Each task
 writes a range of slots, so a trainer reads the shards front to back and can resume at any slot:
-slot ``s`` starts at byte ``s % sequences_per_shard * stride`` of shard ``s // sequences_per_shard``.
+slot ``s`` starts at byte ``s % sequences_per_shard * stride`` of shard ``s //
+sequences_per_shard``.
 
 Texts are encoded twice, first to be counted, so that the tokens are shuffled only once.
 """
@@ -28,6 +29,7 @@ from planwright.sources.location import Location, literal_path
 from planwright.sources.scratch import materialize
 
 MANIFEST = "manifest.json"
+SLOTS = "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, tokens binary"
 FEISTEL_STEPS = 6
 ORDER_RANGE_BITS = 12
 COPIES_PER_BLOCK = 1024
@@ -116,7 +118,7 @@ def write_training_order(
     sequences_per_shard: int = 4096,
     key: str = "epoch-0",
 ) -> Layout:
-    """Write shards, the ``documents`` index of first tokens, and last the manifest, to a new folder.
+    """Write shards, the ``documents`` index and last the manifest to a new folder.
 
     The bytes depend only on the rows and the settings, not on their order or partitioning. Null and
     empty texts are left out, null ids are allowed, and repeated rows are written as often as they
@@ -169,8 +171,8 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0) -
                 for start in range(max(shard * per_shard, first_slot), end, step):
                     yield _read_slots(stream, np.arange(start, min(start + step, end)), layout)
 
-    schema = "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, tokens binary"
-    return spark.range(max(first_slot, 0) // per_shard, layout.n_shards).mapInArrow(read, schema)
+    shards = spark.range(max(first_slot, 0) // per_shard, layout.n_shards)
+    return shards.mapInArrow(read, SLOTS)
 
 
 def _first_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -228,7 +230,9 @@ def _fragments(placed: DataFrame, tokenizer: ByteBpe, layout: Layout) -> DataFra
         for batch in slices(batches, "text", ENCODE_BYTES):
             chunks = tokenizer.encode(batch["text"])
             offsets = chunks.token_offsets()
-            tokens = np.insert(chunks.tokens().astype(layout.dtype), offsets[1:], layout.end_of_text)
+            tokens = np.insert(
+                chunks.tokens().astype(layout.dtype), offsets[1:], layout.end_of_text
+            )
             offsets = offsets + np.arange(len(offsets))
             starts = batch["first_token"].to_numpy()
             pieces = arrays.offsets_of((starts % length + np.diff(offsets) - 1) // length + 1)
@@ -245,7 +249,9 @@ def _fragments(placed: DataFrame, tokenizer: ByteBpe, layout: Layout) -> DataFra
                 }
             )
 
-    return placed.select("text", "first_token").mapInArrow(cut, "slot long, place long, tokens binary")
+    return placed.select("text", "first_token").mapInArrow(
+        cut, "slot long, place long, tokens binary"
+    )
 
 
 def _write_shards(fragments: DataFrame, url: str, layout: Layout) -> None:
@@ -259,7 +265,9 @@ def _write_shards(fragments: DataFrame, url: str, layout: Layout) -> None:
     per_shard, stride, token_bytes = layout.sequences_per_shard, layout.stride, layout.token_bytes
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in slices(batches, "tokens") for row in zip(*batch.to_pydict().values()))
+        rows = (
+            row for batch in slices(batches, "tokens") for row in zip(*batch.to_pydict().values())
+        )
         for shard, pieces in itertools.groupby(rows, lambda row: row[0] // per_shard):
             written = 0
             with published_file(f"{url}/{shard_name(shard)}") as stream:

@@ -68,7 +68,9 @@ class UnigramModel(NamedTuple):
             scores[ids] = np.log(frequencies / frequencies.sum())
         spanning = any(b" " in piece.lstrip(b" ") for piece in ordinary)
         surfaces = pa.array(surfaces, pa.large_binary())
-        return cls(DoubleArrayTrie.build(ordinary), scores, byte_ids, surfaces, source.unk_id(), spanning)
+        return cls(
+            DoubleArrayTrie.build(ordinary), scores, byte_ids, surfaces, source.unk_id(), spanning
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, which is given a leading space unless it is empty or null."""
@@ -94,7 +96,9 @@ class UnigramModel(NamedTuple):
         data, bounds = arrays.flat_bytes(self.surfaces.take(ids))
         offsets = arrays.offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
         joined = arrays.byte_strings(data, bounds[offsets]).to_pylist()
-        return pa.array([raw.removeprefix(b" ").decode(errors="replace") for raw in joined], pa.string())
+        return pa.array(
+            [raw.removeprefix(b" ").decode(errors="replace") for raw in joined], pa.string()
+        )
 
     def _lattice(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, id and score of every piece in the words, and of the fallback bytes."""

@@ -66,7 +66,8 @@ def judge_urls(
 
     The longest rule that fits decides; of equal ones, that which blocks. Without a rule, a URL is
     blocked if its probability exceeds ``threshold``, which leans towards the rare class. A null
-    URL, or one without ``://``, has an empty host and path, and is judged by the model's bias alone.
+    URL, or one without ``://``, has an empty host and path, and is judged by the model's bias
+    alone.
     """
 
     def score(_: pa.Array, hosts: pa.Array, paths: pa.Array) -> tuple:

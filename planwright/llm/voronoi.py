@@ -77,7 +77,9 @@ class JaccardSpace:
         outer, nearest = distances.shape[1], distances.min(axis=1)
         home = np.where(nearest <= self.reach, distances.argmin(axis=1), outer)
         limit = np.minimum(nearest + 2 * self.radius, self.reach + self.radius) + ROUNDING
-        guests, hosts = np.nonzero((distances <= limit[:, None]) & (np.arange(outer) < home[:, None]))
+        guests, hosts = np.nonzero(
+            (distances <= limit[:, None]) & (np.arange(outer) < home[:, None])
+        )
 
         placed = members.take(np.concatenate([np.arange(len(members)), guests]))
         cells = np.concatenate([home, hosts]).astype(np.uint64)

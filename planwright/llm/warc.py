@@ -117,12 +117,16 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its digest and record id, and the ``original`` that it revisits, if any."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     records = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
+        F.col(
+            "page_id"
+        ).cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
     ).withColumn("record_id", _name_uuid("page_id", "url", "digest"))
     originals = (
         records.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("copies"))
+        .agg(
+            F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("copies")
+        )
         .where(F.col("copies") > 1)
     )
     revisits = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
@@ -133,7 +137,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _name_uuid(*columns: str) -> Column:
     """A version 3 UUID, as a URN, of the columns' values."""
     digits = F.md5(F.to_json(F.struct(*columns)))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5"
+    )
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

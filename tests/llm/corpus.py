@@ -49,7 +49,9 @@ def insulting(seed: int, insults: tuple[str, ...], count: int = 60) -> str:
 
 
 def _arrow(name: str, rows: list[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(SCHEMAS[name], row)) for row in rows], pa.schema(SCHEMAS[name]))
+    return pa.Table.from_pylist(
+        [dict(zip(SCHEMAS[name], row)) for row in rows], pa.schema(SCHEMAS[name])
+    )
 
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
@@ -65,7 +67,9 @@ def write_corpus(folder: Path, **tables: list[tuple]) -> str:
 
 def with_extras(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that hold "extra": the named ones, and some that are awkward for any code."""
-    return rows.select("*", *(F.lit("extra").alias(name) for name in (*names, "a.b", "__", "column0", "input0")))
+    return rows.select(
+        "*", *(F.lit("extra").alias(name) for name in (*names, "a.b", "__", "column0", "input0"))
+    )
 
 
 @cache

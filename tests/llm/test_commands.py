@@ -9,7 +9,10 @@ from tests.llm.corpus import write_corpus
 def test_commands_read_a_data_folder_and_write_their_results(spark, tmp_path):
     pages = [(1, "http://casino.example/", "<p>a</p>")]
     data_dir = write_corpus(tmp_path, documents=[(1, "one two")], pages=pages)
-    labelled = {"url": ["http://casino.example/", "http://museum.example/"], "blocked": [True, False]}
+    labelled = {
+        "url": ["http://casino.example/", "http://museum.example/"],
+        "blocked": [True, False],
+    }
     pq.write_table(pa.table(labelled), tmp_path / "labelled_urls.parquet")
 
     for command, column, expected in [

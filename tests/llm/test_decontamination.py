@@ -47,7 +47,9 @@ def brute_force(text: list[str], items: list[list[str]], size: int, percent: int
 
 
 @pytest.mark.parametrize(("size", "percent", "broadcast_rows"), [(6, 100, 10**6), (9, 55, 0)])
-def test_prefix_filter_loses_nothing_in_a_tiny_vocabulary(spark, monkeypatch, size, percent, broadcast_rows):
+def test_prefix_filter_loses_nothing_in_a_tiny_vocabulary(
+    spark, monkeypatch, size, percent, broadcast_rows
+):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(size)
     texts = [chance.choices("abcd", k=chance.randint(1, 60)) for _ in range(60)]

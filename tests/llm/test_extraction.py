@@ -35,7 +35,10 @@ def own_text(html: str | None) -> str:
     [
         (CLUTTERED, ["Café & tea", "Onetwo three <i> 1 < 2", "First", "Second", "Loose text"]),
         ("<article><header><h1>T</h1></header><div><p>a<p>b</div><footer>c</article>", list("Tab")),
-        ("<main><section><p>one two</section><section><p>three</section></main>", ["one two", "three"]),
+        (
+            "<main><section><p>one two</section><section><p>three</section></main>",
+            ["one two", "three"],
+        ),
         ("<div class='layout-sidebar'><main><p>text</p></main><nav>menu</nav></div>", ["text"]),
         ("<article>a</article><div class=comments><article>much longer</article></div>", ["a"]),
         ("<article>a</article><aside><article>a teaser</article></aside>", ["a"]),
@@ -52,7 +55,11 @@ def test_text_of_a_page_by_itself(html, blocks):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ / div p li svg span script !-- a = ' class ad & #".split() + [" "])))
+@given(
+    st.lists(
+        st.sampled_from("< > </ / div p li svg span script !-- a = ' class ad & #".split() + [" "])
+    )
+)
 def test_broken_markup_gives_trimmed_text(parts):
     text = own_text("".join(parts))
     assert text == text.strip()
@@ -72,7 +79,12 @@ def test_host_outvotes_a_page_whose_article_is_outweighed(spark):
     ]
     pages = with_extras(table(spark, "pages", rows), "text", "host", "paths")
     expected = [(at, prose(at), True) for at in range(5)]
-    expected += [(5, "Short.", True), (6, prose(9), False), (7, long, True), *[(None, "", False)] * 2]
+    expected += [
+        (5, "Short.", True),
+        (6, prose(9), False),
+        (7, long, True),
+        *[(None, "", False)] * 2,
+    ]
     assert_rows(extract_main_text(pages).select("page_id", "text", "by_consensus"), expected)
     assert extract_main_text(pages.limit(0)).isEmpty()
 

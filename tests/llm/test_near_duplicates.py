@@ -21,7 +21,11 @@ def least_reached(count: int, pairs) -> list[int]:
 
 def all_links(sets: list[set], percent: int) -> list[tuple[int, int]]:
     pairs = itertools.permutations(range(len(sets)), 2)
-    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
+    return [
+        (a, b)
+        for a, b in pairs
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0
+    ]
 
 
 @pytest.mark.parametrize("percent", [85, 70])
@@ -32,7 +36,9 @@ def test_recursion_meets_every_close_pair_exactly_once(spark, percent):
     loners = [set(range(start, start + 5)) for start in range(2000, 2400, 5)]
     sets = chain + ball + loners
     rows = [(0, node, 1 + node % 3, len(found), sorted(found)) for node, found in enumerate(sets)]
-    members = spark.createDataFrame(rows, "region long, node long, copies long, size long, shingles array<long>")
+    members = spark.createDataFrame(
+        rows, "region long, node long, copies long, size long, shingles array<long>"
+    )
     found = MetricJoin(percent, leaf_sets=20, tile_sets=30).links(members).collect()
 
     links, expected, counted = all_links(sets, percent), Counter(), Counter()
@@ -58,7 +64,10 @@ def test_groups_match_brute_force_among_near_copies_and_shared_passages(spark):
     texts += [words(4, 12), words(4, 14), words(5, 11), words(5, 13), words(6, 3), words(6, 4), []]
     texts += [words(7, 150_000), edited(words(7, 150_000), 1)]
     chance.shuffle(texts)
-    sets = [{hash(tuple(text[at : at + 5])) for at in range(max(len(text) - 4, bool(text)))} for text in texts]
+    sets = [
+        {hash(tuple(text[at : at + 5])) for at in range(max(len(text) - 4, bool(text)))}
+        for text in texts
+    ]
     long = [at for at, found in enumerate(sets) if len(found) > 1000]
     links = all_links([set() if at in long else found for at, found in enumerate(sets)], 80)
     links += itertools.permutations(long)
@@ -66,11 +75,22 @@ def test_groups_match_brute_force_among_near_copies_and_shared_passages(spark):
 
     docs = table(spark, "documents", enumerate(map(" ".join, texts)))
     groups = near_duplicate_groups(docs, join=MetricJoin(80, tile_sets=25)).drop("text_hash")
-    assert_rows(groups, [(at, len(sets[at]), roots[at], degrees[at], roots[at] == at) for at in range(len(sets))])
+    assert_rows(
+        groups,
+        [(at, len(sets[at]), roots[at], degrees[at], roots[at] == at) for at in range(len(sets))],
+    )
 
 
 def test_one_document_of_each_group_stays_whatever_the_ids(spark):
-    stay = [(1, prose(1)), (1, prose(2)), (5, prose(3)), (None, prose(4)), (8, None), (8, None), (9, " ")]
+    stay = [
+        (1, prose(1)),
+        (1, prose(2)),
+        (5, prose(3)),
+        (None, prose(4)),
+        (8, None),
+        (8, None),
+        (9, " "),
+    ]
     go = [(1, prose(1)), (2, prose(2) + " more"), (None, prose(3)), (None, prose(4))]
     docs = with_extras(table(spark, "documents", stay + go), "text_hash", "node", "is_first")
     kept = drop_near_duplicates(docs)

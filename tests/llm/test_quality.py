@@ -41,5 +41,7 @@ def test_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(5, 200, 3000)
     failed = chance.binomial(sizes, chance.beta(2, 8, len(sizes)))
-    hosts = spark.createDataFrame(list(zip(sizes.tolist(), failed.tolist())), "n_docs long, n_failed long")
+    hosts = spark.createDataFrame(
+        list(zip(sizes.tolist(), failed.tolist())), "n_docs long, n_failed long"
+    )
     assert beta_prior(hosts) == pytest.approx((2, 8), rel=0.1)

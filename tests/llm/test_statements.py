@@ -18,7 +18,14 @@ QUERIES = [
 
 @pytest.fixture(scope="module")
 def checks(request, spark, small_dir, tmp_path_factory):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 300), prose(1, 300).upper(), "x " * 900, "a b\n" * 300]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        prose(1, 300),
+        prose(1, 300).upper(),
+        "x " * 900,
+        "a b\n" * 300,
+    ]
     awkward = write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[(at, text, [None, "a", "b"][at % 3]) for at, text in enumerate(texts)],

@@ -28,11 +28,14 @@ def chain(spark):
     ]
     docs = table(spark, "documents", [*rows, *rows[:9], (None, "x"), (400, None)])
     labels = spark.createDataFrame([*labels, *labels[:9], (None, 1, 1, 1), (400, 1, 1, 1)], LABELS)
-    return train_chain(with_extras(docs, "toxic"), with_extras(labels, "text"), ["insult", "threat", "toxic"])
+    return train_chain(
+        with_extras(docs, "toxic"), with_extras(labels, "text"), ["insult", "threat", "toxic"]
+    )
 
 
 def test_categories_of_new_odd_and_long_texts(spark, chain):
-    expected = dict.fromkeys([*ODD_TEXTS, prose(900), prose(901, 300_000)], (False, False, False)) | {
+    clean = [*ODD_TEXTS, prose(900), prose(901, 300_000)]
+    expected = dict.fromkeys(clean, (False, False, False)) | {
         insulting(902, ("ZORKBRAIN,",)): (True, False, True),
         insulting(903, THREATS, 300_000): (False, True, True),
     }
@@ -46,15 +49,21 @@ def test_later_link_reads_the_earlier_probabilities(chain):
     assert (chain.links[2].weights[len(chain.stems) :][:2] > 0).all()
     texts = pa.array([insulting(904, INSULTS)])
     deaf = chain.links[0]._replace(weights=0 * chain.links[0].weights)
-    assert chain._replace(links=(deaf, *chain.links[1:])).probabilities(texts)[2] < chain.probabilities(texts)[2]
+    assert chain._replace(
+        links=(deaf, *chain.links[1:])
+    ).probabilities(texts)[2] < chain.probabilities(texts)[2]
 
 
 def test_next_link_is_trained_on_probabilities_for_unseen_texts(spark):
     coins = np.random.default_rng(0).integers(0, 2, 600).tolist()
-    labels = spark.createDataFrame([(at, coin, coin, None) for at, coin in enumerate(coins)], LABELS)
+    labels = spark.createDataFrame(
+        [(at, coin, coin, None) for at, coin in enumerate(coins)], LABELS
+    )
     texts = [prose(at, 40) for at in range(600)]
     with patch.object(toxicity, "_fit_link", wraps=toxicity._fit_link) as fit:
-        noisy = train_chain(table(spark, "documents", enumerate(texts)), labels, ["insult", "threat"])
+        noisy = train_chain(
+            table(spark, "documents", enumerate(texts)), labels, ["insult", "threat"]
+        )
 
     features, truth, _ = fit.call_args.args
     passed_on = features.values[features.columns == toxicity.N_FEATURES]
@@ -71,9 +80,13 @@ def test_no_labels_flag_nothing(spark):
 def test_held_out_accuracy_on_labelled_documents(spark, large_dir):
     docs, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
-    trained = train_chain(docs, labels.where(~held_out).withColumn("junk", 1 - F.col("quality")), ["junk", "toxic"])
+    trained = train_chain(
+        docs, labels.where(~held_out).withColumn("junk", 1 - F.col("quality")), ["junk", "toxic"]
+    )
     truth = labels.where(held_out).select("doc_id", (F.col("toxic") == 1).alias("truth"))
-    outcomes = score_toxicity(docs.join(truth, "doc_id"), trained).select("truth", "toxic").collect()
+    outcomes = score_toxicity(
+        docs.join(truth, "doc_id"), trained
+    ).select("truth", "toxic").collect()
     caught = outcomes.count((True, True))
     assert caught >= 0.95 * (caught + outcomes.count((True, False)))
     assert caught >= 0.97 * (caught + outcomes.count((False, True)))

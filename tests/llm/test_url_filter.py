@@ -53,7 +53,9 @@ def test_longest_rule_decides_and_odd_urls_are_parsed(spark, untrained):
         "example.com/en/": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = with_extras(table(spark, "pages", [(None, url) for url in expected] * 2), "host", "rule")
+    pages = with_extras(
+        table(spark, "pages", [(None, url) for url in expected] * 2), "host", "rule"
+    )
     judged = judge_urls(pages, untrained, rules)
     assert_rows(judged.select("host", "path", "rule", "verdict"), [*expected.values()] * 2)
     assert judge_urls(pages.limit(0), untrained).isEmpty()
