@@ -35,9 +35,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that repeat ten words in a row of a benchmark item, or all of a short one."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return keep_where(docs, lambda rows: find_contamination(rows, benchmark), ~F.col("contaminated"))
+    return keep_where(
+        docs, lambda rows: find_contamination(rows, benchmark), ~F.col("contaminated")
+    )
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written as Parquet to shared storage and reread."""
+    """Apply all stages to ``documents``. Each is written to shared storage and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
