@@ -54,7 +54,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
     if kind is Warehouse:
         command.add_argument("--store-dir", help="keep changed tables here, not in the data folder")
-        command.add_argument("--buckets", type=int, default=BUCKETS, help="per period of a new table")
+        command.add_argument(
+            "--buckets", type=int, default=BUCKETS, help="per period of a new table"
+        )
     elif kind is Feed:
         command.add_argument("--inbox", required=True, help="files arrive in INBOX/<table name>/")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)

@@ -82,7 +82,7 @@ def _rounded_down(rows: DataFrame) -> DataFrame:
 
 
 def allocate_top_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each pillar's promoted totals over its customers and categories by their closed sales."""
+    """Spread each pillar's promoted totals over its customers and categories by closed sales."""
     return allocate(
         read_table(spark, data_dir, TARGET_INTEGRATED), read_table(spark, data_dir, TARGET_LANDING)
     )

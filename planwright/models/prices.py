@@ -37,7 +37,10 @@ def fit_price_index(prices: DataFrame) -> DataFrame:
         period_prices(prices)
         .where(is_label("price_period"))
         .groupBy(*PRICE_PAIR)
-        .agg(F.sort_array(F.collect_list(observation)).alias("series"), F.avg(F.log("price")).alias("mean"))
+        .agg(
+            F.sort_array(F.collect_list(observation)).alias("series"),
+            F.avg(F.log("price")).alias("mean"),
+        )
     )
     periods = (
         series.select(F.inline("series"), "mean")
@@ -46,7 +49,9 @@ def fit_price_index(prices: DataFrame) -> DataFrame:
         .toArrow()
         .sort_by("at")
     )
-    earlier, later, weights = (column.to_numpy() for column in _period_links(series).toArrow().columns)
+    earlier, later, weights = (
+        column.to_numpy() for column in _period_links(series).toArrow().columns
+    )
     ends = np.searchsorted(periods["at"].to_numpy(), [earlier, later])
     effects = _solve_from_first(*ends, weights, periods["excess"].to_numpy())
     index = [None if np.isnan(effect) else 100 * float(np.exp(effect)) for effect in effects]
@@ -60,7 +65,9 @@ def _period_links(series: DataFrame) -> DataFrame:
     after = F.slice("pattern", F.col("place") + 2, F.size("pattern"))
     return (
         patterns.select("*", F.posexplode("pattern").alias("place", "earlier"))
-        .select("earlier", after.alias("after"), (F.col("count") / F.size("pattern")).alias("weight"))
+        .select(
+            "earlier", after.alias("after"), (F.col("count") / F.size("pattern")).alias("weight")
+        )
         .withColumn("later", F.explode("after"))
         .groupBy("earlier", "later")
         .agg(F.sum("weight"))
@@ -70,7 +77,7 @@ def _period_links(series: DataFrame) -> DataFrame:
 def _solve_from_first(
     earlier: np.ndarray, later: np.ndarray, weights: np.ndarray, excess: np.ndarray
 ) -> np.ndarray:
-    """Effects relative to the first period, by conjugate gradients; NaN where no links lead to it."""
+    """Effects relative to the first period, by conjugate gradients; NaN if not linked to it."""
     count = len(excess)
     linked = np.arange(count) == 0
     while (crossing := linked[earlier] != linked[later]).any():

@@ -74,7 +74,10 @@ def respell(rows: DataFrame, strays: DataFrame) -> DataFrame:
 def _declared_spelling() -> Column:
     domain, folded = F.col("domain"), F.col("folded")
     names = {
-        "pillar": [PROMOTION.split_pillar, *(name for scope in GATE_SCOPES for name in scope.members)],
+        "pillar": [
+            PROMOTION.split_pillar,
+            *(name for scope in GATE_SCOPES for name in scope.members),
+        ],
         "customer": [PROMOTION.split_customer, PROMOTION.remainder_customer],
         "product_type": [*PROMOTION.priced_types, *PROMOTION.passed_types],
     }

@@ -102,7 +102,7 @@ def _right_headers(records: DataFrame) -> DataFrame:
 
 
 def _judge_lines(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below the headers, with their verdicts. ``headers`` has one batch's files at most."""
+    """The lines below the headers, with their verdicts. A batch bounds the ``headers``."""
     last = F.col("snapshot_period")
     without_cr = F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
     blank = F.col("raw_text").rlike(r"^\s*\z")

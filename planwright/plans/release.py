@@ -18,7 +18,9 @@ from planwright.sources.warehouse import Warehouse
 RELEASED = TARGET_INTEGRATED.like("target_released")
 
 
-def release_submitted_plan(warehouse: Warehouse, scope: str, as_of: date | None = None) -> DataFrame:
+def release_submitted_plan(
+    warehouse: Warehouse, scope: str, as_of: date | None = None
+) -> DataFrame:
     """Release a scope's plans for the working snapshot of a date, if its submission gate passes.
 
     The submitted pillars' rows replace their earlier release in ``target_released``, in one step.
@@ -51,5 +53,7 @@ def release_submitted_plan(warehouse: Warehouse, scope: str, as_of: date | None
 def rehearse_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """``release_submitted_plan`` for each scope, the narrowest first, as the last cycle ended."""
     warehouse, scopes = Warehouse.scratch(spark, data_dir), reversed(rules.GATE_SCOPES)
-    runs = [release_submitted_plan(warehouse, scope.name, example.LAST_CYCLE_END) for scope in scopes]
+    runs = [
+        release_submitted_plan(warehouse, scope.name, example.LAST_CYCLE_END) for scope in scopes
+    ]
     return reduce(DataFrame.union, runs)

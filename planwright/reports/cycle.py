@@ -80,13 +80,17 @@ def submission_gate(spark: SparkSession, data_dir: str, as_of: date | None = Non
     return gates.withColumn("is_working", F.col("snapshot_period").eqNullSafe(working))
 
 
-def gate_flag(spark: SparkSession, data_dir: str, scope: str, as_of: date | None = None) -> DataFrame:
+def gate_flag(
+    spark: SparkSession, data_dir: str, scope: str, as_of: date | None = None
+) -> DataFrame:
     """Tell whether one scope has submitted the working snapshot of a date, by default today.
 
     Any scope but ``OMNI_ALL`` covers all pillars.
     """
     working = working_snapshot_on(read_table(spark, data_dir, schemas.FISCAL_CALENDAR), as_of)
-    flags = read_table(spark, data_dir, schemas.SUBMISSION).where(F.col("snapshot_period") == working)
+    flags = read_table(
+        spark, data_dir, schemas.SUBMISSION
+    ).where(F.col("snapshot_period") == working)
     answer = gate_answer(flags, gate_scope(scope))
     return answer.select(F.lit(scope).alias("scope"), working.alias("snapshot_period"), "flag")
 

@@ -45,7 +45,11 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int = BUCKETS
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None = None,
+        buckets: int = BUCKETS,
     ):
         if buckets < 1:
             raise ValueError("a table needs at least one bucket")

@@ -97,8 +97,9 @@ def stream_run_tracker(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Follow each run from start to outcome in the table ``tracked_runs``, and return it.
 
     Events may come in any order: an outcome waits in ``reported_run_ends`` for a late start, and
-    a late outcome replaces a later one that had closed the run. Both tables are stored by pillar and
-    month of ending, so a batch reads only its pillars' open runs and what ended since its events.
+    a late outcome replaces a later one that had closed the run. Both tables are stored by pillar
+    and month of ending, so a batch reads only its pillars' open runs and what ended since its
+    events.
     """
     reported = warehouse.open(REPORTED_ENDS)
     tracked = warehouse.open(TRACKED_RUNS)

@@ -71,7 +71,8 @@ RESULT_COLUMNS = {
     ),
     "file_catalog_nested": (
         "pillar string, "
-        "years array<struct<fiscal_year:int,periods:array<struct<period:string,files:array<string>>>>>"
+        "years array<struct<fiscal_year:int,"
+        "periods:array<struct<period:string,files:array<string>>>>>"
     ),
     "fiscal_period_labels": (
         "cal_date date, current_period string, working_snapshot string, actions bigint"

@@ -91,7 +91,9 @@ def test_each_upload_is_read_once_whatever_its_line_ends(warehouse_of, uploads,
         return rows
 
     monkeypatch.setattr(ingest, "materialize", blanking_the_uploads)
-    loaded = ingest_uploads(warehouse_of(), str(uploads)).where("reject_reason IS DISTINCT FROM 'wrong_header'")
+    loaded = ingest_uploads(warehouse_of(), str(uploads)).where(
+        "reject_reason IS DISTINCT FROM 'wrong_header'"
+    )
     expected = [(size, "2024P09", None) for size in ("two\r\nlines", "2kg", "2kg")]
     assert_rows(loaded.select("bag_size", "snapshot_period", "reject_reason"), expected)
 
@@ -205,7 +207,9 @@ def test_small_volumes_still_hold_each_pillars_whole_plan(spark, awkward_dir, tm
 
 def test_long_tab_is_cut_in_sort_order(warehouse_of):
     rows = [line(customer=f"C{n // 2}", category_code=f"G{n % 2}") for n in range(12)]
-    contents = generate_workbooks(warehouse_of(target_integrated=rows), "2024P09", rows_per_volume=4)
+    contents = generate_workbooks(
+        warehouse_of(target_integrated=rows), "2024P09", rows_per_volume=4
+    )
     books = (open_workbook(local(tab.file_name)) for tab in contents.orderBy("volume").collect())
     customers = ["".join(row[0] for row in list(book.values())[1][2:]) for book in books]
     assert customers == ["C0C0C1C1", "C2C2C3C3", "C4C4C5C5"]

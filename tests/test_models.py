@@ -47,8 +47,12 @@ def test_allocation_gives_spare_cents_to_the_largest_remainders_at_any_size(spar
         for customer, gsv in customers.items()
     ]
     goals = [line(pillar=name, gsv=gsv) for name, gsv in zip("ABCD", ("0.095", huge, 7, "0.004"))]
-    data_dir = tables(target_landing=[*sold, closing("2024P10", 5, pillar="C")], target_integrated=goals)
-    found = allocation.allocate_top_down(spark, data_dir).select("pillar", "customer", "allocated_gsv")
+    data_dir = tables(
+        target_landing=[*sold, closing("2024P10", 5, pillar="C")], target_integrated=goals
+    )
+    found = allocation.allocate_top_down(spark, data_dir).select(
+        "pillar", "customer", "allocated_gsv"
+    )
     expected = [("A", "C1", "0.02"), ("A", "C2", "0.02"), ("A", "C3", "0.06"), ("C", None, "7")]
     expected += [("B", "C1", "5000000000000000000.00"), ("B", "C2", "4999999999999999999.99")]
     assert_rows(found, [(*key, Decimal(gsv)) for *key, gsv in expected])
@@ -371,7 +375,9 @@ def test_lateness_remembers_old_submits_and_scores_again_from_the_stored_model(w
     assert len({risk for *_, risk in trained}) == 2
 
     version = warehouse.open(lateness.MODEL).version
-    assert_rows(lateness.late_submission_risk(warehouse, "2024P09", "2024P09", train=False), trained)
+    assert_rows(
+        lateness.late_submission_risk(warehouse, "2024P09", "2024P09", train=False), trained
+    )
     assert warehouse.open(lateness.MODEL).version == version
 
 

@@ -195,12 +195,16 @@ def test_impact_predicts_what_each_load_does(spark, tables):
         warehouse = Warehouse.scratch(spark, data_dir)
         if pillar:
             promote_pillar(warehouse, pillar, "2024P09")
-            loads = {(pillar, "own_pillar")} | {(p, "split_pillar") for p in pillars if pillar == "VET"}
+            loads = {(pillar, "own_pillar")} | {
+                (p, "split_pillar") for p in pillars if pillar == "VET"
+            }
         else:
             run_planning_cycle(warehouse, "2024P09", "u1")
             loads = {(name, "cycle") for name in pillars}
         totals = {row.pillar: (row.rows_before, row.gsv_before) for row in impact}
-        totals |= {r.pillar: (r.rows_after, r.gsv_after) for r in impact if (r.pillar, r.load) in loads}
+        totals |= {
+            r.pillar: (r.rows_after, r.gsv_after) for r in impact if (r.pillar, r.load) in loads
+        }
         found = warehouse.read(TARGET_INTEGRATED).groupBy("pillar").agg(F.count("*"), F.sum("gsv"))
         assert_rows(found, [(name, *total) for name, total in totals.items() if total[0]])
 
@@ -267,7 +271,9 @@ def land(warehouse, *rows):
 
 
 def test_slice_whose_newest_row_is_never_promoted_is_refreshed_only_after_uploads(warehouse_of):
-    warehouse = warehouse_of(target_landing=[line(), line(product_type="sample", insert_time=at(9))])
+    warehouse = warehouse_of(
+        target_landing=[line(), line(product_type="sample", insert_time=at(9))]
+    )
     refresh_stale_slices(warehouse)
     version = warehouse.open(TARGET_INTEGRATED).version
     refresh_stale_slices(warehouse)

@@ -120,8 +120,18 @@ CASES = [
     (
         prices.carry_forward_prices,
         {
-            "target_landing": [line(), line(), line(customer="C2"), line("2024P11", product_type="ancp")],
-            "product_price": [price(4, "2023P13"), price(5, "2023P13"), price(0), price(9, "2024P11")],
+            "target_landing": [
+                line(),
+                line(),
+                line(customer="C2"),
+                line("2024P11", product_type="ancp"),
+            ],
+            "product_price": [
+                price(4, "2023P13"),
+                price(5, "2023P13"),
+                price(0),
+                price(9, "2024P11"),
+            ],
         },
         [("C1", "G1", 2024, "P10", 5, 2023, "P13"), ("C2", "G1", 2024, "P10", None, None, None)],
     ),
@@ -166,8 +176,14 @@ CASES = [
         revisions.snapshot_revisions,
         {
             "target_landing": [
-                *(line(snapshot_period=P08, customer=name, gsv=10) for name in ("kept", "up", "gone")),
-                *(line(customer=name, gsv=gsv) for name, gsv in {"kept": 10, "up": 15, None: 1}.items()),
+                *(
+                    line(snapshot_period=P08, customer=name, gsv=10)
+                    for name in ("kept", "up", "gone")
+                ),
+                *(
+                    line(customer=name, gsv=gsv)
+                    for name, gsv in {"kept": 10, "up": 15, None: 1}.items()
+                ),
                 line(P09, snapshot_period=P08),
             ]
         },
@@ -198,14 +214,19 @@ CASES = [
         [
             (P09, "KA_1", "priced", 2, 400),
             (P09, "KA_1", "no_customer", 1, 0),
-            *((P09, "KA_1", fate, 1, 200) for fate in ("passed", "unlisted_type", "not_future", "split")),
+            *(
+                (P09, "KA_1", fate, 1, 200)
+                for fate in ("passed", "unlisted_type", "not_future", "split")
+            ),
         ],
     ),
     (
         promotion.reconcile_landing_integrated,
         {
             "target_landing": [line(customer=name) for name in (SPLIT, "C1", "C2")],
-            "target_integrated": [line(customer=name, gsv=100) for name in (SPLIT, REST, "C2", "C3")],
+            "target_integrated": [
+                line(customer=name, gsv=100) for name in (SPLIT, REST, "C2", "C3")
+            ],
         },
         [
             (P09, "KA_1", "C1", "G1", P10, "missing", 200, None),
@@ -217,7 +238,9 @@ CASES = [
         promotion.price_coverage_gaps,
         {
             "target_landing": [line(customer=name) for name in "AABCDEF"],
-            "product_price": [price(p, customer=c) for c, p in zip("BBCDEF", (4, 4, None, 0, -1, 4))],
+            "product_price": [
+                price(p, customer=c) for c, p in zip("BBCDEF", (4, 4, None, 0, -1, 4))
+            ],
         },
         [
             ("A", "G1", 2024, "P10", "missing", 0, 2, 400),
@@ -232,7 +255,12 @@ CASES = [
         {
             "target_landing": [line(f"2024P1{n}", customer=SPLIT) for n in range(4)],
             "customer_share": [
-                share(value, share_period=f"P1{n}Y24") for n, value in [(0, 1), (1, 1.5), (2, 0), (2, 0)]
+                share(value, share_period=f"P1{n}Y24") for n, value in [
+                    (0, 1),
+                    (1, 1.5),
+                    (2, 0),
+                    (2, 0),
+                ]
             ],
         },
         [
