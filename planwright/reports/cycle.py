@@ -88,10 +88,8 @@ def gate_flag(
     Any scope but ``OMNI_ALL`` covers all pillars.
     """
     working = working_snapshot_on(read_table(spark, data_dir, schemas.FISCAL_CALENDAR), as_of)
-    flags = read_table(
-        spark, data_dir, schemas.SUBMISSION
-    ).where(F.col("snapshot_period") == working)
-    answer = gate_answer(flags, gate_scope(scope))
+    flags = read_table(spark, data_dir, schemas.SUBMISSION)
+    answer = gate_answer(flags.where(F.col("snapshot_period") == working), gate_scope(scope))
     return answer.select(F.lit(scope).alias("scope"), working.alias("snapshot_period"), "flag")
 
 

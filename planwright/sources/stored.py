@@ -105,9 +105,8 @@ class StoredTable:
 
     def read_snapshot(self, snapshot: str, pillar: str | None = None) -> DataFrame:
         """A snapshot's rows, or one pillar's among them, from just the partitions they are in."""
-        return self.read(
-            self.slice_partitions(snapshot, pillar)
-        ).where(in_snapshot(snapshot, pillar))
+        partitions = self.slice_partitions(snapshot, pillar)
+        return self.read(partitions).where(in_snapshot(snapshot, pillar))
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that a batch added, from its own folders. For tables that only grow."""
