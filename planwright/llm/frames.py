@@ -113,9 +113,8 @@ def with_computed(
             yield pa.record_batch(batch.select(passed).columns + arrays, passed + added.names)
 
     output = StructType(numbered.select(*passed).schema.fields + added.fields)
-    return numbered.select(*given, *passed).mapInArrow(run, output).toDF(
-        *kept.values(), *added.names
-    )
+    computed = numbered.select(*given, *passed).mapInArrow(run, output)
+    return computed.toDF(*kept.values(), *added.names)
 
 
 def slices(

@@ -131,9 +131,8 @@ class Page:
             return
         step, reasons, named = _describe(tag, attributes)
         parent = self._current
-        unwanted = bool(
-            reasons - {"header"} if self._open["article"] else reasons
-        ) and tag != "main"
+        excused = {"header"} if self._open["article"] else set()
+        unwanted = bool(reasons - excused) and tag != "main"
         path = (*parent.path, step)[-PATH_STEPS:] if tag in CONTAINERS or unwanted else parent.path
         surrounded = parent.unwanted or parent.surrounded
         self._current = _Element(tag, parent, path, unwanted, surrounded, named)

@@ -120,9 +120,7 @@ def stem_shares(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows
     keys = []
     for length in (0, *STEM_LENGTHS):
         stems, stem_of = arrays.distinct(pc.utf8_slice_codeunits(vocabulary, 0, length or None))
-        hashed = (
-            arrays.scramble(arrays.hash_strings(stems) + length) % N_FEATURES
-        ).astype(np.int64)
+        hashed = arrays.scramble(arrays.hash_strings(stems) + length).view(np.int64) % N_FEATURES
         counted = word_lengths >= max(length, 1)
         if wanted is not None:
             counted &= np.isin(hashed, wanted)[stem_of]

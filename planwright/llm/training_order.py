@@ -3,8 +3,7 @@
 Documents are laid end to end, each followed by an end-of-text id, and cut into sequences. A keyed
 permutation gives every sequence its slot in the epoch with no table and no global sort. Each task
 writes a range of slots, so a trainer reads the shards front to back and can resume at any slot:
-slot ``s`` starts at byte ``s % sequences_per_shard * stride`` of shard ``s //
-sequences_per_shard``.
+with ``n`` sequences per shard, slot ``s`` starts at byte ``s % n * stride`` of shard ``s // n``.
 
 Texts are encoded twice, first to be counted, so that the tokens are shuffled only once.
 """
@@ -249,9 +248,8 @@ def _fragments(placed: DataFrame, tokenizer: ByteBpe, layout: Layout) -> DataFra
                 }
             )
 
-    return placed.select("text", "first_token").mapInArrow(
-        cut, "slot long, place long, tokens binary"
-    )
+    texts = placed.select("text", "first_token")
+    return texts.mapInArrow(cut, "slot long, place long, tokens binary")
 
 
 def _write_shards(fragments: DataFrame, url: str, layout: Layout) -> None:

@@ -116,11 +116,11 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its digest and record id, and the ``original`` that it revisits, if any."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    records = pages.select(
-        F.col(
-            "page_id"
-        ).cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
-    ).withColumn("record_id", _name_uuid("page_id", "url", "digest"))
+    records = (
+        pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+        .withColumn("digest", F.sha1("payload"))
+        .withColumn("record_id", _name_uuid("page_id", "url", "digest"))
+    )
     originals = (
         records.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
