@@ -132,7 +132,7 @@ def test_lookup_against_an_aggregate_lets_spark_split_the_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_medians_are_exact(spark, with_median):
+def test_medians_are_exact(spark):
     chance = random.Random(5)
     cents = [-10**17, -250, -1, 0, 0, 1, 100, 100, 101, 99_999, 10**18 - 1]
     groups = {
