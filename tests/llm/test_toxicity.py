@@ -49,9 +49,8 @@ def test_later_link_reads_the_earlier_probabilities(chain):
     assert (chain.links[2].weights[len(chain.stems) :][:2] > 0).all()
     texts = pa.array([insulting(904, INSULTS)])
     deaf = chain.links[0]._replace(weights=0 * chain.links[0].weights)
-    assert chain._replace(
-        links=(deaf, *chain.links[1:])
-    ).probabilities(texts)[2] < chain.probabilities(texts)[2]
+    silenced = chain._replace(links=(deaf, *chain.links[1:]))
+    assert silenced.probabilities(texts)[2] < chain.probabilities(texts)[2]
 
 
 def test_next_link_is_trained_on_probabilities_for_unseen_texts(spark):
@@ -84,9 +83,8 @@ def test_held_out_accuracy_on_labelled_documents(spark, large_dir):
         docs, labels.where(~held_out).withColumn("junk", 1 - F.col("quality")), ["junk", "toxic"]
     )
     truth = labels.where(held_out).select("doc_id", (F.col("toxic") == 1).alias("truth"))
-    outcomes = score_toxicity(
-        docs.join(truth, "doc_id"), trained
-    ).select("truth", "toxic").collect()
+    scored = score_toxicity(docs.join(truth, "doc_id"), trained)
+    outcomes = scored.select("truth", "toxic").collect()
     caught = outcomes.count((True, True))
     assert caught >= 0.95 * (caught + outcomes.count((True, False)))
     assert caught >= 0.97 * (caught + outcomes.count((False, True)))
