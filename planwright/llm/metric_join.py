@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planwright.llm.frames import broadcast_if_small
 from planwright.llm.voronoi import JaccardSpace
 from planwright.operators.joins import lookup, unmatched
 from planwright.sources.scratch import materialize
@@ -65,7 +66,7 @@ class MetricJoin:
         for depth in itertools.count():
             members = materialize(members)
             undivided = members.where(F.col("core").isNull())
-            crowded = materialize(self._crowded(undivided, depth))
+            crowded = broadcast_if_small(self._crowded(undivided, depth))
             if crowded.isEmpty():
                 settled.append(members)
                 break
@@ -126,7 +127,7 @@ class MetricJoin:
             return space.compare(cell)
 
         return (
-            lookup(members, materialize(counts.where(rim_tiles > 0)), ["region"], "inner")
+            lookup(members, broadcast_if_small(counts.where(rim_tiles > 0)), ["region"], "inner")
             .withColumn("tile", tile.otherwise(F.pmod(spread, rim_tiles)))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})

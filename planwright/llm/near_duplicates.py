@@ -23,7 +23,7 @@ from planwright.sources.scratch import materialize
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(min_percent=80)
 ) -> DataFrame:
-    """One row per document: its identity, ``n_shingles``, ``component_id``, ``n_links``, ``is_first``.
+    """Per row: its identity, ``n_shingles``, ``component_id``, ``n_links`` and ``is_first``.
 
     ``component_id`` is the least ``doc_id`` reachable by links, ``n_links`` counts the documents
     linked directly, and ``is_first`` marks the one document that stands for a group.
@@ -41,7 +41,8 @@ def near_duplicate_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
     sets = _sets_of(docs, classes, shingle_words)
-    links = join.links(sets.join(neighbourhoods(sets, join.min_percent), "node"))
+    regions = neighbourhoods(sets, join.min_percent)
+    links = join.links(attach(sets, [F.col("node")], regions, "inner"))
 
     columns = ("doc_id", "text_hash", "n_shingles")
     grouped = lookup(suspects, _groups_of(classes, links), ["fingerprint"]).select(
@@ -106,9 +107,10 @@ def _sets_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
         return (arrays.lists(hashes.view(np.int64), offsets),)
 
     firsts = classes.select("first.doc_id", "first.text_hash", "node", "copies", "size")
-    texts = attach(docs.select("doc_id", "text"), row_identity(), firsts, "inner").drop("doc_id")
+    texts = attach(docs.select("doc_id", "text"), row_identity(), firsts, "inner")
+    texts = texts.drop("doc_id").dropDuplicates(["node"])
     sets = with_computed(texts, [F.col("text")], "shingles array<long>", shingles, drop=["text"])
-    return materialize(sets.dropDuplicates(["node"]))
+    return materialize(sets)
 
 
 def _groups_of(classes: DataFrame, links: DataFrame) -> DataFrame:
