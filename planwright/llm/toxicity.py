@@ -65,28 +65,19 @@ def train_chain(
     category alone, and null ids and texts are never used. A category without positive examples is
     never predicted.
     """
-    sample = _sample(docs, labels, categories, max_examples, max_text_bytes)
-    lengths = pc.list_value_length(sample["stems"]).to_numpy()
-    features = SparseRows(
-        np.repeat(np.arange(len(sample), dtype=np.int32), lengths),
-        *(pc.list_flatten(sample[name]).to_numpy() for name in ("stems", "shares")),
-        len(sample),
-    )
-    sample = sample.drop_columns(["stems", "shares"])
-    fold_of = sample["text_hash"].to_numpy() % folds
+    shares, sample = _collect(_sample(docs, labels, categories, max_examples, max_text_bytes))
+    fold_of = sample["text_hash"] % folds
 
-    links = []
+    links, earlier = [], shares.entries(slice(0))
     for number in range(len(categories)):
-        truth = sample[f"label{number}"].to_numpy()
-        links.append(_fit_link(features, truth, len(categories)))
+        truth = sample[f"label{number}"]
+        links.append(_fit_link(shares, earlier, truth, len(categories))[0])
         if number + 1 < len(categories):
             unseen = np.zeros(len(truth))
-            for fold in range(folds):
-                link = _fit_link(
-                    features, np.where(fold_of == fold, np.nan, truth), len(categories)
-                )
-                unseen[fold_of == fold] = link.probabilities(features)[fold_of == fold]
-            features = _with_column(features, N_FEATURES + number, unseen)
+            for held_out in (fold_of == fold for fold in range(folds)):
+                rest = np.where(held_out, np.nan, truth)
+                unseen[held_out] = _fit_link(shares, earlier, rest, len(categories))[1][held_out]
+            earlier = _with_column(earlier, N_FEATURES + number, unseen)
 
     stems = np.flatnonzero(np.any([link.weights[:N_FEATURES] for link in links], axis=0))
     columns = np.concatenate([stems, N_FEATURES + np.arange(len(categories))])
@@ -136,7 +127,7 @@ def stem_shares(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows
 
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int, max_bytes: int
-) -> pa.Table:
+) -> DataFrame:
     """The labels and stems of the training texts. They are chosen without moving any text."""
     names = [f"label{number}" for number in range(len(categories))]
     positive = [F.max(name).alias(name) for name in names]
@@ -164,25 +155,40 @@ def _sample(
 
     examples = attach(texts, row_identity(), chosen, "inner").dropDuplicates(["text"])
     schema = "stems array<int>, shares array<float>"
-    described = with_computed(examples, [F.col("text")], schema, describe, drop=["text"])
-    return described.toArrow().sort_by("text_hash")
+    ordered = examples.orderBy("text_hash")
+    return with_computed(ordered, [F.col("text")], schema, describe, drop=["doc_id", "text"])
+
+
+def _collect(sample: DataFrame) -> tuple[SparseRows, dict[str, np.ndarray]]:
+    """The sample's stem shares, and its other columns."""
+    table = sample.toArrow()
+    lengths = pc.list_value_length(table["stems"]).to_numpy()
+    entries = [pc.list_flatten(table[name]).to_numpy() for name in ("stems", "shares")]
+    table = table.drop_columns(["stems", "shares"])
+    others = {name: np.array(table[name]) for name in table.column_names}
+    rows = np.repeat(np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))), lengths)
+    return SparseRows(rows, *entries, len(lengths)), others
 
 
-def _fit_link(features: SparseRows, truth: np.ndarray, n_categories: int) -> LinearModel:
-    """Stems are scaled by their log odds ratio (Wang and Manning, 2012)."""
-    scales = np.concatenate([_telling_stems(features, truth), np.ones(n_categories, np.float32)])
-    chosen = features.entries((scales > 0)[features.columns])
+def _fit_link(
+    shares: SparseRows, earlier: SparseRows, truth: np.ndarray, n_categories: int
+) -> tuple[LinearModel, np.ndarray]:
+    """A link, and its probabilities for all rows, also those without a label.
+
+    Stems are scaled by their log odds ratio (Wang and Manning, "Baselines and bigrams", 2012).
+    """
+    scales = np.concatenate([_telling_stems(shares, truth), np.ones(n_categories, np.float32)])
+    chosen = shares.entries((scales > 0)[shares.columns]).plus(earlier)
     scaled = chosen._replace(values=chosen.values * scales[chosen.columns])
     model = fit_logistic(scaled, truth, len(scales), PENALTY)
-    return model._replace(weights=model.weights * scales)
+    return model._replace(weights=model.weights * scales), model.probabilities(scaled)
 
 
-def _telling_stems(features: SparseRows, truth: np.ndarray) -> np.ndarray:
+def _telling_stems(shares: SparseRows, truth: np.ndarray) -> np.ndarray:
     """The log odds ratio of each stem that positive texts hold more often than chance; else 0."""
-    hits, misses = (
-        np.bincount(features.columns[side[features.rows]], minlength=N_FEATURES)[:N_FEATURES]
-        for side in (truth > 0, truth <= 0)
-    )
+    hits, misses = np.zeros((2, N_FEATURES), np.int32)
+    for counts, side in ((hits, truth > 0), (misses, truth <= 0)):
+        np.add.at(counts, shares.columns[side[shares.rows]], np.int32(1))
     chance = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2)
     stems = np.flatnonzero(hits >= 2)
     hits, misses = hits[stems], misses[stems]

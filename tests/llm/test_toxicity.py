@@ -64,10 +64,9 @@ def test_next_link_is_trained_on_probabilities_for_unseen_texts(spark):
             table(spark, "documents", enumerate(texts)), labels, ["insult", "threat"]
         )
 
-    features, truth, _ = fit.call_args.args
-    passed_on = features.values[features.columns == toxicity.N_FEATURES]
+    _, passed_on, truth, _ = fit.call_args.args
     assert np.corrcoef(noisy.probabilities(pa.array(texts))[0], coins)[0, 1] > 0.4
-    assert abs(np.corrcoef(passed_on, truth)[0, 1]) < 0.15
+    assert abs(np.corrcoef(passed_on.values, truth)[0, 1]) < 0.15
 
 
 def test_no_labels_flag_nothing(spark):
