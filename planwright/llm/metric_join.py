@@ -50,7 +50,7 @@ class MetricJoin:
         return JaccardSpace(self.min_percent)
 
     def links(self, sets: DataFrame) -> DataFrame:
-        """Join non-empty sets, given as ``region``, ``node``, ``copies``, ``size`` and ``shingles``.
+        """Join non-empty sets: ``region``, ``node``, ``copies``, ``size`` and ``shingles``.
 
         Only sets of one starting region are paired. Each result row ties a ``node`` to a ``root``
         that it reaches by links. Over a node's rows, ``n_links`` sums its partners' ``copies``.

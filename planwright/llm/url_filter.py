@@ -5,7 +5,6 @@ fixed size and travels with the tasks, so judging shuffles nothing.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
