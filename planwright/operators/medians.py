@@ -3,27 +3,40 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.amounts import magnitude
 from planwright.operators.joins import lookup
-from planwright.operators.ordering import running
 from planwright.sources.scratch import broadcast_if_few
 
+# A band is about 5% wide.
+MAGNITUDES_PER_BAND = 50
+
 
 def group_medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Per key, ``group_rows`` and the median of ``amount``, which must not be null, as ``name``.
 
-    Equal amounts are counted first, and the counts are ranked in bands of magnitude, so no task
-    sees a whole group.
+    Rows are first counted in bands of magnitude. Only the distinct amounts of the band in the
+    middle are then ranked, so no task sees a whole group.
     """
-    counts = rows.groupBy(*keys, amount).count()
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("group_rows"))
-    ranked = running(counts, keys, amount, magnitude(F.col(amount)), {"last": (F.sum, "count")})
+    banded = rows.withColumn("band", F.floor(magnitude(F.col(amount)) / MAGNITUDES_PER_BAND))
     first, last = F.col("last") - F.col("count") + 1, F.col("last")
+    group = Window.partitionBy(*keys)
+    middle = broadcast_if_few(
+        banded.groupBy(*keys, "band")
+        .count()
+        .withColumn("last", F.sum("count").over(group.orderBy("band")))
+        .withColumn("group_rows", F.sum("count").over(group))
+        .where(_covers_middle(first, last))
+        .select(*keys, "band", "group_rows", (first - 1).alias("below"))
+    )
+    in_band = Window.partitionBy(*keys, "band").orderBy(amount)
     return (
-        lookup(ranked, sizes, keys)
+        lookup(banded.select(*keys, "band", amount), middle, [*keys, "band"], "inner")
+        .groupBy(*middle.columns, amount)
+        .count()
+        .withColumn("last", F.col("below") + F.sum("count").over(in_band))
         .where(_covers_middle(first, last))
         .groupBy(*keys, "group_rows")
         .agg(_midpoint(F.min(amount), F.max(amount)).alias(name))
