@@ -1,8 +1,7 @@
 """Customer segments by the seasonal shape of closed sales, for phasing targets."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from planwright import example
 from planwright.functions.amounts import ratio
 from planwright.functions.periods import is_closing, shift
 from planwright.rules import PERIODS_PER_YEAR
+from planwright.session import side_by_side
 from planwright.sources import schemas
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import Warehouse
@@ -54,10 +54,9 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
 
-    @inheritable_thread_target(profiles.sparkSession)
-    def fit(start: tuple[str, int]) -> KMeansModel:
+    def fit(mode: str, seed: int) -> KMeansModel:
         search = KMeans(k=segments, predictionCol="segment", maxIter=100)
-        return search.setInitMode(start[0]).setSeed(start[1]).fit(points)
+        return search.setInitMode(mode).setSeed(seed).fit(points)
 
     values = profiles.select(F.posexplode("profile")).groupBy("pos")
     squares = values.agg((F.var_pop("col") * F.count("*")).alias("squares"))
@@ -68,9 +67,8 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         tiny = sum(size < MIN_SEGMENT_SHARE * sum(sizes) for size in sizes)
         return max(cost, MAX_SPREAD_LEFT * spread), tiny, cost
 
-    with ThreadPoolExecutor(len(STARTS)) as pool:
-        best = min(pool.map(fit, STARTS), key=flaws)
-    return best.transform(points).drop("features")
+    models = side_by_side(profiles.sparkSession, *(partial(fit, *start) for start in STARTS))
+    return min(models, key=flaws).transform(points).drop("features")
 
 
 def customer_segments(warehouse: Warehouse, last_period: str, segments: int = 4) -> DataFrame:

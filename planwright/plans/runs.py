@@ -57,15 +57,18 @@ def append_run_starts(warehouse: Warehouse) -> DataFrame:
 
     Requests that fall in no working snapshot go to ``rejected_run_starts`` with the reason.
     """
+    log, requested = warehouse.open_during(RUN_LOG, lambda: _requested_runs(warehouse))
+    log.add_missing(requested, [*RUN_OWNER, "inserted_at"])
+    return log.read()
+
+
+def _requested_runs(warehouse: Warehouse) -> DataFrame:
+    """The run log rows that the logged starts ask for. The rejected starts are stored."""
     requested = run_starts(warehouse.read(schemas.ACTION_LOG))
     calendar = warehouse.read(schemas.FISCAL_CALENDAR)
     starts = materialize(with_working_snapshot(requested, "started_at", calendar))
-    rejected = F.isnotnull("reject_reason")
-
-    warehouse.open(REJECTED_STARTS).overwrite(starts.where(rejected))
-    log = warehouse.open(RUN_LOG)
-    log.add_missing(open_runs(starts.where(~rejected)), [*RUN_OWNER, "inserted_at"])
-    return log.read()
+    warehouse.open(REJECTED_STARTS).overwrite(starts.where(F.isnotnull("reject_reason")))
+    return open_runs(starts.where(F.isnull("reject_reason")))
 
 
 def rehearse_run_starts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Giving each promotion key one spelling, so that exact comparison finds all its rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from planwright.operators.spellings import find_stray_spellings, respell
 from planwright.sources import schemas

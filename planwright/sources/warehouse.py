@@ -4,9 +4,12 @@ A data folder holds each table either as plain Parquet, ``<name>.parquet``, whic
 changed, or as a stored table, ``<name>/``, which takes precedence.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright.functions.periods import in_snapshot
+from planwright.session import side_by_side
 from planwright.sources.location import Location, literal_path
 from planwright.sources.schemas import Table
 from planwright.sources.scratch import scratch_folder
@@ -85,6 +88,13 @@ class Warehouse:
             stored.append(self.read(table))
         return stored
 
+    def open_during(
+        self, table: Table, prepare: Callable[[], DataFrame]
+    ) -> tuple[StoredTable, DataFrame]:
+        """Open a table, which may take a copy, while a job prepares the rows for it."""
+        stored, rows = side_by_side(self.spark, lambda: self.open(table), prepare)
+        return stored, rows
+
     def _find(self, table: Table, *roots: Location) -> StoredTable | None:
         for root in roots:
             if stored := StoredTable.find(root, table.name):

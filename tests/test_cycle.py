@@ -273,7 +273,7 @@ def test_nothing_leaves_the_live_table_if_the_archive_is_short(warehouse_of, mon
     warehouse.open(TARGET_LANDING)
     write = StoredTable._write
     monkeypatch.setattr(
-        StoredTable, "_write", lambda table, rows: write(table, rows.where("gsv > 1"))
+        StoredTable, "_write", lambda table, rows, batch: write(table, rows.where("gsv > 1"), batch)
     )
     with pytest.raises(archive.ArchiveMismatch):
         archive.archive_snapshots(warehouse, "2024P01")
