@@ -78,7 +78,9 @@ def _described(docs: DataFrame, width: int, join: MetricJoin) -> DataFrame:
 
     def describe(texts: pa.Array) -> tuple:
         hashes, offsets = shingle_sets(texts, width)
-        digests = [xxhash.xxh3_128_digest(part.tobytes()) for part in np.split(hashes, offsets[1:-1])]
+        digests = [
+            xxhash.xxh3_128_digest(part.tobytes()) for part in np.split(hashes, offsets[1:-1])
+        ]
         return np.diff(offsets), digests
 
     keyed = docs.select(*row_identity(), "text")

@@ -1,8 +1,12 @@
-"""Quality rules judged per host: a site whose documents mostly fail is dropped as a whole.
+"""Quality rules judged per host: how often a site's documents fail decides how all are treated.
 
-A host's failure rate is shrunk towards that of all hosts by an empirical beta prior, so a few bad
-pages do not condemn a small site. Only built-in Spark functions are used. Texts are measured
-inside their row, and just one row per host and task is shuffled.
+A host that rarely fails is ``trusted``, and its odd page full of symbols is more likely code than
+junk. One that mostly fails is ``rejected`` as a whole. In between, each document is ``checked``. A
+host's failure rate is shrunk towards that of all hosts by an empirical beta prior, so a few pages
+neither clear nor condemn a small site.
+
+Only built-in Spark functions are used. Texts are measured inside their row, and the rates take a
+shuffle of just one row per host and task.
 """
 
 from collections.abc import Callable
@@ -20,18 +24,20 @@ SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 BASE_RULES = ("too_short", "repetitive")
+TRUSTED, CHECKED, REJECTED = "trusted", "checked", "rejected"
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits for one document, and the failure rate above which its whole host is rejected."""
+    """Limits for one document, and the failure rates above which a host is checked or rejected."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_symbols_per_100_words: int = 10
     max_dup_lines_per_100_words: int = 3
     mean_word_length: tuple[int, int] = (2, 15)
-    max_host_failure_rate: float = 0.5
+    checked_above: float = 0.1
+    rejected_above: float = 0.5
 
     def failures(self) -> dict[str, Column]:
         """For each rule, whether a measured document breaks it."""
@@ -72,27 +78,28 @@ def measure(docs: DataFrame) -> DataFrame:
 def judge(
     measured: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Add ``base_failed``, ``kept``, ``failed_rules``, ``host_failure_rate`` and ``host_rejected``.
+    """Add ``base_failed``, ``kept``, ``failed_rules``, ``host_failure_rate`` and ``host_verdict``.
 
-    A document is kept unless it breaks one of the ``BASE_RULES`` or its host is rejected; the other
-    rules count against the host only. Every row is returned and counted, also a repeated one. Rows
-    without a host have no rate and are never rejected for their host. ``measured`` is written to
-    shared storage once, so drop the text first if it is not needed.
+    A document that breaks one of the ``BASE_RULES`` is never kept. Otherwise its host's verdict
+    decides. Every row is returned and counted, also a repeated one. Rows without a host have no
+    rate, and are checked. ``measured`` is written to shared storage once, so drop the text first if
+    it is not needed.
     """
     measured, failures = materialize(measured), rules.failures()
     verdicts = host_verdicts(measured, host, rules)
     judged = attach(
-        measured, [F.col(host)], verdicts.select("host", "host_failure_rate", "host_rejected")
+        measured, [F.col(host)], verdicts.select("host", "host_failure_rate", "host_verdict")
     )
     base_failed = F.greatest(*(failures[name] for name in BASE_RULES))
-    rejected = F.coalesce("host_rejected", F.lit(False))
+    verdict = F.coalesce("host_verdict", F.lit(CHECKED))
+    passes = (verdict == TRUSTED) | ((verdict == CHECKED) & ~F.greatest(*failures.values()))
     broken = [F.when(failed, F.lit(name)) for name, failed in failures.items()]
     return judged.withColumns(
         {
             "base_failed": base_failed,
-            "kept": ~base_failed & ~rejected,
+            "kept": ~base_failed & passes,
             "failed_rules": F.array_compact(F.array(*broken)),
-            "host_rejected": rejected,
+            "host_verdict": verdict,
         }
     )
 
@@ -113,9 +120,12 @@ def host_verdicts(
     )
     alpha, beta = beta_prior(hosts)
     rate = (F.col("n_failed") + alpha) / (F.col("n_docs") + alpha + beta)
-    return hosts.withColumns(
-        {"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate}
+    verdict = (
+        F.when(rate > rules.rejected_above, REJECTED)
+        .when(rate > rules.checked_above, CHECKED)
+        .otherwise(TRUSTED)
     )
+    return hosts.withColumns({"host_failure_rate": rate, "host_verdict": verdict})
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -21,7 +21,7 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every document, and whether it and its host pass the quality rules."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     judged = quality.judge(quality.measure(docs).drop("text"))
-    verdicts = ("base_failed", "kept", "failed_rules", "host_failure_rate", "host_rejected")
+    verdicts = ("base_failed", "kept", "failed_rules", "host_failure_rate", "host_verdict")
     return judged.select("doc_id", *quality.MEASURES, *verdicts).withColumn(
         "failed_rules", F.array_join("failed_rules", ",")
     )

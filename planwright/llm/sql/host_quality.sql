@@ -60,9 +60,11 @@ fitted AS (
 rates AS (SELECT source, (k + mean * weight) / (n + weight) AS rate FROM hosts, fitted)
 SELECT
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    NOT base_failed AND (rate > 0.5) IS NOT TRUE AS kept,
+    CASE WHEN base_failed OR rate > 0.5 THEN false WHEN rate <= 0.1 THEN true ELSE failed_rules = '' END
+        AS kept,
     failed_rules,
     rate AS host_failure_rate,
-    (rate > 0.5) IS TRUE AS host_rejected
+    CASE WHEN rate > 0.5 THEN 'rejected' WHEN rate <= 0.1 THEN 'trusted' ELSE 'checked' END
+        AS host_verdict
 FROM measured
 LEFT JOIN rates USING (source)

@@ -20,21 +20,27 @@ def test_measures_of_hand_counted_texts(spark):
     assert not [step for step in ("Exchange", "Python", "Arrow") if step in plan_of(measured)]
 
 
-def test_bad_host_loses_its_good_pages_but_a_small_host_gets_the_benefit_of_the_doubt(spark):
-    failing = {"farm": (45, 60), "tiny": (2, 3), None: (30, 31)}
-    failing |= {f"site{n}": (2 + n % 3, 30) for n in range(20)}
+def test_hosts_record_decides_for_its_documents_and_a_small_host_is_not_condemned(spark):
+    failing = {"farm": (45, 60), "tiny": (2, 3), "solid": (2, 200), None: (30, 31)}
+    failing |= {f"site{n}": (4 + n % 3, 30) for n in range(20)}
     rows = [
-        (None, "too short" if at < bad else prose(at), host)
+        (None, prose(at) + " #" * 20 * (at < bad), host)
         for host, (bad, size) in failing.items()
         for at in range(size)
     ]
-    docs = with_extras(table(spark, "documents", rows), "kept", "N_WORDS", "host", "host_rejected")
+    rows += [(1, "too short", "solid")] * 2
+    docs = with_extras(table(spark, "documents", rows), "kept", "N_WORDS", "host", "host_verdict")
     judged = judge(measure(docs)).collect()
 
     assert len(judged) == len(rows)
-    assert {row.source for row in judged if row.host_rejected} == {"farm"}
-    assert all(row.kept == (row.text != "too short" and row.source != "farm") for row in judged)
-    assert {(row.host, row["a.b"]) for row in judged} == {("extra", "extra")}
+    tolerated = {"rejected": [], "checked": [[]], "trusted": [[], ["symbols"]]}
+    for row in judged:
+        assert row.host_verdict == {
+            "farm": "rejected",
+            "solid": "trusted",
+        }.get(row.source, "checked")
+        assert row.kept == (row.failed_rules in tolerated[row.host_verdict])
+        assert row.host == row["a.b"] == "extra"
 
 
 def test_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
