@@ -19,7 +19,7 @@ from planwright.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop very short and repetitive documents, and all those of a host that mostly fails."""
+    """Drop very short and repetitive documents, and those that their host's verdict rules out."""
     return keep_where(docs, lambda rows: quality.judge(quality.measure(rows)), F.col("kept"))
 
 
