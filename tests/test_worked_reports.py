@@ -201,6 +201,11 @@ CASES = [
         },
         [("KA_1", 10, 2, 0.2, 0.1)],
     ),
+    (
+        promotion.superseded_targets,
+        {"target_landing": [line(), line(), line(gsv=50, insert_time=at(1)), line(pillar="B")]},
+        [(P09, "KA_1", 1, 2, 50, 400, 8.0)],
+    ),
     (
         promotion.promotion_row_accounting,
         {
