@@ -39,7 +39,7 @@ def write_shards(
 ) -> DataFrame:
     """Write the documents as token shards in training order, and show where each starts."""
     docs, tokenizer = queries.read_texts(spark, data_dir), ByteBpe(spark, ranks_file)
-    write_training_order(docs, folder, tokenizer, sequence_length, key=key)
+    write_training_order(docs, folder, tokenizer, sequence_length, key=key, in_place=True)
     return read_document_index(spark, folder)
 
 

@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from planwright.sources.location import Location
+from planwright.sources.scratch import scratch_folder
 
 
 def new_folder(spark: SparkSession, path: str) -> Location:
@@ -21,6 +22,14 @@ def new_folder(spark: SparkSession, path: str) -> Location:
     return folder
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """The full URL of a new folder in shared scratch space, which lasts as long as the session."""
+    folder = scratch_folder(spark, purpose)
+    folder.make_folder()
+    folder.remove_when_session_ends()
+    return folder.qualified()
+
+
 @contextmanager
 def published_file(url: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename on success, so that nobody sees half a file."""

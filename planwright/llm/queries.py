@@ -10,11 +10,11 @@ from planwright.llm import quality, toxicity, unigram, warc
 from planwright.llm.bpe import ByteBpe
 from planwright.llm.decontamination import find_contamination
 from planwright.llm.extraction import extract_main_text
+from planwright.llm.files import session_folder
 from planwright.llm.frames import read_corpus_table
 from planwright.llm.metric_join import MetricJoin
 from planwright.llm.near_duplicates import near_duplicate_groups
 from planwright.llm.training_order import read_training_order, write_training_order
-from planwright.sources.scratch import scratch_folder
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and read back each sequence's place and digest."""
-    folder = _session_folder(spark, "shards")
-    write_training_order(read_texts(spark, data_dir), folder, ByteBpe(spark))
+    folder = session_folder(spark, "shards")
+    write_training_order(read_texts(spark, data_dir), folder, ByteBpe(spark), in_place=True)
     sequences = read_training_order(spark, folder)
     return sequences.withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
 
@@ -56,7 +56,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC bundles, and read back what each record says."""
-    folder = _session_folder(spark, "archive")
+    folder = session_folder(spark, "archive")
     warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
     return warc.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -89,10 +89,3 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierCha
     """A chain over the two categories that ``labels`` gives: junk, such as shouting, then toxic."""
     labels = read_corpus_table(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
     return toxicity.train_chain(read_texts(spark, data_dir), labels, ["junk", "toxic"])
-
-
-def _session_folder(spark: SparkSession, purpose: str) -> str:
-    folder = scratch_folder(spark, purpose)
-    folder.make_folder()
-    folder.remove_when_session_ends()
-    return folder.path

@@ -1,0 +1,66 @@
+"""One more column for a Parquet table, kept beside it so that the wide rows need not move.
+
+A join would bring a value back to its row by shuffling the table, or by broadcasting something that
+grows with it. Here a row has an address: its ``block``, a run of rows of one file, and its ``row``
+in the block. Only the values are shuffled, into one small file per block, and a later scan reads
+the stretch that it needs. Addresses do not depend on how a scan is split, so they also hold when
+executors come and go.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from planwright.llm.files import open_file, published_file, session_folder
+
+BLOCK_ROWS = 2**16
+VALUE = np.dtype("<i8")
+
+
+def addressed(scan: DataFrame, *columns: str) -> DataFrame:
+    """Some ``columns`` of a Parquet scan, with the ``block`` and ``row`` of each row."""
+    origin = scan.metadataColumn("_metadata")
+    block = F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / BLOCK_ROWS))
+    row = (origin["row_index"] % BLOCK_ROWS).cast("int")
+    return scan.select(*columns, block.alias("block"), row.alias("row"))
+
+
+@dataclass(frozen=True)
+class SideColumn:
+    """A whole number per address, in shared scratch space that lasts as long as the session."""
+
+    url: str
+
+    @classmethod
+    def write(cls, values: DataFrame) -> "SideColumn":
+        """Store a table of ``block``, ``row`` and ``value``. An address may occur only once."""
+        url = session_folder(values.sparkSession, "side-column")
+
+        def store(block: pa.Table) -> pa.Table:
+            rows = block["row"].to_numpy()
+            if np.bincount(rows).max() > 1:
+                raise ValueError("two rows have one address, so they are not a plain scan")
+            column = np.zeros(rows.max() + 1, VALUE)
+            column[rows] = block["value"].to_numpy()
+            with published_file(f"{url}/{block['block'][0]}") as stream:
+                stream.write(column.tobytes())
+            return block.select(["block"]).slice(0, 1)
+
+        stored = values.groupBy("block").applyInArrow(store, "block long")
+        stored.write.format("noop").mode("append").save()
+        return cls(url)
+
+    def read(self, batch: pa.RecordBatch) -> np.ndarray:
+        """In a task, the values of a batch of ``addressed`` rows."""
+        blocks, rows = batch["block"].to_numpy(), batch["row"].to_numpy()
+        values = np.empty(len(batch), VALUE)
+        for block in np.unique(blocks):
+            wanted = rows[blocks == block]
+            first, end = int(wanted.min()), int(wanted.max()) + 1
+            with open_file(f"{self.url}/{block}") as stream:
+                stretch = stream.read_at((end - first) * VALUE.itemsize, first * VALUE.itemsize)
+            values[blocks == block] = np.frombuffer(stretch, VALUE)[wanted - first]
+        return values

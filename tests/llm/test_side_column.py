@@ -1,0 +1,24 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from planwright.llm import side_column
+from planwright.llm.side_column import SideColumn, addressed
+from planwright.session import session_settings
+
+
+def test_values_find_their_rows_when_the_scan_is_split_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(side_column, "BLOCK_ROWS", 700)
+    for number in range(2):
+        ids = pa.table({"id": range(number, 10_000, 2)})
+        pq.write_table(ids, tmp_path / f"{number}.parquet", row_group_size=300)
+
+    def scan():
+        return addressed(spark.read.parquet(str(tmp_path)), "id")
+
+    column = SideColumn.write(scan().withColumn("value", F.col("id") * -(2**40)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        rows = scan().where("id > 4321").withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(rows["task"].unique()) > 2
+    for batch in rows.to_batches():
+        assert list(column.read(batch)) == [at * -(2**40) for at in batch["id"].to_pylist()]
