@@ -41,9 +41,9 @@ def find_contamination(
     but is not listed. Repeated items count once, and repeated documents each get their row.
     """
     hits = _hits(docs, benchmark, window_words, containment_percent)
-    return attach(docs, row_identity(), hits).withColumns(
+    n_words = F.size(words_between(F.col("text"), SEPARATORS)).cast("long")
+    return attach(docs.withColumn("n_words", n_words), row_identity(), hits).withColumns(
         {
-            "n_words": F.size(words_between(F.col("text"), SEPARATORS)).cast("long"),
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
             "item_ids": F.coalesce("item_ids", F.array()),
             "spans": F.coalesce("spans", F.array()),

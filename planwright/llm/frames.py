@@ -63,13 +63,15 @@ def attach(
     """Join ``values``, whose first columns match ``keys``, and add its other columns.
 
     Null matches null. A small ``values`` is broadcast. Otherwise both sides are shuffled for this
-    join alone, which lets adaptive execution split a hot key over many tasks.
+    join alone, which lets adaptive execution split a hot key over many tasks. The keys are
+    computed first, so a text that is only hashed stays out of that shuffle.
     """
     added = values.columns[len(keys) :]
     hidden = [f"{unused_name(rows)}{index}" for index in range(len(values.columns))]
-    same = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, hidden)]
-    joined = rows.join(broadcast_if_small(values.toDF(*hidden)), same, how)
-    joined = joined.drop(*added, *hidden[: len(keys)])
+    own = {f"{name}key": key for name, key in zip(hidden, keys)}
+    same = [F.col(left).eqNullSafe(F.col(right)) for left, right in zip(own, hidden)]
+    joined = rows.withColumns(own).join(broadcast_if_small(values.toDF(*hidden)), same, how)
+    joined = joined.drop(*added, *own, *hidden[: len(keys)])
     return joined.withColumnsRenamed(dict(zip(hidden[len(keys) :], added)))
 
 

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import pytest
 
@@ -7,7 +8,7 @@ from planwright.llm import frames
 from planwright.llm.decontamination import find_contamination
 from planwright.session import session_settings
 from tests.compare import assert_rows
-from tests.llm.corpus import prose, table, with_extras
+from tests.llm.corpus import prose, table, with_extras, write_corpus
 
 RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "spans", "contaminated")
 
@@ -63,3 +64,18 @@ def test_prefix_filter_loses_nothing_in_a_tiny_vocabulary(
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_contamination(docs, benchmark, size, percent)
         assert_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
+
+
+def test_texts_are_not_shuffled_to_meet_hits_too_many_to_broadcast(
+    spark, monkeypatch, tmp_path, capsys
+):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    data_dir = write_corpus(tmp_path, documents=[(1, prose(1))], benchmark=[(1, prose(1))])
+    docs, benchmark = (
+        frames.read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        find_contamination(docs, benchmark).drop("text").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len(shuffled) == 2
+    assert not any("text#" in columns for columns in shuffled)
