@@ -9,11 +9,10 @@ room for the window on both sides of the shared shingle, and is then compared wo
 The benchmark may be of any size: only a Bloom filter of fixed size is broadcast.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planwright.llm.bloom import BloomFilter
 from planwright.llm.frames import attach, bind, row_identity
 from planwright.llm.text import ascii_lower, words_between
 from planwright.operators.joins import lookup
@@ -22,8 +21,6 @@ from planwright.sources.scratch import materialize
 # Every ASCII character but letters and digits. Listed one by one, they compile to a bit table.
 SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 SHINGLE_WORDS = 3
-# The Bloom filter has at most so many 64-bit blocks. Ten million shingles let 6% of others pass.
-FILTER_BLOCKS, FILTER_BITS = 2**20, 3
 
 
 def find_contamination(
@@ -52,6 +49,21 @@ def find_contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, containment_percent: int = 100
+) -> DataFrame:
+    """The documents, exactly as given, in which ``find_contamination`` hits no word.
+
+    Only those whose id passes a Bloom filter of the hits are joined with them. So when the hits
+    are too many to broadcast, most clean texts still stay out of the shuffle.
+    """
+    hits = _hits(docs, benchmark, window_words, containment_percent)
+    hits, hashed_id = materialize(hits.select("doc_id", "text_hash")), F.xxhash64("doc_id")
+    hit_ids = BloomFilter.of(hits, hashed_id)
+    cleared = attach(hit_ids.probable(docs, hashed_id), row_identity(), hits, "left_anti")
+    return hit_ids.impossible(docs, hashed_id).union(cleared)
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, percent: int) -> DataFrame:
     """One row per contaminated document. Its sets are bounded by its length and the benchmark."""
     if window_words < 1 or not 0 < percent <= 100:
@@ -131,14 +143,8 @@ def _document_shingles(docs: DataFrame, widths: list[int], window_words: int) ->
 
 
 def _probably_among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Pass shingles through a blocked Bloom filter, so that nearly all stay out of any shuffle."""
-    block, one = F.pmod("token", F.lit(FILTER_BLOCKS)), F.lit(1).cast("long")
-    places = (F.shiftright("token", 32 + 6 * bit).bitwiseAND(63) for bit in range(FILTER_BITS))
-    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    blocks = wanted.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("set_bits"))
-    passes = (block == F.col("block")) & (mask.bitwiseAND(F.col("set_bits")) == mask)
-    return shingles.join(F.broadcast(blocks), passes).drop("block", "set_bits")
+    """Pass shingles through a Bloom filter, so that nearly all stay out of any shuffle."""
+    return BloomFilter.of(wanted, F.col("token")).probable(shingles, F.col("token"))
 
 
 def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from planwright.llm import frames
-from planwright.llm.decontamination import find_contamination
+from planwright.llm import bloom, frames
+from planwright.llm.decontamination import drop_contaminated, find_contamination
 from planwright.session import session_settings
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, table, with_extras, write_corpus
@@ -79,3 +79,15 @@ def test_texts_are_not_shuffled_to_meet_hits_too_many_to_broadcast(
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert len(shuffled) == 2
     assert not any("text#" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("blocks", [1, bloom.BLOCKS])
+def test_only_hit_documents_go_even_when_the_bloom_filter_is_full(spark, monkeypatch, blocks):
+    monkeypatch.setattr(bloom, "BLOCKS", blocks)
+    item = prose(999, 12)
+    go = [(at, f"{prose(at or 0)} {item}") for at in [*range(200), 0, None]]
+    stay = [(at, prose(at or 0)) for at in [*range(195, 230), 229, None]] + [(7, None), (300, "")]
+    docs = with_extras(table(spark, "documents", go + stay), "block", "set_bits", "text_hash")
+    kept = drop_contaminated(docs, table(spark, "benchmark", [(1, item)]))
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text", "block"), [(*row, "extra") for row in stay])
