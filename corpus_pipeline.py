@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.llm import quality, unigram
-from planwright.llm.decontamination import find_contamination
+from planwright.llm.decontamination import drop_contaminated
 from planwright.llm.frames import keep_where, read_corpus_table
 from planwright.llm.near_duplicates import drop_near_duplicates
 from planwright.llm.queries import toxicity_chain
@@ -36,10 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten words in a row of a benchmark item, or all of a short one."""
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return keep_where(
-        docs, lambda rows: find_contamination(rows, benchmark), ~F.col("contaminated")
-    )
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
