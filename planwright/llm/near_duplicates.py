@@ -3,18 +3,23 @@
 Documents that provably have no partner are set aside, and documents with the same set become one
 node. The nodes fall into neighbourhoods that no link leaves, and ``MetricJoin`` finds the links in
 each. Nothing is sampled or capped; shingles are compared by 64-bit hashes.
+
+Texts are never shuffled: what is decided about a row returns to it through a ``SideColumn``.
+Documents that do not come straight from Parquet files are written to shared storage first.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.llm import arrays
-from planwright.llm.frames import attach, row_identity, unused_name, with_computed
+from planwright.llm.frames import attach, row_identity, with_computed
 from planwright.llm.metric_join import MetricJoin
 from planwright.llm.shingles import neighbourhoods, private_shingles, shingle_sets
+from planwright.llm.side_column import ADDRESS, SideColumn, addressed, plain_scan, without_rows
 from planwright.operators.components import connected_components
 from planwright.operators.joins import lookup
 from planwright.sources.scratch import materialize
@@ -28,23 +33,37 @@ def near_duplicate_groups(
     ``component_id`` is the least ``doc_id`` reachable by links, ``n_links`` counts the documents
     linked directly, and ``is_first`` marks the one document that stands for a group.
 
-    A null or blank text has no shingles and no links. Repeated rows are copies of each other, and
-    are all first or all not. A row with a null id takes part, but is first only in a group without
+    A null or blank text has no shingles and no links. Repeated rows are copies of each other, so at
+    most one of them is first. A row with a null id takes part, but is first only in a group without
     ids, whose ``component_id`` is null. Different texts under one id are different documents.
     """
-    members = _described(docs.select("doc_id", "text"), shingle_words, join)
+    scan = plain_scan(docs.select("doc_id", "text"))
+    return _addressed_groups(scan, shingle_words, join).drop(*ADDRESS)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(min_percent=80)
+) -> DataFrame:
+    """The first document of each group, once, with all its columns. Blank texts all stay."""
+    scan = plain_scan(docs)
+    groups = _addressed_groups(scan.select("doc_id", "text"), shingle_words, join)
+    return without_rows(scan, groups.where(~F.col("is_first")))
+
+
+def _addressed_groups(scan: DataFrame, width: int, join: MetricJoin) -> DataFrame:
+    members = _described(scan, width, join)
     suspects = members.where("suspect")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", *ADDRESS)
     classes = materialize(
-        suspects.groupBy("fingerprint", F.col("n_shingles").alias("size"))
+        suspects.groupBy("fingerprint")
         .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    sets = _sets_of(docs, classes, shingle_words)
+    sets = _sets_of(scan, classes, width)
     regions = neighbourhoods(sets, join.min_percent)
     links = join.links(attach(sets, [F.col("node")], regions, "inner"))
 
-    columns = ("doc_id", "text_hash", "n_shingles")
+    columns = (*ADDRESS, "doc_id", "text_hash", "n_shingles")
     grouped = lookup(suspects, _groups_of(classes, links), ["fingerprint"]).select(
         *columns,
         F.col("first.doc_id").alias("component_id"),
@@ -55,26 +74,8 @@ def near_duplicate_groups(
     return grouped.union(alone)
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(min_percent=80)
-) -> DataFrame:
-    """The first document of each group, once, with all its columns. Blank texts all stay."""
-    groups = near_duplicate_groups(docs, shingle_words, join).where(F.col("n_links") > 0)
-    surplus = materialize(
-        groups.groupBy("doc_id", "text_hash", "is_first")
-        .count()
-        .where(~F.col("is_first") | (F.col("count") > 1))
-    )
-    stays = unused_name(docs)
-    marked = attach(docs, row_identity(), surplus.drop("count").toDF("id", "hash", stays))
-    kept = marked.where(F.col(stays).isNull())
-    if not surplus.where("is_first").isEmpty():
-        kept = kept.union(marked.where(F.col(stays)).dropDuplicates(["doc_id", "text"]))
-    return kept.drop(stays)
-
-
-def _described(docs: DataFrame, width: int, join: MetricJoin) -> DataFrame:
-    """Each row's identity, set size and set fingerprint, and whether it may have a partner."""
+def _described(scan: DataFrame, width: int, join: MetricJoin) -> DataFrame:
+    """Each row's address, identity, set size and fingerprint, and if it may have a partner."""
 
     def describe(texts: pa.Array) -> tuple:
         hashes, offsets = shingle_sets(texts, width)
@@ -83,11 +84,11 @@ def _described(docs: DataFrame, width: int, join: MetricJoin) -> DataFrame:
         ]
         return np.diff(offsets), digests
 
-    keyed = docs.select(*row_identity(), "text")
+    keyed = addressed(scan, "doc_id", "text").select(*ADDRESS, *row_identity(), "text")
     schema = "n_shingles long, fingerprint binary"
     members = materialize(with_computed(keyed, [F.col("text")], schema, describe, drop=["text"]))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    private = private_shingles(docs, width, join.space.radius, total)
+    private = private_shingles(scan, width, join.space.radius, total)
 
     # Summed over the rows of one id, this is an upper bound for each of them.
     shared = (
@@ -101,18 +102,27 @@ def _described(docs: DataFrame, width: int, join: MetricJoin) -> DataFrame:
     return materialize(lookup(members, shared, ["doc_id"]).withColumn("suspect", suspect))
 
 
-def _sets_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+def _sets_of(scan: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """The shingles of each class, from the text of its first document."""
+    nodes, copies = (
+        SideColumn.write_sparse(scan, classes.select("first.*", F.col(name).alias("value")))
+        for name in ("node", "copies")
+    )
 
-    def shingles(texts: pa.Array) -> tuple:
-        hashes, offsets = shingle_sets(texts, width)
-        return (arrays.lists(hashes.view(np.int64), offsets),)
-
-    firsts = classes.select("first.doc_id", "first.text_hash", "node", "copies", "size")
-    texts = attach(docs.select("doc_id", "text"), row_identity(), firsts, "inner")
-    texts = texts.drop("doc_id").dropDuplicates(["node"])
-    sets = with_computed(texts, [F.col("text")], "shingles array<long>", shingles, drop=["text"])
-    return materialize(sets)
+    def shingles(texts: pa.Array, *address: pa.Array) -> tuple:
+        rows = pa.record_batch(list(address), list(ADDRESS))
+        counts = copies.read(rows)
+        # Blank, not null: PyArrow garbles a sliced array when the other branch is a null scalar.
+        hashes, offsets = shingle_sets(pc.if_else(counts > 0, texts, ""), width)
+        sets = arrays.lists(hashes.view(np.int64), offsets)
+        return nodes.read(rows), counts, np.diff(offsets), sets
+
+    inputs = ("text", *ADDRESS)
+    schema = "node long, copies long, size long, shingles array<long>"
+    sets = with_computed(
+        addressed(scan, "text"), [F.col(name) for name in inputs], schema, shingles, drop=inputs
+    )
+    return materialize(sets.where(F.col("copies") > 0))
 
 
 def _groups_of(classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,15 +7,19 @@ the stretch that it needs. Addresses do not depend on how a scan is split, so th
 executors come and go.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.llm.files import open_file, published_file, session_folder
+from planwright.sources.scratch import materialize
 
+ADDRESS = ("block", "row")
 BLOCK_ROWS = 2**16
 VALUE = np.dtype("<i8")
 
@@ -28,6 +32,29 @@ def addressed(scan: DataFrame, *columns: str) -> DataFrame:
     return scan.select(*columns, block.alias("block"), row.alias("row"))
 
 
+def plain_scan(rows: DataFrame) -> DataFrame:
+    """``rows`` if each has an address of its own, and otherwise a copy on shared storage."""
+    try:
+        counts = addressed(rows).groupBy(*ADDRESS).count()
+    except AnalysisException:
+        return materialize(rows)
+    unusable = counts.where((F.col("count") > 1) | F.col("row").isNull())
+    return rows if unusable.isEmpty() else materialize(rows)
+
+
+def without_rows(scan: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """A plain scan but for the rows at the ``unwanted`` addresses. The others are not shuffled."""
+    marks = SideColumn.write_sparse(scan, unwanted.withColumn("value", F.lit(1)))
+    names = [f"column{at}" for at in range(len(scan.columns))]
+    numbered = addressed(scan, "*").toDF(*names, *ADDRESS)
+
+    def unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(names).filter(marks.read(batch) == 0)
+
+    return numbered.mapInArrow(unmarked, numbered.select(*names).schema).toDF(*scan.columns)
+
+
 @dataclass(frozen=True)
 class SideColumn:
     """A whole number per address, in shared scratch space that lasts as long as the session."""
@@ -53,6 +80,12 @@ class SideColumn:
         stored.write.format("noop").mode("append").save()
         return cls(url)
 
+    @classmethod
+    def write_sparse(cls, scan: DataFrame, values: DataFrame) -> "SideColumn":
+        """Like ``write``, with 0 for the rows of ``scan`` that ``values`` leaves out."""
+        ends = addressed(scan).groupBy("block").agg(F.max("row") + 1, F.lit(0))
+        return cls.write(values.select(*ADDRESS, "value").union(ends))
+
     def read(self, batch: pa.RecordBatch) -> np.ndarray:
         """In a task, the values of a batch of ``addressed`` rows."""
         blocks, rows = batch["block"].to_numpy(), batch["row"].to_numpy()

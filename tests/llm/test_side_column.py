@@ -1,10 +1,13 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from planwright.llm import side_column
-from planwright.llm.side_column import SideColumn, addressed
+from planwright.llm.side_column import SideColumn, addressed, plain_scan, without_rows
 from planwright.session import session_settings
+from tests.compare import assert_rows
+from tests.llm.corpus import with_extras
 
 
 def test_values_find_their_rows_when_the_scan_is_split_anew(spark, tmp_path, monkeypatch):
@@ -22,3 +25,32 @@ def test_values_find_their_rows_when_the_scan_is_split_anew(spark, tmp_path, mon
     assert len(rows["task"].unique()) > 2
     for batch in rows.to_batches():
         assert list(column.read(batch)) == [at * -(2**40) for at in batch["id"].to_pylist()]
+
+
+@pytest.fixture
+def ten_rows(spark, tmp_path):
+    pq.write_table(pa.table({"id": range(10)}), tmp_path / "ids.parquet")
+    return spark.read.parquet(str(tmp_path))
+
+
+def test_rows_go_by_address_without_a_shuffle_or_broadcast(ten_rows, monkeypatch, capsys):
+    monkeypatch.setattr(side_column, "BLOCK_ROWS", 3)
+    scan = with_extras(ten_rows, "block", "row", "value", "_metadata")
+    kept = without_rows(scan, addressed(ten_rows, "id").where("id IN (0, 5, 9)"))
+    assert kept.columns == scan.columns
+    assert_rows(kept.select("id", "row"), [(at, "extra") for at in (1, 2, 3, 4, 6, 7, 8)])
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_only_rows_without_an_address_of_their_own_are_copied(spark, ten_rows):
+    filtered = ten_rows.where("id > 3")
+    assert plain_scan(filtered) is filtered
+    for rows in (
+        spark.range(3),
+        ten_rows.union(ten_rows),
+        ten_rows.withColumn("copy", F.explode(F.lit([1, 2]))),
+        ten_rows.join(spark.range(11), "id", "right"),
+    ):
+        addresses = addressed(plain_scan(rows)).dropna().distinct()
+        assert addresses.count() == rows.count()
