@@ -65,7 +65,10 @@ def private_shingles(docs: DataFrame, width: int, radius: float, n_shingles: int
             owners = arrays.owners_of(offsets)[probed]
             yield _packed(hashes[probed], owners, batch["doc_id"], n_buckets)
 
-    packed = "bucket long, hashes array<int>, doc_ids array<long>, run_lengths array<int>"
+    packed = (
+        "bucket long, hashes array<int>, "
+        "doc_ids array<long>, shared array<boolean>, run_lengths array<int>"
+    )
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(deal, packed)
@@ -103,7 +106,10 @@ def neighbourhoods(sets: DataFrame, min_percent: int) -> DataFrame:
 def _packed(
     hashes: np.ndarray, owners: np.ndarray, doc_ids: pa.Array, n_buckets: int
 ) -> pa.RecordBatch:
-    """One row per bucket: its hashes in runs by document. Those of several have no document."""
+    """One row per bucket: its hashes in runs by document, and a ``shared`` run of those of several.
+
+    Only that flag tells the shared run from the run of a document whose id is null.
+    """
     order = np.argsort(hashes)
     runs = arrays.run_offsets(hashes[order])
     firsts, nobody = order[runs[:-1]], len(doc_ids)
@@ -121,6 +127,7 @@ def _packed(
             "doc_ids": pa.ListArray.from_arrays(
                 rows, doc_ids.take(pa.array(owners, mask=owners == nobody))
             ),
+            "shared": pa.ListArray.from_arrays(rows, owners == nobody),
             "run_lengths": pa.ListArray.from_arrays(rows, np.diff(runs).astype(np.int32)),
         }
     )
@@ -135,4 +142,5 @@ def _count_private(bucket: pa.Table) -> pa.Table:
     bounds = arrays.offsets_of(pc.list_flatten(bucket["run_lengths"]).to_numpy())
     counts = np.diff(arrays.offsets_of(private)[bounds])
     found = pa.table({"doc_id": pc.list_flatten(bucket["doc_ids"]), "n_private": counts})
-    return found.filter(pa.array(counts > 0))
+    shared = pc.list_flatten(bucket["shared"]).to_numpy()
+    return found.filter(pa.array((counts > 0) & ~shared))

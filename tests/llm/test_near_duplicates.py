@@ -107,3 +107,17 @@ def test_near_copies_are_found_beyond_the_first_slice_of_a_batch(spark):
     docs = table(spark, "documents", enumerate(texts)).coalesce(1)
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
     assert_rows(groups, [(0, 0), (1, 1), (2, 2), (3, 1), (4, 2)])
+
+
+def test_copy_without_an_id_is_found_within_one_slice(spark):
+    docs = table(spark, "documents", [(5, prose(1)), (None, prose(1))]).coalesce(1)
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id", "n_links", "is_first")
+    assert_rows(groups, [(5, 5, 1, True), (None, 5, 1, False)])
+
+
+def test_document_without_an_id_bridges_two_others_within_one_slice(spark):
+    starts = {1: 0, None: 8, 2: 16}
+    rows = [(at, " ".join(words(1, 120)[start : start + 104])) for at, start in starts.items()]
+    docs = table(spark, "documents", rows).coalesce(1)
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id", "n_links", "is_first")
+    assert_rows(groups, [(1, 1, 1, True), (None, 1, 2, False), (2, 1, 1, False)])
