@@ -4,8 +4,9 @@ Documents that provably have no partner are set aside, and documents with the sa
 node. The nodes fall into neighbourhoods that no link leaves, and ``MetricJoin`` finds the links in
 each. Nothing is sampled or capped; shingles are compared by 64-bit hashes.
 
-Texts are never shuffled: what is decided about a row returns to it through a ``SideColumn``.
-Documents that do not come straight from Parquet files are written to shared storage first.
+What is decided about a row returns to it by a join on its identity, behind a Bloom filter, so most
+texts without a partner are never shuffled. The documents are read several times, and must give the
+same rows each time.
 """
 
 import numpy as np
@@ -16,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.llm import arrays
-from planwright.llm.frames import attach, row_identity, with_computed
+from planwright.llm.bloom import BloomFilter
+from planwright.llm.frames import attach, row_identity, unused_name, with_computed
 from planwright.llm.metric_join import MetricJoin
 from planwright.llm.shingles import neighbourhoods, private_shingles, shingle_sets
-from planwright.llm.side_column import ADDRESS, SideColumn, addressed, plain_scan, without_rows
 from planwright.operators.components import connected_components
 from planwright.operators.joins import lookup
 from planwright.sources.scratch import materialize
 
+IDENTITY = ("doc_id", "text_hash")
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(min_percent=80)
@@ -37,33 +40,19 @@ def near_duplicate_groups(
     most one of them is first. A row with a null id takes part, but is first only in a group without
     ids, whose ``component_id`` is null. Different texts under one id are different documents.
     """
-    scan = plain_scan(docs.select("doc_id", "text"))
-    return _addressed_groups(scan, shingle_words, join).drop(*ADDRESS)
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(min_percent=80)
-) -> DataFrame:
-    """The first document of each group, once, with all its columns. Blank texts all stay."""
-    scan = plain_scan(docs)
-    groups = _addressed_groups(scan.select("doc_id", "text"), shingle_words, join)
-    return without_rows(scan, groups.where(~F.col("is_first")))
-
-
-def _addressed_groups(scan: DataFrame, width: int, join: MetricJoin) -> DataFrame:
-    members = _described(scan, width, join)
+    members = _described(docs, shingle_words, join)
     suspects = members.where("suspect")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", *ADDRESS)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY, "serial")
     classes = materialize(
         suspects.groupBy("fingerprint")
         .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    sets = _sets_of(scan, classes, width)
+    sets = _sets_of(docs, classes, shingle_words)
     regions = neighbourhoods(sets, join.min_percent)
     links = join.links(attach(sets, [F.col("node")], regions, "inner"))
 
-    columns = (*ADDRESS, "doc_id", "text_hash", "n_shingles")
+    columns = (*IDENTITY, "n_shingles")
     grouped = lookup(suspects, _groups_of(classes, links), ["fingerprint"]).select(
         *columns,
         F.col("first.doc_id").alias("component_id"),
@@ -74,8 +63,35 @@ def _addressed_groups(scan: DataFrame, width: int, join: MetricJoin) -> DataFram
     return grouped.union(alone)
 
 
-def _described(scan: DataFrame, width: int, join: MetricJoin) -> DataFrame:
-    """Each row's address, identity, set size and fingerprint, and if it may have a partner."""
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(min_percent=80)
+) -> DataFrame:
+    """The first document of each group, once, with all its columns. Blank texts all stay.
+
+    Of rows that agree in both id and text, any one may be the one that stays.
+    """
+    surplus = materialize(
+        near_duplicate_groups(docs, shingle_words, join)
+        .groupBy(*IDENTITY)
+        .agg(F.bool_or("is_first").alias("one_stays"), F.bool_and("is_first").alias("all_stay"))
+        .where(~F.col("all_stay"))
+    )
+    bloom, hashed = BloomFilter.of(surplus, F.xxhash64(*IDENTITY)), F.xxhash64(*row_identity())
+    doubtful = bloom.probable(docs, hashed)
+    cleared = attach(doubtful, row_identity(), surplus.select(*IDENTITY), "left_anti")
+
+    firsts, text_hash = surplus.where("one_stays").select(*IDENTITY), unused_name(docs)
+    repeated = (
+        attach(doubtful, row_identity(), firsts, "left_semi")
+        .withColumn(text_hash, F.xxhash64("text"))
+        .dropDuplicates(["doc_id", text_hash])
+        .drop(text_hash)
+    )
+    return bloom.impossible(docs, hashed).union(cleared).union(repeated)
+
+
+def _described(docs: DataFrame, width: int, join: MetricJoin) -> DataFrame:
+    """Each row's identity, serial number, set size and fingerprint, and if it may have partners."""
 
     def describe(texts: pa.Array) -> tuple:
         hashes, offsets = shingle_sets(texts, width)
@@ -84,11 +100,11 @@ def _described(scan: DataFrame, width: int, join: MetricJoin) -> DataFrame:
         ]
         return np.diff(offsets), digests
 
-    keyed = addressed(scan, "doc_id", "text").select(*ADDRESS, *row_identity(), "text")
+    keyed = docs.select(*row_identity(), F.monotonically_increasing_id().alias("serial"), "text")
     schema = "n_shingles long, fingerprint binary"
     members = materialize(with_computed(keyed, [F.col("text")], schema, describe, drop=["text"]))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    private = private_shingles(scan, width, join.space.radius, total)
+    private = private_shingles(docs, width, join.space.radius, total)
 
     # Summed over the rows of one id, this is an upper bound for each of them.
     shared = (
@@ -102,27 +118,20 @@ def _described(scan: DataFrame, width: int, join: MetricJoin) -> DataFrame:
     return materialize(lookup(members, shared, ["doc_id"]).withColumn("suspect", suspect))
 
 
-def _sets_of(scan: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+def _sets_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """The shingles of each class, from the text of its first document."""
-    nodes, copies = (
-        SideColumn.write_sparse(scan, classes.select("first.*", F.col(name).alias("value")))
-        for name in ("node", "copies")
-    )
 
-    def shingles(texts: pa.Array, *address: pa.Array) -> tuple:
-        rows = pa.record_batch(list(address), list(ADDRESS))
-        counts = copies.read(rows)
-        # Blank, not null: PyArrow garbles a sliced array when the other branch is a null scalar.
-        hashes, offsets = shingle_sets(pc.if_else(counts > 0, texts, ""), width)
-        sets = arrays.lists(hashes.view(np.int64), offsets)
-        return nodes.read(rows), counts, np.diff(offsets), sets
-
-    inputs = ("text", *ADDRESS)
-    schema = "node long, copies long, size long, shingles array<long>"
-    sets = with_computed(
-        addressed(scan, "text"), [F.col(name) for name in inputs], schema, shingles, drop=inputs
-    )
-    return materialize(sets.where(F.col("copies") > 0))
+    def shingles(texts: pa.Array) -> tuple:
+        hashes, offsets = shingle_sets(texts, width)
+        return np.diff(offsets), arrays.lists(hashes.view(np.int64), offsets)
+
+    firsts = classes.select("first.doc_id", "first.text_hash", "node", "copies")
+    bloom = BloomFilter.of(firsts, F.xxhash64(*IDENTITY))
+    probable = bloom.probable(docs.select("doc_id", "text"), F.xxhash64(*row_identity()))
+    texts = attach(probable, row_identity(), firsts, "inner").dropDuplicates(["node"])
+    schema = "size long, shingles array<long>"
+    sets = with_computed(texts, [F.col("text")], schema, shingles, drop=["doc_id", "text"])
+    return materialize(sets)
 
 
 def _groups_of(classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ permutation gives every sequence its slot in the epoch with no table and no glob
 writes a range of slots, so a trainer reads the shards front to back and can resume at any slot:
 with ``n`` sequences per shard, slot ``s`` starts at byte ``s % n * stride`` of shard ``s // n``.
 
-Texts are encoded twice, first to be counted, so that the tokens are shuffled only once. The texts
-themselves are never shuffled, and their offsets are never broadcast.
+Texts are encoded twice, first to be counted, so that the tokens are shuffled only once. Their
+offsets return to them by a join, which shuffles the texts if the index is too large to broadcast.
 """
 
 import hashlib
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from planwright.llm import arrays
 from planwright.llm.bpe import ByteBpe
 from planwright.llm.files import new_folder, open_file, published_file
-from planwright.llm.frames import row_identity, slices, task_count
-from planwright.llm.side_column import SideColumn, addressed
+from planwright.llm.frames import attach, row_identity, slices, task_count
 from planwright.operators.ordering import running
 from planwright.sources.location import Location, literal_path
 from planwright.sources.scratch import materialize
@@ -33,6 +32,7 @@ MANIFEST = "manifest.json"
 SLOTS = "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, tokens binary"
 FEISTEL_STEPS = 6
 ORDER_RANGE_BITS = 12
+COPIES_PER_BLOCK = 1024
 # Larger slices repeat more chunks, each of which is encoded only once.
 ENCODE_BYTES = 6 * 2**20
 READ_BYTES = 4 * 2**20
@@ -126,29 +126,29 @@ def write_training_order(
     occur. A long text spans sequences, and the last sequence is filled with end-of-text ids. An
     empty table gives a manifest and no shards.
 
-    ``docs`` is first stored in shared scratch space. ``in_place`` saves that copy where it is a
-    scan of Parquet files, at most filtered and with changed columns.
+    ``docs`` is first stored in shared scratch space. ``in_place`` saves that copy where it gives
+    the same rows each time it is read.
     """
     if sequence_length < 1 or sequences_per_shard < 1:
         raise ValueError("sequences and shards cannot be empty")
     spark = docs.sparkSession
     target = new_folder(spark, folder)
     scan = docs if in_place else materialize(docs.select("doc_id", "text"))
-    docs = addressed(scan, "doc_id", "text").where(F.octet_length("text") > 0)
-    laid_out = _laid_out(docs, tokenizer)
-    index = laid_out.groupBy("doc_id", "text_hash", "n_tokens").agg(
-        F.sum(F.size("rows")).alias("copies"), F.min("first_token").alias("first_token")
-    )
-    index.write.parquet((target / "documents").path)
-    n_tokens = laid_out.agg(F.sum(F.col("n_tokens") * F.size("rows"))).first()[0]
+    docs = scan.select("doc_id", "text").where(F.octet_length("text") > 0)
+    _first_tokens(docs, tokenizer).write.parquet((target / "documents").path)
+    index = read_document_index(spark, target.path)
+    n_tokens, most_copies = index.agg(
+        F.sum(F.col("n_tokens") * F.col("copies")), F.max("copies")
+    ).first()
 
     dtype = "<u2" if tokenizer.end_of_text < 2**16 else "<u4"
     layout = Layout(
         n_tokens or 0, sequence_length, sequences_per_shard, key, dtype, tokenizer.end_of_text
     )
     if n_tokens:
-        fragments = _fragments(docs, _first_tokens(laid_out), tokenizer, layout)
-        _write_shards(fragments, target.path, layout)
+        placed = attach(docs, row_identity(), index, "inner")
+        placed = _with_copies_apart(placed) if most_copies > 1 else placed
+        _write_shards(_fragments(placed, tokenizer, layout), target.path, layout)
     (target / MANIFEST).write_text(json.dumps(asdict(layout), indent=2))
     return layout
 
@@ -180,30 +180,26 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0) -
     return shards.mapInArrow(read, SLOTS)
 
 
-def _laid_out(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Where each document starts in the stream, which is ordered by a hash of the documents.
-
-    The ``rows`` of a block that repeat one document stand together, so however often it occurs, no
-    list outgrows a block and no range of the order gets more than one row per block.
-    """
+def _first_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Where each document starts in the stream, which is ordered by a hash of the documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", ENCODE_BYTES):
             counts = np.diff(tokenizer.encode(batch["text"]).token_offsets()) + 1
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
-    keyed = docs.select(*row_identity(), "block", "row", "text")
+    keyed = docs.select(*row_identity(), "text")
     counted = materialize(
         keyed.mapInArrow(count, keyed.drop("text").schema.add("n_tokens", "long"))
-        .groupBy("doc_id", "text_hash", "n_tokens", "block")
-        .agg(F.collect_list("row").alias("rows"))
+        .groupBy("doc_id", "text_hash", "n_tokens")
+        .agg(F.count("*").alias("copies"))
     )
     shuffled = F.xxhash64("doc_id", "text_hash")
     before = running(
         counted.withColumns(
             {
-                "order": F.struct(shuffled, "doc_id", "text_hash", "block"),
-                "span": F.col("n_tokens") * F.size("rows"),
+                "order": F.struct(shuffled, "doc_id", "text_hash"),
+                "span": F.col("n_tokens") * F.col("copies"),
             }
         ),
         keys=[],
@@ -212,19 +208,26 @@ def _laid_out(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         totals={"first_token": (F.sum, "span")},
         inclusive=False,
     )
-    return materialize(before.select(*counted.columns, "first_token").fillna({"first_token": 0}))
-
-
-def _first_tokens(laid_out: DataFrame) -> SideColumn:
-    """Where each single row starts. Copies follow one another."""
-    copies = laid_out.select("*", F.posexplode("rows").alias("copy", "row"))
-    start = F.col("first_token") + F.col("copy") * F.col("n_tokens")
-    return SideColumn.write(copies.select("block", "row", start.alias("value")))
+    return before.select(*counted.columns, "first_token").fillna({"first_token": 0})
+
+
+def _with_copies_apart(placed: DataFrame) -> DataFrame:
+    """Give each copy of a repeated row its own place, spreading a frequent row over many tasks."""
+    first = F.col("block") * COPIES_PER_BLOCK
+    last = F.least(first + COPIES_PER_BLOCK, F.col("copies")) - 1
+    n_blocks = F.ceil(F.col("copies") / COPIES_PER_BLOCK)
+    repeated = (
+        placed.where(F.col("copies") > 1)
+        .dropDuplicates(["first_token"])
+        .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .repartition(task_count(placed), "first_token", "block")
+        .withColumn("copy", F.explode(F.sequence(first, last)))
+        .withColumn("first_token", F.col("first_token") + F.col("copy") * F.col("n_tokens"))
+    )
+    return placed.where(F.col("copies") == 1).unionByName(repeated.drop("block", "copy"))
 
 
-def _fragments(
-    docs: DataFrame, first_tokens: SideColumn, tokenizer: ByteBpe, layout: Layout
-) -> DataFrame:
+def _fragments(placed: DataFrame, tokenizer: ByteBpe, layout: Layout) -> DataFrame:
     """Documents cut at sequence ends, each piece with its slot and its place in the sequence."""
     length = layout.sequence_length
 
@@ -236,7 +239,7 @@ def _fragments(
                 chunks.tokens().astype(layout.dtype), offsets[1:], layout.end_of_text
             )
             offsets = offsets + np.arange(len(offsets))
-            starts = first_tokens.read(batch)
+            starts = batch["first_token"].to_numpy()
             pieces = arrays.offsets_of((starts % length + np.diff(offsets) - 1) // length + 1)
             owner = arrays.owners_of(pieces)
             sequences = starts[owner] // length + np.arange(len(owner)) - pieces[owner]
@@ -251,7 +254,7 @@ def _fragments(
                 }
             )
 
-    texts = docs.select("text", "block", "row")
+    texts = placed.select("text", "first_token")
     return texts.mapInArrow(cut, "slot long, place long, tokens binary")
 
 

@@ -4,9 +4,11 @@ from collections import Counter
 
 import pytest
 
+from planwright.llm import bloom, frames
 from planwright.llm.frames import SLICE_BYTES
 from planwright.llm.metric_join import MetricJoin
 from planwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from planwright.session import session_settings
 from planwright.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, table, with_extras, words
@@ -102,6 +104,21 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark, stored):
     assert_rows(kept.select("doc_id", "text", "is_first"), [(*row, "extra") for row in stay])
 
 
+def test_decisions_too_many_to_broadcast_return_through_parquet_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("planwright.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    # A filter of one block also lets through many rows that must stay.
+    monkeypatch.setattr(bloom, "BLOCKS", 1)
+    stay = [(at, prose(at)) for at in range(60)] + [(None, prose(60))]
+    go = [(100 + at, prose(at) + " more") for at in range(30)] + stay[25:35] + stay[-1:]
+    docs = with_extras(table(spark, "documents", stay + go), "block", "set_bits", "serial")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert_rows(kept.select("doc_id", "text", "block"), [(*row, "extra") for row in stay])
+    assert {path.suffix for path in tmp_path.glob("*/[!._]*")} == {".parquet"}
+
+
 def test_near_copies_are_found_beyond_the_first_slice_of_a_batch(spark):
     texts = ["x" * SLICE_BYTES, prose(1), prose(2), prose(1) + " more", prose(2) + " more"]
     docs = table(spark, "documents", enumerate(texts)).coalesce(1)
