@@ -11,17 +11,24 @@ MapReduce-based similarity joins" (2012). Each level of the recursion is one pas
 3. A region that pivots cannot divide is a ball of near copies. Its core, within half the radius of
    the centre, is all linked without comparison. Its rim is compared in tiles of bounded size.
 
+A region of a few tiles is shuffled once for each of them. A larger one is stored once, and its rim
+is broadcast past it in bounded waves, so the sets on disk grow no faster than the region.
+
 Links are never written out as pairs. A tile returns their counts and a spanning forest.
 """
 
 import itertools
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planwright.llm import arrays
 from planwright.llm.frames import broadcast_if_small
 from planwright.llm.voronoi import JaccardSpace
 from planwright.operators.joins import lookup, unmatched
@@ -31,6 +38,11 @@ MIN_CANDIDATES, MAX_CANDIDATES = 8, 64
 # Dividing stops at this depth, or when a region keeps this part of its parent's members.
 MAX_DEPTH, STALLED = 16, 0.9
 TILE_SHINGLES = 500_000
+SHUFFLED_TILES = 3
+# A wave holds about so many 64-bit values. A set takes so many besides its shingles.
+WAVE_VALUES, SET_VALUES = 2_000_000, 10
+CELL = ("region", "low", "high")
+LINKS = "node long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -119,22 +131,70 @@ class MetricJoin:
         counts = members.groupBy("region").agg(
             self._tiles(~core).alias("rim_tiles"), self._tiles(core).alias("core_tiles")
         )
-        spread, space = F.xxhash64("node"), self.space
+        counts = broadcast_if_small(counts.where(rim_tiles > 0))
+        spread, n_tiles = F.xxhash64("node"), rim_tiles + F.col("core_tiles")
         tile = F.when(core, rim_tiles + F.pmod(spread, "core_tiles"))
-        partners = rim_tiles + F.when(core, 0).otherwise(F.col("core_tiles"))
+        tiled = lookup(members, counts, ["region"], "inner").withColumn(
+            "tile", tile.otherwise(F.pmod(spread, rim_tiles))
+        )
+        large = n_tiles > SHUFFLED_TILES
+        found = [self._compare_shuffled(tiled.where(~large))]
+        if stored_tiles := counts.where(large).agg(F.sum(n_tiles)).first()[0]:
+            found += self._compare_in_waves(tiled.where(large), stored_tiles)
+        return reduce(DataFrame.unionByName, found)
+
+    def _compare_shuffled(self, tiled: DataFrame) -> DataFrame:
+        """Send a copy of each set to every pair of tiles that it belongs to."""
+        partners = F.col("rim_tiles") + F.when(F.col("core"), 0).otherwise(F.col("core_tiles"))
+        space = self.space
 
         def compare(cell: pa.Table) -> pa.Table:
             return space.compare(cell)
 
         return (
-            lookup(members, broadcast_if_small(counts.where(rim_tiles > 0)), ["region"], "inner")
-            .withColumn("tile", tile.otherwise(F.pmod(spread, rim_tiles)))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+            tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-            .groupBy("region", "low", "high")
-            .applyInArrow(compare, "node long, root long, n_links long")
+            .groupBy(*CELL)
+            .applyInArrow(compare, LINKS)
         )
 
+    def _compare_in_waves(self, tiled: DataFrame, n_tiles: int) -> Iterator[DataFrame]:
+        """The links of each wave. Pairs of tiles go from the join to the comparison unwritten."""
+        member = F.struct("node", "copies", "size", "guest_levels", "tile", "shingles")
+        weight, space = F.sum(F.size("shingles") + SET_VALUES), self.space
+        tiles = materialize(
+            tiled.repartition(math.ceil(n_tiles / 2), "region", "tile")
+            .groupBy("region", "tile", "core")
+            .agg(F.collect_list(member).alias("sets"), weight.alias("weight"))
+            .withColumnRenamed("tile", "high")
+        )
+        rim = tiles.where(~F.col("core")).withColumnsRenamed({"high": "low", "sets": "low_sets"})
+        waves = math.ceil(rim.agg(F.sum("weight")).first()[0] / WAVE_VALUES)
+        low, high = F.col("low"), F.col("high")
+        both = F.when(low == high, F.col("sets")).otherwise(F.concat("low_sets", "sets"))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cell in _cells(batches):
+                yield from space.compare(cell).to_batches()
+
+        for wave in range(waves):
+            sent = rim.where(F.pmod(F.hash("region") + low, F.lit(waves)) == wave)
+            pairs = tiles.join(F.broadcast(sent.select("region", "low", "low_sets")), "region")
+            cells = pairs.where(low <= high).select(*CELL, F.inline(both))
+            yield materialize(cells.mapInArrow(compare, LINKS))
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows into one table per pair of tiles, given that each pair's rows are adjacent."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = reduce(np.union1d, (arrays.run_offsets(batch[key].to_numpy()) for key in CELL))
+            yield from (batch[start:end] for start, end in itertools.pairwise(bounds))
+
+    for _, parts in itertools.groupby(runs(), lambda run: [run[key][0].as_py() for key in CELL]):
+        yield pa.Table.from_batches(list(parts))
+
 
 def _core_links(members: DataFrame) -> DataFrame:
     core = members.where("core").select("region", "node", "copies")

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from planwright.llm import bloom, frames
+from planwright.llm import bloom, frames, metric_join
 from planwright.llm.frames import SLICE_BYTES
 from planwright.llm.metric_join import MetricJoin
 from planwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -138,3 +138,31 @@ def test_document_without_an_id_bridges_two_others_within_one_slice(spark):
     docs = table(spark, "documents", rows).coalesce(1)
     groups = near_duplicate_groups(docs).select("doc_id", "component_id", "n_links", "is_first")
     assert_rows(groups, [(1, 1, 1, True), (None, 1, 2, False), (2, 1, 1, False)])
+
+
+def test_sets_of_a_large_region_are_not_shuffled_once_per_tile(spark, monkeypatch):
+    chance = random.Random(2)
+    sets = [set(chance.sample(range(100), chance.randint(84, 99))) for _ in range(150)]
+    rows = [(0, node, 1, len(found), sorted(found)) for node, found in enumerate(sets)]
+    members = spark.createDataFrame(
+        rows, "region long, node long, copies long, size long, shingles array<long>"
+    )
+    grouping, shuffled = type(members.groupBy()), []
+    apply_in_arrow = grouping.applyInArrow
+
+    def counting(groups, *arguments):
+        shuffled.append(sum(row["count"] for row in groups.count().collect()))
+        return apply_in_arrow(groups, *arguments)
+
+    monkeypatch.setattr(grouping, "applyInArrow", counting)
+    monkeypatch.setattr(metric_join, "WAVE_VALUES", 700, raising=False)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = MetricJoin(85, tile_sets=10).links(members).collect()
+    assert max(shuffled) <= 3 * len(sets)
+
+    links, counted = all_links(sets, 85), Counter()
+    for row in found:
+        counted[row.node] += row.n_links
+    assert counted == Counter(node for node, _ in links)
+    forest = [(row.node, row.root) for row in found]
+    assert least_reached(len(sets), forest) == least_reached(len(sets), links)
