@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from planwright.llm import arrays
 from planwright.llm.frames import slices
 from planwright.operators.components import connected_components
-from planwright.operators.joins import lookup
 
 BUCKET_SHINGLES = 2_000_000
 MIN_BUCKETS = 64
@@ -83,26 +82,90 @@ def neighbourhoods(sets: DataFrame, min_percent: int) -> DataFrame:
     """Map each ``node`` to a ``region`` that holds all its partners. Some without any are left out.
 
     Shingles are ordered by how many sets hold them and then by the first of those, their leader.
-    Partners share a shingle in their prefixes, and so both are tied to that shingle's leader.
+    Partners have their rarest common shingle in both their prefixes, and no more in common than the
+    suffix from there on. So sets are tied only by a rank in the prefix of each, and only if their
+    sizes fit. A phrase that unrelated texts share by chance seldom passes both tests.
     """
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = (
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
-        .where(F.col("holders") > 1)
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("leader"))
+    size, rank = F.col("size"), ("holders", "leader")
+    commonest_first = Window.partitionBy("node").orderBy(*map(F.desc, rank))
+    by_size = Window.partitionBy(*rank).orderBy("size", "node")
+    # The size of the largest possible partner, times ``min_percent``.
+    reach = (100 + min_percent) * F.col("suffix") - min_percent * size
+    reached = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     ties = (
-        lookup(postings, shared, ["shingle"], "inner")
-        .groupBy("node", "size", "holders", "leader")
-        .count()
+        _ranked_shingles(sets)
+        .repartition("node")
+        .groupBy("node", "size", *rank)
+        .agg(F.sum("count").alias("count"))
         .withColumn("suffix", F.sum("count").over(commonest_first))
-        .where(100 * F.col("suffix") >= min_percent * F.col("size"))
+        .where(100 * F.col("suffix") >= min_percent * size)
+        .withColumn("gap", reached < min_percent * size)
+        .withColumn("run", F.count_if("gap").over(by_size))
+        .select("node", F.min("node").over(Window.partitionBy(*rank, "run")).alias("first"))
     )
-    stars = connected_components(ties.select("node", "leader"))
+    stars = connected_components(ties)
     return stars.union(stars.select("root", "root").distinct()).toDF("node", "region")
 
 
+def _ranked_shingles(sets: DataFrame) -> DataFrame:
+    """Partial counts of each set's shared shingles, by their ``holders`` and ``leader``.
+
+    The hashes travel once, 32 bits of each, in packed rows. Shingles that collide get the same
+    rank, which is still one order for all sets.
+    """
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    n_buckets = max(MIN_BUCKETS, math.ceil(total / BUCKET_SHINGLES))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            hashes = batch["shingles"].flatten().to_numpy()
+            owners = arrays.owners_of(arrays.offsets_of(batch["size"].to_numpy()))
+            keys = (hashes >> 32) % n_buckets * len(batch) + owners
+            order = np.argsort(keys)
+            runs = arrays.run_offsets(keys[order])
+            buckets, owners = np.divmod(keys[order][runs[:-1]], len(batch))
+            rows = arrays.run_offsets(buckets)
+            yield pa.record_batch(
+                {
+                    "bucket": buckets[rows[:-1]],
+                    "hashes": pa.ListArray.from_arrays(runs[rows], hashes[order].astype(np.int32)),
+                    "nodes": pa.ListArray.from_arrays(rows, batch["node"].take(owners)),
+                    "sizes": pa.ListArray.from_arrays(rows, batch["size"].take(owners)),
+                    "run_lengths": pa.ListArray.from_arrays(rows, np.diff(runs).astype(np.int32)),
+                }
+            )
+
+    packed = (
+        "bucket long, hashes array<int>, "
+        "nodes array<long>, sizes array<long>, run_lengths array<int>"
+    )
+    return (
+        sets.select("node", "size", "shingles")
+        .mapInArrow(deal, packed)
+        .groupBy("bucket")
+        .applyInArrow(_count_ranks, "node long, size long, holders long, leader long, count long")
+    )
+
+
+def _count_ranks(bucket: pa.Table) -> pa.Table:
+    hashes, nodes, sizes, run_lengths = (
+        pc.list_flatten(bucket[name]).to_numpy()
+        for name in ("hashes", "nodes", "sizes", "run_lengths")
+    )
+    nodes, firsts, places = np.unique(nodes, return_index=True, return_inverse=True)
+    order = np.argsort(hashes)
+    owners, runs = np.repeat(places, run_lengths)[order], arrays.run_offsets(hashes[order])
+    holders, leaders = np.diff(runs), np.minimum.reduceat(owners, runs[:-1])
+    ranks, numbers = np.unique(holders * len(nodes) + leaders, return_inverse=True)
+    keys = np.repeat(numbers, holders) * len(nodes) + owners
+    keys, counts = np.unique(keys[np.repeat(holders > 1, holders)], return_counts=True)
+
+    numbers, owners = np.divmod(keys, len(nodes))
+    holders, leaders = np.divmod(ranks[numbers], len(nodes))
+    columns = [nodes[owners], sizes[firsts][owners], holders, nodes[leaders], counts]
+    return pa.table(columns, ["node", "size", "holders", "leader", "count"])
+
+
 def _packed(
     hashes: np.ndarray, owners: np.ndarray, doc_ids: pa.Array, n_buckets: int
 ) -> pa.RecordBatch:

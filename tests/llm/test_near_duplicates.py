@@ -8,6 +8,7 @@ from planwright.llm import bloom, frames, metric_join
 from planwright.llm.frames import SLICE_BYTES
 from planwright.llm.metric_join import MetricJoin
 from planwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from planwright.llm.shingles import neighbourhoods
 from planwright.session import session_settings
 from planwright.sources.scratch import materialize
 from tests.compare import assert_rows
@@ -166,3 +167,30 @@ def test_sets_of_a_large_region_are_not_shuffled_once_per_tile(spark, monkeypatc
     assert counted == Counter(node for node, _ in links)
     forest = [(row.node, row.root) for row in found]
     assert least_reached(len(sets), forest) == least_reached(len(sets), links)
+
+
+def test_phrases_shared_by_chance_do_not_merge_neighbourhoods(spark):
+    sets = []
+    for group in range(30):
+        text = set(range(1000 * group, 1000 * group + 100))
+        sets += [text | {1000 * group + 500 + copy} for copy in range(2)]
+    # Each near copy of one more text borrows a shingle from another of the pairs.
+    sets += [set(range(-100, 0)) | {1000 * group} for group in range(30)]
+    rows = [(node, len(found), sorted(found)) for node, found in enumerate(sets)]
+    members = spark.createDataFrame(rows, "node long, size long, shingles array<long>")
+    expected = [(node, min(node - node % 2, 60)) for node in range(len(sets))]
+    assert_rows(neighbourhoods(members, 85), expected)
+
+
+@pytest.mark.parametrize("percent", [85, 50])
+def test_no_link_leaves_its_neighbourhood(spark, percent):
+    chance, sets = random.Random(percent), []
+    for _ in range(150):
+        # Some of the hashes differ only in bits that are not sent.
+        text = [chance.getrandbits(31) for _ in range(17)]
+        text += [value - 2**62 for value in text[:3]]
+        sets += [set(chance.sample(text, chance.choice([10, 16, 17, 18, 20]))) for _ in range(3)]
+    rows = [(node, len(found), sorted(found)) for node, found in enumerate(sets)]
+    members = spark.createDataFrame(rows, "node long, size long, shingles array<long>")
+    regions, links = dict(neighbourhoods(members, percent).collect()), all_links(sets, percent)
+    assert links and all(regions[node] == regions[partner] for node, partner in links)
