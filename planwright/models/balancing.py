@@ -1,10 +1,12 @@
 """Bending landed targets towards the promoted category mix, by iterative proportional fitting."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.periods import is_future
-from planwright.operators.joins import lookup
+from planwright.operators.joins import lookup, matched, unmatched
 from planwright.sources import schemas
 from planwright.sources.scratch import materialize
 from planwright.sources.warehouse import read_table
@@ -13,14 +15,16 @@ CELL = ["snapshot_period", "customer", "category_code"]
 CUSTOMER = ["customer", "snapshot_period"]
 CATEGORY = ["category_code", "snapshot_period"]
 PASSES = 20
+TASK_CELLS = 3_000_000
 
 
 def balance_mix(landing: DataFrame, integrated: DataFrame, passes: int = PASSES) -> DataFrame:
     """Scale the positive cells to their category's goal and then their customer's, repeatedly.
 
     A category's goal is its promoted value, or its landed value if that is not positive. A
-    customer's goal is its landed value, which every pass restores. The cells are written once and
-    stay fixed; a pass only computes one factor per category and one per customer.
+    customer's goal is its landed value, which every pass restores. Snapshots do not affect each
+    other, so one of up to ``TASK_CELLS`` is shuffled once and takes all its passes in a task.
+    Larger ones are spread over the cluster, at two joins a pass.
     """
     landed = (
         landing.where(is_future())
@@ -31,6 +35,37 @@ def balance_mix(landing: DataFrame, integrated: DataFrame, passes: int = PASSES)
     )
     promoted = integrated.groupBy(*CATEGORY).agg(F.sum("gsv").cast("double").alias("promoted"))
     cells = materialize(lookup(landed, promoted.where(F.col("promoted") > 0), CATEGORY))
+    snapshot = ["snapshot_period"]
+    large = materialize(cells.groupBy(*snapshot).count().where(F.col("count") > TASK_CELLS))
+    if large.isEmpty():
+        return _balance_in_tasks(cells, passes)
+    in_tasks = _balance_in_tasks(unmatched(cells, F.broadcast(large), snapshot), passes)
+    return in_tasks.union(_balance_by_joins(matched(cells, F.broadcast(large), snapshot), passes))
+
+
+def _balance_in_tasks(cells: DataFrame, passes: int) -> DataFrame:
+    kept = [*CELL, "landed_gsv"]
+
+    def balance(snapshot: pa.Table) -> pa.Table:
+        category, customer = (
+            snapshot[key].combine_chunks().dictionary_encode().indices.to_numpy()
+            for key in ("category_code", "customer")
+        )
+        values, promoted = snapshot["value"].to_numpy(), snapshot["promoted"].to_numpy()
+        category_goals, customer_goals = (np.bincount(key, values) for key in (category, customer))
+        planned = ~np.isnan(promoted)
+        category_goals[category[planned]] = promoted[planned]
+        for key, goals in [(category, category_goals), (customer, customer_goals)] * passes:
+            values = values * (goals / np.bincount(key, values))[key]
+        return snapshot.select(kept).append_column("balanced_gsv", pa.array(values))
+
+    cells = cells.withColumn("value", F.col("landed_gsv").cast("double"))
+    schema = cells.select(*kept, F.col("value").alias("balanced_gsv")).schema
+    return cells.groupBy("snapshot_period").applyInArrow(balance, schema)
+
+
+def _balance_by_joins(cells: DataFrame, passes: int) -> DataFrame:
+    """The cells stay fixed; a pass only computes one factor per category and one per customer."""
     value = F.col("landed_gsv").cast("double")
 
     def factors(weighted: DataFrame, keys: list[str], goal: Column) -> DataFrame:
