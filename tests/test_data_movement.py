@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from planwright.models import balancing
+from planwright.session import shared_setting
 from planwright.sources.schemas import TARGET_INTEGRATED, TARGET_LANDING
 from planwright.sources.warehouse import Warehouse
-from tests.builders import line
+from planwright.streaming import targets
+from tests.builders import line, price
 from tests.compare import assert_rows, plan_of, rows_of
 
 
@@ -23,6 +25,12 @@ def writes(monkeypatch) -> dict[str, str]:
     return plans
 
 
+def shuffles_into(table: str, writes: dict[str, str]) -> set[int]:
+    """How many shuffles each write of a stored table makes."""
+    plans = [plan for path, plan in writes.items() if f"/{table}/data/" in path]
+    return {plan.count("Exchange hashpartitioning") for plan in plans}
+
+
 def test_only_oversized_snapshots_are_written_in_every_balancing_pass(
     spark, tables, writes, monkeypatch
 ):
@@ -41,3 +49,21 @@ def test_only_oversized_snapshots_are_written_in_every_balancing_pass(
     monkeypatch.setattr(balancing, "TASK_CELLS", 3)
     assert_rows(balancing.balance_mix(*inputs), in_tasks)
     assert len(writes) > 2 * balancing.PASSES
+
+
+def test_streamed_rows_are_not_shuffled_to_be_stored(spark, tables, writes):
+    landed = [line(), line(snapshot_period="2024P08"), line(customer=None)]
+    data_dir = tables(target_landing=landed, product_price=[price(4)])
+    assert_rows(targets.replay_promotion(spark, data_dir).select("volume"), [(50.0,)] * 2)
+    assert shuffles_into("target_streamed", writes) == {0}
+    assert shuffles_into("target_not_promoted", writes) == {0}
+
+
+def test_setting_of_overlapping_writes_lasts_until_the_last_one_ends(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    first = shared_setting(spark, name, "5")
+    first.__enter__()
+    with shared_setting(spark, name, "5"):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name, None) is None
