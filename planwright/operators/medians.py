@@ -6,12 +6,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planwright.functions.amounts import magnitude
-from planwright.operators.joins import lookup
-from planwright.sources.scratch import broadcast_if_few
+from planwright.functions.amounts import magnitude, sum_or_zero
+from planwright.operators.joins import lookup, matched, unmatched
+from planwright.operators.spreading import spread
+from planwright.sources.scratch import broadcast_if_few, materialize
 
 # A band is about 5% wide.
 MAGNITUDES_PER_BAND = 50
+WINDOW_ROWS = 100_000
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -44,9 +46,32 @@ def group_medians(rows: DataFrame, keys: Sequence[str], amount: str, name: str)
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add ``group_rows`` and the group's median to each row, however large the group."""
-    medians = broadcast_if_few(group_medians(rows, keys, amount, name))
-    return lookup(rows.drop("group_rows"), medians, keys)
+    """Add ``group_rows`` and the group's median to each row, however large the group.
+
+    Groups of up to ``WINDOW_ROWS`` are ranked in a window, which moves their rows only once.
+    Larger ones are counted in bands, and their few medians are broadcast to the rows.
+    """
+    rows, count = rows.drop("group_rows"), F.col("count")
+    sizes = materialize(rows.groupBy(*keys).count())
+    ranked = sum_or_zero(F.when(count <= WINDOW_ROWS, count))
+    n_ranked, n_large = sizes.agg(ranked, F.count_if(count > WINDOW_ROWS)).first()
+    if not n_large:
+        return _with_ranked_median(spread(rows, keys, n_ranked), keys, amount, name)
+
+    large = F.broadcast(sizes.where(count > WINDOW_ROWS))
+    few, many = spread(unmatched(rows, large, keys), keys, n_ranked), matched(rows, large, keys)
+    medians = broadcast_if_few(group_medians(many, keys, amount, name))
+    return _with_ranked_median(few, keys, amount, name).unionByName(lookup(many, medians, keys))
+
+
+def _with_ranked_median(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(amount)
+    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank = F.col("_median_rank")
+    middle = F.when(_covers_middle(rank, rank), F.col(amount))
+    places = {"group_rows": F.count("*").over(group), "_median_rank": F.row_number().over(ordered)}
+    median = _midpoint(F.min(middle).over(group), F.max(middle).over(group))
+    return rows.withColumns(places).withColumn(name, median).drop("_median_rank")
 
 
 def _covers_middle(first: Column, last: Column) -> Column:

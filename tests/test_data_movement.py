@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from planwright.models import balancing
-from planwright.session import shared_setting
+from planwright.operators import medians
+from planwright.reports.quality import target_outliers
+from planwright.session import session_settings, shared_setting
 from planwright.sources.schemas import TARGET_INTEGRATED, TARGET_LANDING
 from planwright.sources.warehouse import Warehouse
 from planwright.streaming import targets
@@ -67,3 +69,20 @@ def test_setting_of_overlapping_writes_lasts_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "5"
     assert spark.conf.get(name, None) is None
+
+
+def test_outliers_take_one_shuffle_and_do_not_depend_on_group_size(spark, tables, monkeypatch):
+    amounts = {"C1": [*range(1, 9), 900], None: [*range(1, 12), 700]}
+    landed = [line(customer=key, gsv=gsv) for key, values in amounts.items() for gsv in values]
+    data_dir = tables(target_landing=landed)
+    columns = ["customer", "gsv", "median_gsv", "mad"]
+    expected = [("C1", 900, 5.0, 2.0), (None, 700, 6.5, 3.0)]
+    monkeypatch.setattr("planwright.sources.scratch.BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = target_outliers(spark, data_dir)
+        assert plan_of(found).count("Exchange") == 1
+        assert_rows(found.select(columns), expected)
+
+    for limit in (10, 0):
+        monkeypatch.setattr(medians, "WINDOW_ROWS", limit)
+        assert_rows(target_outliers(spark, data_dir).select(columns), expected)

@@ -145,6 +145,11 @@ def test_medians_are_exact(spark):
     assert_rows(found, expected)
 
 
+def test_medians_of_groups_too_large_for_a_window_are_exact(spark, monkeypatch):
+    monkeypatch.setattr("planwright.operators.medians.WINDOW_ROWS", 0)
+    test_medians_are_exact(spark)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     names = [f"n{number:04d}" for number in range(400)]
     random.Random(6).shuffle(names)
