@@ -82,6 +82,20 @@ def prices_for(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return matched(prices, F.broadcast(customers), ["customer"])
 
 
+def with_prices(
+    lines: DataFrame, prices: DataFrame, rules: PromotionRules = PROMOTION
+) -> DataFrame:
+    """Add the ``price`` to the priced lines, once for each entry of the list under their key.
+
+    A long list is never broadcast. It takes a few bytes a row on disk, so by its size Spark would
+    gather millions of rows in one process.
+    """
+    if prices.count() > BROADCAST_ROWS:
+        prices = prices.hint("merge")
+    key = {name: F.col(name) for name in PRICE_KEY}
+    return _attach(lines, is_priced(rules), prices, key, "price", rules, unhashed="period")
+
+
 def promote(
     landing: DataFrame, prices: DataFrame, shares: DataFrame, rules: PromotionRules = PROMOTION
 ) -> DataFrame:
@@ -90,10 +104,8 @@ def promote(
     A line without a price or share is kept with nulls, so that the gap stays visible. A repeated
     price or share key repeats the line.
     """
-    price_key = {name: F.col(name) for name in PRICE_KEY}
     share_key = {"snapshot_period": F.col("snapshot_period"), "share_period": share_period()}
-    lines = landing.where(is_promoted(rules))
-    lines = _attach(lines, is_priced(rules), prices, price_key, "price", rules)
+    lines = with_prices(landing.where(is_promoted(rules)), prices, rules)
     shares = shares.where(is_split(rules))
     lines = _attach(lines, is_split(rules), shares, share_key, "share", rules)
 
@@ -123,14 +135,21 @@ def _attach(
     key: dict[str, Column],
     value: str,
     rules: PromotionRules,
+    unhashed: str | None = None,
 ) -> DataFrame:
-    """Left-join ``value`` to the lines it applies to, so repeated keys multiply no others."""
+    """Left-join ``value`` to the lines it applies to, so repeated keys multiply no others.
+
+    The key column ``unhashed`` must match too, but is tested as a range, so rows are not shuffled
+    by it. Lines that differ in little else then stay neighbours, and compress far better.
+    """
     aliases = {name: f"_{value}_{name}" for name in key}
     texts = {name for name, kind in table.dtypes if kind == "string"}
 
     def same(name: str) -> Column:
         ours, theirs = key[name], F.col(aliases[name])
-        return compared(ours, rules) == compared(theirs, rules) if name in texts else ours == theirs
+        if name in texts:
+            ours, theirs = compared(ours, rules), compared(theirs, rules)
+        return ours.between(theirs, theirs) if name == unhashed else ours == theirs
 
     entries = table.select(*key, value).withColumnsRenamed(aliases)
     return lines.join(entries, [applies, *map(same, key)], "left").drop(*aliases.values())

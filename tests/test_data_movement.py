@@ -1,10 +1,13 @@
 """How often jobs shuffle, sort and write their rows, which decides their cost on large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from planwright.models import balancing
 from planwright.operators import medians
+from planwright.plans.promote import promote_case_blind
 from planwright.reports.quality import target_outliers
 from planwright.session import session_settings, shared_setting
 from planwright.sources.schemas import TARGET_INTEGRATED, TARGET_LANDING
@@ -86,3 +89,17 @@ def test_outliers_take_one_shuffle_and_do_not_depend_on_group_size(spark, tables
     for limit in (10, 0):
         monkeypatch.setattr(medians, "WINDOW_ROWS", limit)
         assert_rows(target_outliers(spark, data_dir).select(columns), expected)
+
+
+def test_long_price_list_is_joined_without_parting_a_products_periods(
+    warehouse_of, writes, monkeypatch
+):
+    monkeypatch.setattr("planwright.operators.promotion.BROADCAST_ROWS", 1)
+    landed = [line(), line("2024P11"), line("2024P12"), line("2024P13", period=None)]
+    listed = [price(4, "2024p10", customer="c1"), price(5, "2024P11"), price(8, period=None)]
+    promoted = promote_case_blind(warehouse_of(target_landing=landed, product_price=listed))
+    expected = [("P10", 50.0), ("P11", 40.0), ("P12", None), (None, None)]
+    assert_rows(promoted.select("period", "volume"), expected)
+
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*category_code.*", [*writes.values()][-1])
+    assert len(shuffles) == 2 and not any("period" in keys for keys in shuffles)
