@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from planwright.models import balancing
 from planwright.operators import medians
+from planwright.plans.backfill import rehearse_backfill
 from planwright.plans.promote import promote_case_blind
 from planwright.reports.quality import target_outliers
 from planwright.session import session_settings, shared_setting
@@ -103,3 +104,12 @@ def test_long_price_list_is_joined_without_parting_a_products_periods(
 
     shuffles = re.findall(r"Exchange hashpartitioning\(.*category_code.*", [*writes.values()][-1])
     assert len(shuffles) == 2 and not any("period" in keys for keys in shuffles)
+
+
+def test_backfill_shuffles_only_the_two_sides_of_the_price_join(spark, tables, writes, monkeypatch):
+    monkeypatch.setattr("planwright.operators.promotion.BROADCAST_ROWS", 0)
+    landed = [line(), line(snapshot_period="2024P08")]
+    rebuilt = rehearse_backfill(spark, tables(target_landing=landed, product_price=[price(4)]))
+    assert_rows(rebuilt.select("volume"), [(50.0,)] * 2)
+    assert shuffles_into("target_rebuilt", writes) == {2}
+    assert not any("REBALANCE" in plan for plan in writes.values())
