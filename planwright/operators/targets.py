@@ -21,6 +21,9 @@ LINE = [
     "target_period",
 ]
 
+# The lines of one product in one snapshot. They land together, and compress best if they stay so.
+SERIES = [name for name in LINE if name != "target_period"]
+
 # What one planned value is about, whichever snapshot states it.
 CELL = ["pillar", "customer", "category_code", "target_period"]
 

@@ -8,10 +8,11 @@ from planwright.functions.logic import holds
 from planwright.functions.periods import is_future
 from planwright.operators.joins import matched
 from planwright.operators.promotion import fate, is_promoted, prices_for, promote
-from planwright.operators.targets import LINE
+from planwright.operators.spreading import spread
+from planwright.operators.targets import LINE, SERIES
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
-from planwright.sources.scratch import broadcast_if_few, materialize
+from planwright.sources.scratch import BROADCAST_ROWS, materialize
 from planwright.sources.stored import Batch
 from planwright.sources.warehouse import Warehouse
 from planwright.streaming.feed import Feed
@@ -60,9 +61,15 @@ def replay_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def versions_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The known versions of just the lines that arrived. Lines are matched by their digests."""
+    """The known versions of the lines that arrived, and maybe others. Digests match the lines.
+
+    If too many arrived to broadcast, all are returned: picking some out would take a shuffle of
+    all, which is as much as comparing them costs.
+    """
+    if arrived.count() > BROADCAST_ROWS:
+        return known
     digest = row_digest(LINE).alias("digest")
-    wanted = broadcast_if_few(arrived.select(digest).distinct())
+    wanted = F.broadcast(materialize(arrived.select(digest).distinct()))
     return matched(known.select("*", digest), wanted, ["digest"]).drop("digest")
 
 
@@ -73,7 +80,7 @@ def find_line_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     old = known.select(*LINE, version.alias("before"), version.alias("after"))
     new = arrived.select(*LINE, version.alias("after"))
     return (
-        old.unionByName(new, allowMissingColumns=True)
+        spread(old.unionByName(new, allowMissingColumns=True), SERIES)
         .groupBy(*LINE)
         .agg(F.max(before).alias("before"), F.max(after).alias("after"))
         .where(~before.eqNullSafe(after))

@@ -31,12 +31,24 @@ def writes(monkeypatch) -> dict[str, str]:
     return plans
 
 
+@pytest.fixture
+def ten_rows_a_task(monkeypatch) -> None:
+    monkeypatch.setattr("planwright.operators.spreading.TASK_ROWS", 10)
+
+
 def shuffles_into(table: str, writes: dict[str, str]) -> set[int]:
     """How many shuffles each write of a stored table makes."""
     plans = [plan for path, plan in writes.items() if f"/{table}/data/" in path]
     return {plan.count("Exchange hashpartitioning") for plan in plans}
 
 
+def assert_dealt_out_ungrouped(plan: str, tasks: int) -> None:
+    """No scan sorts or groups its whole split, and the rows go to so many tasks."""
+    (shuffle,) = re.finditer(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM.*", plan)
+    assert int(shuffle[1]) == tasks
+    assert not re.search("Aggregate|Sort", plan[shuffle.end() :].split("FileScan")[0])
+
+
 def test_only_oversized_snapshots_are_written_in_every_balancing_pass(
     spark, tables, writes, monkeypatch
 ):
@@ -113,3 +125,19 @@ def test_backfill_shuffles_only_the_two_sides_of_the_price_join(spark, tables, w
     assert_rows(rebuilt.select("volume"), [(50.0,)] * 2)
     assert shuffles_into("target_rebuilt", writes) == {2}
     assert not any("REBALANCE" in plan for plan in writes.values())
+
+
+def test_large_batch_meets_the_known_lines_in_one_shuffle(
+    warehouse_of, ten_rows_a_task, monkeypatch
+):
+    monkeypatch.setattr(targets, "BROADCAST_ROWS", 2)
+    earlier = [line(customer=f"C{number}", gsv=10) for number in range(27)]
+    later = [line(gsv=15), line(customer="C2", gsv=1), line(customer=None, gsv=7)]
+    known, arrived = (
+        warehouse_of(target_landing=rows).read(TARGET_LANDING) for rows in (earlier, later)
+    )
+    changes = targets.find_line_changes(targets.versions_of(known, arrived), arrived)
+    assert plan_of(changes).count("Exchange") == 1
+    assert_dealt_out_ungrouped(plan_of(changes), tasks=3)
+    expected = [("C1", 0, 5), (None, 1, 7)]
+    assert_rows(changes.select("customer", "lines_added", "gsv_added"), expected)
