@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from planwright import example
 from planwright.arguments import require
 from planwright.functions.times import instant
-from planwright.operators.targets import LINE
+from planwright.operators.spreading import spread
+from planwright.operators.targets import LINE, SERIES
 from planwright.sources import schemas
 from planwright.sources.location import Location
 from planwright.sources.schemas import TARGET_LANDING
@@ -30,7 +31,7 @@ def merge_versions(current: DataFrame, landed: DataFrame) -> DataFrame:
     """
     arrivals = CURRENT_LINES.conform(landed.withColumn("versions", F.lit(1)))
     return (
-        current.unionByName(arrivals)
+        spread(current.unionByName(arrivals), SERIES)
         .groupBy(*LINE)
         .agg(
             F.max(F.struct("insert_time", "gsv", "volume")).alias("newest"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from planwright.models import balancing
 from planwright.operators import medians
 from planwright.plans.backfill import rehearse_backfill
+from planwright.plans.corrections import merge_corrections
 from planwright.plans.promote import promote_case_blind, rehearse_stale_refresh
 from planwright.reports.quality import target_outliers
 from planwright.session import session_settings, shared_setting
@@ -149,3 +150,14 @@ def test_refresh_stores_its_copy_and_its_result_without_a_shuffle(spark, tables,
     refreshed = rehearse_stale_refresh(spark, data_dir)
     assert_rows(refreshed.select("pillar", "volume"), [("KA_1", 50.0), ("KA_2", 9.0)])
     assert shuffles_into("target_integrated", writes) == {0}
+
+
+def test_corrections_are_shuffled_once_and_not_sorted_before(
+    spark, tables, writes, ten_rows_a_task
+):
+    landed = [line(customer=f"C{number % 2}", gsv=number) for number in range(30)]
+    warehouse = Warehouse.scratch(spark, tables(target_landing=landed))
+    current = merge_corrections(warehouse, warehouse.read(TARGET_LANDING), "all")
+    assert_rows(current.select("customer", "gsv", "versions"), [("C0", 28, 15), ("C1", 29, 15)])
+    assert shuffles_into("target_current", writes) == {1}
+    assert_dealt_out_ungrouped([*writes.values()][-1], tasks=3)
