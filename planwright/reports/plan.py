@@ -9,6 +9,7 @@ from planwright.operators.calendar import label_dates
 from planwright.operators.joins import lookup
 from planwright.operators.ordering import running
 from planwright.operators.promotion import landed_customer
+from planwright.operators.spreading import spread
 from planwright.operators.targets import closed_values
 from planwright.rules import PERIODS_PER_YEAR
 from planwright.sources import schemas
@@ -31,7 +32,8 @@ def roll_up(integrated: DataFrame) -> DataFrame:
     }
     depth = len(HIERARCHY) - F.bit_count(F.grouping_id())
     return (
-        integrated.groupBy(*periods, *HIERARCHY)
+        spread(integrated, ["snapshot_period", *HIERARCHY])
+        .groupBy(*periods, *HIERARCHY)
         .agg(*(total.alias(name) for name, total in measures.items()))
         .groupingSets(levels, *periods, *HIERARCHY)
         .agg(depth.alias("depth"), *(F.sum(name).alias(name) for name in measures))

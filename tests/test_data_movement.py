@@ -10,6 +10,7 @@ from planwright.operators import medians
 from planwright.plans.backfill import rehearse_backfill
 from planwright.plans.corrections import merge_corrections
 from planwright.plans.promote import promote_case_blind, rehearse_stale_refresh
+from planwright.reports.plan import target_rollup
 from planwright.reports.quality import target_outliers
 from planwright.session import session_settings, shared_setting
 from planwright.sources.schemas import TARGET_INTEGRATED, TARGET_LANDING
@@ -161,3 +162,11 @@ def test_corrections_are_shuffled_once_and_not_sorted_before(
     assert_rows(current.select("customer", "gsv", "versions"), [("C0", 28, 15), ("C1", 29, 15)])
     assert shuffles_into("target_current", writes) == {1}
     assert_dealt_out_ungrouped([*writes.values()][-1], tasks=3)
+
+
+@pytest.mark.parametrize("count", [20, 60])
+def test_rollup_takes_more_tasks_for_more_rows(spark, tables, ten_rows_a_task, count):
+    stored = [line(customer=f"C{number}") for number in range(count)]
+    totals = target_rollup(spark, tables(target_integrated=stored))
+    assert_dealt_out_ungrouped(plan_of(totals), tasks=count // 10)
+    assert_rows(totals.where("depth < 2").select("row_count", "gsv"), [(count, 200 * count)] * 2)
