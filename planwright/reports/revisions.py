@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.amounts import ratio, sum_or_zero
 from planwright.functions.periods import ordinal
+from planwright.operators.spreading import spread
 from planwright.operators.targets import CELL, plans_with_outcomes, well_dated
 from planwright.sources import schemas
 from planwright.sources.warehouse import read_table
@@ -47,14 +48,18 @@ def compare_snapshots(landing: DataFrame) -> DataFrame:
     grouping serves all pairs of snapshots.
     """
     is_old = F.col("is_old")
-    sides = (
-        well_dated(landing)
-        .withColumn("is_old", F.explode(F.lit([False, True])))
-        .withColumn("number", ordinal("snapshot_period") + is_old.cast("int"))
-    )
+
+    def sides(lines: DataFrame) -> DataFrame:
+        return (
+            well_dated(lines)
+            .withColumn("is_old", F.explode(F.lit([False, True])))
+            .withColumn("number", ordinal("snapshot_period") + is_old.cast("int"))
+        )
+
     newer = F.max(F.when(~is_old, F.col("snapshot_period")))
     compared = (
-        sides.select("number", "is_old", "snapshot_period")
+        sides(landing.select("snapshot_period", "target_period").distinct())
+        .select("number", "is_old", "snapshot_period")
         .distinct()
         .groupBy("number")
         .agg(newer.alias("snapshot_period"), F.count("*").alias("sides"))
@@ -63,7 +68,8 @@ def compare_snapshots(landing: DataFrame) -> DataFrame:
 
     amount, old, new = F.zeroifnull("gsv"), F.col("old"), F.col("new")
     cells = (
-        sides.where(ordinal("target_period") > F.col("number"))
+        sides(spread(landing, ["pillar", "customer", "category_code"]))
+        .where(ordinal("target_period") > F.col("number"))
         .groupBy("number", *CELL)
         .agg(
             F.sum(F.when(is_old, amount)).alias("old"),

@@ -12,6 +12,7 @@ from planwright.plans.corrections import merge_corrections
 from planwright.plans.promote import promote_case_blind, rehearse_stale_refresh
 from planwright.reports.plan import target_rollup
 from planwright.reports.quality import target_outliers
+from planwright.reports.revisions import snapshot_revisions
 from planwright.session import session_settings, shared_setting
 from planwright.sources.schemas import TARGET_INTEGRATED, TARGET_LANDING
 from planwright.sources.warehouse import Warehouse
@@ -170,3 +171,15 @@ def test_rollup_takes_more_tasks_for_more_rows(spark, tables, ten_rows_a_task, c
     totals = target_rollup(spark, tables(target_integrated=stored))
     assert_dealt_out_ungrouped(plan_of(totals), tasks=count // 10)
     assert_rows(totals.where("depth < 2").select("row_count", "gsv"), [(count, 200 * count)] * 2)
+
+
+@pytest.mark.parametrize("count", [10, 30])
+def test_revisions_take_more_tasks_for_more_rows(spark, tables, ten_rows_a_task, count):
+    landed = [
+        line(customer=f"C{number}", snapshot_period=snapshot)
+        for number in range(count)
+        for snapshot in ("2024P08", "2024P09")
+    ]
+    revisions = snapshot_revisions(spark, tables(target_landing=landed))
+    assert_dealt_out_ungrouped(plan_of(revisions), tasks=count // 5)
+    assert_rows(revisions.select("snapshot_period", "changed", "kept"), [("2024P09", 0, count)])
