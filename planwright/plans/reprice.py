@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwright.functions.amounts import volume_at
-from planwright.operators.joins import lookup
-from planwright.operators.promotion import is_priced, landed_customer
+from planwright.operators.promotion import is_priced, landed_customer, with_prices
 from planwright.sources import schemas
 from planwright.sources.schemas import PRICE_KEY
 from planwright.sources.warehouse import Warehouse
@@ -36,7 +35,7 @@ def restate_volumes(integrated: DataFrame, prices: DataFrame) -> DataFrame:
     as_landed = integrated.withColumns({"label": F.col("customer"), "customer": landed_customer()})
     restated = F.when(is_priced() & F.isnotnull("price"), volume_at(F.col("gsv"), F.col("price")))
     return (
-        lookup(as_landed, _agreed_prices(prices), PRICE_KEY)
+        with_prices(as_landed, _agreed_prices(prices))
         .withColumns({"volume": restated.otherwise(F.col("volume")), "customer": F.col("label")})
         .select(integrated.columns)
     )

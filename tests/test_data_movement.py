@@ -10,6 +10,7 @@ from planwright.operators import medians
 from planwright.plans.backfill import rehearse_backfill
 from planwright.plans.corrections import merge_corrections
 from planwright.plans.promote import promote_case_blind, rehearse_stale_refresh
+from planwright.plans.reprice import rehearse_repricing
 from planwright.reports.plan import target_rollup
 from planwright.reports.quality import target_outliers
 from planwright.reports.revisions import snapshot_revisions
@@ -183,3 +184,11 @@ def test_revisions_take_more_tasks_for_more_rows(spark, tables, ten_rows_a_task,
     revisions = snapshot_revisions(spark, tables(target_landing=landed))
     assert_dealt_out_ungrouped(plan_of(revisions), tasks=count // 5)
     assert_rows(revisions.select("snapshot_period", "changed", "kept"), [("2024P09", 0, count)])
+
+
+def test_repricing_with_a_short_list_shuffles_only_that_list(spark, tables, writes):
+    stored = [line(), line("2024P11"), line("2024P12")]
+    listed = [price(4), price(4), price(5, "2024P11"), price(8, "2024P11")]
+    repriced = rehearse_repricing(spark, tables(target_integrated=stored, product_price=listed))
+    assert_rows(repriced.select("period", "volume"), [("P10", 50.0), ("P11", 9.0), ("P12", 9.0)])
+    assert shuffles_into("target_integrated", writes) == {1}
