@@ -88,15 +88,14 @@ def _parse_uploads(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def _right_headers(records: DataFrame) -> DataFrame:
     """One row for each file that starts with the header, and whether its lines end in CR LF."""
-    first = F.min(F.struct("record", "raw_text", "snapshot_period")).alias("first")
+    starts = records.groupBy("file_name").agg(F.min("record").alias("record"))
     return (
-        records.groupBy("file_name")
-        .agg(first)
-        .where(F.translate("first.raw_text", '"\r\n\ufeff', "") == HEADER)
+        records.where(F.translate("raw_text", '"\r\n\ufeff', "") == HEADER)
+        .join(F.broadcast(starts), ["file_name", "record"])
         .select(
             "file_name",
-            F.col("first.record").alias("header"),
-            F.col("first.snapshot_period").endswith("\r").alias("crlf"),
+            F.col("record").alias("header"),
+            F.col("snapshot_period").endswith("\r").alias("crlf"),
         )
     )
 

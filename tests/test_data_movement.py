@@ -9,12 +9,14 @@ from planwright.models import balancing
 from planwright.operators import medians
 from planwright.plans.backfill import rehearse_backfill
 from planwright.plans.corrections import merge_corrections
+from planwright.plans.ingest import ingest_uploads
 from planwright.plans.promote import promote_case_blind, rehearse_stale_refresh
 from planwright.plans.reprice import rehearse_repricing
 from planwright.reports.plan import target_rollup
 from planwright.reports.quality import target_outliers
 from planwright.reports.revisions import snapshot_revisions
 from planwright.session import session_settings, shared_setting
+from planwright.sources.csv_files import csv_writer
 from planwright.sources.schemas import TARGET_INTEGRATED, TARGET_LANDING
 from planwright.sources.warehouse import Warehouse
 from planwright.streaming import targets
@@ -192,3 +194,12 @@ def test_repricing_with_a_short_list_shuffles_only_that_list(spark, tables, writ
     repriced = rehearse_repricing(spark, tables(target_integrated=stored, product_price=listed))
     assert_rows(repriced.select("period", "volume"), [("P10", 50.0), ("P11", 9.0), ("P12", 9.0)])
     assert shuffles_into("target_integrated", writes) == {1}
+
+
+def test_uploads_are_loaded_without_sorting_their_records(spark, warehouse_of, writes, tmp_path):
+    landed = warehouse_of(target_landing=[line(), line(gsv=None)]).read(TARGET_LANDING)
+    csv_writer(landed).save(str(tmp_path / "uploads"))
+    warehouse = Warehouse(spark, tmp_path / "tables")
+    loaded = ingest_uploads(warehouse, str(tmp_path / "uploads"))
+    assert_rows(loaded.select("gsv", "reject_reason"), [(200, None), (None, "missing_gsv")])
+    assert not any("Sort" in plan for plan in writes.values())
