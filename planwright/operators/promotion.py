@@ -1,13 +1,16 @@
 """Promotion: turning landed targets into rows of the integrated plan."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.amounts import volume_at
 from planwright.functions.periods import is_future, share_period
 from planwright.operators.joins import matched
+from planwright.operators.spreading import as_hash_tables
 from planwright.rules import PROMOTION, PromotionRules
-from planwright.sources.schemas import PRICE_KEY, TARGET_INTEGRATED
+from planwright.sources.schemas import PRICE_KEY, PRICE_PAIR, TARGET_INTEGRATED
 from planwright.sources.scratch import BROADCAST_ROWS, materialize
 
 
@@ -71,15 +74,17 @@ def landed_customer(rules: PromotionRules = PROMOTION) -> Column:
     return F.when(customer == rules.remainder_customer, rules.split_customer).otherwise(customer)
 
 
-def prices_for(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """The price list, cut down to the customers of ``lines`` if those are few.
+def prices_for(
+    lines: DataFrame, prices: DataFrame, keys: Sequence[str] = ("customer",)
+) -> DataFrame:
+    """The price list, cut down to the customers or other ``keys`` of ``lines`` if those are few.
 
     For one pillar or one batch of a stream, that saves shuffling nearly all of the list.
     """
-    customers = materialize(lines.select("customer").distinct())
-    if customers.count() > BROADCAST_ROWS:
+    needed = materialize(lines.select(*keys).distinct())
+    if needed.count() > BROADCAST_ROWS:
         return prices
-    return matched(prices, F.broadcast(customers), ["customer"])
+    return matched(prices, F.broadcast(needed), keys)
 
 
 def with_prices(
@@ -88,10 +93,11 @@ def with_prices(
     """Add the ``price`` to the priced lines, once for each entry of the list under their key.
 
     A long list is never broadcast. It takes a few bytes a row on disk, so by its size Spark would
-    gather millions of rows in one process.
+    gather millions of rows in one process. It is dealt out instead, and the lines stream past it.
     """
-    if prices.count() > BROADCAST_ROWS:
-        prices = prices.hint("merge")
+    if (count := prices.count()) > BROADCAST_ROWS:
+        hashed = [*(compared(name, rules) for name in PRICE_PAIR), "fiscal_year"]
+        prices = as_hash_tables(prices, hashed, count)
     key = {name: F.col(name) for name in PRICE_KEY}
     return _attach(lines, is_priced(rules), prices, key, "price", rules, unhashed="period")
 
@@ -105,7 +111,10 @@ def promote(
     price or share key repeats the line.
     """
     share_key = {"snapshot_period": F.col("snapshot_period"), "share_period": share_period()}
-    lines = with_prices(landing.where(is_promoted(rules)), prices, rules)
+    # A priced line's volume is derived anew, so the landed one need not travel to its price.
+    lines = landing.where(is_promoted(rules))
+    lines = lines.withColumn("volume", F.when(~is_priced(rules), F.col("volume")))
+    lines = with_prices(lines, prices, rules)
     shares = shares.where(is_split(rules))
     lines = _attach(lines, is_split(rules), shares, share_key, "share", rules)
 

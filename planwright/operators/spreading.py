@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 MIN_TASK_ROWS, TASK_ROWS = 20_000, 500_000
 
@@ -19,3 +19,13 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> Da
     busy = min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
     # With a single partition Spark forgets the keys, and would shuffle by them again.
     return rows.repartition(max(2, busy, math.ceil(count / TASK_ROWS)), *keys)
+
+
+def as_hash_tables(rows: DataFrame, keys: Sequence[Column | str], count: int) -> DataFrame:
+    """Prepare ``count`` rows for a join on ``keys`` in which each task holds a few of them.
+
+    The other side is shuffled to those tasks and streams past. It is never sorted, so it does not
+    spill however large it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(2, cores, math.ceil(count / TASK_ROWS)), *keys).hint("shuffle_hash")

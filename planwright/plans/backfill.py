@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.periods import is_label
 from planwright.operators.joins import unmatched
-from planwright.operators.promotion import promote
+from planwright.operators.promotion import is_promoted, prices_for, promote
 from planwright.sources import schemas
 from planwright.sources.schemas import SLICE, TARGET_LANDING
 from planwright.sources.scratch import materialize
@@ -45,8 +45,11 @@ def backfill_snapshots(
         periods, pending = pending[:periods_per_step], pending[periods_per_step:]
         in_step = _stored_under(periods)
 
+        # Both the steps and the price list grow with the history, so each takes only its periods.
+        lines = landing.where(in_step & is_promoted())
+        promoted = promote(lines, prices_for(lines, prices, ["fiscal_year", "period"]), shares)
+
         # A stop between the two writes leaves rows without a record, which a restart replaces.
-        promoted = promote(landing.where(in_step), prices, shares)
         rebuilt.replace(rebuilt.snapshot_partitions(*periods), promoted)
 
         written = rebuilt.read(rebuilt.snapshot_partitions(*periods)).select(*SNAPSHOT, F.lit(1))

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from planwright.models import balancing
-from planwright.operators import medians
-from planwright.plans.backfill import rehearse_backfill
+from planwright.operators import medians, promotion
+from planwright.plans.backfill import backfill_snapshots, rehearse_backfill
 from planwright.plans.corrections import merge_corrections
 from planwright.plans.ingest import ingest_uploads
 from planwright.plans.promote import promote_case_blind, rehearse_stale_refresh
@@ -133,6 +133,40 @@ def test_backfill_shuffles_only_the_two_sides_of_the_price_join(spark, tables, w
     assert not any("REBALANCE" in plan for plan in writes.values())
 
 
+@pytest.mark.parametrize("tasks_per_core", [1, 3])
+def test_backfill_streams_its_lines_unsorted_past_short_parts_of_a_long_price_list(
+    spark, tables, writes, ten_rows_a_task, monkeypatch, tasks_per_core
+):
+    monkeypatch.setattr(promotion, "BROADCAST_ROWS", 1)
+    tasks = tasks_per_core * max(2, spark.sparkContext.defaultParallelism)
+    listed = [price(5), *(price(4, customer=f"C{number}") for number in range(1, 10 * tasks))]
+    landed = [line(), line(customer="C2"), line(category_code=None), line(product_type="ancp")]
+    rebuilt = rehearse_backfill(spark, tables(target_landing=landed, product_price=listed))
+    expected = [("C1", 40.0), ("C1", 50.0), ("C2", 50.0), ("C1", None), ("C1", 9.0)]
+    assert_rows(rebuilt.select("customer", "volume"), expected)
+
+    (plan,) = (plan for path, plan in writes.items() if "/target_rebuilt/" in path)
+    assert "Sort" not in plan
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan) == [str(tasks)] * 2
+
+
+def test_each_backfill_step_takes_only_the_prices_of_its_periods(warehouse_of, monkeypatch):
+    taken, with_prices = [], promotion.with_prices
+
+    def noting(lines, prices, rules):
+        taken.append(sorted(row.period for row in prices.collect()))
+        return with_prices(lines, prices, rules)
+
+    monkeypatch.setattr(promotion, "with_prices", noting)
+    warehouse = warehouse_of(
+        target_landing=[line("2024P09", snapshot_period="2024P08"), line("2024P09"), line()],
+        product_price=[price(2, "2024P09"), price(4), price(5, "2024P11"), price(8, "2023P10")],
+    )
+    rebuilt = backfill_snapshots(warehouse, periods_per_step=1)
+    assert_rows(rebuilt.select("period", "volume"), [("P09", 100.0), ("P10", 50.0)])
+    assert taken == [["P09"], ["P10"]]
+
+
 def test_large_batch_meets_the_known_lines_in_one_shuffle(
     warehouse_of, ten_rows_a_task, monkeypatch
 ):
