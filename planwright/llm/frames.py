@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from planwright.llm.memory import release_freed_memory
 from planwright.sources.location import literal_path
 from planwright.sources.scratch import materialize
 
@@ -112,6 +113,7 @@ def with_computed(
         for batch in slices(batches, given[0]):
             results = compute(*batch.select(given).columns)
             arrays = [pa.array(values, kind) for values, kind in zip(results, kinds)]
+            release_freed_memory()
             yield pa.record_batch(batch.select(passed).columns + arrays, passed + added.names)
 
     output = StructType(numbered.select(*passed).schema.fields + added.fields)

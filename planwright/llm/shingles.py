@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from planwright.llm import arrays
 from planwright.llm.frames import slices
+from planwright.llm.memory import releasing
 from planwright.operators.components import connected_components
 
 BUCKET_SHINGLES = 2_000_000
@@ -72,7 +73,7 @@ def private_shingles(docs: DataFrame, width: int, radius: float, n_shingles: int
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(deal, packed)
         .groupBy("bucket")
-        .applyInArrow(_count_private, "doc_id long, n_private long")
+        .applyInArrow(releasing(_count_private), "doc_id long, n_private long")
         .groupBy("doc_id")
         .agg(F.sum("n_private").alias("n_private"))
     )
@@ -139,11 +140,12 @@ def _ranked_shingles(sets: DataFrame) -> DataFrame:
         "bucket long, hashes array<int>, "
         "nodes array<long>, sizes array<long>, run_lengths array<int>"
     )
+    counted = "node long, size long, holders long, leader long, count long"
     return (
         sets.select("node", "size", "shingles")
         .mapInArrow(deal, packed)
         .groupBy("bucket")
-        .applyInArrow(_count_ranks, "node long, size long, holders long, leader long, count long")
+        .applyInArrow(releasing(_count_ranks), counted)
     )
 
 

@@ -2,7 +2,7 @@
 
 A text is split into the pieces whose log scores have the highest sum. A character that no piece
 covers is spelled with byte pieces. Texts are not normalised, so decoding gives them back exactly.
-Nothing is shuffled: a task solves the distinct words of a slice of texts together, in NumPy.
+Nothing is shuffled: a task solves the distinct words of a slice of texts in groups, in NumPy.
 """
 
 from typing import NamedTuple
@@ -23,6 +23,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARKER = "▁"
 # What SentencePiece prints for an unknown id, and how far below the worst piece it scores one.
 UNKNOWN_TEXT, UNKNOWN_PENALTY = " ⁇ ", 10.0
+# The bytes of words that are searched together. Their lattice takes over a hundred times as many.
+GROUP_BYTES = 2**17
 
 
 class UnigramModel(NamedTuple):
@@ -85,7 +87,7 @@ class UnigramModel(NamedTuple):
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
         words, places = arrays.distinct(arrays.byte_strings(data, cuts))
-        encoded = self._best_paths(*arrays.flat_bytes(words)).take(places)
+        encoded = self._encode_words(words).take(places)
         offsets = arrays.offsets_of(encoded.value_lengths().to_numpy())
         return arrays.lists(encoded.flatten(), offsets[np.searchsorted(cuts, starts)])
 
@@ -100,6 +102,18 @@ class UnigramModel(NamedTuple):
             [raw.removeprefix(b" ").decode(errors="replace") for raw in joined], pa.string()
         )
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, found in groups of whole words with about ``GROUP_BYTES``.
+
+        A group takes as many steps as its longest word has bytes, so words are grouped by length.
+        """
+        sizes = pc.binary_length(words).to_numpy()
+        order = np.argsort(sizes)
+        bounds = arrays.run_offsets(arrays.offsets_of(sizes[order])[:-1] // GROUP_BYTES)
+        groups = (words.take(group) for group in np.split(order, bounds[1:-1]))
+        encoded = [self._best_paths(*arrays.flat_bytes(group)) for group in groups]
+        return pa.concat_arrays(encoded).take(np.argsort(order))
+
     def _lattice(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, id and score of every piece in the words, and of the fallback bytes."""
         opens_char = np.append(data & 0xC0 != 0x80, True)
