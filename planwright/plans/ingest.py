@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from planwright import rules
@@ -11,7 +11,7 @@ from planwright.functions.periods import is_label, year_and_period
 from planwright.sources.csv_files import csv_reader
 from planwright.sources.location import literal_path, source_file
 from planwright.sources.schemas import FILE_REGISTRY, TARGET_LANDING
-from planwright.sources.scratch import materialize
+from planwright.sources.scratch import materialize, materialize_by
 from planwright.sources.stored import Batch
 from planwright.sources.warehouse import Warehouse
 from planwright.streaming.feed import Feed
@@ -22,6 +22,9 @@ QUARANTINE = TARGET_LANDING.like(
 HEADER = ",".join(TARGET_LANDING.columns)
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+# Spark numbers each task's records from a multiple of this.
+RECORDS_PER_TASK = 2**33
+
 
 def reject_reason() -> Column:
     """Why a readable line cannot be planned with; null if it can."""
@@ -56,14 +59,16 @@ def ingest_uploads(
         paths = {row.path for row in arrived.collect()}
         if not paths:
             return
-        records = materialize(_parse_uploads(spark, sorted(paths)))
-        headers = materialize(_right_headers(records))
-        taken = {row.file_name for row in headers.collect()}
+        records = materialize_by(_triage(_parse_uploads(spark, sorted(paths))), "part")
+        headers = materialize(_first_headers(records))
+        right = _right_headers(records, headers.collect())
+        taken = {row.file_name for row in right}
         no_values = [None] * len(TARGET_LANDING.columns)
         refused = [(*no_values, "wrong_header", path) for path in sorted(paths - taken)]
-        lines = _judge_lines(records, headers).union(QUARANTINE.of_rows(spark, refused))
-        landing.append(lines.where(F.isnull("reject_reason")), batch)
-        quarantine.append(lines.where(F.isnotnull("reject_reason")), batch)
+        good, others = _split_records(records, right)
+        rejected = _judge_lines(others, headers).union(QUARANTINE.of_rows(spark, refused))
+        landing.append(good, batch)
+        quarantine.append(rejected, batch)
         loaded = [(path, kind, datetime.now()) for path in sorted(taken)]
         registry.append(FILE_REGISTRY.of_rows(spark, loaded), batch)
 
@@ -86,29 +91,67 @@ def _parse_uploads(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _right_headers(records: DataFrame) -> DataFrame:
-    """One row for each file that starts with the header, and whether its lines end in CR LF."""
-    starts = records.groupBy("file_name").agg(F.min("record").alias("record"))
+def _triage(records: DataFrame) -> DataFrame:
+    """Add the ``part`` in which each record is kept until its file's header is known.
+
+    A ``good`` record is accepted, and a ``good_if_crlf`` one if the file's lines end in CR LF.
+    The ``bad`` ones, headers and blank lines among them, never are. ``snapshot_period`` loses a
+    closing CR, and ``last_field`` keeps it as it was read.
+    """
+    last = F.col("last_field")
+    has_cr = last.endswith("\r")
+    without_cr = F.when(~has_cr, last).when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+    bad = F.isnotnull("raw_text") | F.isnotnull(reject_reason())
+    part = F.when(bad, "bad").when(has_cr, "good_if_crlf").otherwise("good")
+    return (
+        records.withColumn("last_field", F.col("snapshot_period"))
+        .withColumn("snapshot_period", without_cr)
+        .withColumn("part", part)
+    )
+
+
+def _first_headers(records: DataFrame) -> DataFrame:
+    """Each file's first record that reads like the header, and whether it ends in CR LF."""
+    is_header = F.translate("raw_text", '"\r\n\ufeff', "") == HEADER
     return (
-        records.where(F.translate("raw_text", '"\r\n\ufeff', "") == HEADER)
-        .join(F.broadcast(starts), ["file_name", "record"])
-        .select(
-            "file_name",
-            F.col("record").alias("header"),
-            F.col("snapshot_period").endswith("\r").alias("crlf"),
+        records.where((F.col("part") == "bad") & is_header)
+        .groupBy("file_name")
+        .agg(
+            F.min("record").alias("header"),
+            F.min_by(F.col("last_field").endswith("\r"), "record").alias("crlf"),
         )
     )
 
 
+def _right_headers(records: DataFrame, headers: list[Row]) -> list[Row]:
+    """Those of the ``headers`` with which their file starts."""
+    # Nothing precedes a task's first record, so only the other files are searched for their start.
+    unsure = [row.file_name for row in headers if row.header % RECORDS_PER_TASK]
+    searched = records.where(F.col("file_name").isin(unsure))
+    starts = dict(searched.groupBy("file_name").agg(F.min("record")).collect())
+    return [row for row in headers if starts.get(row.file_name, row.header) == row.header]
+
+
+def _split_records(records: DataFrame, right: list[Row]) -> tuple[DataFrame, DataFrame]:
+    """The accepted records of the files with the ``right`` headers, and all their others."""
+
+    def part(name: str, files: list[str]) -> DataFrame:
+        return records.where((F.col("part") == name) & F.col("file_name").isin(files))
+
+    crlf = [row.file_name for row in right if row.crlf]
+    lf = [row.file_name for row in right if not row.crlf]
+    accepted = part("good", crlf + lf).union(part("good_if_crlf", crlf))
+    return accepted, part("bad", crlf + lf).union(part("good_if_crlf", lf))
+
+
 def _judge_lines(records: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines below the headers, with their verdicts. A batch bounds the ``headers``."""
-    last = F.col("snapshot_period")
-    without_cr = F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+    last = F.when(F.col("crlf"), F.col("snapshot_period")).otherwise(F.col("last_field"))
     blank = F.col("raw_text").rlike(r"^\s*\z")
     reason = F.when(F.isnotnull("raw_text"), "unreadable").otherwise(reject_reason())
     return QUARANTINE.conform(
         records.join(F.broadcast(headers), "file_name")
         .where((F.col("record") > F.col("header")) & ~holds(blank))
-        .withColumn("snapshot_period", F.when(F.col("crlf"), without_cr).otherwise(last))
+        .withColumn("snapshot_period", last)
         .withColumn("reject_reason", reason)
     )

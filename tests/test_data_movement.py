@@ -3,13 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from planwright.models import balancing
 from planwright.operators import medians, promotion
 from planwright.plans.backfill import backfill_snapshots, rehearse_backfill
 from planwright.plans.corrections import merge_corrections
-from planwright.plans.ingest import ingest_uploads
+from planwright.plans.ingest import HEADER, ingest_uploads
 from planwright.plans.promote import promote_case_blind, rehearse_stale_refresh
 from planwright.plans.reprice import rehearse_repricing
 from planwright.reports.plan import target_rollup
@@ -42,6 +42,14 @@ def ten_rows_a_task(monkeypatch) -> None:
     monkeypatch.setattr("planwright.operators.spreading.TASK_ROWS", 10)
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame that has no adaptive plan, and count the rows that its scans deliver."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = (leaves.apply(at).metrics().get("numOutputRows") for at in range(leaves.size()))
+    return sum(counter.get().value() for counter in counters if counter.isDefined())
+
+
 def shuffles_into(table: str, writes: dict[str, str]) -> set[int]:
     """How many shuffles each write of a stored table makes."""
     plans = [plan for path, plan in writes.items() if f"/{table}/data/" in path]
@@ -254,3 +262,23 @@ def test_uploads_are_loaded_without_sorting_their_records(spark, warehouse_of, w
     loaded = ingest_uploads(warehouse, str(tmp_path / "uploads"))
     assert_rows(loaded.select("gsv", "reject_reason"), [(200, None), (None, "missing_gsv")])
     assert not any("Sort" in plan for plan in writes.values())
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CR LF"])
+def test_good_lines_are_read_back_only_to_be_stored(spark, tmp_path, monkeypatch, line_end):
+    good, count = ",".join(map(str, line().values())), 1000
+    lines = [HEADER, *[good] * count, good.replace("C1", "")]
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads/plan.csv").write_bytes(line_end.join(lines).encode())
+    read, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        read.append(rows_scanned(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    warehouse = Warehouse(spark, tmp_path / "tables")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        loaded = ingest_uploads(warehouse, str(tmp_path / "uploads"))
+    assert_rows(loaded.groupBy("reject_reason").count(), [(None, count), ("missing_key", 1)])
+    assert sum(read) // count == 2

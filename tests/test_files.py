@@ -12,10 +12,11 @@ from planwright.plans import ingest, sheets
 from planwright.plans.ingest import HEADER, QUARANTINE, ingest_uploads
 from planwright.plans.workbook import generate_workbooks
 from planwright.rules import STANDARD_VIEWS
+from planwright.session import session_settings
 from planwright.sources.csv_files import csv_writer
 from planwright.sources.location import Location
 from planwright.sources.schemas import FILE_REGISTRY, GENERATED_FILE, TARGET_LANDING
-from planwright.sources.scratch import materialize
+from planwright.sources.scratch import materialize_by
 from planwright.sources.spreadsheets import NAMESPACE
 from planwright.sources.warehouse import Warehouse, read_table
 from tests.builders import NOON, line, mapped, read_rows
@@ -84,13 +85,13 @@ def test_each_upload_is_read_once_whatever_its_line_ends(warehouse_of, uploads,
     for name, lines in contents.items():
         (uploads / f"{name}.csv").write_bytes("\r\n".join(lines).encode())
 
-    def blanking_the_uploads(rows):
-        rows = materialize(rows)
+    def blanking_the_uploads(rows, column):
+        rows = materialize_by(rows, column)
         for upload in uploads.iterdir():
             upload.write_text("")
         return rows
 
-    monkeypatch.setattr(ingest, "materialize", blanking_the_uploads)
+    monkeypatch.setattr(ingest, "materialize_by", blanking_the_uploads)
     loaded = ingest_uploads(warehouse_of(), str(uploads)).where(
         "reject_reason IS DISTINCT FROM 'wrong_header'"
     )
@@ -98,6 +99,48 @@ def test_each_upload_is_read_once_whatever_its_line_ends(warehouse_of, uploads,
     assert_rows(loaded.select("bag_size", "snapshot_period", "reject_reason"), expected)
 
 
+@pytest.mark.parametrize("tasks", [1, 100], ids=["files share a task", "a task for each file"])
+def test_each_file_is_judged_by_its_own_first_line(spark, warehouse_of, uploads, tasks):
+    # These files are malformed on purpose.
+    unkeyed, undated = GOOD.replace("C1", ""), GOOD.removesuffix("2024P09")
+    contents = {
+        "unix": f"{HEADER}\n{GOOD}\n{GOOD}\n{GOOD}\r\n{unkeyed}\r\n{HEADER}\r\n",
+        "windows": f"{HEADER}\r\n{GOOD}\r\n{GOOD}\n{GOOD}\r\r\n{undated}\r\n\r\n",
+        "only_header": HEADER,
+        "below_good": f"{GOOD}\n{HEADER}\n{GOOD}\n{unkeyed}\n",
+        "below_crlf": f"{GOOD}\r\n{HEADER}\r\n{GOOD}\r\n",
+        "below_bad": f"too,short\n{HEADER}\n{GOOD}\n",
+        "blank": "\n",
+    }
+    for name, text in contents.items():
+        (uploads / f"{name}.csv").write_bytes(text.encode())
+    warehouse = warehouse_of()
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        ingest_uploads(warehouse, str(uploads))
+
+    assert_rows(warehouse.read(TARGET_LANDING), [tuple(line().values())] * 4)
+    assert Counter(
+        (local(row.file_name).stem, row.reject_reason, row.snapshot_period)
+        for row in warehouse.read(QUARANTINE).collect()
+    ) == Counter(
+        [
+            ("unix", "bad_period", "2024P09\r"),
+            ("unix", "missing_key", "2024P09\r"),
+            ("unix", "unreadable", "snapshot_period\r"),
+            ("windows", "bad_period", "2024P09\r"),
+            ("windows", "bad_period", None),
+            *((name, "wrong_header", None) for name in [*contents][3:]),
+        ]
+    )
+    assert [path.stem for path in registered(warehouse, FILE_REGISTRY)] == sorted([*contents][:3])
+
+
+def test_batch_without_any_record_loads_nothing(warehouse_of, uploads):
+    (uploads / "blank.csv").write_text("\n")
+    loaded = ingest_uploads(warehouse_of(), str(uploads))
+    assert_rows(loaded.select("pillar", "reject_reason"), [(None, "wrong_header")])
+
+
 def test_no_file_is_loaded_twice_across_stops_and_later_runs(warehouse_of, uploads):
     warehouse = warehouse_of()
     (uploads / "first.csv").write_text(f"{HEADER}\n{GOOD}\ntoo,short\n")
