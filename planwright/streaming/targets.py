stream_plan_totals: stop reading each batch just to count it

Symptom: Each batch was read four times: for its slices, to choose how to find its known lines, to size the shuffle, and to compare it. A small batch also searched the known lines twice.
Evidence: Streaming 5.6 million lines in three batches read 46.1 million rows. 22.4 million of them were the batches, whose files every action reads in full.
Fix: The pass that finds a batch's slices also counts its rows, and that count is handed on. The known versions that a small batch picks out are kept once and reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1741 -> 1493 s, shuffle 3.23 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.87 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8258 -> 6464 s, shuffle 18.72 -> 18.77 GB, spill 4.75 -> 4.23 GB, read 22.93 -> 16.79 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1866 -> 1452 s, shuffle 4.12 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.38 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planwright.functions.amounts import sum_or_zero
 from planwright.functions.digests import row_digest
 from planwright.functions.logic import holds
 from planwright.functions.periods import is_future
@@ -60,27 +61,33 @@ def replay_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_promotion(warehouse, Feed.replay(warehouse, TARGET_LANDING))
 
 
-def versions_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
+def versions_of(known: DataFrame, arrived: DataFrame, count: int | None = None) -> DataFrame:
     """The known versions of the lines that arrived, and maybe others. Digests match the lines.
 
     If too many arrived to broadcast, all are returned: picking some out would take a shuffle of
-    all, which is as much as comparing them costs.
+    all, which is as much as comparing them costs. Their ``count`` is taken unless it is given.
     """
-    if arrived.count() > BROADCAST_ROWS:
+    count = arrived.count() if count is None else count
+    if count > BROADCAST_ROWS:
         return known
     digest = row_digest(LINE).alias("digest")
     wanted = F.broadcast(materialize(arrived.select(digest).distinct()))
-    return matched(known.select("*", digest), wanted, ["digest"]).drop("digest")
+    # The result is first counted and then compared, which must not search the known lines twice.
+    return materialize(matched(known.select("*", digest), wanted, ["digest"]).drop("digest"))
 
 
-def find_line_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The lines for which a newer version arrived, with what that adds to their slice's totals."""
+def find_line_changes(known: DataFrame, arrived: DataFrame, count: int | None = None) -> DataFrame:
+    """The lines for which a newer version arrived, with what that adds to their slice's totals.
+
+    The ``count`` of the rows that arrived is taken unless it is given.
+    """
+    count = arrived.count() if count is None else count
     version = F.struct("insert_time", "gsv")
     before, after = F.col("before"), F.col("after")
     old = known.select(*LINE, version.alias("before"), version.alias("after"))
     new = arrived.select(*LINE, version.alias("after"))
     return (
-        spread(old.unionByName(new, allowMissingColumns=True), SERIES)
+        spread(old.unionByName(new, allowMissingColumns=True), SERIES, known.count() + count)
         .groupBy(*LINE)
         .agg(F.max(before).alias("before"), F.max(after).alias("after"))
         .where(~before.eqNullSafe(after))
@@ -103,9 +110,11 @@ def stream_plan_totals(warehouse: Warehouse, feed: Feed) -> DataFrame:
     totals = warehouse.open(PLAN_TOTALS)
 
     def apply(lines: DataFrame, batch: Batch) -> None:
-        slices = materialize(lines.select(*SLICE).distinct())
-        known = changes.read(changes.partitions_of(slices))
-        changes.append(find_line_changes(versions_of(known, lines), lines), batch)
+        # Every action on a batch reads its files in full, so one pass gives its slices and size.
+        slices = materialize(lines.groupBy(*SLICE).count())
+        (count,) = slices.agg(sum_or_zero("count")).first()
+        known = versions_of(changes.read(changes.partitions_of(slices)), lines, count)
+        changes.append(find_line_changes(known, lines, count), batch)
 
         # The differences are read back: after a stop, working them out again would find none.
         added = changes.read_batch(batch)
