allocate_top_down: rank shares in the task that makes them

Symptom: The product of goals and recipients, far larger than either, was shuffled twice: to rank its remainders, and to join each goal's spare cents.
Evidence: 74 MB of input gave 520 MB of shuffle. The two shuffles of the 3.6 million shares were 238 and 178 MB of that, and the totals of their bands another 34 MB.
Fix: Goals and recipients are dealt out by slice, to a task for about every 100,000 shares, and ranked there by running(), which now takes small keys without ranges. A slice with more shares than that is still ranked in bands over many tasks, and its spare cents are carried through the ranking instead of joined. Only the counted list of those large slices is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 1026 s, shuffle 5.84 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.04 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 304 -> 286 MB; at 6 GB of input CPU 6252 -> 3764 s, shuffle 35.56 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 11.53 -> 6.74 GB, longest task 118 -> 42 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2906 -> 2019 s, shuffle 12.55 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.97 GB, longest task 87 -> 54 s, peak JVM execution memory of a task 1443 -> 1443 MB.

@@ -1,25 +1,30 @@
 """Top-down targets: each pillar's total spread over what it sold, by largest remainders."""
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planwright.functions.amounts import magnitude
-from planwright.operators.joins import lookup
+from planwright.functions.amounts import magnitude, sum_or_zero
+from planwright.operators.joins import lookup, matched, unmatched
 from planwright.operators.ordering import running
 from planwright.operators.targets import closed_values
 from planwright.sources.schemas import PRICE_PAIR, SLICE, TARGET_INTEGRATED, TARGET_LANDING
-from planwright.sources.scratch import materialize
+from planwright.sources.scratch import broadcast_if_few, materialize
 from planwright.sources.warehouse import read_table
 
 GOAL = ["snapshot_period", "pillar", "target_period"]
 WHOLE = "decimal(38,0)"
+RANK = {"rank": (F.sum, "one")}
 
 # A goal times a base can have more digits than a decimal, so the goal is taken in parts of eight.
 PART_DIGITS, GOAL_DIGITS = 8, 32
 
-# Remainders are ranked in bands about a third wide, so that no task sorts all of a large goal.
+# A task ranks about so many shares. A slice with more, goals times recipients, counts as large.
+TASK_SHARES = 100_000
+
+# There, remainders are ranked in bands about a third wide, so that no task sorts all of a goal.
 MAGNITUDES_PER_BAND = 300
 
 
@@ -43,25 +48,70 @@ def allocate(integrated: DataFrame, landing: DataFrame) -> DataFrame:
         .agg(F.sum("closed_gsv").cast("decimal(28,2)").alias("base_gsv"))
         .where(F.col("base_gsv") > 0)
     )
-    totals = recipients.groupBy(*SLICE).agg(F.sum(_cents(F.col("base_gsv"))).alias("total"))
-    shares = materialize(_rounded_down(lookup(lookup(goals, totals, SLICE), recipients, SLICE)))
+    totals = recipients.groupBy(*SLICE).agg(_total().alias("total"), F.count("*").alias("pairs"))
+    slices = materialize(lookup(goals.groupBy(*SLICE).count(), totals, SLICE))
+    shares = F.col("count") * F.coalesce("pairs", F.lit(1))
+    large = broadcast_if_few(slices.where(shares > TASK_SHARES).select(*SLICE, "total"))
+    (count,) = slices.where(shares <= TASK_SHARES).agg(sum_or_zero(shares)).first()
+
+    in_place = _rank_in_place(
+        unmatched(goals, large, SLICE), unmatched(recipients, large, SLICE), count
+    )
+    in_bands = _rank_in_bands(
+        lookup(goals, large, SLICE, "inner"), matched(recipients, large, SLICE)
+    )
+    cents = F.col("share") + (F.col("rank") <= F.col("spare")).cast("int")
+    allocated = (cents.cast(f"decimal({GOAL_DIGITS},0)") * Decimal("0.01")).cast("decimal(32,2)")
+    return in_place.unionByName(in_bands).select(
+        *GOAL, "claim.customer", "claim.category_code", "base_gsv", allocated.alias("allocated_gsv")
+    )
+
+
+def _rank_in_place(goals: DataFrame, recipients: DataFrame, count: int) -> DataFrame:
+    """The ``count`` claims of small slices, each with its ``rank`` and its goal's ``spare`` cents.
 
-    spare = shares.groupBy(*GOAL).agg((F.max("goal") - F.sum("share")).alias("spare"))
-    smallness = -F.col("remainder")
-    ranked = running(
-        shares.withColumns({"claim": F.struct(smallness, *PRICE_PAIR), "one": F.lit(1)}),
+    Only goals and recipients are shuffled. Their product is ranked in the task that makes it.
+    """
+    cores = goals.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, cores, math.ceil(count / TASK_SHARES))
+    total = _total().over(Window.partitionBy(*SLICE))
+    bases = recipients.repartition(tasks, *SLICE).withColumn("total", total)
+    claims = _claims(goals.repartition(tasks, *SLICE).join(bases, SLICE, "left"))
+    spare = F.col("goal") - F.sum("share").over(Window.partitionBy(*GOAL))
+    return running(claims, GOAL, "claim", None, RANK).withColumn("spare", spare.cast("long"))
+
+
+def _rank_in_bands(goals: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Likewise for large slices, whose goals bring their ``total``. Claims are shuffled once."""
+    claims = materialize(_claims(lookup(goals, recipients, SLICE)))
+    spare = claims.groupBy(*GOAL).agg((F.max("goal") - F.sum("share")).cast("long").alias("spare"))
+    # A row without a claim sorts first, so the ranking carries it to all rows of its goal.
+    return running(
+        claims.unionByName(spare, allowMissingColumns=True),
         GOAL,
         "claim",
-        F.floor(magnitude(smallness) / MAGNITUDES_PER_BAND),
-        {"rank": (F.sum, "one")},
+        F.floor(magnitude(F.col("claim.smallness")) / MAGNITUDES_PER_BAND),
+        RANK | {"spare": (F.max, "spare")},
+        wanted=F.isnotnull("claim"),
     )
-    cents = F.coalesce(F.col("share") + (F.col("rank") <= F.col("spare")).cast("int"), "goal")
-    allocated = (cents.cast(f"decimal({GOAL_DIGITS},0)") * Decimal("0.01")).cast("decimal(32,2)")
-    return lookup(ranked, spare, GOAL).select(
-        *GOAL, *PRICE_PAIR, "base_gsv", allocated.alias("allocated_gsv")
+
+
+def _claims(rows: DataFrame) -> DataFrame:
+    """Each recipient's ``share`` of a goal, and its ``claim`` to a spare cent: the least wins."""
+    return _rounded_down(rows).select(
+        *GOAL,
+        "goal",
+        "base_gsv",
+        F.coalesce("share", "goal").alias("share"),
+        F.struct((-F.col("remainder")).alias("smallness"), *PRICE_PAIR).alias("claim"),
+        F.lit(1).alias("one"),
     )
 
 
+def _total() -> Column:
+    return F.sum(_cents(F.col("base_gsv")))
+
+
 def _cents(amount: Column) -> Column:
     return (amount * 100).cast(WHOLE)
 

@@ -20,7 +20,7 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    ranges: Column,
+    ranges: Column | None,
     totals: Mapping[str, tuple[Combine, str]],
     *,
     descending: bool = False,
@@ -32,29 +32,35 @@ def running(
     ``ranges`` must never fall as ``order`` rises. ``totals`` maps each new column to ``F.sum``,
     ``F.min`` or ``F.max`` and the column to aggregate. Unless ``inclusive``, a row's own value is
     left out. All rows count, but only the ``wanted`` ones are returned.
+
+    Keys that are known to have few rows need no ``ranges``. Each is then taken in one window, so
+    rows that already lie together by key are not shuffled.
     """
     direction = F.desc if descending else F.asc
     placed = rows.withColumns(
-        {"_range": ranges, "_wanted": F.lit(True) if wanted is None else wanted}
+        {"_range": F.lit(ranges), "_wanted": F.lit(True) if wanted is None else wanted}
         | {name: F.col(source) for name, (_, source) in totals.items()}
     )
     combined = {name: combine(name) for name, (combine, _) in totals.items()}
 
-    across = Window.partitionBy(*keys).orderBy(direction("_range"))
-    earlier_ranges = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        placed.groupBy(*keys, "_range")
-        .agg(F.max("_wanted").alias("_wanted"), *(c.alias(n) for n, c in combined.items()))
-        .withColumns({name: total.over(earlier_ranges) for name, total in combined.items()})
-        .where("_wanted")
-        .withColumnRenamed("_wanted", "_carried")
-    )
+    if ranges is None:
+        within = Window.partitionBy(*keys).orderBy(direction(order))
+    else:
+        across = Window.partitionBy(*keys).orderBy(direction("_range"))
+        earlier_ranges = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried_in = (
+            placed.groupBy(*keys, "_range")
+            .agg(F.max("_wanted").alias("_wanted"), *(c.alias(n) for n, c in combined.items()))
+            .withColumns({name: total.over(earlier_ranges) for name, total in combined.items()})
+            .where("_wanted")
+            .withColumnRenamed("_wanted", "_carried")
+        )
+        placed = placed.unionByName(carried_in, allowMissingColumns=True)
+        within = Window.partitionBy(*keys, "_range").orderBy(F.desc("_carried"), direction(order))
 
-    within = Window.partitionBy(*keys, "_range").orderBy(F.desc("_carried"), direction(order))
     so_far = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     return (
-        placed.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns({name: total.over(so_far) for name, total in combined.items()})
+        placed.withColumns({name: total.over(so_far) for name, total in combined.items()})
         .where("_wanted")
         .drop("_range", "_wanted", "_carried")
     )

@@ -38,7 +38,38 @@ def ordered_pairs(rows, label):
     return (np.sign(np.subtract.outer(bad, good)).mean() + 1) / 2
 
 
-def test_allocation_gives_spare_cents_to_the_largest_remainders_at_any_size(spark, tables):
+@pytest.fixture(params=[100, 2, 0.5], ids=["small slices", "mixed slices", "large slices"])
+def any_slice_size(request, monkeypatch):
+    monkeypatch.setattr(allocation, "TASK_SHARES", request.param)
+
+
+def test_allocation_takes_nulls_repeats_and_ties(spark, tables, any_slice_size):
+    sold = [closing("2024P08", 1, customer=name) for name in ("b", "a", "B", "", "", None)]
+    sold += [closing("2024P09", None), closing("2024P09", 4, pillar=None)]
+    sold += [closing("2024P09", 1, pillar="", customer=name) for name in ("y", "x")]
+    goals = [line(gsv="0.04"), line(gsv="0.04"), line("2024P11", gsv="0.01"), line(gsv=None)]
+    goals += [line(pillar=None), line(None), line(pillar="", gsv="0.03"), line(pillar="NEW", gsv=1)]
+    data_dir = tables(target_landing=sold, target_integrated=goals)
+    found = allocation.allocate_top_down(spark, data_dir)
+    cents = {
+        ("KA_1", "2024P10"): {"": 3, "B": 2, "a": 2, "b": 1},
+        ("KA_1", "2024P11"): {"": 1, "B": 0, "a": 0, "b": 0},
+        ("", "2024P10"): {"x": 2, "y": 1},
+        ("NEW", "2024P10"): {None: 100},
+    }
+    assert_rows(
+        found.select("pillar", "target_period", "customer", "allocated_gsv"),
+        [(*goal, name, Decimal(n) / 100) for goal in cents for name, n in cents[goal].items()],
+    )
+
+
+def test_allocation_without_goals_is_empty(spark, tables):
+    assert_rows(allocation.allocate_top_down(spark, tables(target_landing=[line()])), [])
+
+
+def test_allocation_gives_spare_cents_to_the_largest_remainders_at_any_size(
+    spark, tables, any_slice_size
+):
     largest, huge = Decimal("9999999999999999.99"), Decimal("9999999999999999999.99")
     bases = {"A": {"C1": 1, "C2": 1, "C3": 4, "C4": -1}, "B": {"C1": largest, "C2": largest}}
     sold = [
